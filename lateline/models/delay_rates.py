@@ -1,0 +1,98 @@
+"""Predicting days ahead how often vehicles will be delayed: at a stop and hour, or on a route's whole day.
+
+The polls of one day repeat each other, so both models count their evidence in days and not in rows.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lateline.functions.ratios import clamp, percent
+from lateline.models.evaluation import HELD_OUT_DAYS, Backtest, evaluate, first_held_out_date
+from lateline.models.offsets import Level, OffsetModel, observed_mean
+from lateline.operators.observations import dated, route_days
+from lateline.sources.scratch import materialize
+
+RISK_KEYS = ("route_id", "stop_id", "hour_of_day")
+
+_UNINFORMED_RISK = 0.5
+_RISK_LEVELS = (
+    Level(("route_id",), prior=2),
+    Level(("hour_of_day",), prior=10),
+    Level(("route_id", "stop_id"), prior=12),
+)
+_FORECAST_LEVELS = (Level(("route_id",), prior=2), Level(("is_weekend",), prior=10))
+
+
+def risk_cells(silver: DataFrame) -> DataFrame:
+    """``observations`` and ``delayed_count`` per route, stop, UTC hour of day and date."""
+    rows = dated(silver).withColumn("hour_of_day", F.hour("ingested_at"))
+    return rows.groupBy(*RISK_KEYS, "poll_date").agg(
+        F.count("*").alias("observations"), F.count_if("is_delayed").alias("delayed_count")
+    )
+
+
+def fit_risk(cells: DataFrame, path: str) -> OffsetModel:
+    """Learn from ``risk_cells``, and store the model below the path."""
+    return _fit(cells, _RISK_LEVELS, path)
+
+
+def predict_risk(model: OffsetModel, journeys: DataFrame) -> DataFrame:
+    """Add ``risk``, the chance of a delay, to rows with a route, stop and hour of day, seen before or not."""
+    risk = F.coalesce(clamp(F.col("estimate"), 0.0, 1.0), F.lit(_UNINFORMED_RISK))
+    return model.score(journeys).select(*journeys.columns, risk.alias("risk"))
+
+
+def backtest_risk(silver: DataFrame, path: str) -> Backtest:
+    """Fit on all but the last week, and compare with giving every journey the overall share of delays."""
+    cells = materialize(risk_cells(silver))
+    is_held_out = F.col("poll_date") >= first_held_out_date(cells)
+    model = fit_risk(cells.where(~is_held_out), path)
+    counts = [F.sum(name).alias(name) for name in ("observations", "delayed_count")]
+    predictions = predict_risk(model, cells.where(is_held_out).groupBy(*RISK_KEYS).agg(*counts))
+
+    def error(risk: Column) -> Column:
+        delayed, on_time = F.col("delayed_count"), F.col("observations") - F.col("delayed_count")
+        return F.sum(delayed * (1 - risk) ** 2 + on_time * risk**2) / F.sum("observations")
+
+    overall = F.lit(_UNINFORMED_RISK if model.base is None else model.base)
+    return evaluate(model, materialize(predictions), "mean squared error", error(F.col("risk")), error(overall))
+
+
+def fit_forecast(days: DataFrame, path: str) -> OffsetModel:
+    """Learn from ``route_days``, and store the model below the path."""
+    return _fit(days.withColumn("is_weekend", _is_weekend("poll_date")), _FORECAST_LEVELS, path)
+
+
+def forecast(model: OffsetModel, first_date: Column, days: int = HELD_OUT_DAYS) -> DataFrame:
+    """``forecast_rate_pct`` for each route that the model knows, on so many dates from the first."""
+    dates = F.explode(F.sequence(first_date, F.date_add(first_date, days - 1))).alias("forecast_date")
+    calendar = model.tables[0].select("route_id", dates).withColumn("is_weekend", _is_weekend("forecast_date"))
+    rate = 100 * clamp(F.col("estimate"), 0.0, 1.0)
+    return model.score(calendar).select("route_id", "forecast_date", rate.alias("forecast_rate_pct"))
+
+
+def backtest_forecast(silver: DataFrame, path: str) -> Backtest:
+    """Forecast the last week from the dates before it, and compare with the overall rate for every route."""
+    days = materialize(route_days(silver))
+    first_date = first_held_out_date(days)
+    model = fit_forecast(days.where(F.col("poll_date") < first_date), path)
+    actuals = days.withColumnRenamed("poll_date", "forecast_date")
+    predictions = forecast(model, first_date).join(actuals, ["route_id", "forecast_date"], "left").select(
+        "route_id",
+        "forecast_date",
+        F.coalesce("observations", F.lit(0)).alias("observations"),
+        percent(F.col("delayed_count"), F.col("observations")).alias("actual_rate_pct"),
+        "forecast_rate_pct",
+    )
+    overall = 100 * F.lit(model.base).cast("double")
+    errors = [observed_mean((F.col("actual_rate_pct") - guess) ** 2) for guess in (F.col("forecast_rate_pct"), overall)]
+    return evaluate(model, materialize(predictions), "mean squared error", *errors)
+
+
+def _fit(cells: DataFrame, levels: tuple[Level, ...], path: str) -> OffsetModel:
+    share = F.col("delayed_count") / F.col("observations")
+    return OffsetModel.fit(cells, share, levels, observed_mean, F.count_distinct("poll_date"), path)
+
+
+def _is_weekend(date: str) -> Column:
+    return F.weekday(date) >= 5

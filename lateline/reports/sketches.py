@@ -1,0 +1,62 @@
+"""Estimates from summaries of fixed size, which tasks build on their own and Spark then merges."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lateline.functions.delays import is_severe
+from lateline.functions.times import start_of_week
+from lateline.operators.observations import dated, of_known_trips
+
+_COUNTED_IDS = {"trips": "trip_id", "routes": "route_id", "stops": "stop_id"}
+
+# 2**14 HyperLogLog registers give a standard error of 0.8%.
+_REGISTER_BITS = 14
+_PERCENTILE_ACCURACY = 500
+
+
+def daily_id_sketches(silver: DataFrame) -> DataFrame:
+    """Per date: its exact rows, and sketches of at most 16 KB of its distinct trips, routes and stops."""
+    # Ids are hashed first, because a sketch would ignore the empty one.
+    sketches = [F.hll_sketch_agg(F.xxhash64(of), _REGISTER_BITS).alias(name) for name, of in _COUNTED_IDS.items()]
+    return dated(silver).groupBy("poll_date").agg(F.count("*").alias("observations"), *sketches)
+
+
+def distinct_ids_by_period(daily_sketches: DataFrame) -> DataFrame:
+    """Distinct trips, routes and stops for each day, each week and all time, from the daily sketches alone."""
+    date = F.col("poll_date")
+    periods = {"day": date, "week": start_of_week(date), "all": F.lit(None).cast("date")}
+    each = [F.struct(F.lit(name).alias("period_type"), start.alias("period")) for name, start in periods.items()]
+    return (
+        daily_sketches.select("*", F.inline(F.array(*each)))
+        .groupBy("period_type", "period")
+        .agg(
+            F.coalesce("period", F.min(date)).alias("period_start"),
+            F.sum("observations").alias("observations"),
+            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _COUNTED_IDS),
+        )
+        .drop("period")
+    )
+
+
+def stop_percentiles(silver: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+    """Percentiles of the delay at each stop. Each is a real delay within 0.2% of the wanted position."""
+    values = F.percentile_approx("delay_seconds", [p / 100 for p in percents], _PERCENTILE_ACCURACY)
+    return of_known_trips(silver).groupBy("stop_id").agg(
+        F.count("*").alias("observations"),
+        *(values[index].alias(f"p{p}_seconds") for index, p in enumerate(percents)),
+    )
+
+
+def severe_hotspots(silver: DataFrame, share: float = 0.002) -> DataFrame:
+    """Every stop that has at least this share of the severe rows, and none with less than half of it.
+
+    A frequent-items sketch that tracks ``20 / share`` stops is off by less than a fifth of the share, so
+    cutting at three quarters of it separates the two cases.
+    """
+    cut = 0.75 * share
+    top = F.call_function("approx_top_k", F.col("stop_id"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share)))
+    sketch = of_known_trips(silver).where(is_severe()).agg(top.alias("top"), F.count("*").alias("total_severe"))
+    stops = sketch.select(F.inline("top").alias("stop_id", "estimated_count"), "total_severe")
+    return stops.where(F.col("estimated_count") >= cut * F.col("total_severe"))

@@ -1,17 +1,24 @@
 """Canonical spellings of the feed's identifiers, and tests for usable ones."""
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lateline.schemas import ID_COLUMNS
 
+# Text without any of these has only single spaces for white space.
+_UNTIDY_SPACE = ("  ", "\t", "\n", "\v", "\f", "\r")
+
 
 def normalize_route(route_id: Column) -> Column:
-    """Upper case, with one space for each run of ASCII white space and none at the ends."""
-    return F.upper(F.trim(F.regexp_replace(route_id, r"\s+", " ")))
+    """Upper case, with one space for each run of ASCII white space and none at the ends.
+
+    The regular expression is the costly part, so it only runs for the few ids that need it.
+    """
+    is_untidy = reduce(or_, (route_id.contains(space) for space in _UNTIDY_SPACE))
+    return F.upper(F.trim(F.when(is_untidy, F.regexp_replace(route_id, r"\s+", " ")).otherwise(route_id)))
 
 
 def normalize_stop(stop_id: Column) -> Column:

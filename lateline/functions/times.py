@@ -44,8 +44,9 @@ def parse_iso(text: Column) -> Column:
 
 def format_micros(time: Column, separator: str = " ") -> Column:
     """Date and time as text with exactly six fraction digits, so that text order is time order."""
-    text = F.rpad(time.cast("string"), _MICROSECOND_WIDTH, "0")
-    text = F.overlay(text, F.lit("."), _WHOLE_SECOND_WIDTH + 1)
+    short = time.cast("string")
+    padding = F.when(F.octet_length(short) == _WHOLE_SECOND_WIDTH, ".000000").otherwise("0")
+    text = F.rpad(short, _MICROSECOND_WIDTH, padding)
     return text if separator == " " else F.replace(text, F.lit(" "), F.lit(separator))
 
 
@@ -80,6 +81,5 @@ def micros_in(span: timedelta) -> int:
 
 
 def slot_of(time: Column, width: timedelta) -> Column:
-    """The start, in microseconds since 1970, of the slot of the given width that holds the time."""
-    micros = epoch_micros(time)
-    return micros - F.pmod(micros, F.lit(micros_in(width)))
+    """The start of the slot of the given width that holds the time. Rows without a time are dropped."""
+    return F.window(time, f"{micros_in(width)} microseconds")["start"]

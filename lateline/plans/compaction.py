@@ -32,7 +32,7 @@ def compact_bronze(spark: SparkSession, bronze: BronzeTable, target_bytes: int =
     table = bronze.compacted(spark)
     folders = bronze.small_files(spark, table.notes())
     if not folders:
-        raise FileNotFoundError(f"no Bronze table at {bronze.path}")
+        raise FileNotFoundError(f"no Bronze table at {bronze.streamed.path}")
     table.create(schemas.BRONZE)
     added = reduce(DataFrame.unionByName, (_with_origin(rows, name) for name, rows in folders.items()))
     inventory = materialize(added.groupBy("folder", "file", "modified", _day()).count())
@@ -40,13 +40,15 @@ def compact_bronze(spark: SparkSession, bronze: BronzeTable, target_bytes: int =
     if not added_per_day:
         return 0
 
-    stored = table.read(added_per_day)
-    expected = added_per_day + _rows_per_day(stored)
+    rows, expected = added, added_per_day
+    if reopened := added_per_day.keys() & table.days():
+        stored = table.read(reopened)
+        rows, expected = added.unionByName(_with_origin(stored, "compacted")), expected + _rows_per_day(stored)
     rows_per_file = target_bytes / _bytes_per_row(added, inventory)
     files_per_day = {day: max(1, round(count / rows_per_file)) for day, count in expected.items()}
-    draft = table.draft(_deal_out(added.unionByName(_with_origin(stored, "compacted")), files_per_day))
+    draft = table.draft(_deal_out(rows, files_per_day))
     if (written := _rows_per_day(draft.rows)) != expected:
-        raise LoadMismatch(f"compaction of {bronze.path} wrote {dict(written)} instead of {dict(expected)}")
+        raise LoadMismatch(f"compaction of {bronze.streamed.path} wrote {dict(written)} instead of {dict(expected)}")
     table.commit(draft, expected, _marks(inventory))
     log.info("compacted %d rows into %d files", added_per_day.total(), sum(files_per_day.values()))
     return added_per_day.total()

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from lateline import schemas
+from lateline.sources import dataset
 from lateline.sources.bronze import BronzeTable
 from lateline.sources.catalog import Schema, WarehouseTable
 from lateline.sources.file_table import FileTable
@@ -12,8 +13,6 @@ from lateline.sources.scratch import scratch_folder
 from lateline.sources.topic import FolderTopic
 from lateline.sources.versioned import VersionedTable
 
-_BY_CATEGORY = ("delay_category",)
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -38,19 +37,20 @@ class Lake:
 
     @property
     def topic(self) -> FolderTopic:
-        return FolderTopic(self.path("topic"))
+        return FolderTopic(dataset.messages(self.root).path)
 
     @property
     def bronze(self) -> BronzeTable:
-        return BronzeTable(self.path("bronze"), self.table_format)
+        return dataset.bronze(self.root, self.table_format)
 
     @property
     def silver(self) -> FileTable:
-        return FileTable(self.path("silver"), schemas.SILVER, _BY_CATEGORY, self.table_format)
+        return dataset.silver(self.root, self.table_format)
 
     @property
     def warehouse(self) -> WarehouseTable:
-        return WarehouseTable(self._schema(self.warehouse_schema))
+        schema = self._schema(self.warehouse_schema)
+        return WarehouseTable(schema, location=dataset.warehouse(self.root).path if schema.location else None)
 
     @property
     def gold(self) -> Schema:
@@ -70,7 +70,7 @@ class Lake:
 
     @property
     def live_silver(self) -> FileTable:
-        return FileTable(self.path("live/silver"), schemas.SILVER, _BY_CATEGORY, self.table_format)
+        return dataset.silver(self.path("live"), self.table_format)
 
     @property
     def unique_records(self) -> FileTable:

@@ -1,10 +1,13 @@
 """Network-wide tables that feed a dashboard's charts and filters."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateline.functions.delays import is_severe
 from lateline.functions.ratios import percent
+from lateline.functions.times import slot_of
 from lateline.operators.observations import dated, of_known_trips
 
 LOCAL_ZONE = "Europe/Lisbon"
@@ -20,15 +23,20 @@ _LEVELS = {
 
 
 def weekly_heatmap(silver: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Delay in each of the week's 168 hours on the clocks of a time zone; Monday is day 1."""
-    local = dated(silver).withColumn("local", F.convert_timezone(F.lit("UTC"), F.lit(zone), "ingested_at"))
-    rows = local.select((F.weekday("local") * 24 + F.hour("local")).alias("cell"), "is_delayed", "delay_seconds")
-    # A row without a delay counts nowhere, but keeps an empty cell in the result.
+    """Delay in each of the week's 168 hours on the clocks of a time zone; Monday is day 1.
+
+    Zones and their clock changes keep to quarter hours, so only each quarter's totals are converted.
+    """
+    quarters = dated(silver).withColumn("quarter", slot_of(F.col("ingested_at"), timedelta(minutes=15)))
+    measures = {"observations": F.count("*"), "delayed_count": F.count_if("is_delayed"), "seconds": F.sum("delay_seconds")}
+    totals = quarters.groupBy("quarter").agg(*(measure.alias(name) for name, measure in measures.items()))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), "quarter")
     grid = silver.sparkSession.range(7 * 24, numPartitions=1).select(F.col("id").cast("int").alias("cell"))
-    cells = rows.unionByName(grid, allowMissingColumns=True).groupBy("cell").agg(
-        F.count("delay_seconds").alias("observations"),
-        F.count_if("is_delayed").alias("delayed_count"),
-        F.avg("delay_seconds").alias("avg_delay_seconds"),
+    cells = (
+        totals.withColumn("cell", F.weekday(local) * 24 + F.hour(local))
+        .unionByName(grid, allowMissingColumns=True)
+        .groupBy("cell")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))
     )
     return cells.select(
         (F.floor(F.col("cell") / 24) + 1).cast("int").alias("day_of_week"),
@@ -36,7 +44,7 @@ def weekly_heatmap(silver: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         "observations",
         "delayed_count",
         percent(F.col("delayed_count"), F.col("observations")).alias("delay_rate_pct"),
-        "avg_delay_seconds",
+        F.try_divide("seconds", "observations").alias("avg_delay_seconds"),
     )
 
 

@@ -20,19 +20,16 @@ class BronzeTable:
     to that point without opening them, and the storage's retention policy is free to expire them.
     """
 
-    path: str
-    stream_format: str = "parquet"
-
-    @property
-    def streamed(self) -> FileTable:
-        return FileTable(f"{self.path}/streamed", schemas.BRONZE, file_format=self.stream_format)
-
-    @property
-    def backfilled(self) -> FileTable:
-        return FileTable(f"{self.path}/backfilled", schemas.BRONZE)
+    streamed: FileTable
+    backfilled: FileTable
+    compacted_path: str
 
     def compacted(self, spark: SparkSession) -> VersionedTable:
-        return VersionedTable(spark, f"{self.path}/compacted", "kafka_timestamp", day_name="arrival_date")
+        return VersionedTable(spark, self.compacted_path, "kafka_timestamp", day_name="arrival_date")
+
+    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
+        """Follow what the ingest stream appends."""
+        return self.streamed.stream(spark, files_per_batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every row once, wherever it is stored now."""
@@ -42,7 +39,7 @@ class BronzeTable:
         if version:
             parts.append(compacted.read(version=version))
         if not parts:
-            raise FileNotFoundError(f"no Bronze table at {self.path}")
+            raise FileNotFoundError(f"no Bronze table at {self.streamed.path}")
         return reduce(DataFrame.unionByName, parts)
 
     def small_files(self, spark: SparkSession, marks: dict) -> dict[str, DataFrame]:

@@ -1,6 +1,10 @@
-"""A data folder: one Parquet file or folder per layer, under a fixed name. The named queries read it."""
+"""A data folder: one Parquet file or folder per layer, under a fixed name.
+
+The named queries read such a folder. The jobs store their layers under the same names, so a lake is one.
+"""
 
 from lateline import schemas
+from lateline.sources.bronze import BronzeTable
 from lateline.sources.file_table import FileTable
 
 
@@ -19,14 +23,19 @@ def messages(data_dir: str) -> FileTable:
     return FileTable(f"{data_dir}/topic_messages.parquet", schemas.MESSAGE)
 
 
-def bronze(data_dir: str) -> FileTable:
+def bronze(data_dir: str, file_format: str = "parquet") -> BronzeTable:
     """Observations as they were sent."""
-    return FileTable(f"{data_dir}/bronze_observations.parquet", schemas.BRONZE)
+    return BronzeTable(
+        streamed=FileTable(f"{data_dir}/bronze_observations.{file_format}", schemas.BRONZE, (), file_format),
+        backfilled=FileTable(f"{data_dir}/bronze_backfilled.parquet", schemas.BRONZE),
+        compacted_path=f"{data_dir}/bronze_compacted",
+    )
 
 
-def silver(data_dir: str) -> FileTable:
+def silver(data_dir: str, file_format: str = "parquet") -> FileTable:
     """Cleaned observations."""
-    return FileTable(f"{data_dir}/silver_observations.parquet", schemas.SILVER)
+    path = f"{data_dir}/silver_observations.{file_format}"
+    return FileTable(path, schemas.SILVER, ("delay_category",), file_format)
 
 
 def warehouse(data_dir: str) -> FileTable:

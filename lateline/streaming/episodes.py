@@ -29,7 +29,8 @@ def start_episodes(
     changed = (
         dated(silver)
         .where(is_severe())
-        .groupBy("route_id", slot_of(F.col("ingested_at"), gap).alias("slot"), "poll_date", "trip_id")
+        .withColumn("slot", slot_of(F.col("ingested_at"), gap))
+        .groupBy("route_id", "slot", "poll_date", "trip_id")
         .agg(
             F.min("ingested_at").alias("first_seen"),
             F.max("ingested_at").alias("last_seen"),

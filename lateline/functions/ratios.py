@@ -24,6 +24,11 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, which is exact at any size. It rounds towards zero."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value, brought into a range. Unlike with ``least`` and ``greatest``, null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

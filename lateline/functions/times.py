@@ -52,7 +52,8 @@ def format_micros(time: Column, separator: str = " ") -> Column:
 
 def start_of_hour(time: Column) -> Column:
     """The full hour at or before the time."""
-    return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
+    long_ago = F.expr("TIMESTAMP_NTZ '0000-01-01 00:00:00'")
+    return long_ago + (time - long_ago).cast("interval hour")
 
 
 def start_of_week(date: Column) -> Column:

@@ -23,6 +23,8 @@ from lateline.operators.observations import latest_per_call, located
 from lateline.operators.sessions import with_sessions
 from lateline.sources.scratch import materialize
 
+NORMAL_DELAYS = "normal_delays"
+
 _LEVELS = (
     Level(("route_id",), prior=10),
     Level(("hour_of_day",), prior=100),
@@ -60,7 +62,8 @@ def _along_trip():
 def _excess_over_normal(silver: DataFrame, model_path: str) -> DataFrame:
     # A delay of 0 mostly stands for a missing arrival, and an empty route would pass for a second route.
     reported = located(silver).where((F.col("delay_seconds") != 0) & (F.col("route_id") != ""))
-    calls = materialize(latest_per_call(reported, "stop_id", "route_id").withColumn("hour_of_day", F.hour("ingested_at")))
+    calls = latest_per_call(reported, "stop_id", "route_id")
+    calls = materialize(calls.withColumn("hour_of_day", F.hour("ingested_at")))
     normal = OffsetModel.fit(calls, F.col("delay_seconds"), _LEVELS, median, F.count("*"), model_path)
     scored = normal.score(calls).withColumn("excess", F.col("delay_seconds") - F.col("estimate"))
     scatter = scored.groupBy("route_id").agg((median(F.abs("excess")) * _MAD_TO_SIGMA).alias("sigma"))

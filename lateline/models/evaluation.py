@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateline.models.offsets import OffsetModel
+from lateline.sources.scratch import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -31,14 +32,16 @@ class Backtest:
     error: HeldOutError
 
 
-def first_held_out_date(rows: DataFrame) -> Column:
-    """The first of the calendar dates that end with the latest ``poll_date``, as a literal."""
-    return F.lit(rows.agg(F.date_sub(F.max("poll_date"), HELD_OUT_DAYS - 1)).first()[0]).cast("date")
+def with_held_out_date(examples: DataFrame) -> tuple[DataFrame, Column]:
+    """The examples, computed once, and the first of the calendar dates that end with their latest ``poll_date``."""
+    examples, last_date = materialize_and_measure(examples, F.max("poll_date"))
+    return examples, F.date_sub(F.lit(last_date).cast("date"), HELD_OUT_DAYS - 1)
 
 
 def evaluate(model: OffsetModel, predictions: DataFrame, metric: str, own: Column, baseline: Column) -> Backtest:
-    """Compute the two error aggregates over the predictions, log them and store them with the model."""
-    error = HeldOutError(metric, *predictions.agg(own, baseline).first())
+    """Compute the predictions and two error aggregates over them. The errors are logged and stored with the model."""
+    predictions, *errors = materialize_and_measure(predictions, own, baseline)
+    error = HeldOutError(metric, *errors)
     (model.folder / "held_out_error.json").write_json(asdict(error))
     log.info("%s: %s", model.folder, error)
     return Backtest(model, predictions, error)

@@ -82,6 +82,15 @@ class OffsetModel:
         return scored
 
 
+def fit_delayed_share(days: DataFrame, levels: Sequence[Level], path: str) -> OffsetModel:
+    """A model of the share of delays, from rows with a ``poll_date``, ``observations`` and ``delayed_count``.
+
+    The polls of one day repeat each other, so evidence is counted in days and not in rows.
+    """
+    share = F.col("delayed_count") / F.col("observations")
+    return OffsetModel.fit(days, share, levels, observed_mean, F.count_distinct("poll_date"), path)
+
+
 def median(values: Column) -> Column:
     """The centre for absolute error, from a sketch, so that a large group needs no more memory than a small one."""
     return F.percentile_approx(values, 0.5)

@@ -2,36 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lateline.models import delay_rates, disruptions, route_clusters, trip_end
+from lateline.models import delay_risk, disruptions, route_clusters, route_forecast, trip_end
 from lateline.plans.lake import Lake
 from lateline.sources import dataset
 
 
 def trip_end_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and the actual final delay of each trip in the last week."""
-    path = Lake.scratch(spark).path("models/trip_end")
+    path = Lake.scratch(spark).backtest("trip_end")
     return trip_end.backtest(dataset.silver(data_dir).read(spark), path).predictions
 
 
 def delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chance of a delay for each route, stop and hour of the last week, and what happened."""
-    path = Lake.scratch(spark).path("models/delay_risk")
-    return delay_rates.backtest_risk(dataset.silver(data_dir).read(spark), path).predictions
+    path = Lake.scratch(spark).backtest("delay_risk")
+    return delay_risk.backtest(dataset.silver(data_dir).read(spark), path).predictions
 
 
 def route_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast and the actual delay rate of each route on each day of the last week."""
-    path = Lake.scratch(spark).path("models/route_forecast")
-    return delay_rates.backtest_forecast(dataset.silver(data_dir).read(spark), path).predictions
+    path = Lake.scratch(spark).backtest("route_forecast")
+    return route_forecast.backtest(dataset.silver(data_dir).read(spark), path).predictions
 
 
 def route_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four groups of routes that tend to be late at the same times of day."""
-    centers = Lake.scratch(spark).maintained(spark, "route_cluster_profiles")
+    centers = Lake.scratch(spark).maintained(spark, route_clusters.CLUSTER_PROFILES)
     return route_clusters.cluster_routes(dataset.silver(data_dir).read(spark), centers)
 
 
 def disruption_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events in which several routes and stops were abnormally late together, with their likely origin."""
-    path = Lake.scratch(spark).path("models/normal_delays")
+    path = Lake.scratch(spark).model(disruptions.NORMAL_DELAYS)
     return disruptions.find_disruptions(dataset.silver(data_dir).read(spark), path)

@@ -11,6 +11,8 @@ from lateline.operators.observations import dated
 from lateline.sources.scratch import materialize
 from lateline.sources.versioned import VersionedTable
 
+CLUSTER_PROFILES = "route_cluster_profiles"
+
 _HOURS = range(24)
 _STARTS = 3
 _MAX_STARTS = 30
@@ -43,8 +45,8 @@ def cluster_routes(silver: DataFrame, centers: VersionedTable, clusters: int = 4
     With no more distinct profiles than clusters, each of them is a cluster.
     """
     assigned = materialize(_assign(materialize(hourly_profiles(dated(silver))), clusters))
-    mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
-    centers.replace(assigned.groupBy("cluster_id").agg(F.count("*").alias("routes"), mean_profile.alias("mean_profile")))
+    mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("mean_profile")
+    centers.replace(assigned.groupBy("cluster_id").agg(F.count("*").alias("routes"), mean_profile))
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return assigned.join(centers.read(), "cluster_id").select(
@@ -55,7 +57,8 @@ def cluster_routes(silver: DataFrame, centers: VersionedTable, clusters: int = 4
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     few = profiles.select("profile").distinct().limit(clusters + 1)
     if few.count() <= clusters:
-        return profiles.join(few.withColumn("cluster_id", F.row_number().over(Window.orderBy("profile")) - 1), "profile")
+        numbered = few.withColumn("cluster_id", F.row_number().over(Window.orderBy("profile")) - 1)
+        return profiles.join(numbered, "profile")
 
     points = profiles.withColumn("features", array_to_vector("profile"))
     k_means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=_MAX_ITERATIONS)

@@ -7,7 +7,7 @@ delay that is still added afterwards: on the route, from that stop of the route,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateline.models.evaluation import Backtest, evaluate, first_held_out_date
+from lateline.models.evaluation import Backtest, evaluate, with_held_out_date
 from lateline.models.offsets import Level, OffsetModel, median
 from lateline.operators.observations import sequenced
 from lateline.sources.scratch import materialize
@@ -38,10 +38,9 @@ def trip_days(silver: DataFrame) -> DataFrame:
     )
 
 
-def fit(examples: DataFrame, path: str) -> OffsetModel:
-    """Learn from ``trip_days`` that were followed over several polls, and store the model below the path."""
-    still_added = F.col("last_delay_seconds").cast("double") - F.col("outlook_seconds")
-    return OffsetModel.fit(examples.where("was_followed"), still_added, _LEVELS, median, F.count("*"), path)
+def train(silver: DataFrame, path: str) -> OffsetModel:
+    """Learn from all trips that were followed over several polls, and store the model below the path."""
+    return _fit(materialize(trip_days(silver)), path)
 
 
 def predict(model: OffsetModel, trips: DataFrame) -> DataFrame:
@@ -52,12 +51,17 @@ def predict(model: OffsetModel, trips: DataFrame) -> DataFrame:
 
 def backtest(silver: DataFrame, path: str) -> Backtest:
     """Fit on all but the last week, and compare with assuming that a trip ends as late as it starts."""
-    trips = materialize(trip_days(silver))
-    is_held_out = F.col("poll_date") >= first_held_out_date(trips)
-    model = fit(trips.where(~is_held_out), path)
+    trips, first_held_out = with_held_out_date(trip_days(silver))
+    is_held_out = F.col("poll_date") >= first_held_out
+    model = _fit(trips.where(~is_held_out), path)
     predictions = predict(model, trips.where(is_held_out & F.col("was_followed"))).select(
         "trip_id", "poll_date", "first_delay_seconds", "last_delay_seconds", "predicted_seconds"
     )
     actual = F.col("last_delay_seconds").cast("double")
     errors = [F.avg(F.abs(actual - F.col(guess))) for guess in ("predicted_seconds", "first_delay_seconds")]
-    return evaluate(model, materialize(predictions), "mean absolute error", *errors)
+    return evaluate(model, predictions, "mean absolute error", *errors)
+
+
+def _fit(trips: DataFrame, path: str) -> OffsetModel:
+    still_added = F.col("last_delay_seconds").cast("double") - F.col("outlook_seconds")
+    return OffsetModel.fit(trips.where("was_followed"), still_added, _LEVELS, median, F.count("*"), path)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateline.functions.delays import STANDARD_RULES
@@ -21,35 +21,14 @@ def runs(silver: DataFrame, gap: timedelta = RUN_GAP) -> DataFrame:
     The first delay is that of the lowest stop sequence in the first poll, and the last that of the highest
     in the last poll. A row without a sequence is chosen last, and ties go to the greatest delay.
     """
-    time, sequence, seconds = F.col("ingested_at"), F.col("stop_sequence"), F.col("delay_seconds")
-    rows = dated(silver).withColumn("slot", slot_of(time, gap))
-    slots = rows.groupBy("trip_id", "slot").agg(
-        F.min(time).alias("first_seen"),
-        F.max(time).alias("last_seen"),
-        F.count("*").alias("observations"),
-        F.count_distinct(time).alias("polls"),
-        F.min(F.struct(time, sequence.isNull(), sequence, -seconds.cast("bigint"), seconds)).alias("opening"),
-        F.max(F.struct(time, sequence, seconds)).alias("closing"),
-        F.max(seconds).alias("max_delay_seconds"),
-    )
-    slots = materialize(number_sessions(slots, "trip_id", gap))
-    visits = rows.select("trip_id", "slot", "stop_id").distinct()
-    stops = visits.join(slots.select("trip_id", "slot", "session"), ["trip_id", "slot"])
-    return (
-        slots.unionByName(stops, allowMissingColumns=True)
-        .groupBy("trip_id", "session")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("observations").alias("observations"),
-            F.sum("polls").alias("polls"),
-            F.count_distinct("stop_id").alias("stops"),
-            F.min("opening")["delay_seconds"].alias("first_delay_seconds"),
-            F.max("closing")["delay_seconds"].alias("last_delay_seconds"),
-            F.max("max_delay_seconds").alias("max_delay_seconds"),
-        )
-        .drop("session")
-    )
+    rows = dated(silver).withColumn("slot", slot_of(F.col("ingested_at"), gap))
+    slots = materialize(number_sessions(_join_stretches(_trip_polls(rows), "slot"), "trip_id", gap))
+    visits = rows.select("trip_id", "slot", "stop_id").distinct().join(slots, ["trip_id", "slot"])
+    stops = visits.groupBy("trip_id", "session").agg(F.count_distinct("stop_id").alias("stops"))
+    counts = ("observations", "polls", "stops")
+    delays = ("first_delay_seconds", "last_delay_seconds", "max_delay_seconds")
+    whole_runs = _join_stretches(slots, "session").join(stops, ["trip_id", "session"])
+    return whole_runs.select("trip_id", "first_seen", "last_seen", *counts, *delays)
 
 
 def final_and_polled_delays(silver: DataFrame) -> DataFrame:
@@ -105,6 +84,36 @@ def estimate_errors(silver: DataFrame, close_seconds: int = 60) -> DataFrame:
     )
 
 
+def _trip_polls(rows: DataFrame) -> DataFrame:
+    """Each poll of a trip as the shortest possible stretch of a run."""
+    time, seconds = F.col("ingested_at"), F.col("delay_seconds")
+    worst = F.max(seconds)
+    polls = rows.groupBy("trip_id", "slot", time).agg(
+        F.count("*").alias("observations"),
+        F.coalesce(F.min_by(seconds, _sequence_then(F.bitwise_not(seconds))), worst).alias("first_delay_seconds"),
+        F.coalesce(F.max_by(seconds, _sequence_then(seconds)), worst).alias("last_delay_seconds"),
+        worst.alias("max_delay_seconds"),
+    )
+    return polls.withColumns({"first_seen": time, "last_seen": time, "polls": F.lit(1)})
+
+
+def _sequence_then(tie_break: Column) -> Column:
+    """A number that sorts like the pair of 32-bit integers. A struct would rule out hash aggregation."""
+    return F.shiftleft(F.col("stop_sequence").cast("bigint"), 32).bitwiseOR(tie_break.cast("bigint") + 2**31)
+
+
+def _join_stretches(stretches: DataFrame, by: str) -> DataFrame:
+    return stretches.groupBy("trip_id", by).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("observations").alias("observations"),
+        F.sum("polls").alias("polls"),
+        F.min_by("first_delay_seconds", "first_seen").alias("first_delay_seconds"),
+        F.max_by("last_delay_seconds", "last_seen").alias("last_delay_seconds"),
+        F.max("max_delay_seconds").alias("max_delay_seconds"),
+    )
+
+
 def _reports(rows: DataFrame) -> DataFrame:
     """One row per call and poll, with its greatest delay. A call then has at most a day's polls."""
     return rows.groupBy(*CALL_KEY, "ingested_at").agg(F.max("delay_seconds").alias("delay_seconds"))

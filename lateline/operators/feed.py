@@ -6,7 +6,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from lateline import schemas
 from lateline.functions.times import format_micros
@@ -16,15 +16,16 @@ from lateline.operators import feed_wire
 cloudpickle.register_pickle_by_value(feed_wire)
 
 
-def decode_snapshots(snapshots: DataFrame) -> DataFrame:
+def decode_snapshots(snapshots: DataFrame, entities: ArrayType = schemas.ENTITIES) -> DataFrame:
     """Replace ``content`` by ``status``, ``decode_error``, ``feed_timestamp`` and the nested ``entity`` list.
 
     The status is ``missing`` for null, ``empty`` for no bytes, ``corrupt`` when the bytes as a whole are not
     a feed, and otherwise ``ok``. Only an ``ok`` snapshot has entities, and a bad one never affects another.
+    Spark cannot prune fields inside the decoder, so a caller that needs few of them passes a narrower type.
     """
     kept = [field for field in snapshots.schema if field.name != "content"]
-    decode = partial(feed_wire.decode_batches, result_type=to_arrow_type(schemas.DECODE_RESULT))
-    return snapshots.mapInArrow(decode, StructType(kept + schemas.DECODE_RESULT.fields))
+    schema = StructType(kept + schemas.DECODE_OUTCOME.fields).add("entity", entities)
+    return snapshots.mapInArrow(partial(feed_wire.decode_batches, entities=to_arrow_type(entities)), schema)
 
 
 def failed_snapshots(decoded: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """The part of GTFS-Realtime that the jobs read, decoded inside Spark tasks by the protobuf runtime.
 
+Messages are turned into Arrow one field at a time, so a field that the caller leaves out costs nothing.
 This module is sent to the executors with the task, so it imports nothing else from the package.
 """
 
 from collections.abc import Iterator
+from itertools import accumulate, chain
+from operator import attrgetter
 
 import pyarrow as pa
 
@@ -25,6 +28,9 @@ LAYOUT = {
     "StopTimeEvent": [(1, "delay", "int32"), (2, "time", "int64")],
 }
 
+# Snapshots grow many times over as Python objects, so about this many bytes of them are decoded at once.
+_PIECE_BYTES = 128 * 1024
+
 
 def feed_message_class() -> type:
     """Build the ``FeedMessage`` class from the layout, so that no generated bindings are needed."""
@@ -34,7 +40,8 @@ def feed_message_class() -> type:
         raise ImportError("decoding feed snapshots needs the protobuf package on every executor") from error
 
     spec = descriptor_pb2.FieldDescriptorProto
-    file = descriptor_pb2.FileDescriptorProto(name="feed.proto", syntax="proto2")
+    # This edition tells unset fields from zeros, and refuses text that is not UTF-8.
+    file = descriptor_pb2.FileDescriptorProto(name="feed.proto", syntax="editions", edition="EDITION_2023")
     for message_name, fields in LAYOUT.items():
         message = file.message_type.add(name=message_name)
         for number, name, declaration in fields:
@@ -50,67 +57,57 @@ def feed_message_class() -> type:
     return message_factory.GetMessageClass(pool.FindMessageTypeByName("FeedMessage"))
 
 
-def decode_batches(batches: Iterator[pa.RecordBatch], result_type: pa.StructType) -> Iterator[pa.RecordBatch]:
-    """Replace each batch's ``content`` column by the fields of ``result_type``, keeping the other columns."""
+def decode_batches(batches: Iterator[pa.RecordBatch], entities: pa.ListType) -> Iterator[pa.RecordBatch]:
+    """Replace ``content`` by ``status, decode_error, feed_timestamp`` and an ``entity`` of the given type."""
     feed_class = feed_message_class()
-    for batch in batches:
-        for piece in _pieces(batch):
-            results = [_decode(feed_class, content) for content in piece["content"].to_pylist()]
-            others = piece.drop_columns("content")
-            yield pa.RecordBatch.from_arrays(
-                others.columns + pa.array(results, result_type).flatten(),
-                others.schema.names + [field.name for field in result_type],
-            )
-
-
-def _pieces(batch: pa.RecordBatch, piece_bytes: int = 4 * 1024 * 1024) -> Iterator[pa.RecordBatch]:
-    """Cut a batch by size, because a snapshot grows many times over as Python objects."""
-    rows = max(1, batch.num_rows * piece_bytes // max(1, batch.nbytes))
+    for piece in chain.from_iterable(map(_pieces, batches)):
+        statuses, errors, feeds = zip(*(_parse(feed_class, content) for content in piece["content"].to_pylist()))
+        failed = pa.array([status != OK for status in statuses])
+        yield (
+            piece.append_column("status", pa.array(statuses))
+            .append_column("decode_error", pa.array(errors, pa.string()))
+            .append_column("feed_timestamp", _field([feed.header for feed in feeds], "timestamp", pa.int64()))
+            .append_column("entity", _lists([feed.entity for feed in feeds], entities, failed))
+            .drop_columns("content")
+        )
+
+
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    rows = max(1, batch.num_rows * _PIECE_BYTES // max(1, batch.nbytes))
     return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
-def _decode(feed_class: type, content: bytes | None) -> tuple:
+def _parse(feed_class: type, content: bytes | None) -> tuple:
+    """The status, the error and the feed, which is a blank one unless all of the bytes could be read."""
     from google.protobuf.message import DecodeError
 
     if not content:
-        return MISSING if content is None else EMPTY, None, None, None
+        return MISSING if content is None else EMPTY, None, feed_class()
     try:
-        feed = feed_class.FromString(content)
-        return OK, None, _unsigned(feed.header, "timestamp", 63), [_entity(entity) for entity in feed.entity]
+        return OK, None, feed_class.FromString(content)
     except (DecodeError, UnicodeDecodeError) as error:
-        return CORRUPT, str(error), None, None
-
-
-def _entity(entity) -> tuple:
-    if not entity.HasField("trip_update"):
-        return _text(entity, "id"), None
-    update = entity.trip_update
-    trip = (_text(update.trip, "trip_id"), _text(update.trip, "route_id")) if update.HasField("trip") else None
-    stops = [
-        (
-            _text(stop, "stop_id"),
-            _unsigned(stop, "stop_sequence", 31),
-            _event(stop.arrival) if stop.HasField("arrival") else None,
-            _event(stop.departure) if stop.HasField("departure") else None,
-        )
-        for stop in update.stop_time_update
-    ]
-    return _text(entity, "id"), (trip, stops)
+        return CORRUPT, str(error), feed_class()
 
 
-def _event(event) -> tuple:
-    return event.delay if event.HasField("delay") else None, event.time if event.HasField("time") else None
+def _field(messages: list, name: str, kind: pa.DataType) -> pa.Array:
+    """One field of every message, null where it is unset or too large for Spark's signed integers."""
+    values = list(map(attrgetter(name), messages))
+    if pa.types.is_list(kind):
+        return _lists(values, kind)
+    unset = pa.array([not message.HasField(name) for message in messages], pa.bool_())
+    if pa.types.is_struct(kind):
+        return _structs(values, kind, unset)
+    if pa.types.is_integer(kind) and max(values, default=0) >= (limit := 2 ** (kind.bit_width - 1)):
+        values = [value if value < limit else None for value in values]
+    return pa.array(values, kind, mask=unset)
 
 
-def _text(message, name: str) -> str | None:
-    """The runtime gives bytes for text that is not UTF-8; decoding them raises the error."""
-    if not message.HasField(name):
-        return None
-    value = getattr(message, name)
-    return value if isinstance(value, str) else value.decode()
+def _lists(lists: list, kind: pa.ListType, unset: pa.Array | None = None) -> pa.Array:
+    offsets = pa.array(accumulate(map(len, lists), initial=0), pa.int32())
+    items = _structs([item for items in lists for item in items[:]], kind.value_type)
+    return pa.ListArray.from_arrays(offsets, items, kind, mask=unset)
 
 
-def _unsigned(message, name: str, bits: int) -> int | None:
-    """A value too large for Spark's signed column counts as unset."""
-    value = getattr(message, name)
-    return value if message.HasField(name) and not value >> bits else None
+def _structs(messages: list, kind: pa.StructType, unset: pa.Array | None = None) -> pa.Array:
+    columns = [_field(messages, field.name, field.type) for field in kind]
+    return pa.StructArray.from_arrays(columns, fields=list(kind), mask=unset)

@@ -10,7 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lateline.sources.scratch import as_scratch_table, materialize
+from lateline.sources.scratch import as_scratch_table, materialize, materialize_and_measure
+
+_HOPS_PER_STEP = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,24 +37,19 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     or because a node has no way out, is spread evenly over all nodes.
     """
     edges = materialize(edges)
-    weight, nothing = F.col("weight"), F.lit(0).cast("bigint")
-    ends = _rows(("node", "weight_in", "weight_out"), ("source", nothing, weight), ("target", weight, nothing))
-    nodes = materialize(
-        edges.select(ends).groupBy("node").agg(*(F.sum(name).alias(name) for name in ("weight_in", "weight_out")))
-    )
-    node_count = max(1, nodes.count())
+    nodes, node_count = materialize_and_measure(_node_weights(edges), F.count("*"))
+    scores = nodes.select("node", F.lit(1 / max(1, node_count)).alias("score"))
     shares = edges.join(nodes, F.col("source") == F.col("node")).select(
-        "node", "target", (damping * weight / F.col("weight_out")).alias("share")
+        "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
     # A loop that carries nothing keeps a node without incoming edges in every iteration's result.
     links = as_scratch_table(shares.union(nodes.select("node", "node", F.lit(0.0))))
 
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    for _ in range(iterations):
+    for _ in range(iterations if node_count else 0):
         sent = links.join(scores, "node").groupBy(F.col("target").alias("node"))
-        received = materialize(sent.agg(F.sum(F.col("score") * F.col("share")).alias("score")))
-        spread = (1 - (received.agg(F.sum("score")).first()[0] or 0)) / node_count
-        scores = received.withColumn("score", F.col("score") + spread)
+        received = sent.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+        received, travelled = materialize_and_measure(received, F.sum("score"))
+        scores = received.withColumn("score", F.col("score") + (1 - travelled) / node_count)
     return nodes.join(scores, "node").select("node", "weight_in", "score")
 
 
@@ -60,35 +57,47 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``node, origin, hops`` for every node that can be reached from the ``node`` column of the origins.
 
     ``origin`` is the one the fewest edges away, and the smallest among equally near ones. The search is
-    breadth first and goes on until it finds nothing new, however far that is.
+    breadth first, a few hops between saves, and goes on until it finds nothing new, however far that is.
     """
-    edges = as_scratch_table(edges.select(F.col("source").alias("node"), "target").distinct())
-    reached = materialize(origins.select("node", F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin")).alias("way")))
-    hops = 0
-    while not (frontier := reached.where(F.col("way.hops") == hops)).isEmpty():
-        hops += 1
-        onward = frontier.join(edges, "node").select("target", F.col("way").withField("hops", F.col("way.hops") + 1))
-        reached = materialize(reached.union(onward).groupBy("node").agg(F.min("way").alias("way")))
+    links = as_scratch_table(edges.select(F.col("source").alias("node"), "target").distinct())
+    start = F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin"))
+    reached = materialize(origins.select("node", start.alias("way")))
+    searched = furthest = 0
+    while furthest == searched:
+        wave = reached.where(F.col("way.hops") == searched)
+        for _ in range(_HOPS_PER_STEP - 1):
+            wave = _shortest(_stay_or_hop(wave, links))
+        extended = _shortest(reached.union(_stay_or_hop(wave, links)))
+        reached, furthest = materialize_and_measure(extended, F.max("way.hops"))
+        searched += _HOPS_PER_STEP
     return reached.select("node", "way.origin", "way.hops")
 
 
-def _rows(names: tuple[str, ...], *rows: tuple) -> Column:
-    """A generator that makes the given rows, with the given column names, out of each input row."""
-    structs = [F.struct(*(_column(value).alias(name) for name, value in zip(names, row))) for row in rows]
-    return F.inline(F.array(*structs))
+def _node_weights(edges: DataFrame) -> DataFrame:
+    ends = edges.unpivot("weight", ["source", "target"], "end", "node")
+    return ends.groupBy("node").agg(
+        F.sum(F.when(F.col("end") == "target", F.col("weight")).otherwise(0)).alias("weight_in"),
+        F.sum(F.when(F.col("end") == "source", F.col("weight")).otherwise(0)).alias("weight_out"),
+    )
+
+
+def _stay_or_hop(ways: DataFrame, links: DataFrame) -> DataFrame:
+    """Every way as it is, and continued along each edge that leaves its node."""
+    longer = F.col("way").withField("hops", F.col("way.hops") + 1)
+    both = F.array(F.struct("node", "way"), F.struct(F.col("target").alias("node"), longer.alias("way")))
+    return ways.join(links, "node", "left").select(F.inline(both)).dropna(subset="node")
 
 
-def _column(value: str | Column) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _shortest(ways: DataFrame) -> DataFrame:
+    return ways.groupBy("node").agg(F.min("way").alias("way"))
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def drawn(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("node"))
+    def drawn(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
 
-    ends = edges.select(
-        F.explode(F.array("source", "target")).alias("node"), F.least(drawn("source"), drawn("target")).alias("lower")
-    )
+    lower = F.least(drawn("source"), drawn("target"))
+    ends = edges.select(F.explode(F.array("source", "target")).alias("node"), lower.alias("lower"))
     return ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))
 
 

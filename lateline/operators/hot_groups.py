@@ -10,6 +10,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lateline.functions.ratios import whole_quotient
+
 _SALTS = 4096
 
 
@@ -52,7 +54,7 @@ def band_positions(rows: DataFrame, keys: Sequence[str], weight: Column) -> Data
 
 def quantile_position(fraction: Fraction, size: Column) -> Column:
     """The position, counted from 1, of a quantile among ``size`` values: their product, rounded up."""
-    return F.call_function("div", size * fraction.numerator - 1, F.lit(fraction.denominator)) + 1
+    return whole_quotient(size * fraction.numerator - 1, fraction.denominator) + 1
 
 
 def exact_quantiles(

@@ -44,6 +44,18 @@ def roll_up(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.groupBy(*keys).agg(*added_totals())
 
 
+def condense(totals: DataFrame) -> DataFrame:
+    """All that the four marts need, in one aggregation. Its size follows the network and not the polls.
+
+    Rows without a ``trip_id`` are the totals of a route, stop and hour. The others only list the trips, for
+    ``delay_summary`` to count, and carry no measures.
+    """
+    cell = ["route_id", "stop_id", "hour_of_day"]
+    grouped = totals.groupingSets([cell, ["trip_id"]], *cell, "trip_id").agg(*added_totals())
+    is_cell = F.col("trip_id").isNull()
+    return grouped.withColumns({name: F.when(is_cell, F.col(name)) for name in (*_SUMMED, "max_hundredths")})
+
+
 def delay_by_route(totals: DataFrame) -> DataFrame:
     """One row per route, the highest mean delay first. ``total_stops`` counts observations."""
     mart = roll_up(totals, "route_id").select("route_id", *route_figures())

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -32,14 +32,18 @@ def delayed_counts(silver: DataFrame) -> DataFrame:
 
 
 def minute_quartiles(silver: DataFrame) -> DataFrame:
-    """One row with the exact count and extremes of ``delay_minutes``, and quartiles from a sketch."""
+    """One row with the number of rows and the ``quartile_figures``."""
+    return silver.agg(F.count("*").alias("row_count"), *quartile_figures())
+
+
+def quartile_figures() -> list[Column]:
+    """Aggregates for the exact extremes of ``delay_minutes``, and for its quartiles from a sketch."""
     quartiles = F.percentile_approx("delay_minutes", [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
-    return silver.agg(
-        F.count("*").alias("row_count"),
+    return [
         F.min("delay_minutes").alias("min_minutes"),
         *(quartiles[index].alias(f"p{percent}_minutes") for index, percent in enumerate((25, 50, 75))),
         F.max("delay_minutes").alias("max_minutes"),
-    )
+    ]
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

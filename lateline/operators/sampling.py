@@ -2,43 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lateline.operators.hot_groups import band_positions, join_null_safe
+from lateline.functions.ratios import whole_quotient
+from lateline.operators.hot_groups import band_positions
+from lateline.sources.scratch import as_scratch_table
 
-# A stratum is sorted in 2**12 independent bands.
-_BAND_BITS = 12
 _COPIES_PER_CHUNK = 65_536
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int = 10, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], one_in: int = 10, seed: int = 0, rows_per_band: int = 200_000
+) -> DataFrame:
     """One in ``one_in`` rows of every stratum, rounded up or down, and at least one.
 
     The rows of a stratum are put in the order of a seeded hash, and every ``one_in``-th is taken from a
-    random start. Each has the same chance, and the result does not depend on the order of the input. Equal
-    rows are counted first and take up that many places, so they are sampled in proportion too.
+    random start. Each has the same chance, equal rows are sampled in proportion, and the order of the
+    input plays no part. A large stratum is cut into bands of ``rows_per_band`` that are sorted separately.
     """
-    columns = rows.columns
     # The hash skips nulls, so the places of the nulls are hashed as well.
-    draw = F.xxhash64(F.lit(seed), *columns, *(F.col(name).isNull() for name in columns))
-    distinct = rows.groupBy(*columns).agg(F.count("*").alias("copies")).withColumn("draw", draw)
-    banded = distinct.withColumn("band", F.shiftright("draw", 64 - _BAND_BITS))
-    placed = join_null_safe(banded, band_positions(banded, strata, F.col("copies")), [*strata, "band"])
-
-    in_band = Window.partitionBy(*strata, "band").orderBy("draw", *columns)
+    draw = F.xxhash64(F.lit(seed), *rows.columns, *(F.col(name).isNull() for name in rows.columns))
+    drawn = rows.withColumns({"stratum": F.struct(*strata), "draw": draw})
+    sizes = as_scratch_table(drawn.groupBy("stratum").agg(F.ceil(F.count("*") / rows_per_band).alias("bands")))
+    banded = drawn.join(sizes, "stratum").withColumn("band", F.pmod("draw", F.col("bands"))).drop("bands")
+    bands = as_scratch_table(band_positions(banded, ["stratum"], F.lit(1)))
+
+    # Only a flood of equal rows can overfill a band, and only then is it worth a shuffle to combine them.
+    if bands.where(F.col("band_size") > 2 * rows_per_band).isEmpty():
+        counted = banded.withColumn("copies", F.lit(1))
+    else:
+        counted = banded.groupBy(*banded.columns).agg(F.count("*").alias("copies"))
+
+    in_band = Window.partitionBy("stratum", "band").orderBy("draw", *rows.columns)
     step = F.least(F.lit(one_in), "group_size")
-    start = F.pmod(F.xxhash64(F.lit(seed), *strata), step)
-    through = start + F.col("before_band") + F.sum("copies").over(in_band.rowsBetween(Window.unboundedPreceding, 0))
-    taken = _div(through, step) - _div(through - F.col("copies"), step)
-    return _repeat(placed.withColumn("taken", taken).where(F.col("taken") > 0), "taken").select(*columns)
-
-
-def _div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+    start = F.pmod(F.xxhash64(F.lit(seed), "stratum"), step) + F.col("before_band")
+    through = start + F.sum("copies").over(in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    taken = whole_quotient(through, step) - whole_quotient(through - F.col("copies"), step)
+    chosen = counted.join(bands, ["stratum", "band"]).withColumn("taken", taken).where(F.col("taken") > 0)
+    return _repeat(chosen, "taken").select(*rows.columns)
 
 
 def _repeat(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row in chunks, so that no array grows with the number of copies."""
-    chunks = rows.withColumn("remaining", F.explode(F.sequence(times, F.lit(1), F.lit(-_COPIES_PER_CHUNK))))
-    return chunks.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("remaining", F.lit(_COPIES_PER_CHUNK)))))
+    chunk = F.lit(_COPIES_PER_CHUNK)
+    chunks = rows.withColumn("remaining", F.explode(F.sequence(times, F.lit(1), -chunk)))
+    return chunks.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("remaining", chunk))))

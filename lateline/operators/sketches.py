@@ -23,6 +23,12 @@ def daily_id_sketches(silver: DataFrame) -> DataFrame:
     return dated(silver).groupBy("poll_date").agg(F.count("*").alias("observations"), *sketches)
 
 
+def one_sketch_per_day(daily_sketches: DataFrame) -> DataFrame:
+    """Merge the sketches that different increments gave for the same date."""
+    merged = [F.hll_union_agg(name).alias(name) for name in _COUNTED_IDS]
+    return daily_sketches.groupBy("poll_date").agg(F.sum("observations").alias("observations"), *merged)
+
+
 def distinct_ids_by_period(daily_sketches: DataFrame) -> DataFrame:
     """Distinct trips, routes and stops for each day, each week and all time, from the daily sketches alone."""
     date = F.col("poll_date")

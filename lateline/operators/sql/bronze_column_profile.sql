@@ -1,11 +1,10 @@
 WITH cells AS (
-    SELECT *, column_name NOT IN ('stop_sequence', 'delay_seconds', 'kafka_timestamp') AS is_text
     FROM (SELECT COLUMNS(*)::VARCHAR FROM bronze_observations)
-        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+        UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(*)))
 )
-SELECT column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
+SELECT column_name, count(name) AS row_count, count(name) - count(cell) AS null_count,
     count(DISTINCT cell) AS distinct_count,
-    CASE WHEN is_text THEN count(*) FILTER (cell = '') END AS empty_count,
-    CASE WHEN is_text THEN max(length(cell))::INT END AS max_length
-FROM cells
-GROUP BY column_name, is_text
+    CASE WHEN column_type = 'VARCHAR' THEN count(*) FILTER (cell = '') END AS empty_count,
+    CASE WHEN column_type = 'VARCHAR' THEN max(length(cell))::INT END AS max_length
+FROM (DESCRIBE bronze_observations) LEFT JOIN cells ON name = column_name
+GROUP BY column_name, column_type

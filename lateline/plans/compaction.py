@@ -47,7 +47,7 @@ def compact_bronze(spark: SparkSession, bronze: BronzeTable, target_bytes: int =
     rows_per_file = target_bytes / _bytes_per_row(added, inventory)
     files_per_day = {day: max(1, round(count / rows_per_file)) for day, count in expected.items()}
     draft = table.draft(_deal_out(rows, files_per_day))
-    if (written := _rows_per_day(draft.rows)) != expected:
+    if (written := _rows_per_day(table.read(version=draft))) != expected:
         raise LoadMismatch(f"compaction of {bronze.streamed.path} wrote {dict(written)} instead of {dict(expected)}")
     table.commit(draft, expected, _marks(inventory))
     log.info("compacted %d rows into %d files", added_per_day.total(), sum(files_per_day.values()))
@@ -56,11 +56,12 @@ def compact_bronze(spark: SparkSession, bronze: BronzeTable, target_bytes: int =
 
 def describe_compacted(compacted: DataFrame) -> DataFrame:
     """Per arrival date: its rows, distinct trips, total delay and number of data files."""
-    return compacted.groupBy(F.col("kafka_timestamp").cast("date").alias("arrival_date")).agg(
+    located = compacted.withColumn("file", F.input_file_name())
+    return located.groupBy(F.col("kafka_timestamp").cast("date").alias("arrival_date")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("trip_id").alias("trips"),
         F.sum("delay_seconds").alias("delay_seconds_sum"),
-        F.count_distinct("_metadata.file_name").alias("file_count"),
+        F.count_distinct("file").alias("file_count"),
     )
 
 

@@ -2,15 +2,16 @@
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateline.functions.delays import CATEGORIES
 from lateline.operators import marts
 from lateline.operators.checks import ACCEPTED_VALUES, ERROR, NOT_NULL, PASS, UNIQUE, WARN, Check, check_report
 from lateline.operators.staging import staging_select
+from lateline.session import side_by_side
 from lateline.sources.catalog import Schema, WarehouseTable
 from lateline.sources.scratch import materialize
 
@@ -24,7 +25,12 @@ SUMMARY = "mart_delay_summary"
 CHECK_REPORT = "check_report"
 
 # Each mart, with the column that counts the staged rows behind one of its rows.
-MARTS = {BY_ROUTE: "total_stops", BY_HOUR: "total_stops", WORST_STOPS: "total_observations", SUMMARY: "total_records"}
+MARTS = {
+    BY_ROUTE: "total_stops",
+    BY_HOUR: "total_stops",
+    WORST_STOPS: "total_observations",
+    SUMMARY: "total_records",
+}
 
 # The declared data checks. Only an unknown category is a warning; every other failure is an error.
 CHECKS = (
@@ -49,24 +55,23 @@ def publish_staging(spark: SparkSession, warehouse: WarehouseTable, gold: Schema
 
 
 def build_gold(spark: SparkSession, warehouse: WarehouseTable, gold: Schema) -> None:
-    """Publish the staging view and replace the four marts.
-
-    The view is scanned twice: once for totals that three of the marts share, and once for the summary,
-    which needs the trip ids.
-    """
-    totals = marts.delay_totals(publish_staging(spark, warehouse, gold))
-    shared = materialize(marts.roll_up(totals, "route_id", "stop_id", "hour_of_day"))
-    gold.publish_table(marts.delay_by_route(shared), BY_ROUTE)
-    gold.publish_table(marts.delay_by_hour(shared), BY_HOUR)
-    gold.publish_table(marts.worst_stops(shared), WORST_STOPS)
-    gold.publish_table(marts.delay_summary(totals), SUMMARY)
-    log.info("published %s and %d marts in %s", STAGING, len(MARTS), gold.name)
+    """Publish the staging view and replace the four marts, which share a single scan of that view."""
+    condensed = materialize(marts.condense(marts.delay_totals(publish_staging(spark, warehouse, gold))))
+    cells = condensed.where(F.col("trip_id").isNull())
+    tables = {
+        BY_ROUTE: marts.delay_by_route(cells),
+        BY_HOUR: marts.delay_by_hour(cells),
+        WORST_STOPS: marts.worst_stops(cells),
+        SUMMARY: marts.delay_summary(condensed),
+    }
+    side_by_side(spark, *(partial(gold.publish_table, rows, name) for name, rows in tables.items()))
+    log.info("published %s and %d marts in %s", STAGING, len(tables), gold.name)
 
 
 def attach_gold(spark: SparkSession, warehouse: WarehouseTable, gold: Schema) -> None:
     """Make an earlier build known to this session, for catalogs that do not outlive their process."""
     if not spark.catalog.tableExists(gold.qualified(STAGING)):
-        warehouse.create(spark)
+        warehouse.attach(spark)
         publish_staging(spark, warehouse, gold)
         for name in MARTS:
             gold.declare_table(spark, name)
@@ -75,7 +80,7 @@ def attach_gold(spark: SparkSession, warehouse: WarehouseTable, gold: Schema) ->
 def describe_gold(spark: SparkSession, gold: Schema) -> DataFrame:
     """One row per published object: its kind in the catalog, its rows and the staged rows they stand for."""
 
-    def describe(name: str, observations) -> DataFrame:
+    def describe(name: str, observations: Column | str) -> DataFrame:
         is_view = spark.catalog.getTable(gold.qualified(name)).tableType == "VIEW"
         return gold.read(spark, name).agg(
             F.lit(name).alias("model"),

@@ -1,18 +1,21 @@
 """Bringing stored tables up to date from new rows alone. Offering an increment again changes nothing."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lateline.operators import marts
+from lateline.operators import marts, sketches
 from lateline.operators.cleaning import to_silver
 from lateline.operators.observations import CALL_KEY, latest_per_call, sequenced
 from lateline.plans.lake import Lake
+from lateline.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 LATEST_DELAYS = "latest_delays"
 ROUTE_MART = "route_mart"
+DAILY_SKETCHES = "daily_sketches"
 
 
 def append_to_silver(bronze_increment: DataFrame, increment_id: str, lake: Lake) -> bool:
@@ -29,31 +32,46 @@ def merge_latest_delays(silver_increment: DataFrame, lake: Lake) -> None:
     Only the poll dates that the increment touches are read and rewritten.
     """
     table = lake.maintained(silver_increment.sparkSession, LATEST_DELAYS, day_of="poll_date")
-    table.merge(_latest(sequenced(silver_increment)), lambda stored, new: _latest(stored.unionByName(new)))
+    days = table.merge(_latest(sequenced(silver_increment)), lambda stored, new: _latest(stored.unionByName(new)))
+    log.info("merged %d poll dates into %s", len(days), table)
 
 
 def merge_route_mart(staged_increment: DataFrame, increment_id: str, lake: Lake) -> bool:
     """Fold new staged rows into the stored route mart. Tell whether the increment was new.
 
     The mart is stored with the integer totals behind it, so the result equals a full rebuild although no
-    earlier row is read. The increment's name is committed together with the rows.
+    earlier row is read.
     """
     table = lake.maintained(staged_increment.sparkSession, ROUTE_MART)
+    return _add_once(table, _route_totals(marts.delay_totals(staged_increment)), increment_id, _route_totals)
+
+
+def merged_route_mart(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The mart that ``merge_route_mart`` keeps, in the usual columns and order."""
+    return marts.delay_by_route(lake.maintained(spark, ROUTE_MART).read())
+
+
+def merge_daily_sketches(silver_increment: DataFrame, increment_id: str, lake: Lake) -> bool:
+    """Fold new Silver rows into the stored sketches of each day's ids. Tell whether the increment was new."""
+    table = lake.maintained(silver_increment.sparkSession, DAILY_SKETCHES)
+    return _add_once(table, sketches.daily_id_sketches(silver_increment), increment_id, sketches.one_sketch_per_day)
+
+
+def _add_once(
+    table: VersionedTable, totals: DataFrame, increment_id: str, add_up: Callable[[DataFrame], DataFrame]
+) -> bool:
+    """Totals would count twice if added twice, so the increment's name is committed together with them."""
     merged = table.notes().get("increments", [])
     if increment_id in merged:
-        log.info("increment %r is already in the route mart", increment_id)
+        log.info("increment %r is already in %s", increment_id, table)
         return False
-    totals = marts.roll_up(marts.delay_totals(staged_increment), "route_id")
-    if table.exists():
-        totals = marts.roll_up(totals.unionByName(table.read().select(totals.columns)), "route_id")
-    table.replace(totals.select("*", *marts.route_figures()), notes={"increments": [*merged, increment_id]})
-    log.info("increment %r merged into the route mart", increment_id)
+    table.merge(totals, lambda stored, new: add_up(stored.unionByName(new)), {"increments": [*merged, increment_id]})
+    log.info("increment %r merged into %s", increment_id, table)
     return True
 
 
-def merged_route_mart(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The mart that ``merge_route_mart`` keeps, in the usual columns and order."""
-    return marts.delay_by_route(lake.maintained(spark, ROUTE_MART).read())
+def _route_totals(totals: DataFrame) -> DataFrame:
+    return marts.roll_up(totals, "route_id").select("*", *marts.route_figures())
 
 
 def _latest(rows: DataFrame) -> DataFrame:

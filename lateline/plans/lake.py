@@ -83,6 +83,14 @@ class Lake:
         """The checkpoint folder of a stream."""
         return self.path(f"progress/{stream}")
 
+    def model(self, name: str) -> str:
+        """The folder of a model's fits, of which the newest is used."""
+        return self.path(f"models/{name}")
+
+    def backtest(self, name: str) -> str:
+        """The folder of the fits that were only made to measure a model's error."""
+        return self.path(f"backtests/{name}")
+
     def maintained(self, spark: SparkSession, name: str, day_of: str | None = None) -> VersionedTable:
         """A table that a merge or a live view keeps current. Only its writer has to give ``day_of``."""
         return VersionedTable(spark, self.path(f"maintained/{name}"), day_of)

@@ -3,13 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lateline.functions.delays import STANDARD_RULES, DelayRules
-from lateline.operators import profiling
+from lateline.functions.delays import CATEGORIES, STANDARD_RULES, DelayRules
 from lateline.operators.checks import reconcile
 from lateline.operators.cleaning import to_silver
+from lateline.operators.profiling import quartile_figures
 from lateline.operators.staging import to_export
 from lateline.sources.catalog import WarehouseTable
 from lateline.sources.file_table import FileTable
@@ -25,11 +25,12 @@ class LoadMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class SilverReport:
-    """What went into a rebuild and what came out."""
+    """What went into a rebuild and what came out. Unknown categories are counted together as ``other``."""
 
     bronze_rows: int
     bronze_by_category: dict[str, int]
     silver_rows: int
+    silver_by_category: dict[str, int]
     silver_by_delayed: dict[bool, int]
     minute_quartiles: dict[str, float | None]
 
@@ -37,19 +38,25 @@ class SilverReport:
 def rebuild_silver(bronze: DataFrame, silver: FileTable, rules: DelayRules = STANDARD_RULES) -> SilverReport:
     """Replace Silver by the cleaned rows of Bronze, verify it and report on both layers.
 
-    The write needs no shuffle, so a category that holds most rows is still written by all tasks. Silver is
-    profiled as stored, from single columns, and the cleaning runs only once.
+    Bronze is read once: rows are counted on their way in and out of the cleaning. The write needs no
+    shuffle, so a category that holds most rows is still written by all tasks.
     """
-    cleaned = to_silver(bronze, rules)
-    silver.overwrite(cleaned)
-    stored = silver.read(bronze.sparkSession)
-    categories = dict(bronze.groupBy("delay_category").count().collect())
+    offered, kept = Observation(), Observation()
+    cleaned = to_silver(bronze.observe(offered, *_category_tally()), rules)
+    silver.overwrite(cleaned.observe(kept, *_category_tally()))
+
+    profile = [F.count_if("is_delayed").alias("delayed"), F.struct(*quartile_figures()).alias("quartiles")]
+    stored = silver.read(bronze.sparkSession).agg(*_category_tally(), *profile).first().asDict(recursive=True)
+    if _by_category(stored) != _by_category(kept.get):
+        raise LoadMismatch(f"{silver.path} holds {_by_category(stored)} instead of {_by_category(kept.get)}")
+
     report = SilverReport(
-        bronze_rows=sum(categories.values()),
-        bronze_by_category=categories,
-        silver_rows=verify_load(cleaned, stored, silver.path),
-        silver_by_delayed=dict(profiling.delayed_counts(stored).collect()),
-        minute_quartiles=profiling.minute_quartiles(stored).drop("row_count").first().asDict(),
+        bronze_rows=offered.get["rows"],
+        bronze_by_category=_by_category(offered.get),
+        silver_rows=stored["rows"],
+        silver_by_category=_by_category(stored),
+        silver_by_delayed={True: stored["delayed"], False: stored["rows"] - stored["delayed"]},
+        minute_quartiles=stored["quartiles"],
     )
     log.info("rebuilt %s: %s", silver.path, report)
     return report
@@ -66,8 +73,19 @@ def reload_warehouse(silver: DataFrame, warehouse: WarehouseTable) -> int:
 def verify_load(source: DataFrame, target: DataFrame, target_name: str) -> int:
     """Return the target's row count, or raise if it differs from the source's in total or in a category."""
     notable = reconcile(source, target).where((F.col("scope") == "total") | ~F.col("counts_match"))
-    total, *mismatches = notable.orderBy(F.desc("scope"), "delay_category").head(1 + _MISMATCHES_SHOWN)
-    if mismatches:
-        details = ", ".join(f"{row.delay_category!r}: {row.target_rows} of {row.source_rows}" for row in mismatches)
+    total, *wrong = notable.orderBy(F.desc("scope"), "delay_category").head(1 + _MISMATCHES_SHOWN)
+    if wrong:
+        details = ", ".join(f"{row.delay_category!r}: {row.target_rows} of {row.source_rows}" for row in wrong)
         raise LoadMismatch(f"{target_name} holds {total.target_rows} of {total.source_rows} rows ({details})")
     return total.target_rows
+
+
+def _category_tally() -> list[Column]:
+    known = [F.count_if(F.col("delay_category") == name).alias(name) for name in CATEGORIES]
+    return [F.count("*").alias("rows"), *known]
+
+
+def _by_category(tally: dict) -> dict[str, int]:
+    counts = {name: tally[name] for name in CATEGORIES}
+    other = tally["rows"] - sum(counts.values())
+    return counts | {"other": other} if other else counts

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateline.operators.checks import reconcile
-from lateline.operators.cleaning import rejected_rows
-from lateline.operators.messages import faulty_messages, value_bytes
 from lateline.operators.staging import stage_silver, stage_warehouse, to_export
-from lateline.plans import flows, gold, increments, loads
+from lateline.plans import flows, gold, increments, loads, quarantines
 from lateline.plans.lake import Lake
 from lateline.sources import dataset
 from lateline.sources.catalog import WarehouseTable
@@ -17,7 +15,7 @@ from lateline.sources.scratch import materialize
 def _warehouse_in_place(spark: SparkSession, data_dir: str, lake: Lake) -> WarehouseTable:
     """Give the folder's warehouse rows a name in the catalog without copying them, for jobs that only read."""
     table = WarehouseTable(lake.warehouse.schema, location=dataset.warehouse(data_dir).path)
-    table.create(spark)
+    table.attach(spark)
     return table
 
 
@@ -92,16 +90,12 @@ def feed_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic's faulty messages with their bytes, and list what is wrong with each."""
-    quarantine = Lake.scratch(spark).faulty_messages
-    quarantine.overwrite(faulty_messages(dataset.messages(data_dir).read(spark)))
-    return quarantine.read(spark).withColumn("value_bytes", value_bytes()).drop("message_value")
+    return quarantines.quarantine_messages(dataset.messages(data_dir).read(spark), Lake.scratch(spark))
 
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the Bronze rows that cleaning drops, and return them with the reasons."""
-    quarantine = Lake.scratch(spark).rejected_rows
-    quarantine.overwrite(rejected_rows(dataset.bronze(data_dir).read(spark)))
-    return quarantine.read(spark)
+    return quarantines.quarantine_rejects(dataset.bronze(data_dir).read(spark), Lake.scratch(spark))
 
 
 def route_mart_merge(spark: SparkSession, data_dir: str) -> DataFrame:

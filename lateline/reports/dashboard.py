@@ -28,7 +28,11 @@ def weekly_heatmap(silver: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     Zones and their clock changes keep to quarter hours, so only each quarter's totals are converted.
     """
     quarters = dated(silver).withColumn("quarter", slot_of(F.col("ingested_at"), timedelta(minutes=15)))
-    measures = {"observations": F.count("*"), "delayed_count": F.count_if("is_delayed"), "seconds": F.sum("delay_seconds")}
+    measures = {
+        "observations": F.count("*"),
+        "delayed_count": F.count_if("is_delayed"),
+        "seconds": F.sum("delay_seconds"),
+    }
     totals = quarters.groupBy("quarter").agg(*(measure.alias(name) for name, measure in measures.items()))
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), "quarter")
     grid = silver.sparkSession.range(7 * 24, numPartitions=1).select(F.col("id").cast("int").alias("cell"))

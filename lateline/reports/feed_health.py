@@ -36,12 +36,10 @@ def poll_sizes_and_gaps(silver: DataFrame, poll_seconds: int = 60) -> DataFrame:
 
 def transport_lag(bronze: DataFrame, slow_seconds: int = 30) -> DataFrame:
     """Per poll hour, how long rows took to reach the topic: exact median, 99th percentile and maximum."""
-    polled = bronze.select("kafka_timestamp", parse_iso(F.col("ingested_at")).alias("polled_at"))
-    lags = polled.groupBy(
-        start_of_hour(F.col("polled_at")).alias("hour_start"),
-        micros_between(F.col("polled_at"), F.col("kafka_timestamp")).alias("value"),
-    )
-    counts = materialize(lags.count()).dropna(subset="hour_start")
+    arrivals = _with_poll_time(bronze.groupBy("ingested_at", "kafka_timestamp").count())
+    lag = micros_between(F.col("polled_at"), F.col("kafka_timestamp")).alias("value")
+    counts = materialize(arrivals.groupBy("hour_start", lag).agg(F.sum("count").alias("count")))
+    counts = counts.dropna(subset="hour_start")
     is_slow = F.col("value") > slow_seconds * MICROS_PER_SECOND
     totals = counts.groupBy("hour_start").agg(
         F.sum("count").alias("row_count"),
@@ -56,16 +54,21 @@ def transport_lag(bronze: DataFrame, slow_seconds: int = 30) -> DataFrame:
 
 def restated_hours(bronze: DataFrame) -> DataFrame:
     """The poll hours that received rows after they had ended, with their mean delay before and after."""
-    staged = bronze.where(is_usable() & names_a_trip()).withColumn("polled_at", parse_iso(F.col("ingested_at")))
-    rows = staged.withColumn("hour_start", start_of_hour(F.col("polled_at")))
-    is_late = F.col("kafka_timestamp") >= F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
-    hours = rows.groupBy("hour_start").agg(
-        F.count_if(~is_late).alias("rows_at_close"),
-        F.count_if(is_late).alias("late_rows"),
-        F.avg(F.when(~is_late, F.col("delay_seconds"))).alias("avg_seconds_at_close"),
-        F.avg("delay_seconds").alias("avg_seconds_restated"),
+    staged = bronze.where(is_usable() & names_a_trip())
+    arrivals = staged.groupBy("ingested_at", start_of_hour(F.col("kafka_timestamp")).alias("arrival_hour")).agg(
+        F.count("*").alias("rows"),
+        F.sum("delay_seconds").alias("seconds"),
         F.max("kafka_timestamp").alias("last_arrival"),
     )
+    is_late, rows, seconds = F.col("arrival_hour") > F.col("hour_start"), F.col("rows"), F.col("seconds")
+    rows_at_close = F.sum(F.when(~is_late, rows).otherwise(0))
+    hours = _with_poll_time(arrivals).groupBy("hour_start").agg(
+        rows_at_close.alias("rows_at_close"),
+        F.sum(F.when(is_late, rows)).alias("late_rows"),
+        F.try_divide(F.sum(F.when(~is_late, seconds)), rows_at_close).alias("avg_seconds_at_close"),
+        (F.sum(seconds) / F.sum(rows)).alias("avg_seconds_restated"),
+        F.max("last_arrival").alias("last_arrival"),
+    )
     # Rows with an unreadable time are never late, so this drops their group too.
     return hours.where(F.col("late_rows") > 0)
 
@@ -118,3 +121,9 @@ def arrival_coverage(feeds: DataFrame) -> DataFrame:
         F.avg(F.coalesce(arrival, F.lit(0))).alias("avg_seconds_published"),
         F.avg(arrival).alias("avg_seconds_reported"),
     )
+
+
+def _with_poll_time(arrivals: DataFrame) -> DataFrame:
+    """Add ``polled_at`` and its ``hour_start``. A poll's rows share the text, so it is read after grouping."""
+    polled = arrivals.withColumn("polled_at", parse_iso(F.col("ingested_at")))
+    return polled.withColumn("hour_start", start_of_hour(F.col("polled_at")))

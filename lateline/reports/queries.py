@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lateline.reports import dashboard, feed_health, routes, sketches
+from lateline.operators import sketches
+from lateline.plans import increments
+from lateline.plans.lake import Lake
+from lateline.reports import dashboard, feed_health, routes
 from lateline.sources import dataset
-from lateline.sources.scratch import as_scratch_table
 
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +81,9 @@ def delay_drilldown_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct ids per day, week and overall, merged from stored daily sketches."""
-    stored = as_scratch_table(sketches.daily_id_sketches(dataset.silver(data_dir).read(spark)))
-    return sketches.distinct_ids_by_period(stored)
+    lake = Lake.scratch(spark)
+    increments.merge_daily_sketches(dataset.silver(data_dir).read(spark), "silver", lake)
+    return sketches.distinct_ids_by_period(lake.maintained(spark, increments.DAILY_SKETCHES).read())
 
 
 def approx_stop_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

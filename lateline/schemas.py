@@ -24,6 +24,11 @@ def _struct(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
+def _trip_update(**events: StructType) -> StructType:
+    stops = ArrayType(_struct(stop_id=_TEXT, stop_sequence=_INT, **events))
+    return _struct(trip=_struct(trip_id=_TEXT, route_id=_TEXT), stop_time_update=stops)
+
+
 ID_COLUMNS = ("trip_id", "route_id", "stop_id")
 
 # One landed response of the feed, and the note kept when it could not be used.
@@ -32,11 +37,12 @@ FAILED_SNAPSHOT = _struct(snapshot_id=_LONG, fetched_at=_TIME, path=_TEXT, statu
 
 # A snapshot after decoding, still nested. Null stands for a field that the feed left unset.
 _STOP_EVENT = _struct(delay=_INT, time=_LONG)
-_STOP_UPDATE = _struct(stop_id=_TEXT, stop_sequence=_INT, arrival=_STOP_EVENT, departure=_STOP_EVENT)
-_TRIP_UPDATE = _struct(trip=_struct(trip_id=_TEXT, route_id=_TEXT), stop_time_update=ArrayType(_STOP_UPDATE))
-ENTITIES = ArrayType(_struct(id=_TEXT, trip_update=_TRIP_UPDATE))
+ENTITIES = ArrayType(_struct(id=_TEXT, trip_update=_trip_update(arrival=_STOP_EVENT, departure=_STOP_EVENT)))
 DECODED_FEED = _struct(feed_id=_LONG, fetched_at=_TIME, entity=ENTITIES)
-DECODE_RESULT = _struct(status=_TEXT, decode_error=_TEXT, feed_timestamp=_LONG, entity=ENTITIES)
+DECODE_OUTCOME = _struct(status=_TEXT, decode_error=_TEXT, feed_timestamp=_LONG)
+
+# The part of the entities that records are made of.
+ARRIVAL_DELAYS = ArrayType(_struct(trip_update=_trip_update(arrival=_struct(delay=_INT))))
 
 # An observation is the delay reported for one trip at one stop in one poll. It has no key.
 _OBSERVATION = dict(trip_id=_TEXT, route_id=_TEXT, stop_id=_TEXT, stop_sequence=_INT, delay_seconds=_INT)

@@ -1,19 +1,29 @@
-"""Spark sessions and their settings."""
+"""Spark sessions, their settings, and running several jobs in one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Every stream runs in a session of its own. If those were isolated, each would compile its code afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A flow has more stages than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every expression takes several calls into the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def open_session(app_name: str) -> SparkSession:
+
+def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. The master and all sizes come from the submit options."""
-    return (
-        SparkSession.getActiveSession()
-        or SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    )
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 @contextmanager
@@ -32,6 +42,17 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that a small one does not leave the cluster idle.
+
+    Returns their results in order. If any fails, the first error is raised after all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, and that starts no Python worker."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)

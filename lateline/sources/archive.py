@@ -10,14 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateline.functions.times import in_utc, parse_iso
-from lateline.sources.file_table import batch_limit
+from lateline.sources.file_table import file_stream
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_NAME = r"^.*/(-?\d+)_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)\.pb$"
 
-# By default a file stream ignores files a week older than the newest. An archive gets old files all the time.
-_NEVER_TOO_OLD = "36500d"
-
 
 @dataclass(frozen=True)
 class SnapshotArchive:
@@ -29,9 +26,7 @@ class SnapshotArchive:
         return _as_snapshots(spark.read.load(self.path, "binaryFile", recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        reader = spark.readStream.options(
-            recursiveFileLookup=True, maxFileAge=_NEVER_TOO_OLD, **batch_limit(spark, files_per_batch)
-        )
+        reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
         return _as_snapshots(reader.load(self.path, "binaryFile", _FILE_SCHEMA))
 
 

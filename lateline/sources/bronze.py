@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateline import schemas
 from lateline.sources.file_table import FileTable
 from lateline.sources.versioned import VersionedTable
 

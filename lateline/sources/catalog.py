@@ -78,6 +78,14 @@ class WarehouseTable:
         self.schema.create(spark)
         self.schema.declare_table(spark, self.name, ", ".join(columns), self.location)
 
+    def attach(self, spark: SparkSession) -> None:
+        """Make the rows of an earlier load known to this session, for catalogs that do not outlive their process."""
+        if spark.catalog.tableExists(self.qualified_name):
+            return
+        if not (self.location and StoragePath(spark, self.location).exists()):
+            raise FileNotFoundError(f"nothing has been exported to {self.location or self.qualified_name}")
+        self.create(spark)
+
     def replace_rows(self, rows: DataFrame) -> None:
         """Empty the table and load the rows. The table itself stays, and with it its grants and views."""
         self.create(rows.sparkSession)

@@ -4,19 +4,29 @@ from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from lateline.sources.files import StoragePath
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# By default a file stream ignores files a week older than the newest, which loses those that are copied in.
+_NEVER_TOO_OLD = "36500d"
 
-def batch_limit(spark: SparkSession, files_per_batch: int | None = None) -> dict[str, int]:
-    """Reader options that cut a backlog into micro-batches, by default a few tasks' worth for every core."""
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that cuts a backlog into micro-batches, by default a few tasks' worth for every core.
+
+    Unless the session says otherwise, a batch's files are looked up by a task per core and not one per file.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, None) or cores)
+    reader = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD)
     if files_per_batch:
-        return {"maxFilesPerTrigger": files_per_batch}
-    return {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
 
 
 @dataclass(frozen=True)
@@ -45,7 +55,7 @@ class FileTable:
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        reader = spark.readStream.options(**batch_limit(spark, files_per_batch))
+        reader = file_stream(spark, files_per_batch)
         return reader.load(path, self.file_format, self._read_schema).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -89,8 +99,10 @@ class FileTable:
 
     @property
     def _read_schema(self) -> StructType | None:
-        """Delta keeps the schema with the table and refuses to be given one."""
-        return None if self.file_format == "delta" else self.schema
+        """Partition columns come last, where Spark puts them once it sees data. Delta keeps its own schema."""
+        if self.file_format == "delta":
+            return None
+        return StructType(sorted(self.schema, key=lambda column: column.name in self.partition_by))
 
     def _loads(self, spark: SparkSession) -> StoragePath:
         return StoragePath(spark, f"{self.path.rstrip('/')}.loads")

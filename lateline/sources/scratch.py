@@ -1,10 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lateline.sources.files import FreshFolder
 
@@ -35,25 +34,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """The materialized rows, followed by the values of some aggregates, taken while the rows are written."""
+    seen, named = Observation(), {f"figure_{index}": aggregate for index, aggregate in enumerate(aggregates)}
+    saved = materialize(rows.observe(seen, *(aggregate.alias(name) for name, aggregate in named.items())))
+    figures = seen.get
+    return saved, *(figures[name] for name in named)
+
+
 def as_scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but through Parquet.
 
-    Readers then prune columns, and the planner sees the true size and not an estimate. That matters in
-    loops of self-joins, where the estimate would be squared at every step.
+    Readers then prune columns, and the planner sees the true size and not an estimate. It can so broadcast
+    a table that has turned out small, and shuffles one that has not.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "table"))
-
-
-@contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """A scratch table that is gone after the block, for work that a stream repeats with every batch."""
-    folder = scratch_folder(rows.sparkSession, "table")
-    try:
-        yield _written(rows, folder)
-    finally:
-        folder.discard()
-
-
-def _written(rows: DataFrame, folder: FreshFolder) -> DataFrame:
-    rows.write.parquet(str(folder))
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    folder = str(scratch_folder(rows.sparkSession, "table"))
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

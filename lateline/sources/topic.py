@@ -64,12 +64,13 @@ class KafkaTopic:
         values.write.save(format="kafka", mode="append", **self._options(topic=self.name))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return _from_envelopes(spark.read.load(format="kafka", **self._subscription()))
+        return from_envelopes(spark.read.load(format="kafka", **self.subscription()))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return _from_envelopes(spark.readStream.load(format="kafka", **self._subscription()))
+        return from_envelopes(spark.readStream.load(format="kafka", **self.subscription()))
 
-    def _subscription(self) -> dict[str, str]:
+    def subscription(self) -> dict[str, str]:
+        """The reader's options. A stream without saved progress starts with the whole backlog."""
         return self._options(subscribe=self.name, startingOffsets="earliest")
 
     def _options(self, **defaults: str) -> dict[str, str]:
@@ -79,7 +80,8 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def _from_envelopes(envelopes: DataFrame) -> DataFrame:
+def from_envelopes(envelopes: DataFrame) -> DataFrame:
+    """The connector's rows as messages. Partition and offset together make the id."""
     position = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
     return envelopes.select(
         position.alias("message_id"),

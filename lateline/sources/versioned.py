@@ -7,7 +7,7 @@ Readers follow the newest version file. A table has one writer at a time.
 
 from collections import deque
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,46 +15,41 @@ from pyspark.sql.types import StructType
 
 from lateline.session import no_rows
 from lateline.sources.files import FreshFolder, StoragePath
-from lateline.sources.scratch import temporary_table
 
-# A reader has this many updates' time to finish before the files under it may go.
-_VERSIONS_KEPT = 20
 _UNPARTITIONED = ""
 
 
 @dataclass(frozen=True)
 class Version:
-    """One complete state of a table: its schema, the folder of each day and its writer's notes."""
+    """Written rows: their schema, the folder of each day, and what their writer noted with them."""
 
     schema: dict
     folders: dict[str, str]
-    notes: dict
-
-
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are written but not visible yet. ``folders`` maps each day to its place in the table."""
-
-    folders: dict[str, str]
-    rows: DataFrame
+    notes: dict = field(default_factory=dict)
 
 
 class VersionedTable:
     """With ``day_of``, rows are partitioned by the date of that column, which must not be null.
 
-    An update then rewrites only the days that it touches. Days are named by their ISO date.
+    An update then rewrites only the days that it touches. Days are named by their ISO date. A reader has
+    the time of ``versions_kept`` updates to finish before the files under it may go.
     """
 
-    def __init__(self, spark: SparkSession, path: str, day_of: str | None = None, day_name: str = "day"):
+    def __init__(
+        self, spark: SparkSession, path: str, day_of: str | None = None, day_name: str = "day", versions_kept: int = 20
+    ):
         self._spark = spark
         self._path = path
         self._day_of = day_of
         self._day_name = day_name
         self._versions = StoragePath(spark, f"{path}/_versions")
         self._own_folders: list[FreshFolder] = []
-        self._recently_used: deque[set[str]] = deque(maxlen=_VERSIONS_KEPT)
+        self._recently_used: deque[set[str]] = deque(maxlen=versions_kept)
         self._number, self._version = 0, None
 
+    def __str__(self) -> str:
+        return self._path
+
     def current(self) -> Version | None:
         """The last complete version, if there is one."""
         if self._version_file(self._number + 1).exists():
@@ -72,26 +67,21 @@ class VersionedTable:
     def days(self) -> list[str]:
         return sorted(self._folders())
 
-    def days_in(self, rows: DataFrame) -> list[str]:
-        """The partitions that the rows belong to."""
-        if self._day_of is None:
-            return [_UNPARTITIONED]
-        return [day for (day,) in rows.select(self._day().cast("string")).distinct().collect()]
-
     def create(self, schema: StructType) -> None:
         """Start the table without rows, unless it exists."""
         if not self.exists():
-            self._add_version(schema, {}, {})
+            self.commit(Version(schema.jsonValue(), {}))
 
     def read(self, days: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one: all of them, or only those of the given days."""
         version = version or self.current()
         if version is None:
             raise FileNotFoundError(f"no table at {self._path}")
-        folders = [folder for day, folder in version.folders.items() if days is None or day in days]
-        return self._read_folders(folders, StructType.fromJson(version.schema))
+        schema = StructType.fromJson(version.schema)
+        paths = [f"{self._path}/{at}" for day, at in version.folders.items() if days is None or day in days]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else no_rows(self._spark, schema)
 
-    def draft(self, rows: DataFrame) -> Draft:
+    def draft(self, rows: DataFrame) -> Version:
         """Write the rows, as they are distributed, without showing them to readers."""
         folder = FreshFolder(self._spark, self._path, "rows")
         self._own_folders.append(folder)
@@ -99,33 +89,43 @@ class VersionedTable:
             rows.write.parquet(str(folder))
             folders = {_UNPARTITIONED: folder.name}
         else:
-            rows.withColumn(self._day_name, self._day()).write.parquet(str(folder), None, self._day_name)
+            rows.withColumn(self._day_name, self._day()).write.parquet(str(folder), partitionBy=self._day_name)
             folders = {name.partition("=")[2]: f"{folder.name}/{name}" for name in folder.names()}
-        return Draft(folders, self._read_folders(folders.values(), rows.schema))
+        return Version(rows.schema.jsonValue(), folders)
 
-    def commit(self, draft: Draft, days: Collection[str] | None = None, notes: dict | None = None) -> None:
+    def commit(self, draft: Version, days: Collection[str] | None = None, notes: dict | None = None) -> None:
         """Put the draft in place of the given days, or of everything, and save the notes in the same step."""
         kept = {day: at for day, at in self._folders().items() if days is not None and day not in days}
-        self._add_version(draft.rows.schema, kept | draft.folders, self.notes() | (notes or {}))
+        version = Version(draft.schema, kept | draft.folders, self.notes() | (notes or {}))
+        self._version_file(self._number + 1).write_json(asdict(version))
+        self._number, self._version = self._number + 1, version
         self._discard_superseded()
 
     def replace(self, rows: DataFrame, days: Collection[str] | None = None, notes: dict | None = None) -> None:
-        """Draft and commit. A small day becomes one file and a large one is split over many tasks."""
-        if self._day_of is not None:
-            dated = rows.withColumn(self._day_name, self._day())
-            rows = dated.hint("rebalance", self._day_name).drop(self._day_name)
-        self.commit(self.draft(rows), days, notes)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
-        """Replace the days that the changes touch by ``combine(their rows, changes)``, and return those days."""
-        self.create(changes.schema)
-        with temporary_table(changes) as changed:
-            if days := self.days_in(changed):
-                self.replace(combine(self.read(days), changed), days)
+        """Draft and commit."""
+        self.commit(self.draft(self._balanced(rows)), days, notes)
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], notes: dict | None = None
+    ) -> list[str]:
+        """Store the changes and return their days. A day that has rows becomes ``combine(rows, changes)``.
+
+        The changes are computed once, and those of a new day are also written only once.
+        """
+        draft = self.draft(self._balanced(changes))
+        days = sorted(draft.folders)
+        if reopened := draft.folders.keys() & self._folders():
+            merged = self.draft(self._balanced(combine(self.read(reopened), self.read(reopened, draft))))
+            new = {day: at for day, at in draft.folders.items() if day not in reopened}
+            draft = Version(draft.schema, new | merged.folders)
+        self.commit(draft, days, notes)
         return days
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> list[str]:
         """Insert or replace rows by their non-null keys. A change that fails ``keep`` deletes its key."""
+        if keep is not None:
+            # There is nothing to delete on a day that is not stored.
+            changes = changes.where(keep | self._day().isin(self.days()))
 
         def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
             kept = changed if keep is None else changed.where(keep)
@@ -134,27 +134,24 @@ class VersionedTable:
         return self.merge(changes, combine)
 
     def _day(self) -> Column:
-        return F.col(self._day_of).cast("date")
+        return F.col(self._day_of).cast("date").cast("string") if self._day_of else F.lit(_UNPARTITIONED)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """A small day goes to one task and so becomes one file; a large one is split over many."""
+        if self._day_of is None:
+            return rows
+        dated = rows.withColumn(self._day_name, F.col(self._day_of).cast("date"))
+        return dated.hint("rebalance", self._day_name).drop(self._day_name)
 
     def _folders(self) -> dict[str, str]:
         return version.folders if (version := self.current()) else {}
 
-    def _read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
-
     def _version_file(self, number: int) -> StoragePath:
         return self._versions / f"{number:012d}.json"
 
-    def _add_version(self, schema: StructType, folders: dict[str, str], notes: dict) -> None:
-        version = Version(schema.jsonValue(), folders, notes)
-        self._version_file(self._number + 1).write_json(asdict(version))
-        self._number, self._version = self._number + 1, version
-
     def _discard_superseded(self) -> None:
         """Free the folders that this object wrote itself and that no recent version uses."""
-        self._recently_used.append({folder.partition("/")[0] for folder in self._folders().values()})
+        self._recently_used.append({folder.partition("/")[0] for folder in self._version.folders.values()})
         used = set().union(*self._recently_used)
         for folder in [folder for folder in self._own_folders if folder.name not in used]:
             folder.discard()

@@ -5,13 +5,24 @@ It reads the tables of a data folder under their file names.
 """
 
 import re
+from collections.abc import Callable
 from importlib import resources
+from importlib.resources.abc import Traversable
 
 _INCLUDE = re.compile(r"\{\{(\w+/\w+)\}\}")
 
 
 def sql_text(name: str) -> str:
     """The statement called ``package/name``, with everything that it includes filled in."""
+    return _INCLUDE.sub(lambda included: sql_text(included[1]), _file(name).read_text(encoding="utf-8"))
+
+
+def sql_of(query: Callable) -> str | None:
+    """The statement that is named after a query, or None if SQL cannot state its result."""
+    name = f"{query.__module__.split('.')[-2]}/{query.__name__}"
+    return sql_text(name) if _file(name).is_file() else None
+
+
+def _file(name: str) -> Traversable:
     package, statement = name.split("/")
-    text = (resources.files(f"lateline.{package}") / "sql" / f"{statement}.sql").read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda included: sql_text(included[1]), text)
+    return resources.files(f"lateline.{package}") / "sql" / f"{statement}.sql"

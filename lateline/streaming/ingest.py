@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lateline import schemas
 from lateline.operators.cleaning import to_silver
 from lateline.operators.messages import to_bronze
 from lateline.plans.lake import Lake
-from lateline.streaming.runner import batch_name, start_stream, start_updates, track_keys
+from lateline.streaming.runner import start_stream
 
 
 def start_bronze(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -20,14 +19,3 @@ def start_silver(messages: DataFrame, lake: Lake, every: str | None = None) -> S
     """Clean messages as they arrive, into a Silver table that never needs a rebuild."""
     writer = lake.live_silver.sink(to_silver(to_bronze(messages)))
     return start_stream(messages.sparkSession, writer, lake.progress("silver"), every)
-
-
-def start_unique_records(bronze: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Store each distinct record when it is first seen, and drop its copies however much later they come."""
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        lake.unique_records.append_once(batch, batch_name(batch, batch_id))
-
-    lake.unique_records.create(bronze.sparkSession)
-    new_records = track_keys(bronze, schemas.RECORD.names).where("is_new")
-    return start_updates(new_records, append, lake.progress("unique_records"), every)

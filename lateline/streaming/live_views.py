@@ -13,7 +13,7 @@ from lateline.functions.times import start_of_hour
 from lateline.operators import marts
 from lateline.operators.cleaning import to_silver
 from lateline.operators.messages import to_bronze
-from lateline.operators.observations import dated
+from lateline.operators.observations import dated, of_known_trips
 from lateline.operators.staging import stage_silver
 from lateline.plans.lake import Lake
 from lateline.session import no_rows
@@ -64,7 +64,7 @@ def start_summary(silver: DataFrame, lake: Lake, every: str | None = None) -> St
         network = F.first(F.when(F.col("kind") == "network", F.struct("*")), ignorenulls=True)
         figures = batch.agg(network.alias("network"), *distinct).select("*", "network.*")
         draft = table.draft(marts.summary_figures(figures))
-        if draft.rows.first().total_records:
+        if table.read(version=draft).first().total_records:
             table.commit(draft, notes={"batch": name})
 
     return start_updates(changed, refresh, lake.progress(SUMMARY), every)
@@ -124,11 +124,12 @@ def start_alerts(
         baseline.replace(by_hour.agg(F.avg("delay_seconds").alias("baseline_seconds")))
 
     def with_baseline(hours: DataFrame) -> DataFrame:
-        keyed = hours.withColumn("hour_of_day", F.hour("hour_start"))
+        # Unreadable times are dropped only here, because an earlier filter would parse every time twice.
+        keyed = hours.dropna(subset="hour_start").withColumn("hour_of_day", F.hour("hour_start"))
         return keyed.join(baseline.read(), ["route_id", "hour_of_day"], "left").drop("hour_of_day")
 
     hour_start = start_of_hour(F.col("ingested_at")).alias("hour_start")
-    changed = dated(to_silver(bronze)).groupBy("route_id", hour_start).agg(
+    changed = of_known_trips(to_silver(bronze)).groupBy("route_id", hour_start).agg(
         F.count("*").alias("observations"), F.avg("delay_seconds").alias("avg_delay_seconds")
     )
     excess = F.col("avg_delay_seconds") - F.col("baseline_seconds")

@@ -6,7 +6,7 @@ from lateline import schemas
 from lateline.operators.messages import parse_messages
 from lateline.plans.lake import Lake
 from lateline.sources import dataset
-from lateline.streaming import episodes, ingest, live_views, snapshots
+from lateline.streaming import dedup, episodes, ingest, live_views, snapshots
 
 
 def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Bronze, and return each of its records once."""
     lake = Lake.scratch(spark)
-    ingest.start_unique_records(dataset.bronze(data_dir).stream(spark), lake).awaitTermination()
+    dedup.start_unique_records(dataset.bronze(data_dir).stream(spark), lake).awaitTermination()
     return lake.unique_records.read(spark)
 
 

@@ -26,10 +26,9 @@ def start_stream(spark: SparkSession, writer: DataStreamWriter, progress: str, e
 
     Settings that the session makes itself win over the defaults chosen here.
     """
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = _STATE_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with with_settings(spark, {key: spark.conf.get(key, None) or value for key, value in defaults.items()}):
+    with with_settings(spark, settings):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 

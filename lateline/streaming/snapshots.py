@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lateline import schemas
 from lateline.operators.feed import decode_snapshots, describe_snapshots, failed_snapshots, flatten_feeds
 from lateline.operators.feed_wire import OK
 from lateline.operators.messages import categorize, encode_messages
@@ -48,7 +49,9 @@ def _start(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch, batch_id)
-        decoded = decode_snapshots(batch).persist()
+        # A batch is sized by the number of cores, so this many tasks write files of a good size.
+        tasks = batch.sparkSession.sparkContext.defaultParallelism
+        decoded = decode_snapshots(batch.coalesce(tasks), schemas.ARRIVAL_DELAYS).persist()
         try:
             deliver(decoded, name)
             figures = describe_snapshots(decoded).agg(F.sum("stop_updates"), F.count_if(F.col("status") != OK))

@@ -4,6 +4,5 @@ SELECT body ->> 'trip_id' AS trip_id, body ->> 'route_id' AS route_id, body ->>
     CASE WHEN json_type(body, 'delay_seconds') IN ('BIGINT', 'UBIGINT')
          THEN try_cast(body ->> 'delay_seconds' AS INT) END AS delay_seconds,
     body ->> 'ingested_at' AS ingested_at, message_time AS kafka_timestamp,
-    CASE WHEN delay_seconds <= 0 THEN 'on_time' WHEN delay_seconds <= 300 THEN 'minor'
-         WHEN delay_seconds <= 900 THEN 'moderate' ELSE 'severe' END AS delay_category
+    {{operators/delay_category}} AS delay_category
 FROM ({{operators/message_objects}})

@@ -12,24 +12,21 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lateline.functions.ratios import percent
 from lateline.functions.times import slot_of
 from lateline.models.offsets import Level, OffsetModel, median
+from lateline.network.calls import stop_calls
 from lateline.operators.graphs import connected_components
-from lateline.operators.observations import latest_per_call, located
 from lateline.operators.sessions import with_sessions
-from lateline.sources.scratch import materialize
+from lateline.sources.scratch import as_scratch_table, materialize
 
 NORMAL_DELAYS = "normal_delays"
 
-_LEVELS = (
-    Level(("route_id",), prior=10),
-    Level(("hour_of_day",), prior=100),
-    Level(("route_id", "stop_id"), prior=5),
-)
+_ROUTE = Level(("route_id",), prior=10)
+_LEVELS = (_ROUTE, Level(("hour_of_day",), prior=100), Level(("route_id", "stop_id"), prior=5))
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
@@ -55,19 +52,19 @@ def find_disruptions(silver: DataFrame, model_path: str, rules: DisruptionRules
     return widespread.orderBy(F.desc("lost_seconds"), "disruption_id")
 
 
-def _along_trip():
+def _along_trip() -> WindowSpec:
     return Window.partitionBy("trip_id", "poll_date").orderBy("stop_sequence")
 
 
 def _excess_over_normal(silver: DataFrame, model_path: str) -> DataFrame:
+    """The calls, each with its ``excess`` over the normal delay and its route's normal scatter ``sigma``."""
     # A delay of 0 mostly stands for a missing arrival, and an empty route would pass for a second route.
-    reported = located(silver).where((F.col("delay_seconds") != 0) & (F.col("route_id") != ""))
-    calls = latest_per_call(reported, "stop_id", "route_id")
-    calls = materialize(calls.withColumn("hour_of_day", F.hour("ingested_at")))
-    normal = OffsetModel.fit(calls, F.col("delay_seconds"), _LEVELS, median, F.count("*"), model_path)
+    reported = silver.where((F.col("delay_seconds") != 0) & (F.col("route_id") != ""))
+    calls = as_scratch_table(stop_calls(reported, "route_id").withColumn("hour_of_day", F.hour("ingested_at")))
+    normal = OffsetModel.fit(calls, F.col("delay_seconds"), _LEVELS, median, F.count("*"), f"{model_path}/delay")
     scored = normal.score(calls).withColumn("excess", F.col("delay_seconds") - F.col("estimate"))
-    scatter = scored.groupBy("route_id").agg((median(F.abs("excess")) * _MAD_TO_SIGMA).alias("sigma"))
-    return scored.join(scatter, "route_id")
+    scatter = OffsetModel.fit(scored, F.abs("excess"), [_ROUTE], median, F.count("*"), f"{model_path}/scatter")
+    return scatter.score(scored).withColumn("sigma", F.col("estimate") * _MAD_TO_SIGMA)
 
 
 def _abnormal_calls(calls: DataFrame, rules: DisruptionRules) -> DataFrame:

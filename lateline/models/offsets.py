@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lateline.operators.hot_groups import look_up
 from lateline.sources.files import FreshFolder, StoragePath
 
 _DESCRIPTION = "model.json"
@@ -25,13 +26,30 @@ class Level:
     prior: float
 
 
+@dataclass(frozen=True)
+class Offsets:
+    """The stored table of one level: its keys and their ``offset``."""
+
+    rows: DataFrame
+    file_bytes: int
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: StoragePath, schema: StructType) -> "Offsets":
+        return cls(spark.read.schema(schema).parquet(str(folder)), folder.size())
+
+    def added_to(self, scored: DataFrame) -> DataFrame:
+        keys = [name for name in self.rows.columns if name != "offset"]
+        estimate = F.col("estimate") + F.coalesce("offset", F.lit(0.0))
+        return look_up(scored, self.rows, keys, self.file_bytes).withColumn("estimate", estimate).drop("offset")
+
+
 @dataclass(frozen=True)
 class OffsetModel:
     """``base`` is None when there was nothing to learn from."""
 
     folder: StoragePath
     base: float | None
-    tables: tuple[DataFrame, ...]
+    levels: tuple[Offsets, ...]
 
     @classmethod
     def fit(
@@ -54,9 +72,10 @@ class OffsetModel:
         for index, level in enumerate(levels):
             offset = center(label - F.col("estimate")) * evidence / (evidence + level.prior)
             table = model.score(examples).groupBy(*level.keys).agg(offset.alias("offset"))
-            table.write.parquet(f"{folder}/level-{index}")
-            model = cls(folder, model.base, (*model.tables, _read_level(spark, folder, index, table.schema)))
-        schemas = [table.schema.jsonValue() for table in model.tables]
+            stored = folder / f"level-{index}"
+            table.write.parquet(str(stored))
+            model = cls(folder, model.base, (*model.levels, Offsets.read(spark, stored, table.schema)))
+        schemas = [offsets.rows.schema.jsonValue() for offsets in model.levels]
         (folder / _DESCRIPTION).write_json({"base": model.base, "levels": schemas})
         return model
 
@@ -67,18 +86,16 @@ class OffsetModel:
         for folder in (root / name for name in reversed(root.names())):
             if (folder / _DESCRIPTION).exists():
                 description = (folder / _DESCRIPTION).read_json()
-                schemas = map(StructType.fromJson, description["levels"])
-                tables = (_read_level(spark, folder, index, schema) for index, schema in enumerate(schemas))
-                return cls(folder, description["base"], tuple(tables))
+                schemas = enumerate(map(StructType.fromJson, description["levels"]))
+                levels = (Offsets.read(spark, folder / f"level-{index}", schema) for index, schema in schemas)
+                return cls(folder, description["base"], tuple(levels))
         raise FileNotFoundError(f"no fitted model below {path}")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``estimate`` to rows that have the keys of every level. It is null only if ``base`` is."""
         scored = rows.withColumn("estimate", F.lit(self.base).cast("double"))
-        for table in self.tables:
-            keys = [name for name in table.columns if name != "offset"]
-            estimate = F.col("estimate") + F.coalesce("offset", F.lit(0.0))
-            scored = scored.join(table, keys, "left").withColumn("estimate", estimate).drop("offset")
+        for offsets in self.levels:
+            scored = offsets.added_to(scored)
         return scored
 
 
@@ -99,7 +116,3 @@ def median(values: Column) -> Column:
 def observed_mean(values: Column) -> Column:
     """The centre for squared error, over examples that each stand for their number of ``observations``."""
     return F.try_divide(F.sum(values * F.col("observations")), F.sum("observations"))
-
-
-def _read_level(spark: SparkSession, folder: StoragePath, index: int, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{folder}/level-{index}")

@@ -20,7 +20,7 @@ def train(silver: DataFrame, path: str) -> OffsetModel:
 def predict(model: OffsetModel, first_date: Column, days: int = HELD_OUT_DAYS) -> DataFrame:
     """``forecast_rate_pct`` for each route that the model knows, on so many dates from the first."""
     dates = F.explode(F.sequence(first_date, F.date_add(first_date, days - 1))).alias("forecast_date")
-    calendar = model.tables[0].select("route_id", dates).withColumn("is_weekend", _is_weekend("forecast_date"))
+    calendar = model.levels[0].rows.select("route_id", dates).withColumn("is_weekend", _is_weekend("forecast_date"))
     rate = 100 * clamp(F.col("estimate"), 0.0, 1.0)
     return model.score(calendar).select("route_id", "forecast_date", rate.alias("forecast_rate_pct"))
 

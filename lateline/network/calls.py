@@ -6,23 +6,18 @@ from pyspark.sql import functions as F
 from lateline.operators.observations import latest_per_call, located
 
 
-def stop_calls(silver: DataFrame) -> DataFrame:
-    """One row per visit of a vehicle to a stop, with its final delay and the time of that report."""
-    return latest_per_call(located(silver), "stop_id")
+def stop_calls(silver: DataFrame, *details: str) -> DataFrame:
+    """One row per visit of a vehicle to a stop: its final delay, the time of that report and any ``details``."""
+    return latest_per_call(located(silver), "stop_id", *details)
 
 
 def passages(calls: DataFrame) -> DataFrame:
     """One row per move of a vehicle from a ``source`` stop to a different ``target`` stop, its next call.
 
-    ``delay_seconds`` is the delay on leaving and ``gain`` what it grew by on the way. The window holds the
-    calls of one trip on one day, however often that trip was polled.
+    The other columns are those of the call that it leaves, and ``gain`` is what the delay grew by on the way.
+    The window holds the calls of one trip on one day, however often that trip was polled.
     """
     along_trip = Window.partitionBy("trip_id", "poll_date").orderBy("stop_sequence")
     seconds = F.col("delay_seconds").cast("bigint")
-    moves = calls.select(
-        F.col("stop_id").alias("source"),
-        F.lead("stop_id").over(along_trip).alias("target"),
-        "delay_seconds",
-        (F.lead(seconds).over(along_trip) - seconds).alias("gain"),
-    )
-    return moves.where(F.col("source") != F.col("target"))
+    onward = {"target": F.lead("source").over(along_trip), "gain": F.lead(seconds).over(along_trip) - seconds}
+    return calls.withColumnRenamed("stop_id", "source").withColumns(onward).where(F.col("source") != F.col("target"))

@@ -7,7 +7,7 @@ from lateline.functions.delays import STANDARD_RULES
 from lateline.network.calls import passages, stop_calls
 from lateline.operators.graphs import connected_components, nearest_origins, page_rank
 from lateline.operators.hot_groups import with_group_totals
-from lateline.sources.scratch import materialize
+from lateline.sources.scratch import as_scratch_table, materialize
 
 
 def segment_gains(silver: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def delay_centrality(silver: DataFrame, iterations: int = 20) -> DataFrame:
 
 def downstream_of_worst(silver: DataFrame, worst: int = 100, min_calls: int = 10) -> DataFrame:
     """Every stop that vehicles can reach from the worst stops, with the nearest of those and its distance."""
-    calls = materialize(stop_calls(silver))
+    calls = as_scratch_table(stop_calls(silver).drop("ingested_at"))
     stops = calls.groupBy(F.col("stop_id").alias("node")).agg(
         F.count("*").alias("calls"), F.avg("delay_seconds").alias("avg_delay_seconds")
     )

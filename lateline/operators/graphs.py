@@ -59,15 +59,17 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     ``origin`` is the one the fewest edges away, and the smallest among equally near ones. The search is
     breadth first, a few hops between saves, and goes on until it finds nothing new, however far that is.
     """
-    links = as_scratch_table(edges.select(F.col("source").alias("node"), "target").distinct())
+    # A link of no length from each node to itself carries a way along while the longer ones go on.
+    both = F.stack(F.lit(2), "source", "target", F.lit(1), "target", "target", F.lit(0))
+    links = as_scratch_table(edges.select(both.alias("node", "target", "length")).distinct())
     start = F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin"))
     reached = materialize(origins.select("node", start.alias("way")))
     searched = furthest = 0
     while furthest == searched:
         wave = reached.where(F.col("way.hops") == searched)
         for _ in range(_HOPS_PER_STEP - 1):
-            wave = _shortest(_stay_or_hop(wave, links))
-        extended = _shortest(reached.union(_stay_or_hop(wave, links)))
+            wave = _shortest(_continued(wave, links))
+        extended = _shortest(reached.union(_continued(wave, links)))
         reached, furthest = materialize_and_measure(extended, F.max("way.hops"))
         searched += _HOPS_PER_STEP
     return reached.select("node", "way.origin", "way.hops")
@@ -81,11 +83,9 @@ def _node_weights(edges: DataFrame) -> DataFrame:
     )
 
 
-def _stay_or_hop(ways: DataFrame, links: DataFrame) -> DataFrame:
-    """Every way as it is, and continued along each edge that leaves its node."""
-    longer = F.col("way").withField("hops", F.col("way.hops") + 1)
-    both = F.array(F.struct("node", "way"), F.struct(F.col("target").alias("node"), longer.alias("way")))
-    return ways.join(links, "node", "left").select(F.inline(both)).dropna(subset="node")
+def _continued(ways: DataFrame, links: DataFrame) -> DataFrame:
+    longer = F.col("way").withField("hops", F.col("way.hops") + F.col("length"))
+    return ways.join(links, "node").select(F.col("target").alias("node"), longer.alias("way"))
 
 
 def _shortest(ways: DataFrame) -> DataFrame:

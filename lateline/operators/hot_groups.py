@@ -1,4 +1,4 @@
-"""Positions, quantiles and totals within groups that may be far too large for one task.
+"""Lookups, positions, quantiles and totals within groups that may be far too large for one task.
 
 A window sends a whole group to one task. These operators cut each group into parts, aggregate the parts,
 and run the window only over those aggregates.
@@ -11,8 +11,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateline.functions.ratios import whole_quotient
+from lateline.sources.scratch import materialize
 
 _SALTS = 4096
+_ROWS_PER_PART = 1_000_000
+_MAX_SPLIT_GROUPS = 100_000
+_MAX_BROADCAST_FILE_BYTES = 8 * 1024 * 1024
+
+
+def group_splitter(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``parts``: how many the row's group needs, going by its size in ``rows``.
+
+    What it broadcasts is two numbers for each of at most 100,000 groups. Any other group stays whole, and
+    either fits one part or holds less than a hundred-thousandth of the rows.
+    """
+    group = F.xxhash64(*keys)
+    sizes = rows.groupBy(group.alias("_group")).agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
+    split = materialize(sizes.where(F.col("parts") > 1).orderBy(F.desc("parts"), "_group").limit(_MAX_SPLIT_GROUPS))
+
+    def with_parts(keyed: DataFrame) -> DataFrame:
+        joined = keyed.join(F.broadcast(split), group == F.col("_group"), "left")
+        return joined.drop("_group").fillna({"parts": 1})
+
+    return with_parts
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], file_bytes: int, rows_per_part: int = _ROWS_PER_PART
+) -> DataFrame:
+    """Left-join a stored table with one row per key, without sending a hot key's rows to one task.
+
+    The table is broadcast if its files are small. Otherwise the rows of hot keys are salted, and the table's
+    rows for just those keys are repeated for every salt.
+    """
+    if file_bytes <= _MAX_BROADCAST_FILE_BYTES:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    with_parts = group_splitter(rows, keys, rows_per_part)
+    salted = with_parts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.col("parts")))
+    # Equal keys hash alike only if their types are equal too.
+    retyped = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    repeated = with_parts(retyped).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return salted.drop("parts").join(repeated.drop("parts"), [*keys, "_salt"], "left").drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,7 +99,7 @@ def quantile_position(fraction: Fraction, size: Column) -> Column:
 def exact_quantiles(
     counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, Fraction], band_width: int
 ) -> DataFrame:
-    """Per group, a column for each fraction with the value at its position. Nothing is interpolated.
+    """Per group, its ``group_size`` and the value at the position of each fraction. Nothing is interpolated.
 
     ``counts`` has one row per group and integer ``value``, with its ``count``. Only the bands that hold a
     wanted position are sorted, and no band has more than ``band_width`` rows.
@@ -75,6 +114,6 @@ def exact_quantiles(
     ranked = join_null_safe(banded, wanted, [*keys, "band"]).withColumn(
         "reached", F.col("before_band") + F.sum("count").over(in_band)
     )
-    return ranked.groupBy(*keys).agg(
+    return ranked.groupBy(*keys, "group_size").agg(
         *(F.min(F.when(F.col("reached") >= at, F.col("value"))).alias(name) for name, at in positions.items())
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateline.functions.ratios import whole_quotient
-from lateline.operators.hot_groups import band_positions
+from lateline.operators.hot_groups import band_positions, group_splitter
 from lateline.sources.scratch import as_scratch_table
 
 _COPIES_PER_CHUNK = 65_536
@@ -24,8 +24,8 @@ def stratified_sample(
     # The hash skips nulls, so the places of the nulls are hashed as well.
     draw = F.xxhash64(F.lit(seed), *rows.columns, *(F.col(name).isNull() for name in rows.columns))
     drawn = rows.withColumns({"stratum": F.struct(*strata), "draw": draw})
-    sizes = as_scratch_table(drawn.groupBy("stratum").agg(F.ceil(F.count("*") / rows_per_band).alias("bands")))
-    banded = drawn.join(sizes, "stratum").withColumn("band", F.pmod("draw", F.col("bands"))).drop("bands")
+    with_parts = group_splitter(rows, strata, rows_per_band)
+    banded = with_parts(drawn).withColumn("band", F.pmod("draw", F.col("parts"))).drop("parts")
     bands = as_scratch_table(band_positions(banded, ["stratum"], F.lit(1)))
 
     # Only a flood of equal rows can overfill a band, and only then is it worth a shuffle to combine them.

@@ -24,9 +24,11 @@ _STATE_SETTINGS = {
 def start_stream(spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
     """Start or resume a stream. It takes a batch ``every`` so often, or else drains its backlog and ends.
 
-    Settings that the session makes itself win over the defaults chosen here.
+    Settings that the session makes itself win over the defaults chosen here. Spark cannot adapt the number
+    of state partitions to the data, so by default there is one for each core.
     """
-    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
+    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with with_settings(spark, settings):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()

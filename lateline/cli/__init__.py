@@ -8,13 +8,20 @@ from lateline.cli import analysis, stages, upkeep
 from lateline.cli.options import SESSION, Context
 from lateline.session import open_session
 
+# Each command's name, with its function and its options.
+COMMANDS = {
+    run.__name__.replace("_", "-"): (run, options)
+    for module in (stages, upkeep, analysis)
+    for run, options in module.COMMANDS.items()
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand for each command function, named and described after it."""
+    """One subcommand for each command function, described by its docstring."""
     parser = argparse.ArgumentParser(prog="lateline", description="Public-transport delay analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for run, options in (stages.COMMANDS | upkeep.COMMANDS | analysis.COMMANDS).items():
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+    for name, (run, options) in COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for flag, definition in (options | SESSION).items():
             command.add_argument(flag, **definition)

@@ -81,6 +81,11 @@ def micros_in(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def as_duration(span: timedelta) -> str:
+    """A span as the text that Spark's time windows take."""
+    return f"{micros_in(span)} microseconds"
+
+
 def slot_of(time: Column, width: timedelta) -> Column:
     """The start of the slot of the given width that holds the time. Rows without a time are dropped."""
-    return F.window(time, f"{micros_in(width)} microseconds")["start"]
+    return F.window(time, as_duration(width))["start"]

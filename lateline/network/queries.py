@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lateline.network import knock_on, route_effects, segments, trips
+from lateline.network import knock_on, route_effects, segments, service, trips
 from lateline.sources import dataset
 
 
@@ -59,3 +59,23 @@ def route_hour_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether routes that share a stop are late in the same hours."""
     return route_effects.neighbour_correlations(dataset.silver(data_dir).read(spark))
+
+
+def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's weekly share of calls that were at most one minute early and five minutes late."""
+    return service.punctuality(dataset.silver(data_dir).read(spark))
+
+
+def habitually_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled trips that end late on most days."""
+    return service.habitually_late(dataset.silver(data_dir).read(spark))
+
+
+def timetable_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running time that each segment lacks or has to spare, by period of the day."""
+    return service.running_time_shortfalls(dataset.silver(data_dir).read(spark))
+
+
+def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each route's vehicles bunch, and how much longer passengers wait for it."""
+    return service.spacing(dataset.silver(data_dir).read(spark))

@@ -47,6 +47,32 @@ def rejected_rows(bronze: DataFrame, rules: DelayRules = STANDARD_RULES) -> Data
     return bronze.where(seconds.isNull() | ~is_usable(rules)).withColumn("reason", reason)
 
 
+def contradicting_values(staged: DataFrame, rules: DelayRules = STANDARD_RULES) -> DataFrame:
+    """The stored minutes, categories and flags that do not follow from ``delay_seconds``, with their rows.
+
+    The marts trust these columns, so a load with other thresholds or a mangled value would go unnoticed.
+    """
+    seconds = F.col("delay_seconds")
+    expected = {
+        "delay_minutes": to_minutes(seconds),
+        "delay_category": rules.category(seconds),
+        "is_delayed": rules.is_delayed(seconds),
+    }
+    findings = [
+        F.when(
+            ~F.col(name).eqNullSafe(value),
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.col(name).cast("string").alias("stored_value"),
+                value.cast("string").alias("expected_value"),
+            ),
+        )
+        for name, value in expected.items()
+    ]
+    found = staged.where(seconds.isNotNull()).select(F.inline(F.array_compact(F.array(*findings))))
+    return found.groupBy(*found.columns).agg(F.count("*").alias("n_records"))
+
+
 def survival_counts(bronze: DataFrame, rules: DelayRules = STANDARD_RULES) -> DataFrame:
     """How many Bronze rows are left, and how many were lost, after each rule on the way to staging."""
     survives = {

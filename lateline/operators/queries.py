@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lateline.functions.delays import CATEGORIES
 from lateline.operators import checks, cleaning, feed, marts, profiling, sampling
 from lateline.operators.staging import stage_warehouse
-from lateline.schemas import ID_COLUMNS
+from lateline.schemas import ARRIVAL_DELAYS, ID_COLUMNS
 from lateline.sources import dataset
 
 
@@ -55,6 +55,11 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.unaccepted_values(_staged(spark, data_dir), "delay_category", CATEGORIES)
 
 
+def check_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged minutes, categories and flags that contradict the delay in seconds."""
+    return cleaning.contradicting_values(_staged(spark, data_dir))
+
+
 def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each snapshot can be decoded, and how much it holds."""
     return feed.describe_snapshots(feed.decode_snapshots(dataset.snapshots(data_dir).read(spark)))
@@ -62,7 +67,7 @@ def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested feeds as flat records, one per trip and stop."""
-    return feed.flatten_feeds(dataset.feeds(data_dir).read(spark))
+    return feed.flatten_feeds(dataset.feeds(data_dir, ARRIVAL_DELAYS).read(spark))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

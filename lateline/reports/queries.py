@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lateline.operators import sketches
 from lateline.plans import increments
 from lateline.plans.lake import Lake
-from lateline.reports import dashboard, feed_health, routes
+from lateline.reports import dashboard, feed_health, feed_rules, routes
+from lateline.schemas import BOTH_DELAYS
 from lateline.sources import dataset
 
 
@@ -36,7 +37,12 @@ def route_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_coverage_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each route's feed gives no arrival, and how that bends its mean delay."""
-    return feed_health.arrival_coverage(dataset.feeds(data_dir).read(spark))
+    return feed_health.arrival_coverage(dataset.feeds(data_dir, BOTH_DELAYS).read(spark))
+
+
+def feed_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the feed broke each rule of its format, day by day."""
+    return feed_rules.rule_violations(dataset.feeds(data_dir).read(spark))
 
 
 def route_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ def _trip_update(**events: StructType) -> StructType:
     return _struct(trip=_struct(trip_id=_TEXT, route_id=_TEXT), stop_time_update=stops)
 
 
+def decoded_feed(entities: ArrayType) -> StructType:
+    """The schema of one decoded poll, with the given kind of entities."""
+    return _struct(feed_id=_LONG, fetched_at=_TIME, entity=entities)
+
+
 ID_COLUMNS = ("trip_id", "route_id", "stop_id")
 
 # One landed response of the feed, and the note kept when it could not be used.
@@ -38,11 +43,13 @@ FAILED_SNAPSHOT = _struct(snapshot_id=_LONG, fetched_at=_TIME, path=_TEXT, statu
 # A snapshot after decoding, still nested. Null stands for a field that the feed left unset.
 _STOP_EVENT = _struct(delay=_INT, time=_LONG)
 ENTITIES = ArrayType(_struct(id=_TEXT, trip_update=_trip_update(arrival=_STOP_EVENT, departure=_STOP_EVENT)))
-DECODED_FEED = _struct(feed_id=_LONG, fetched_at=_TIME, entity=ENTITIES)
+DECODED_FEED = decoded_feed(ENTITIES)
 DECODE_OUTCOME = _struct(status=_TEXT, decode_error=_TEXT, feed_timestamp=_LONG)
 
-# The part of the entities that records are made of.
-ARRIVAL_DELAYS = ArrayType(_struct(trip_update=_trip_update(arrival=_struct(delay=_INT))))
+# Narrower entities. Spark prunes no fields through two levels of lists, so a reader asks for these itself.
+_DELAY = _struct(delay=_INT)
+ARRIVAL_DELAYS = ArrayType(_struct(trip_update=_trip_update(arrival=_DELAY)))
+BOTH_DELAYS = ArrayType(_struct(trip_update=_trip_update(arrival=_DELAY, departure=_DELAY)))
 
 # An observation is the delay reported for one trip at one stop in one poll. It has no key.
 _OBSERVATION = dict(trip_id=_TEXT, route_id=_TEXT, stop_id=_TEXT, stop_sequence=_INT, delay_seconds=_INT)

@@ -3,6 +3,8 @@
 The named queries read such a folder. The jobs store their layers under the same names, so a lake is one.
 """
 
+from pyspark.sql.types import ArrayType
+
 from lateline import schemas
 from lateline.sources.bronze import BronzeTable
 from lateline.sources.file_table import FileTable
@@ -13,9 +15,9 @@ def snapshots(data_dir: str) -> FileTable:
     return FileTable(f"{data_dir}/feed_snapshots.parquet", schemas.SNAPSHOT)
 
 
-def feeds(data_dir: str) -> FileTable:
-    """Decoded responses, still nested."""
-    return FileTable(f"{data_dir}/decoded_feeds.parquet", schemas.DECODED_FEED)
+def feeds(data_dir: str, entities: ArrayType = schemas.ENTITIES) -> FileTable:
+    """Decoded responses, still nested. Only the fields of ``entities`` are read."""
+    return FileTable(f"{data_dir}/decoded_feeds.parquet", schemas.decoded_feed(entities))
 
 
 def messages(data_dir: str) -> FileTable:

@@ -3,10 +3,11 @@
 1. Learn the normal delay of a call from its route, hour of day and stop, and each route's normal scatter.
    All of these are medians, so the disruptions in the data do not become part of what is normal.
 2. Keep the calls far above normal. A lone one among a trip's normal calls is a glitch of the feed.
-3. At each stop, abnormal calls close in time form a *spell*. A vehicle that goes on from one abnormal call
-   to the next links their spells, and each connected set of spells is one event.
-4. Report the events that reach several routes and stops. The likely origin is the stop at which vehicles
-   picked up the most excess delay, as opposed to arriving with it.
+3. A stop is in trouble while most of its calls are abnormal; a busy stop always has a few. Such times that
+   follow each other closely form a *spell*.
+4. A vehicle that carries its delay from one spell to another links them, and each connected set of spells
+   is one event. Those that reach several routes, trips and stops are disruptions.
+5. The likely origin is the stop at which vehicles picked up the most excess delay, and did not arrive with it.
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,8 @@ from lateline.functions.times import slot_of
 from lateline.models.offsets import Level, OffsetModel, median
 from lateline.network.calls import stop_calls
 from lateline.operators.graphs import connected_components
-from lateline.operators.sessions import with_sessions
+from lateline.operators.observations import CALL_KEY
+from lateline.operators.sessions import number_sessions
 from lateline.sources.scratch import as_scratch_table, materialize
 
 NORMAL_DELAYS = "normal_delays"
@@ -34,33 +36,52 @@ _MAD_TO_SIGMA = 1.4826
 
 @dataclass(frozen=True)
 class DisruptionRules:
-    """A call is abnormal when it exceeds normal by both ``sigmas`` of its route and ``min_excess_seconds``."""
+    """A call is abnormal when it exceeds normal by both ``sigmas`` of its route and ``min_excess_seconds``.
+
+    A stop's calls are judged together in slots of half the ``gap``, and a longer pause than that gap ends a spell.
+    """
 
     sigmas: float = 2.0
     min_excess_seconds: float = 120
     gap: timedelta = timedelta(minutes=30)
     min_routes: int = 2
+    min_trips: int = 3
     min_stops: int = 3
 
 
 def find_disruptions(silver: DataFrame, model_path: str, rules: DisruptionRules | None = None) -> DataFrame:
-    """One row per disruption, the costliest first. The model of normal delays is stored below the path."""
+    """One row per disruption, the costliest first. The models of what is normal are stored below the path.
+
+    ``lost_seconds`` is the excess delay that its vehicles picked up, and ``origin_share_pct`` the part of that
+    which they picked up at the origin. A low share means that the cause was spread out.
+    """
     rules = rules or DisruptionRules()
-    abnormal = materialize(_abnormal_calls(_excess_over_normal(silver, model_path), rules))
-    events = _describe(materialize(_link(abnormal, rules.gap)))
-    widespread = events.where((F.col("routes") >= rules.min_routes) & (F.col("stops") >= rules.min_stops))
-    return widespread.orderBy(F.desc("lost_seconds"), "disruption_id")
+    calls = as_scratch_table(_reported_calls(silver, rules.gap / 2))
+    abnormal = materialize(_abnormal_calls(_compared_with_normal(calls, model_path), rules))
+    linked = materialize(_linked_spells(abnormal, calls, rules.gap))
+    events = connected_components(linked.select("source", "target")).toDF("source", "event")
+    is_widespread = (
+        (F.col("routes") >= rules.min_routes)
+        & (F.col("trips") >= rules.min_trips)
+        & (F.col("stops") >= rules.min_stops)
+    )
+    described = _describe(materialize(linked.join(events, "source")))
+    return described.where(is_widespread).orderBy(F.desc("lost_seconds"), "disruption_id")
 
 
 def _along_trip() -> WindowSpec:
     return Window.partitionBy("trip_id", "poll_date").orderBy("stop_sequence")
 
 
-def _excess_over_normal(silver: DataFrame, model_path: str) -> DataFrame:
-    """The calls, each with its ``excess`` over the normal delay and its route's normal scatter ``sigma``."""
+def _reported_calls(silver: DataFrame, slot_width: timedelta) -> DataFrame:
     # A delay of 0 mostly stands for a missing arrival, and an empty route would pass for a second route.
-    reported = silver.where((F.col("delay_seconds") != 0) & (F.col("route_id") != ""))
-    calls = as_scratch_table(stop_calls(reported, "route_id").withColumn("hour_of_day", F.hour("ingested_at")))
+    calls = stop_calls(silver.where((F.col("delay_seconds") != 0) & (F.col("route_id") != "")), "route_id")
+    time = F.col("ingested_at")
+    return calls.withColumns({"hour_of_day": F.hour(time), "slot": slot_of(time, slot_width)})
+
+
+def _compared_with_normal(calls: DataFrame, model_path: str) -> DataFrame:
+    """Add each call's ``excess`` over the normal delay, and its route's normal scatter ``sigma``."""
     normal = OffsetModel.fit(calls, F.col("delay_seconds"), _LEVELS, median, F.count("*"), f"{model_path}/delay")
     scored = normal.score(calls).withColumn("excess", F.col("delay_seconds") - F.col("estimate"))
     scatter = OffsetModel.fit(scored, F.abs("excess"), [_ROUTE], median, F.count("*"), f"{model_path}/scatter")
@@ -68,6 +89,7 @@ def _excess_over_normal(silver: DataFrame, model_path: str) -> DataFrame:
 
 
 def _abnormal_calls(calls: DataFrame, rules: DisruptionRules) -> DataFrame:
+    """The abnormal calls next to another one, with the excess that was ``picked_up`` since the call before."""
     excess, flag, trip = F.col("excess"), F.col("is_abnormal"), _along_trip()
     threshold = F.greatest(rules.sigmas * F.col("sigma"), F.lit(rules.min_excess_seconds))
     brought_along = F.greatest(F.lag(excess).over(trip), F.lit(0.0))
@@ -77,31 +99,32 @@ def _abnormal_calls(calls: DataFrame, rules: DisruptionRules) -> DataFrame:
             "picked_up": F.greatest(excess - brought_along, F.lit(0.0)),
         }
     )
-    return judged.where("is_confirmed").select(
-        "trip_id", "poll_date", "stop_sequence", "route_id", "stop_id", "ingested_at", "excess", "picked_up"
-    )
+    confirmed = judged.where("is_confirmed")
+    return confirmed.select(*CALL_KEY, "route_id", "stop_id", "ingested_at", "slot", "excess", "picked_up")
 
 
-def _link(abnormal: DataFrame, gap: timedelta) -> DataFrame:
-    """Add the ``component`` of each abnormal call."""
-    time, trip = F.col("ingested_at"), _along_trip()
-    moments = abnormal.withColumns({"slot": slot_of(time, gap), "first_seen": time, "last_seen": time})
-    spells = with_sessions(moments, "stop_id", gap).withColumn("source", F.concat_ws(":", "session", "stop_id"))
+def _linked_spells(abnormal: DataFrame, calls: DataFrame, gap: timedelta) -> DataFrame:
+    """The calls within a spell, which is their ``source``. ``target`` is the spell that the vehicle goes on to."""
+    cell, time, trip = ["stop_id", "slot"], F.col("ingested_at"), _along_trip()
+    hits = abnormal.groupBy(*cell).agg(
+        F.count("*").alias("hits"), F.min(time).alias("first_seen"), F.max(time).alias("last_seen")
+    )
+    troubled = hits.join(calls.groupBy(*cell).count(), cell).where(2 * F.col("hits") > F.col("count"))
+    spell = F.concat_ws(":", "session", "stop_id").alias("source")
+    in_spells = abnormal.join(number_sessions(troubled, "stop_id", gap).select(*cell, spell), cell)
     goes_on = F.abs(F.lead(time).over(trip) - time) <= F.lit(gap)
-    target = F.when(goes_on, F.lead("source").over(trip)).otherwise(F.col("source"))
-    linked = materialize(spells.select(*abnormal.columns, "source", target.alias("target")))
-    return linked.join(connected_components(linked.select("source", "target")).toDF("source", "component"), "source")
+    return in_spells.withColumn("target", F.when(goes_on, F.lead("source").over(trip)).otherwise(F.col("source")))
 
 
 def _describe(calls: DataFrame) -> DataFrame:
-    stops = calls.groupBy("component", "stop_id").agg(
+    stops = calls.groupBy("event", "stop_id").agg(
         F.sum(F.round("picked_up").cast("bigint")).alias("lost"), F.min("ingested_at").alias("hit_at")
     )
     origin = F.min(F.struct(-F.col("lost"), "hit_at", "stop_id", "lost"))
-    places = stops.groupBy("component").agg(
+    places = stops.groupBy("event").agg(
         origin.alias("origin"), F.count("*").alias("stops"), F.sum("lost").alias("lost_seconds")
     )
-    extents = calls.groupBy("component").agg(
+    extents = calls.groupBy("event").agg(
         F.min("ingested_at").alias("started_at"),
         F.max("ingested_at").alias("ended_at"),
         F.count_distinct("route_id").alias("routes"),
@@ -109,7 +132,7 @@ def _describe(calls: DataFrame) -> DataFrame:
         F.count("*").alias("calls"),
         F.round(F.max("excess")).cast("bigint").alias("peak_excess_seconds"),
     )
-    return extents.join(places, "component").select(
+    return extents.join(places, "event").select(
         F.concat_ws(" ", F.col("origin.hit_at").cast("string"), "origin.stop_id").alias("disruption_id"),
         "started_at",
         "ended_at",

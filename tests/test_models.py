@@ -158,3 +158,18 @@ def test_a_blocked_hub_is_found_and_everyday_trouble_is_not(spark, path):
     assert (found.origin_stop_id, found.routes, found.trips, found.stops) == ("hub", 2, 8, 6)
     assert at(60, days=2) <= found.started_at <= at(70, days=2)
     assert at(95, days=2) <= found.ended_at <= at(110, days=2)
+
+
+def test_vehicles_that_are_late_on_their_own_do_not_add_up_to_a_disruption(spark, path):
+    luck = random.Random(3)
+
+    def held_up(stop, time):
+        is_blocked = stop == "hub2" and at(60, days=3) <= time <= at(100, days=3)
+        starts_late = stop.startswith("depot") and luck.random() < 0.1
+        return 900 * is_blocked + 900 * starts_late
+
+    busy_corridor = ["hub1", "hub2", "hub3", "hub4"]
+    rows = [row for route in "ABCDEFGHIJKL" for row in timetable(route, [f"depot{route}", *busy_corridor], held_up)]
+    [found] = disruptions.find_disruptions(silver_frame(spark, rows), path).collect()
+    assert (found.origin_stop_id, found.routes) == ("hub2", 12)
+    assert at(45, days=3) <= found.started_at < found.ended_at <= at(110, days=3)

@@ -39,7 +39,7 @@ def parse_iso(text: Column) -> Column:
     """
     zoneless = text.rlike(f"{_ISO_DATE_TIME}(?:{_ISO_SECONDS})? *$")
     zoned = text.rlike(f"{_ISO_DATE_TIME}{_ISO_SECONDS}{_ISO_OFFSET} *$")
-    return F.when(zoneless, text.try_cast("timestamp_ntz")).when(zoned, in_utc(text.try_cast("timestamp")))
+    return F.when(zoneless, text.try_cast("timestamp_ntz")).when(zoned, in_utc(text.try_cast("timestamp_ltz")))
 
 
 def format_micros(time: Column, separator: str = " ") -> Column:

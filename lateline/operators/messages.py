@@ -2,13 +2,18 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType, VariantType
 
 from lateline import schemas
 from lateline.functions.delays import STANDARD_RULES, DelayRules
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A message that is sound at a glance: the six keys in order, with short integers and ASCII text without escapes.
+_PLAIN_VALUE = {IntegerType(): r"-?(?:0|[1-9]\d{0,8})", StringType(): r'"[ !#-\[\]-~]*+"'}
+_PLAIN_FIELDS = ", ?".join(f'"{field.name}": ?{_PLAIN_VALUE[field.dataType]}' for field in schemas.RECORD)
+_PLAIN_MESSAGE = rf"\A\{{{_PLAIN_FIELDS}\}}\z"
+
 
 def encode_messages(records: DataFrame) -> DataFrame:
     """One ``message_value`` per record: a UTF-8 JSON object of exactly its six fields."""
@@ -45,7 +50,9 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
     """
     untyped = StructType([StructField(name, VariantType()) for name in schemas.RECORD.names])
     faults = {f"{field.name}_fault": _fault(field) for field in schemas.RECORD}
-    judged = _with_payload(messages, untyped).withColumns(faults)
+    # Telling the JSON types apart is slow, so the great majority that needs no closer look is spared it.
+    is_plain = F.col("message_value").cast("string").rlike(_PLAIN_MESSAGE)
+    judged = _with_payload(messages.where(~is_plain.eqNullSafe(True)), untyped).withColumns(faults)
     is_object = F.col("payload").isNotNull()
     reason = (
         F.when(value_bytes() == 0, "empty")

@@ -12,6 +12,7 @@ from tests.support.rows import START, frame, message, record
 GOOD = record(61)
 TEXT = json.dumps(GOOD).encode()
 NOT_OBJECTS = [b" ", b"oops", b"null", b"7", TEXT[:-1], b"[" + TEXT + b"]", TEXT + b"x", b"{'a': 1}", b'{"a": "\xff"}']
+NOT_OBJECTS += [TEXT.replace(b"61", b"061"), *(TEXT.replace(b"T1", text) for text in (b"\xff", b"\n", b"\\"))]
 
 
 def topic(spark, values):
@@ -52,6 +53,7 @@ def test_a_faulty_message_gets_the_first_reason_that_applies_and_keeps_its_bytes
         *((value, "not_object", None) for value in NOT_OBJECTS),
         (GOOD | {"trip_id": None, "stop_id": 7}, "wrong_type", "trip_id,stop_id"),
         (GOOD | {"stop_sequence": 1.0, "delay_seconds": 2**31}, "wrong_type", "stop_sequence,delay_seconds"),
+        (GOOD | {"delay_seconds": 2**31}, "wrong_type", "delay_seconds"),
         (GOOD | {"ingested_at": None}, "missing_field", "ingested_at"),
         ({}, "missing_field", ",".join(GOOD)),
     ]

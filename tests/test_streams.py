@@ -106,7 +106,7 @@ def test_an_alert_is_withdrawn_when_later_rows_lower_the_mean(spark, lake):
     assert alerts_after([bronze_row(300)]) == []
 
 
-def test_bronze_gets_every_message_once_across_restarts_and_a_compaction(spark, lake):
+def test_bronze_gets_every_message_once_across_restarts_compaction_and_expiry(spark, lake):
     source, sizes = inbox(lake, schemas.MESSAGE), []
     for arrivals in ([record(5), b"oops"], [record(5), None], []):
         if arrivals:
@@ -115,6 +115,8 @@ def test_bronze_gets_every_message_once_across_restarts_and_a_compaction(spark,
         sizes.append(lake.bronze.read(spark).count())
         if len(sizes) == 1:
             compact_bronze(spark, lake.bronze)
+            for expired in Path(lake.bronze.streamed.path).glob("*.parquet"):
+                expired.unlink()
     assert sizes == [2, 4, 4]
 
 

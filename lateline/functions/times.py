@@ -15,7 +15,6 @@ _ISO_DATE_TIME = r"^ *\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _ISO_SECONDS = r":\d\d(?:\.\d+)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _WHOLE_SECOND_WIDTH = len("2000-01-01 00:00:00")
-_MICROSECOND_WIDTH = len("2000-01-01 00:00:00.000000")
 
 
 def _epoch() -> Column:
@@ -45,8 +44,7 @@ def parse_iso(text: Column) -> Column:
 def format_micros(time: Column, separator: str = " ") -> Column:
     """Date and time as text with exactly six fraction digits, so that text order is time order."""
     short = time.cast("string")
-    padding = F.when(F.octet_length(short) == _WHOLE_SECOND_WIDTH, ".000000").otherwise("0")
-    text = F.rpad(short, _MICROSECOND_WIDTH, padding)
+    text = F.concat(short, F.substr(F.lit(".000000"), F.octet_length(short) - _WHOLE_SECOND_WIDTH + 1))
     return text if separator == " " else F.replace(text, F.lit(" "), F.lit(separator))
 
 

@@ -1,13 +1,14 @@
 """Grouping routes by the time of day at which they run late, whatever their overall punctuality."""
 
-from itertools import islice
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansSummary
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateline.operators.observations import dated
+from lateline.session import side_by_side
 from lateline.sources.scratch import materialize
 from lateline.sources.versioned import VersionedTable
 
@@ -60,11 +61,14 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
         numbered = few.withColumn("cluster_id", F.row_number().over(Window.orderBy("profile")) - 1)
         return profiles.join(numbered, "profile")
 
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=_MAX_ITERATIONS)
     # K-means finds a local optimum, in which a cluster may even be empty, so the best of a few starts is taken.
-    fits = (k_means.setSeed(seed).fit(points).summary for seed in range(_MAX_STARTS))
-    complete = list(islice((fit for fit in fits if all(fit.clusterSizes)), _STARTS))
-    if not complete:
-        raise RuntimeError(f"k-means left a cluster empty in each of {_MAX_STARTS} starts")
-    return min(complete, key=lambda fit: fit.trainingCost).predictions.drop("features")
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    for first_seed in range(0, _MAX_STARTS, _STARTS):
+        starts = [partial(_k_means, points, clusters, seed) for seed in range(first_seed, first_seed + _STARTS)]
+        if complete := [fit for fit in side_by_side(profiles.sparkSession, *starts) if all(fit.clusterSizes)]:
+            return min(complete, key=lambda fit: fit.trainingCost).predictions.drop("features")
+    raise RuntimeError(f"k-means left a cluster empty in each of {_MAX_STARTS} starts")
+
+
+def _k_means(points: DataFrame, clusters: int, seed: int) -> KMeansSummary:
+    return KMeans(k=clusters, seed=seed, predictionCol="cluster_id", maxIter=_MAX_ITERATIONS).fit(points).summary

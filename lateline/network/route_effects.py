@@ -10,6 +10,7 @@ from lateline.sources.scratch import as_scratch_table, materialize
 
 _ROUTES_PER_BLOCK = 128
 _MIN_SHARED_HOURS = 3
+_ITERATIONS_PER_SAVE = 3
 
 
 def hour_adjusted_delays(silver: DataFrame, iterations: int = 10) -> DataFrame:
@@ -18,7 +19,9 @@ def hour_adjusted_delays(silver: DataFrame, iterations: int = 10) -> DataFrame:
     Levels and hour effects are fitted in turn, each as the mean of what the other leaves unexplained. Silver
     is read once, into a count and a total per route and hour, which is all that those means need.
     """
-    cells = as_scratch_table(_route_hours(dated(silver)))
+    route_hours = dated(silver).groupBy("route_id", start_of_hour(F.col("ingested_at")).alias("hour_start"))
+    totals = route_hours.agg(F.count("*").alias("observations"), F.sum("delay_seconds").alias("seconds"))
+    cells = as_scratch_table(totals)
 
     def unexplained(by: str, other: DataFrame) -> DataFrame:
         rest = F.sum(F.col("seconds") - F.col("observations") * F.col("effect")) / F.sum("observations")
@@ -32,7 +35,7 @@ def hour_adjusted_delays(silver: DataFrame, iterations: int = 10) -> DataFrame:
     levels = routes.select("route_id", F.col("avg_delay_seconds").alias("effect"))
     for iteration in range(1, iterations):
         levels = unexplained("route_id", unexplained("hour_start", levels))
-        if iteration % 3 == 0:
+        if iteration % _ITERATIONS_PER_SAVE == 0:
             levels = materialize(levels)
     return routes.join(levels.toDF("route_id", "adjusted_seconds"), "route_id")
 
@@ -44,8 +47,12 @@ def neighbour_correlations(silver: DataFrame) -> DataFrame:
     Series are matched only for those pairs, never for all the routes that run in an hour.
     """
     rows = dated(silver).where((F.col("route_id") != "") & (F.col("stop_id") != ""))
-    pairs = materialize(_routes_sharing_stops(rows))
-    series = _route_hours(rows).select("route_id", "hour_start", F.col("seconds") / F.col("observations"))
+    hourly = rows.withColumn("hour_start", start_of_hour(F.col("ingested_at")))
+    by_stop, by_hour = ["route_id", "stop_id"], ["route_id", "hour_start"]
+    grouped = hourly.groupingSets([by_stop, by_hour], "route_id", "stop_id", "hour_start")
+    means = as_scratch_table(grouped.agg(F.avg("delay_seconds").alias("mean")))
+    pairs = _routes_sharing_stops(means.select(*by_stop).dropna())
+    series = means.select(*by_hour, "mean").dropna()
     matched = pairs.join(series.toDF("route_a", "hour_start", "a"), "route_a").join(
         series.toDF("route_b", "hour_start", "b"), ["route_b", "hour_start"], "left"
     )
@@ -58,19 +65,11 @@ def neighbour_correlations(silver: DataFrame) -> DataFrame:
     )
 
 
-def _route_hours(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("route_id", start_of_hour(F.col("ingested_at")).alias("hour_start")).agg(
-        F.count("*").alias("observations"), F.sum("delay_seconds").alias("seconds")
-    )
-
-
-def _routes_sharing_stops(rows: DataFrame) -> DataFrame:
-    """``route_a, route_b, shared_stops``. Every pair made here is a row of the result.
+def _routes_sharing_stops(served: DataFrame) -> DataFrame:
+    """``route_a, route_b, shared_stops`` from one row per route and stop. Every pair is a row of the result.
 
-    Observations are first reduced to the routes that serve each stop. A hub's routes are then dealt into
-    blocks, and each block is paired in a task of its own.
+    A hub's routes are dealt into blocks, and each block is paired in a task of its own.
     """
-    served = rows.select("stop_id", "route_id").distinct()
     blocks = served.groupBy("stop_id").agg(F.ceil(F.count("*") / _ROUTES_PER_BLOCK).alias("blocks"))
     served = served.join(blocks, "stop_id")
     own_block = F.pmod(F.xxhash64("route_id"), F.col("blocks")).alias("block")
@@ -78,7 +77,7 @@ def _routes_sharing_stops(rows: DataFrame) -> DataFrame:
     one = served.select("stop_id", own_block, F.col("route_id").alias("route_a"))
     other = served.select("stop_id", every_block, F.col("route_id").alias("route_b"))
     # The input is small and the output is not, so adaptive execution must not merge these partitions.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = served.sparkSession.sparkContext.defaultParallelism
     return (
         one.repartition(tasks, "stop_id", "block")
         .join(other.repartition(tasks, "stop_id", "block"), ["stop_id", "block"])

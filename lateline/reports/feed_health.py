@@ -20,18 +20,17 @@ def poll_sizes_and_gaps(silver: DataFrame, poll_seconds: int = 60) -> DataFrame:
     Polls are ordered within their day. Only a day's first poll looks further back, in a list of days.
     """
     time = F.col("ingested_at")
-    timed = silver.where(time.isNotNull())
-    day = time.cast("date").alias("day")
-    polls = timed.groupBy(time).agg(
+    sizes = silver.where(time.isNotNull()).groupBy(time).agg(
         F.count("*").alias("records"),
         F.count_distinct("trip_id").alias("trips"),
         F.count_distinct("route_id").alias("routes"),
     )
-    days = timed.groupBy(day).agg(F.lag(F.max(time)).over(Window.orderBy(time.cast("date"))).alias("eve"))
-    previous = F.coalesce(F.lag(time).over(Window.partitionBy("day").orderBy(time)), "eve")
-    gaps = polls.select("*", day).join(days, "day").withColumn("gap_seconds", seconds_between(previous, time))
+    polls = materialize(sizes).withColumn("day", time.cast("date"))
+    days = polls.groupBy("day").agg(F.lag(F.max(time)).over(Window.orderBy("day")).alias("last_before_day"))
+    previous = F.coalesce(F.lag(time).over(Window.partitionBy("day").orderBy(time)), "last_before_day")
+    gaps = polls.join(days, "day").select(*sizes.columns, seconds_between(previous, time).alias("gap_seconds"))
     missed = F.floor(F.col("gap_seconds") / poll_seconds) - 1
-    return gaps.select(*polls.columns, "gap_seconds", F.when(missed < 0, 0).otherwise(missed).alias("missed_polls"))
+    return gaps.withColumn("missed_polls", F.when(missed < 0, 0).otherwise(missed))
 
 
 def transport_lag(bronze: DataFrame, slow_seconds: int = 30) -> DataFrame:

@@ -41,7 +41,8 @@ TRIGGER = {
     "--drain": dict(action="store_true", help="process the backlog and end"),
 }
 OUTPUT = {
-    "--output": dict(metavar="DIR", help="write all rows to this new Parquet folder and print none"),
+    "--output": dict(metavar="DIR", help="write all rows to this new folder and print none"),
+    "--output-format": dict(choices=["parquet", "csv", "json"], default="parquet", help="(default: %(default)s)"),
     "--rows": dict(type=int, default=20, help="how many rows to print (default: %(default)s)"),
 }
 
@@ -71,7 +72,15 @@ class Context:
         archive = self.options.archive
         return (SnapshotArchive(archive) if archive else dataset.snapshots(self.source.root)).stream(self.spark)
 
+    def silver(self) -> DataFrame:
+        """All of Silver. The remains of a rebuild that broke off must not pass for a table."""
+        table = self.source.silver
+        if table.is_half_written(self.spark):
+            raise RuntimeError(f"the last rebuild of {table.path} has not finished")
+        return table.read(self.spark)
+
     def topic(self, otherwise_in: Lake) -> Topic:
+        """The Kafka topic if one is named, or else the folder topic of the given lake."""
         if self.options.kafka:
             return KafkaTopic(self.options.kafka, self.options.topic, dict(self.options.kafka_option))
         return otherwise_in.topic
@@ -84,7 +93,8 @@ class Context:
         return topic.stream(self.spark)
 
     def emit(self, rows: DataFrame) -> None:
+        """Print the first rows, or write all of them to a folder that does not exist yet."""
         if self.options.output:
-            rows.write.parquet(self.options.output)
+            rows.write.save(self.options.output, self.options.output_format, header=True)
         else:
             rows.show(self.options.rows, truncate=False)

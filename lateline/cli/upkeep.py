@@ -4,12 +4,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from lateline.cli.options import KAFKA, LAKE, OUTPUT, SOURCE, TRIGGER, Context
+from lateline.cli.options import KAFKA, LAKE, SOURCE, TRIGGER, Context
 from lateline.operators.staging import stage_silver
 from lateline.plans import compaction, increments, quarantines
 from lateline.sources.archive import SnapshotArchive
 from lateline.sources.file_table import FileTable
-from lateline.streaming import dedup, episodes, ingest, live_views
+from lateline.streaming import dedup, episodes, ingest, live_views, summary
 from lateline.streaming.snapshots import start_backfill
 
 _MEGABYTE = 1024 * 1024
@@ -55,11 +55,6 @@ def live(context: Context) -> None:
     start(*(read(context) for read in inputs), context.lake, context.every).awaitTermination()
 
 
-def show(context: Context) -> None:
-    """Read the current version of a table that is kept by merge, live or cluster-routes."""
-    context.emit(context.lake.maintained(context.spark, context.options.table).read())
-
-
 def _increment(context: Context, like: FileTable) -> DataFrame:
     return replace(like, path=context.options.increment).read(context.spark)
 
@@ -81,19 +76,15 @@ def _silver(context: Context) -> DataFrame:
     return _follow(context, context.lake.live_silver, context.source.silver)
 
 
-def _history(context: Context) -> DataFrame:
-    return context.source.silver.read(context.spark)
-
-
 # Each live table, with the function that starts its stream and that function's inputs.
 _LIVE_TABLES = {
     "silver": (ingest.start_silver, Context.messages),
     "unique_records": (dedup.start_unique_records, _bronze),
     live_views.HOUR_MART: (live_views.start_hour_mart, Context.messages),
-    live_views.SUMMARY: (live_views.start_summary, _silver),
+    summary.SUMMARY: (summary.start_summary, _silver),
     live_views.ROUTE_WINDOWS: (live_views.start_route_windows, _silver),
     live_views.STOP_BOARD: (live_views.start_stop_board, _silver),
-    live_views.ALERTS: (live_views.start_alerts, _bronze, _history),
+    live_views.ALERTS: (live_views.start_alerts, _bronze, Context.silver),
     episodes.EPISODES: (episodes.start_episodes, _silver),
 }
 
@@ -111,5 +102,4 @@ COMMANDS = {
     append_silver: LAKE | _INCREMENT,
     merge: LAKE | _INCREMENT,
     live: LAKE | SOURCE | KAFKA | TRIGGER | {"table": dict(choices=list(_LIVE_TABLES))},
-    show: LAKE | OUTPUT | {"table": dict(help="its name in the lake's folder 'maintained'")},
 }

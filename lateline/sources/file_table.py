@@ -60,7 +60,14 @@ class FileTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, including partitions that the new rows do not have."""
+        (self._loads(rows.sparkSession) / "_overwritten").make_folder()
         self._write(rows, self.path)
+        (StoragePath(rows.sparkSession, self.path) / "_complete").make_folder()
+
+    def is_half_written(self, spark: SparkSession) -> bool:
+        """Whether an ``overwrite`` has removed the old rows, and with them its last mark, but not finished."""
+        is_marked = (StoragePath(spark, self.path) / "_complete").exists()
+        return (self._loads(spark) / "_overwritten").exists() and not is_marked
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to the table, each row exactly once."""

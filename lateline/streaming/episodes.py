@@ -4,7 +4,7 @@ Spark's session windows need a watermark or a full rewrite per batch, and take a
 Here the state is a *piece* per route, time slot and trip, and episodes are joined up from the stored pieces.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,22 +21,19 @@ from lateline.streaming.runner import start_updates
 EPISODES = "severe_episodes"
 EPISODE_GAP = timedelta(minutes=10)
 
+_PIECE_KEY = ("route_id", "slot", "poll_date", "trip_id")
+
 
 def start_episodes(
     silver: DataFrame, lake: Lake, every: str | None = None, gap: timedelta = EPISODE_GAP
 ) -> StreamingQuery:
     """An episode ends when its route has no severe row for longer than ``gap``. A late row can join two."""
-    changed = (
-        dated(silver)
-        .where(is_severe())
-        .withColumn("slot", slot_of(F.col("ingested_at"), gap))
-        .groupBy("route_id", "slot", "poll_date", "trip_id")
-        .agg(
-            F.min("ingested_at").alias("first_seen"),
-            F.max("ingested_at").alias("last_seen"),
-            F.count("*").alias("observations"),
-            F.max("delay_seconds").alias("max_delay_seconds"),
-        )
+    severe = dated(silver).where(is_severe()).withColumn("slot", slot_of(F.col("ingested_at"), gap))
+    changed = severe.groupBy(*_PIECE_KEY).agg(
+        F.min("ingested_at").alias("first_seen"),
+        F.max("ingested_at").alias("last_seen"),
+        F.count("*").alias("observations"),
+        F.max("delay_seconds").alias("max_delay_seconds"),
     )
     pieces = lake.maintained(silver.sparkSession, f"{EPISODES}_pieces", day_of="poll_date")
     episodes = lake.maintained(silver.sparkSession, EPISODES, day_of="last_seen")
@@ -44,20 +41,27 @@ def start_episodes(
     episodes.create(_join_up(pieces.read(), gap).schema)
 
     def refresh(batch: DataFrame, _: int) -> None:
-        if days := pieces.upsert(batch, ["route_id", "slot", "poll_date", "trip_id"]):
-            reach = datetime.fromisoformat(min(days)) - gap
-            _restate(episodes, pieces, reach.date().isoformat(), gap)
+        if days := pieces.upsert(batch, _PIECE_KEY):
+            _restate(episodes, pieces, _within_reach(days, gap), gap)
 
     return start_updates(changed, refresh, lake.progress(EPISODES), every)
 
 
-def _restate(episodes: VersionedTable, pieces: VersionedTable, first_day: str, gap: timedelta) -> None:
-    """Replace the episodes that end on or after the day. Those that ended earlier cannot have changed."""
-    open_days = [day for day in episodes.days() if day >= first_day]
-    earliest_start = episodes.read(open_days).agg(F.min(F.col("first_seen").cast("date")).cast("string")).first()[0]
-    needed = [day for day in pieces.days() if day >= min(first_day, earliest_start or first_day)]
-    restated = _join_up(pieces.read(needed), gap).where(F.col("last_seen").cast("date") >= first_day)
-    episodes.replace(restated, open_days)
+def _within_reach(days: list[str], gap: timedelta) -> set[str]:
+    """The days, and those near enough for an episode to run on into them."""
+    reach = range(-gap.days - 1, gap.days + 2)
+    return {str(date.fromisoformat(day) + timedelta(step)) for day in days for step in reach}
+
+
+def _restate(episodes: VersionedTable, pieces: VersionedTable, changed_days: set[str], gap: timedelta) -> None:
+    """Join up afresh the episodes that touch the changed days, from the pieces of all the days that they span."""
+    span = F.sequence(F.col("first_seen").cast("date"), F.col("last_seen").cast("date")).cast("array<string>")
+    is_affected = F.arrays_overlap(span, F.lit(sorted(changed_days)))
+    earliest = min(changed_days)
+    affected = episodes.read([day for day in episodes.days() if day >= earliest]).where(is_affected)
+    days = changed_days | {day for (day,) in affected.select(F.explode(span)).distinct().collect()}
+    restated = _join_up(pieces.read(days), gap).where(is_affected)
+    episodes.replace(restated.unionByName(episodes.read(days).where(~is_affected)), days)
 
 
 def _join_up(pieces: DataFrame, gap: timedelta) -> DataFrame:

@@ -16,11 +16,9 @@ from lateline.operators.messages import to_bronze
 from lateline.operators.observations import dated, of_known_trips
 from lateline.operators.staging import stage_silver
 from lateline.plans.lake import Lake
-from lateline.session import no_rows
-from lateline.streaming.runner import batch_name, start_stream, start_updates, track_keys
+from lateline.streaming.runner import start_stream, start_updates
 
 HOUR_MART = "hour_mart"
-SUMMARY = "summary"
 ROUTE_WINDOWS = "route_windows"
 STOP_BOARD = "stop_board"
 ALERTS = "alerts"
@@ -37,39 +35,6 @@ def start_hour_mart(messages: DataFrame, lake: Lake, every: str | None = None) -
     return start_stream(spark, writer, lake.progress(HOUR_MART), every)
 
 
-def start_summary(silver: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """The summary mart, with exact distinct counts.
-
-    The state has one small entry for each trip, route and stop, and one for the network's totals. A batch
-    adds the ids that it sees for the first time to the stored counts, so no set of ids is ever gathered.
-    """
-    spark = silver.sparkSession
-    table = lake.maintained(spark, SUMMARY)
-    totals = marts.delay_totals(stage_silver(silver))
-    if not table.exists():
-        table.replace(marts.delay_summary(no_rows(spark, totals.schema)))
-    entries = totals.withColumn("network", F.lit("")).unpivot(
-        [name for name in totals.columns if name not in marts.DISTINCT_COUNTS], None, "kind", "id"
-    )
-    changed = track_keys(entries, ["kind", "id"], *marts.added_totals())
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        name, before = batch_name(batch, batch_id), table.read().first()
-        # A batch that is run again has been counted already, but must still be read to rebuild its state.
-        is_uncounted = F.col("is_new") & F.lit(table.notes().get("batch") != name)
-        distinct = [
-            (F.count_if(is_uncounted & (F.col("kind") == kind)) + before[count]).alias(count)
-            for kind, count in marts.DISTINCT_COUNTS.items()
-        ]
-        network = F.first(F.when(F.col("kind") == "network", F.struct("*")), ignorenulls=True)
-        figures = batch.agg(network.alias("network"), *distinct).select("*", "network.*")
-        draft = table.draft(marts.summary_figures(figures))
-        if table.read(version=draft).first().total_records:
-            table.commit(draft, notes={"batch": name})
-
-    return start_updates(changed, refresh, lake.progress(SUMMARY), every)
-
-
 def start_route_windows(
     silver: DataFrame, lake: Lake, every: str | None = None, length: str = "15 minutes", slide: str = "5 minutes"
 ) -> StreamingQuery:

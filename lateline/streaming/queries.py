@@ -6,7 +6,7 @@ from lateline import schemas
 from lateline.operators.messages import parse_messages
 from lateline.plans.lake import Lake
 from lateline.sources import dataset
-from lateline.streaming import dedup, episodes, ingest, live_views, snapshots
+from lateline.streaming import dedup, episodes, ingest, live_views, snapshots, summary
 
 
 def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +47,8 @@ def stream_hour_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's headline figures, kept live from Silver."""
     lake = Lake.scratch(spark)
-    live_views.start_summary(dataset.silver(data_dir).stream(spark), lake).awaitTermination()
-    return lake.maintained(spark, live_views.SUMMARY).read()
+    summary.start_summary(dataset.silver(data_dir).stream(spark), lake).awaitTermination()
+    return lake.maintained(spark, summary.SUMMARY).read()
 
 
 def stream_route_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streams over several batches, restarts and crashes."""
 
 import logging
+import shutil
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from lateline.sources.file_table import FileTable
 from lateline.sources.topic import FolderTopic
 from lateline.sources.versioned import VersionedTable
 from lateline.sql_text import sql_text
-from lateline.streaming import dedup, episodes, ingest, live_views, snapshots
+from lateline.streaming import dedup, episodes, ingest, live_views, snapshots, summary
 from tests.support.awkward import TABLES
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.faults import crash
@@ -25,7 +26,7 @@ FEED = encode_feed([entity("T1", "R1", [stop_update("S1", 1, event(-5)), stop_up
 # Each live view, with the function that starts it, its input table and the SQL of its final rows.
 VIEWS = {
     live_views.HOUR_MART: (live_views.start_hour_mart, "topic_messages", "stream_hour_mart"),
-    live_views.SUMMARY: (live_views.start_summary, "silver_observations", "stream_delay_summary"),
+    summary.SUMMARY: (summary.start_summary, "silver_observations", "stream_delay_summary"),
     live_views.ROUTE_WINDOWS: (live_views.start_route_windows, "silver_observations", "stream_route_windows"),
     live_views.STOP_BOARD: (live_views.start_stop_board, "silver_observations", "stream_stop_board"),
     episodes.EPISODES: (episodes.start_episodes, "silver_observations", "stream_severe_episodes"),
@@ -93,6 +94,28 @@ def test_an_episode_of_several_days_keeps_its_beginning(spark, lake):
     assert rows_of(lake.maintained(spark, episodes.EPISODES).read()) == [("R1", START, times[-1], len(times), 1, 1000)]
 
 
+def test_a_very_late_row_leaves_the_episodes_of_other_days_alone(spark, lake):
+    source, table = inbox(lake, schemas.SILVER), lake.maintained(spark, episodes.EPISODES)
+    across_midnight = [(at(955, day), at(965, day)) for day in range(9)]
+    middle_files = []
+    for times in ([time for ends in across_midnight for time in ends], [at(0, days=0), at(0, days=9)]):
+        land(source, [silver_row(1000, time) for time in times])
+        episodes.start_episodes(source.stream(spark), lake).awaitTermination()
+        middle_files += table.read([str(at(days=4).date())]).inputFiles()
+    late = [(time, time) for time in times]
+    assert_same_rows(table.read().select("first_seen", "last_seen"), across_midnight + late)
+    assert middle_files[0] == middle_files[1]
+
+
+def test_a_summary_that_lost_its_progress_counts_no_id_twice(spark, lake):
+    source = inbox(lake, schemas.SILVER)
+    land(source, [silver_row(stop="a"), silver_row(stop="b")])
+    for _ in range(2):
+        summary.start_summary(source.stream(spark), lake).awaitTermination()
+        shutil.rmtree(lake.progress(summary.SUMMARY))
+    assert rows_of(lake.maintained(spark, summary.SUMMARY).read())[0][:4] == (2, 1, 1, 2)
+
+
 def test_an_alert_is_withdrawn_when_later_rows_lower_the_mean(spark, lake):
     source, history = inbox(lake, schemas.BRONZE), silver_frame(spark, [silver_row(100)])
 

@@ -1,4 +1,4 @@
-"""Commands that answer questions: the named queries, and training and applying the models."""
+"""Commands that answer questions: the named queries, stored results, and training and applying the models."""
 
 from datetime import date
 
@@ -8,8 +8,10 @@ from lateline.cli.options import LAKE, OUTPUT, SOURCE, Context
 from lateline.models import delay_risk, disruptions, route_clusters, route_forecast, trip_end
 from lateline.models.offsets import OffsetModel
 from lateline.named_queries import named_queries
+from lateline.plans import gold
 
 _MODELS = {"trip_end": trip_end, "delay_risk": delay_risk, "route_forecast": route_forecast}
+_PLAIN_TABLES = ("failed_snapshots", "faulty_messages", "rejected_rows", "live_silver", "unique_records")
 
 
 def query(context: Context) -> None:
@@ -17,16 +19,29 @@ def query(context: Context) -> None:
     context.emit(named_queries()[context.options.name](context.spark, context.options.data))
 
 
+def show(context: Context) -> None:
+    """Read a published mart, the check report, a quarantine, or a table that merge or live keeps current."""
+    spark, lake, name = context.spark, context.lake, context.options.table
+    if name in (*gold.MARTS, gold.CHECK_REPORT):
+        lake.gold.create(spark)
+        lake.gold.declare_table(spark, name)
+        context.emit(lake.gold.read(spark, name))
+    elif name in _PLAIN_TABLES:
+        context.emit(getattr(lake, name).read(spark))
+    else:
+        context.emit(lake.maintained(spark, name).read())
+
+
 def train(context: Context) -> None:
     """Report a model's error on the last week, then fit it to all of Silver and store it."""
-    name, silver = context.options.model, context.source.silver.read(context.spark)
+    name, silver = context.options.model, context.silver()
     _MODELS[name].backtest(silver, context.lake.backtest(name))
     _MODELS[name].train(silver, context.lake.model(name))
 
 
 def predict_trip_ends(context: Context) -> None:
     """Predict the final delay of each trip in Silver from its first poll."""
-    trips = trip_end.trip_days(context.source.silver.read(context.spark))
+    trips = trip_end.trip_days(context.silver())
     context.emit(trip_end.predict(_stored(context, "trip_end"), trips))
 
 
@@ -45,14 +60,12 @@ def forecast(context: Context) -> None:
 def cluster_routes(context: Context) -> None:
     """Group routes by the time of day at which they run late, and store each group's profile."""
     profiles = context.lake.maintained(context.spark, route_clusters.CLUSTER_PROFILES)
-    silver = context.source.silver.read(context.spark)
-    context.emit(route_clusters.cluster_routes(silver, profiles, context.options.clusters))
+    context.emit(route_clusters.cluster_routes(context.silver(), profiles, context.options.clusters))
 
 
 def find_disruptions(context: Context) -> None:
     """List the events in which several routes and stops were abnormally late together."""
-    silver = context.source.silver.read(context.spark)
-    context.emit(disruptions.find_disruptions(silver, context.lake.model(disruptions.NORMAL_DELAYS)))
+    context.emit(disruptions.find_disruptions(context.silver(), context.lake.model(disruptions.NORMAL_DELAYS)))
 
 
 def _stored(context: Context, name: str) -> OffsetModel:
@@ -63,6 +76,7 @@ _QUERY = {
     "name": dict(choices=list(named_queries()), metavar="NAME", help="one of: %(choices)s"),
     "data": dict(metavar="DIR", help="the data folder"),
 }
+_TABLE = {"table": dict(help=f"such as {', '.join((*gold.MARTS, gold.CHECK_REPORT, *_PLAIN_TABLES))} or stop_board")}
 _JOURNEYS = {"journeys": dict(metavar="PATH", help="Parquet rows with route_id, stop_id and hour_of_day")}
 _DATES = {
     "first_date": dict(type=date.fromisoformat, help="as YYYY-MM-DD"),
@@ -72,6 +86,7 @@ _CLUSTERS = {"--clusters": dict(type=int, default=4, help="how many groups (defa
 
 COMMANDS = {
     query: _QUERY | OUTPUT,
+    show: LAKE | _TABLE | OUTPUT,
     train: LAKE | SOURCE | {"model": dict(choices=list(_MODELS))},
     predict_trip_ends: LAKE | SOURCE | OUTPUT,
     predict_risk: LAKE | _JOURNEYS | OUTPUT,

@@ -23,7 +23,7 @@ def clean(context: Context) -> None:
 
 def export(context: Context) -> None:
     """Replace the warehouse table's rows by all of Silver, and verify them."""
-    loads.reload_warehouse(context.source.silver.read(context.spark), context.lake.warehouse)
+    loads.reload_warehouse(context.silver(), context.lake.warehouse)
 
 
 def build(context: Context) -> None:

@@ -19,6 +19,8 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 # Neighbouring rows compress well together, so they are dealt out to the new files in runs of 2**10.
 _RUN_BITS = 10
+
+# The size of a compacted row is estimated from small files with this many rows, or else from this many files.
 _TRIAL_ROWS = 20_000
 _TRIAL_FILES = 1000
 
@@ -34,30 +36,33 @@ def compact_bronze(spark: SparkSession, bronze: BronzeTable, target_bytes: int =
     if not folders:
         raise FileNotFoundError(f"no Bronze table at {bronze.streamed.path}")
     table.create(schemas.BRONZE)
+
     added = reduce(DataFrame.unionByName, (_with_origin(rows, name) for name, rows in folders.items()))
     inventory = materialize(added.groupBy("folder", "file", "modified", _day()).count())
-    added_per_day = Counter(dict(inventory.groupBy("day").sum("count").collect()))
+    added_per_day = _per_day(inventory.groupBy("day").sum("count"))
     if not added_per_day:
         return 0
 
     rows, expected = added, added_per_day
     if reopened := added_per_day.keys() & table.days():
         stored = table.read(reopened)
-        rows, expected = added.unionByName(_with_origin(stored, "compacted")), expected + _rows_per_day(stored)
+        rows = added.unionByName(_with_origin(stored, "compacted"))
+        expected = added_per_day + _rows_per_day(stored)
+
     rows_per_file = target_bytes / _bytes_per_row(added, inventory)
     files_per_day = {day: max(1, round(count / rows_per_file)) for day, count in expected.items()}
     draft = table.draft(_deal_out(rows, files_per_day))
     if (written := _rows_per_day(table.read(version=draft))) != expected:
-        raise LoadMismatch(f"compaction of {bronze.streamed.path} wrote {dict(written)} instead of {dict(expected)}")
-    table.commit(draft, expected, _marks(inventory))
-    log.info("compacted %d rows into %d files", added_per_day.total(), sum(files_per_day.values()))
+        raise LoadMismatch(f"the compaction into {table} wrote {dict(written)} instead of {dict(expected)}")
+    table.commit(draft, expected, notes=_marks(inventory))
+    log.info("compacted %d new rows into %d files", added_per_day.total(), sum(files_per_day.values()))
     return added_per_day.total()
 
 
 def describe_compacted(compacted: DataFrame) -> DataFrame:
     """Per arrival date: its rows, distinct trips, total delay and number of data files."""
     located = compacted.withColumn("file", F.input_file_name())
-    return located.groupBy(F.col("kafka_timestamp").cast("date").alias("arrival_date")).agg(
+    return located.groupBy(_day().alias("arrival_date")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("trip_id").alias("trips"),
         F.sum("delay_seconds").alias("delay_seconds_sum"),
@@ -66,14 +71,19 @@ def describe_compacted(compacted: DataFrame) -> DataFrame:
 
 
 def _day() -> Column:
-    return F.col("kafka_timestamp").cast("date").cast("string").alias("day")
+    return F.col("kafka_timestamp").cast("date").alias("day")
+
+
+def _per_day(counts: DataFrame) -> Counter:
+    return Counter({str(day): count for day, count in counts.collect()})
 
 
 def _rows_per_day(rows: DataFrame) -> Counter:
-    return Counter(dict(rows.groupBy(_day()).count().collect()))
+    return _per_day(rows.groupBy(_day()).count())
 
 
 def _with_origin(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the file that each row comes from, and the ``run`` of neighbours that it belongs to there."""
     return rows.select(
         "*",
         F.lit(folder).alias("folder"),
@@ -84,8 +94,7 @@ def _with_origin(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _in_arrival_order(rows: DataFrame) -> DataFrame:
-    arrival = F.col("kafka_timestamp")
-    return rows.select(*schemas.BRONZE.names).sortWithinPartitions(arrival.cast("date"), arrival)
+    return rows.select(*schemas.BRONZE.names).sortWithinPartitions("kafka_timestamp")
 
 
 def _bytes_per_row(added: DataFrame, inventory: DataFrame) -> float:
@@ -94,10 +103,10 @@ def _bytes_per_row(added: DataFrame, inventory: DataFrame) -> float:
     for name, count in inventory.groupBy("file").sum("count").head(_TRIAL_FILES):
         if trial_rows < _TRIAL_ROWS:
             names.append(name)
-            trial_rows += count
+            trial_rows = min(trial_rows + count, _TRIAL_ROWS)
     trial = scratch_folder(added.sparkSession, "trial")
     try:
-        _in_arrival_order(added.where(F.col("file").isin(names)).coalesce(1)).write.parquet(str(trial))
+        _in_arrival_order(added.where(F.col("file").isin(names)).limit(trial_rows)).write.parquet(str(trial))
         return trial.size() / trial_rows
     finally:
         trial.discard()
@@ -105,11 +114,10 @@ def _bytes_per_row(added: DataFrame, inventory: DataFrame) -> float:
 
 def _deal_out(rows: DataFrame, files_per_day: dict[str, int]) -> DataFrame:
     """One task per new file, so that a busy date is written by as many tasks as it needs files."""
-    counts = list(files_per_day.values())
-    days = F.lit(list(files_per_day))
+    days, counts = F.lit(list(files_per_day)).cast("array<date>"), list(files_per_day.values())
     first_task = F.map_from_arrays(days, F.lit([0, *accumulate(counts[:-1])]))[_day()]
-    task = first_task + F.pmod("run", F.map_from_arrays(days, F.lit(counts))[_day()])
-    assigned = rows.select(*schemas.BRONZE.names, task.cast("int").alias("task"))
+    files = F.map_from_arrays(days, F.lit(counts))[_day()]
+    assigned = rows.select(*schemas.BRONZE.names, (first_task + F.pmod("run", files)).cast("int").alias("task"))
     return _in_arrival_order(assigned.repartitionById(sum(counts), "task"))
 
 

@@ -42,7 +42,8 @@ def rebuild_silver(bronze: DataFrame, silver: FileTable, rules: DelayRules = STA
     shuffle, so a category that holds most rows is still written by all tasks.
     """
     offered, kept = Observation(), Observation()
-    cleaned = to_silver(bronze.observe(offered, *_category_tally()), rules)
+    # Spark prunes no columns below an observation.
+    cleaned = to_silver(bronze.drop("kafka_timestamp").observe(offered, *_category_tally()), rules)
     silver.overwrite(cleaned.observe(kept, *_category_tally()))
 
     profile = [F.count_if("is_delayed").alias("delayed"), F.struct(*quartile_figures()).alias("quartiles")]

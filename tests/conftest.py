@@ -16,10 +16,13 @@ from tests.support.rows import write_rows
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session whose zone has summer time and a half-hour offset, so that any dependence on it shows."""
+    """A session whose zone has summer time and a half-hour offset, so that any dependence on it shows.
+
+    As on a cluster, a task that fails is tried again.
+    """
     folder = tmp_path_factory.mktemp("session")
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
         "spark.ui.showConsoleProgress": "false",
@@ -62,3 +65,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     for name, (schema, _) in awkward.TABLES.items():
         write_rows(folder / f"{name}.parquet", schema, [])
     return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the data folders that have rows."""
+    return request.getfixturevalue(request.param)

@@ -2,11 +2,15 @@
 
 import math
 from collections.abc import Iterable
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from lateline.named_queries import Query
+from lateline.session import side_by_side
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
@@ -41,6 +45,19 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(rows_of(found), rows_of(wanted))
 
 
+def assert_query_matches_sql(spark: SparkSession, query: Query, statement: str, data_dirs: Iterable[str]) -> None:
+    """``assert_matches_sql`` on several folders, all at once because each keeps only one core busy."""
+
+    def compare(data_dir: str) -> None:
+        try:
+            assert_matches_sql(query(spark, data_dir), statement, data_dir)
+        except Exception as error:
+            error.add_note(f"on {data_dir}")
+            raise
+
+    side_by_side(spark, *(partial(compare, data_dir) for data_dir in data_dirs))
+
+
 def _is_close(one: object, other: object) -> bool:
     if isinstance(one, float) and other is not None:
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +13,20 @@ INJECTED = "injected failure"
 
 
 def failing(rows: DataFrame) -> DataFrame:
-    """The same columns, but any task that computes a row fails."""
-    return rows.repartition(1).where(F.assert_true(F.rand() > 1, INJECTED).isNull())
+    """The same columns, but the task that writes a row fails. Without ``coalesce``, planning would fail first."""
+    last = rows.schema[-1]
+    return rows.coalesce(1).withColumn(last.name, F.raise_error(INJECTED).cast(last.dataType))
+
+
+def flaky(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task is lost on its first attempt, after it has passed all of them on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("injected loss of a task")
+
+    return rows.mapInArrow(pass_on, rows.schema)
 
 
 @contextmanager

@@ -17,7 +17,7 @@ from lateline.sources.file_table import FileTable
 from lateline.sources.versioned import VersionedTable
 from tests.support.awkward import SILVER_ROWS
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.faults import crash
+from tests.support.faults import crash, flaky
 from tests.support.rows import at, bronze_row, frame, land, silver_frame, silver_row
 
 BRONZE_ROWS = [bronze_row(delay) for delay in (-30, 30, 90, 600, 9000, None)]
@@ -46,6 +46,13 @@ def test_a_rebuild_partitions_silver_and_reports_on_both_layers(spark, lake):
     assert len(list(Path(lake.silver.path).glob("delay_category=*"))) == 4
 
 
+def test_tasks_that_are_lost_and_repeated_neither_store_nor_count_a_row_twice(spark, lake, bronze):
+    report = loads.rebuild_silver(flaky(bronze), lake.silver)
+    assert (report.bronze_rows, report.silver_rows) == (6, 4)
+    increments.append_to_silver(flaky(bronze), "again", lake)
+    assert lake.silver.read(spark).count() == 8
+
+
 @pytest.mark.parametrize("writer", [(FileTable, "overwrite"), (WarehouseTable, "replace_rows")])
 def test_a_load_that_loses_a_row_ends_the_refresh(spark, lake, bronze, monkeypatch, writer):
     lose_a_row(monkeypatch, *writer)

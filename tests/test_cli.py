@@ -8,7 +8,8 @@ from lateline.cli import build_parser, main
 from lateline.plans import gold
 from lateline.sql_text import sql_text
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.support.rows import bronze_row, frame, warehouse_row, write_rows
+from tests.support.faults import INJECTED, failing
+from tests.support.rows import bronze_row, frame, silver_frame, silver_row, warehouse_row, write_rows
 
 
 @pytest.fixture
@@ -49,6 +50,24 @@ def test_a_stage_without_its_input_fails_and_publishes_nothing(spark, lake, run,
     assert not spark.catalog.databaseExists(lake.gold_schema)
 
 
+def test_the_remains_of_a_failed_rebuild_are_not_exported(spark, lake, run):
+    silver = silver_frame(spark, [silver_row()])
+    lake.silver.overwrite(silver)
+    assert run("export") == 0
+    with pytest.raises(Exception, match=INJECTED):
+        lake.silver.overwrite(failing(silver))
+    with pytest.raises(RuntimeError, match="has not finished"):
+        run("export")
+    assert spark.read.parquet(lake.warehouse.location).count() == 1
+
+
+def test_a_published_mart_is_exported_for_a_dashboard(run, awkward_dir, tmp_path):
+    assert run("refresh", "--source", awkward_dir) == 1, "unreadable poll times fail a check"
+    assert run("show", gold.BY_HOUR, "--output", tmp_path / "hours", "--output-format", "csv") == 0
+    [file] = (tmp_path / "hours").glob("*.csv")
+    assert file.read_text().startswith("hour_of_day,total_stops,")
+
+
 @pytest.mark.parametrize("arguments", ["", "clean", "query no_such_query data", "clean --lake here --conf oops"])
 def test_wrong_usage_is_refused(arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -13,11 +13,6 @@ from lateline.reports import queries
 from tests.support.compare import rows_of
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def silver(data_dir):
     return pq.read_table(f"{data_dir}/silver_observations.parquet").to_pylist()

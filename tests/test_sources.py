@@ -16,7 +16,7 @@ from lateline.sources.topic import KafkaTopic, from_envelopes
 from lateline.sources.versioned import VersionedTable
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import INJECTED, crash, failing
-from tests.support.rows import START, frame, silver_frame, silver_row
+from tests.support.rows import START, frame, silver_frame, silver_row, write_rows
 
 MONDAY, TUESDAY = date(2026, 5, 4), date(2026, 5, 5)
 
@@ -115,6 +115,16 @@ def test_a_kafka_subscription_starts_at_the_beginning_unless_told_otherwise():
     assert KafkaTopic("broker:9092", "stops", latest).subscription() == expected | latest
 
 
+@pytest.mark.parametrize("save", [scratch.materialize, scratch.as_scratch_table])
+def test_a_saved_result_needs_neither_its_input_nor_the_memory_of_an_executor(spark, tmp_path, save):
+    write_rows(tmp_path / "input.parquet", schemas.SILVER, [silver_row(7)])
+    saved = save(spark.read.parquet(str(tmp_path / "input.parquet")).select("delay_seconds"))
+    (tmp_path / "input.parquet").unlink()
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert rows_of(saved) == [(7,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     session.conf.get.return_value = None

@@ -13,13 +13,13 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateline.functions.ratios import percent
 from lateline.functions.times import slot_of
 from lateline.models.offsets import Level, OffsetModel, median
-from lateline.network.calls import stop_calls
+from lateline.network.calls import along_trip, stop_calls
 from lateline.operators.graphs import connected_components
 from lateline.operators.observations import CALL_KEY
 from lateline.operators.sessions import number_sessions
@@ -69,10 +69,6 @@ def find_disruptions(silver: DataFrame, model_path: str, rules: DisruptionRules
     return described.where(is_widespread).orderBy(F.desc("lost_seconds"), "disruption_id")
 
 
-def _along_trip() -> WindowSpec:
-    return Window.partitionBy("trip_id", "poll_date").orderBy("stop_sequence")
-
-
 def _reported_calls(silver: DataFrame, slot_width: timedelta) -> DataFrame:
     # A delay of 0 mostly stands for a missing arrival, and an empty route would pass for a second route.
     calls = stop_calls(silver.where((F.col("delay_seconds") != 0) & (F.col("route_id") != "")), "route_id")
@@ -90,7 +86,7 @@ def _compared_with_normal(calls: DataFrame, model_path: str) -> DataFrame:
 
 def _abnormal_calls(calls: DataFrame, rules: DisruptionRules) -> DataFrame:
     """The abnormal calls next to another one, with the excess that was ``picked_up`` since the call before."""
-    excess, flag, trip = F.col("excess"), F.col("is_abnormal"), _along_trip()
+    excess, flag, trip = F.col("excess"), F.col("is_abnormal"), along_trip()
     threshold = F.greatest(rules.sigmas * F.col("sigma"), F.lit(rules.min_excess_seconds))
     brought_along = F.greatest(F.lag(excess).over(trip), F.lit(0.0))
     judged = calls.withColumn("is_abnormal", excess > threshold).withColumns(
@@ -105,7 +101,7 @@ def _abnormal_calls(calls: DataFrame, rules: DisruptionRules) -> DataFrame:
 
 def _linked_spells(abnormal: DataFrame, calls: DataFrame, gap: timedelta) -> DataFrame:
     """The calls within a spell, which is their ``source``. ``target`` is the spell that the vehicle goes on to."""
-    cell, time, trip = ["stop_id", "slot"], F.col("ingested_at"), _along_trip()
+    cell, time, trip = ["stop_id", "slot"], F.col("ingested_at"), along_trip()
     hits = abnormal.groupBy(*cell).agg(
         F.count("*").alias("hits"), F.min(time).alias("first_seen"), F.max(time).alias("last_seen")
     )

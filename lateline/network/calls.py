@@ -1,11 +1,18 @@
 """Calls and passages: what is left of the repeated polls once only the last word on each stop counts."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lateline.operators.observations import latest_per_call, located
 
 
+def along_trip() -> WindowSpec:
+    """The calls of one trip on one day, in order. They are few, however often that trip was polled."""
+    return Window.partitionBy("trip_id", "poll_date").orderBy("stop_sequence")
+
+
 def stop_calls(silver: DataFrame, *details: str) -> DataFrame:
     """One row per visit of a vehicle to a stop: its final delay, the time of that report and any ``details``."""
     return latest_per_call(located(silver), "stop_id", *details)
@@ -15,9 +22,14 @@ def passages(calls: DataFrame) -> DataFrame:
     """One row per move of a vehicle from a ``source`` stop to a different ``target`` stop, its next call.
 
     The other columns are those of the call that it leaves, and ``gain`` is what the delay grew by on the way.
-    The window holds the calls of one trip on one day, however often that trip was polled.
     """
-    along_trip = Window.partitionBy("trip_id", "poll_date").orderBy("stop_sequence")
-    seconds = F.col("delay_seconds").cast("bigint")
-    onward = {"target": F.lead("source").over(along_trip), "gain": F.lead(seconds).over(along_trip) - seconds}
+    seconds, trip = F.col("delay_seconds").cast("bigint"), along_trip()
+    onward = {"target": F.lead("source").over(trip), "gain": F.lead(seconds).over(trip) - seconds}
     return calls.withColumnRenamed("stop_id", "source").withColumns(onward).where(F.col("source") != F.col("target"))
+
+
+def rides(calls: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The distinct ``source, target, length`` of rides on one vehicle that are so many passages long."""
+    ends = {str(length): F.lead("target", length - 1).over(along_trip()) for length in lengths}
+    ridden = passages(calls).withColumns(ends).unpivot("source", list(ends), "length", "end").dropna().distinct()
+    return ridden.select("source", F.col("end").alias("target"), F.col("length").cast("int"))

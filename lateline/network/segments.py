@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateline.functions.delays import STANDARD_RULES
-from lateline.network.calls import passages, stop_calls
+from lateline.network.calls import passages, rides, stop_calls
 from lateline.operators.graphs import connected_components, nearest_origins, page_rank
 from lateline.operators.hot_groups import with_group_totals
 from lateline.sources.scratch import as_scratch_table, materialize
 
+# Longer rides change no distance, but let the search cross a long route in a few steps and not stop by stop.
+_RIDE_LENGTHS = (1, 3, 9, 27, 81)
+
 
 def segment_gains(silver: DataFrame) -> DataFrame:
     """For each pair of consecutive stops, the delay that vehicles pick up between them; negative is made up."""
@@ -52,6 +55,5 @@ def downstream_of_worst(silver: DataFrame, worst: int = 100, min_calls: int = 10
         F.count("*").alias("calls"), F.avg("delay_seconds").alias("avg_delay_seconds")
     )
     origins = stops.where(F.col("calls") >= min_calls).orderBy(F.desc("avg_delay_seconds"), "node").limit(worst)
-    return nearest_origins(passages(calls), origins).join(stops, "node").select(
-        F.col("node").alias("stop_id"), F.col("origin").alias("source_stop_id"), "hops", "avg_delay_seconds"
-    )
+    reached = nearest_origins(rides(calls, _RIDE_LENGTHS), origins).join(stops.drop("calls"), "node")
+    return reached.withColumnsRenamed({"node": "stop_id", "origin": "source_stop_id", "distance": "hops"})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lateline.sources.scratch import as_scratch_table, materialize, materialize_and_measure
 
-_HOPS_PER_STEP = 5
+_EDGES_PER_SAVE = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,25 +54,28 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """``node, origin, hops`` for every node that can be reached from the ``node`` column of the origins.
+    """``node, origin, distance`` for every node that can be reached from the ``node`` column of the origins.
 
-    ``origin`` is the one the fewest edges away, and the smallest among equally near ones. The search is
-    breadth first, a few hops between saves, and goes on until it finds nothing new, however far that is.
+    Edges have a positive integer ``length``, and ``origin`` is the nearest one, or the smallest of several.
+    The search (Bellman-Ford) continues the ways that have just improved, a few edges between saves, until
+    none improves, however far that is.
     """
     # A link of no length from each node to itself carries a way along while the longer ones go on.
-    both = F.stack(F.lit(2), "source", "target", F.lit(1), "target", "target", F.lit(0))
-    links = as_scratch_table(edges.select(both.alias("node", "target", "length")).distinct())
-    start = F.struct(F.lit(0).alias("hops"), F.col("node").alias("origin"))
+    both = F.stack(F.lit(2), "source", "target", "length", "target", "target", F.lit(0))
+    links = edges.select(both.alias("node", "target", "length")).groupBy("node", "target")
+    links = as_scratch_table(links.agg(F.min("length").alias("length")))
+
+    start = F.struct(F.lit(0).alias("distance"), F.col("node").alias("origin"), F.lit(0).alias("edges"))
     reached = materialize(origins.select("node", start.alias("way")))
-    searched = furthest = 0
-    while furthest == searched:
-        wave = reached.where(F.col("way.hops") == searched)
-        for _ in range(_HOPS_PER_STEP - 1):
+    searched = most_edges = 0
+    while most_edges == searched:
+        wave = reached.where(F.col("way.edges") == searched)
+        for _ in range(_EDGES_PER_SAVE - 1):
             wave = _shortest(_continued(wave, links))
         extended = _shortest(reached.union(_continued(wave, links)))
-        reached, furthest = materialize_and_measure(extended, F.max("way.hops"))
-        searched += _HOPS_PER_STEP
-    return reached.select("node", "way.origin", "way.hops")
+        reached, most_edges = materialize_and_measure(extended, F.max("way.edges"))
+        searched += _EDGES_PER_SAVE
+    return reached.select("node", "way.origin", "way.distance")
 
 
 def _node_weights(edges: DataFrame) -> DataFrame:
@@ -84,7 +87,8 @@ def _node_weights(edges: DataFrame) -> DataFrame:
 
 
 def _continued(ways: DataFrame, links: DataFrame) -> DataFrame:
-    longer = F.col("way").withField("hops", F.col("way.hops") + F.col("length"))
+    way, length = F.col("way"), F.col("length")
+    longer = way.withField("distance", way.distance + length).withField("edges", way.edges + (length > 0).cast("int"))
     return ways.join(links, "node").select(F.col("target").alias("node"), longer.alias("way"))
 
 

@@ -88,13 +88,25 @@ def test_downstream_reach(spark):
 def test_the_search_follows_directions_through_cycles_and_long_chains(spark):
     edges = [*pairwise(range(24)), (23, 5), (40, 0), (30, 31), (31, 2), (31, 32)]
     origins = [30, 0, 99]
-    found = graphs.nearest_origins(
-        frame(spark, "source int, target int", edges), frame(spark, "node int", list(zip(origins)))
-    )
+    links = frame(spark, "source int, target int, length int", [(*edge, 1) for edge in edges])
+    found = graphs.nearest_origins(links, frame(spark, "node int", list(zip(origins))))
     expected = plain_nearest_origins(edges, origins)
     assert_same_rows(found, [(node, origin, hops) for node, (hops, origin) in expected.items()])
 
 
+def test_changing_vehicles_often_beats_a_long_ride_that_is_found_first(spark):
+    long_route = [f"s{place:03}" for place in range(400)]
+    shuttles = list(pairwise(["s000", *(f"x{place}" for place in range(7)), "s081"]))
+    rows = [
+        silver_row(600 if stop == "s000" else 0, trip=str(trip), stop=stop, sequence=sequence)
+        for trip, stops in enumerate([long_route, *shuttles])
+        for sequence, stop in enumerate(stops, start=1)
+    ]
+    found = segments.downstream_of_worst(silver_frame(spark, rows), worst=1, min_calls=1)
+    expected = plain_nearest_origins([*pairwise(long_route), *shuttles], ["s000"])
+    assert_same_rows(found.select("stop_id", "hops"), [(stop, hops) for stop, (hops, _) in expected.items()])
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain, spokes = random.Random(1).sample(range(500), 500), range(1001, 1300)
     edges = [*pairwise(chain), *((spoke, 1000) for spoke in spokes), (2000, 2000)]

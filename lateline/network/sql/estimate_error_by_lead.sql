@@ -3,7 +3,7 @@ WITH reports AS (
     FROM ({{operators/located_rows}}) GROUP BY ALL
 ), errors AS (
     SELECT ((epoch_us(calls.ingested_at) - epoch_us(reports.ingested_at)) // 60000000)::INT AS lead_minutes,
-        reports.delay_seconds - calls.delay_seconds AS miss
+        reports.delay_seconds::BIGINT - calls.delay_seconds AS miss
     FROM reports JOIN ({{network/stop_calls}}) calls USING (trip_id, poll_date, stop_sequence)
     WHERE reports.ingested_at < calls.ingested_at
 )

@@ -76,6 +76,8 @@ class WarehouseTable:
     def create(self, spark: SparkSession) -> None:
         columns = (f"{column.name.upper()} {column.dataType.simpleString()}" for column in schemas.WAREHOUSE)
         self.schema.create(spark)
+        if self.location and not (folder := StoragePath(spark, self.location)).exists():
+            folder.make_folder()
         self.schema.declare_table(spark, self.name, ", ".join(columns), self.location)
 
     def attach(self, spark: SparkSession) -> None:

@@ -124,8 +124,9 @@ class VersionedTable:
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> list[str]:
         """Insert or replace rows by their non-null keys. A change that fails ``keep`` deletes its key."""
         if keep is not None:
-            # There is nothing to delete on a day that is not stored.
-            changes = changes.where(keep | self._day().isin(self.days()))
+            # There is nothing to delete on a day that is not stored. Catching null keeps the optimizer from
+            # tightening an outer join in the changes, after which it might not read a stream's batch at all.
+            changes = changes.where(F.coalesce(keep, F.lit(False)) | self._day().isin(self.days()))
 
         def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
             kept = changed if keep is None else changed.where(keep)

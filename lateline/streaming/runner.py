@@ -36,8 +36,15 @@ def start_stream(spark: SparkSession, writer: DataStreamWriter, progress: str, e
 def start_updates(
     aggregate: DataFrame, store: Callable[[DataFrame, int], None], progress: str, every: str | None
 ) -> StreamingQuery:
-    """Hand the groups that each micro-batch changed to ``store``."""
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
+    """Hand the groups that each micro-batch changed to ``store``, which must read all of them."""
+
+    def store_adaptively(changed: DataFrame, batch_id: int) -> None:
+        # Spark turns adaptive execution off for a stream with state. That part is planned by now, and the rest
+        # needs it to size its files.
+        with with_settings(changed.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            store(changed, batch_id)
+
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(store_adaptively)
     return start_stream(aggregate.sparkSession, writer, progress, every)
 
 

@@ -129,6 +129,21 @@ def test_an_alert_is_withdrawn_when_later_rows_lower_the_mean(spark, lake):
     assert alerts_after([bronze_row(300)]) == []
 
 
+def test_alerts_without_any_history_keep_their_state_and_stay_empty(spark, lake):
+    source = inbox(lake, schemas.BRONZE)
+    for _ in range(2):
+        land(source, [bronze_row(5000)] * 10)
+        live_views.start_alerts(source.stream(spark), silver_frame(spark, []), lake).awaitTermination()
+    assert lake.maintained(spark, live_views.ALERTS).read().isEmpty()
+
+
+def test_a_small_day_of_a_live_view_is_one_file(spark, lake):
+    source = inbox(lake, schemas.SILVER)
+    land(source, [silver_row(route=str(route)) for route in range(20)])
+    live_views.start_route_windows(source.stream(spark), lake).awaitTermination()
+    assert len(lake.maintained(spark, live_views.ROUTE_WINDOWS).read().inputFiles()) == 1
+
+
 def test_bronze_gets_every_message_once_across_restarts_compaction_and_expiry(spark, lake):
     source, sizes = inbox(lake, schemas.MESSAGE), []
     for arrivals in ([record(5), b"oops"], [record(5), None], []):

@@ -74,7 +74,7 @@ class Lake:
 
     @property
     def unique_records(self) -> FileTable:
-        return FileTable(self.path("live/unique_records"), schemas.RECORD)
+        return FileTable(self.path("live/unique_records"), schemas.DATED_RECORD, ("poll_date",))
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"

@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -56,6 +57,7 @@ _OBSERVATION = dict(trip_id=_TEXT, route_id=_TEXT, stop_id=_TEXT, stop_sequence=
 _CLEANED = dict(_OBSERVATION, delay_minutes=DoubleType(), delay_category=_TEXT)
 
 RECORD = _struct(**_OBSERVATION, ingested_at=_TEXT)
+DATED_RECORD = _struct(**_OBSERVATION, ingested_at=_TEXT, poll_date=DateType())
 MESSAGE = _struct(message_id=_LONG, message_value=BinaryType(), message_time=_TIME)
 BRONZE = _struct(**_OBSERVATION, ingested_at=_TEXT, kafka_timestamp=_TIME, delay_category=_TEXT)
 SILVER = _struct(**_CLEANED, is_delayed=BooleanType(), ingested_at=_TIME, processed_at=_TIME)

@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-from lateline.sources.files import StoragePath
+from lateline.sources.files import FreshFolder, StoragePath
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -61,7 +61,7 @@ class FileTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, including partitions that the new rows do not have."""
         (self._loads(rows.sparkSession) / "_overwritten").make_folder()
-        self._write(rows, self.path)
+        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
         (StoragePath(rows.sparkSession, self.path) / "_complete").make_folder()
 
     def is_half_written(self, spark: SparkSession) -> bool:
@@ -82,19 +82,22 @@ class FileTable:
         """
         if self.file_format == "delta":
             raise ValueError("files cannot be moved into a Delta table; use its own transactions")
-        table = StoragePath(rows.sparkSession, self.path)
+        spark = rows.sparkSession
+        table = StoragePath(spark, self.path)
         if (table / "_spark_metadata").exists():
             raise ValueError(f"{self.path} belongs to a stream; its readers would not see the added rows")
-        load = self._loads(rows.sparkSession) / f"id={quote(load_id, safe='')}"
-        staged, loaded = load / "_staged", load / "_loaded"
+        load = self._loads(spark) / f"id={quote(load_id, safe='')}"
+        staged, loaded = load / "_staged.json", load / "_loaded"
         if loaded.exists():
             return False
         if not staged.exists():
-            self._write(rows, str(load))
-            staged.make_folder()
+            attempt = FreshFolder(spark, str(load), "rows")
+            self._writer(rows).save(str(attempt))
+            staged.write_json({"folder": attempt.name})
+        written = load / staged.read_json()["folder"]
         table.make_folder()
-        for name in load.data_files():
-            (load / name).move_to(table / name)
+        for name in written.data_files():
+            (written / name).move_to(table / name)
         loaded.make_folder()
         return True
 
@@ -114,6 +117,5 @@ class FileTable:
     def _loads(self, spark: SparkSession) -> StoragePath:
         return StoragePath(spark, f"{self.path.rstrip('/')}.loads")
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        writer = rows.select(*self.schema.names).write.option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_by).save(path, self.file_format, "overwrite")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(*self.schema.names).write.format(self.file_format).partitionBy(*self.partition_by)

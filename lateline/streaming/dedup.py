@@ -13,10 +13,10 @@ from lateline import schemas
 from lateline.plans.lake import Lake
 from lateline.sources.file_table import FileTable
 from lateline.sources.files import StoragePath
-from lateline.streaming.runner import start_stream
+from lateline.streaming.runner import batch_name, start_stream
 
-_DAY = "poll_date"
-_UNDATED = "0001-01-01"
+# The partition of the records whose poll time is unreadable.
+_UNDATED = "1970-01-01"
 
 # A live batch has few polls, and their times are pushed down to the files. A backlog reads whole days.
 _MAX_POLLS_IN_FILTER = 1000
@@ -25,13 +25,16 @@ _MAX_POLLS_IN_FILTER = 1000
 def start_unique_records(bronze: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each distinct record of a stream of Bronze rows when it is first seen."""
     spark, table = bronze.sparkSession, lake.unique_records
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.append_once(unseen_records(batch, table), batch_name(batch, batch_id))
+
     table.create(spark)
-    writer = bronze.writeStream.foreachBatch(lambda batch, _: append_unseen(batch, table))
-    return start_stream(spark, writer, lake.progress("unique_records"), every)
+    return start_stream(spark, bronze.writeStream.foreachBatch(append), lake.progress("unique_records"), every)
 
 
-def append_unseen(batch: DataFrame, table: FileTable) -> None:
-    """Append the records that the table lacks. Repeating this, also after a failure, doubles nothing.
+def unseen_records(batch: DataFrame, table: FileTable) -> DataFrame:
+    """The distinct records of the batch that the table lacks, with the ``poll_date`` to store them under.
 
     The two sides meet in an aggregation and not in a join, so a flood of copies is combined before the shuffle.
     """
@@ -41,22 +44,20 @@ def append_unseen(batch: DataFrame, table: FileTable) -> None:
         stored = batch.sparkSession.read.schema(schemas.RECORD).parquet(*folders).where(_of_same_polls(batch))
         records = records.unionByName(stored.withColumn("is_stored", F.lit(True)))
     unseen = records.groupBy(*fields).agg(F.max("is_stored").alias("is_stored")).where(~F.col("is_stored"))
-    dated = unseen.select(*fields, _poll_day()).hint("rebalance", _DAY)
-    dated.write.parquet(table.path, mode="append", partitionBy=_DAY)
+    return unseen.select(*fields, _poll_date()).hint("rebalance", "poll_date")
 
 
-def _poll_day() -> Column:
+def _poll_date() -> Column:
     """The date as the poll time spells it. All that matters is that copies agree on it."""
-    date = F.col("ingested_at").try_cast("date")
-    return F.coalesce(date.cast("string"), F.lit(_UNDATED)).alias(_DAY)
+    return F.coalesce(F.col("ingested_at").try_cast("date"), F.lit(_UNDATED).cast("date")).alias("poll_date")
 
 
 def _stored_days(batch: DataFrame, table: FileTable) -> list[str]:
-    """The table's folders for the days of the batch."""
+    """The table's folders for the days of the batch. Naming them spares Spark a listing of all the others."""
     stored = StoragePath(batch.sparkSession, table.path).names()
     if not stored:
         return []
-    folders = batch.select(F.concat(F.lit(f"{_DAY}="), _poll_day()).alias("folder")).distinct()
+    folders = batch.select(F.concat(F.lit("poll_date="), _poll_date().cast("string")).alias("folder")).distinct()
     return [f"{table.path}/{folder}" for (folder,) in folders.where(F.col("folder").isin(stored)).collect()]
 
 

@@ -34,7 +34,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Bronze, and return each of its records once."""
     lake = Lake.scratch(spark)
     dedup.start_unique_records(dataset.bronze(data_dir).stream(spark), lake).awaitTermination()
-    return lake.unique_records.read(spark)
+    return lake.unique_records.read(spark).select(*schemas.RECORD.names)
 
 
 def stream_hour_mart(spark: SparkSession, data_dir: str) -> DataFrame:

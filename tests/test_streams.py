@@ -18,7 +18,7 @@ from lateline.streaming import dedup, episodes, ingest, live_views, snapshots, s
 from tests.support.awkward import TABLES
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.faults import crash
-from tests.support.rows import START, at, bronze_row, land, message, record, silver_frame, silver_row
+from tests.support.rows import START, at, bronze_row, land, message, record, silver_frame, silver_row, write_rows
 from tests.support.wire import encode_feed, entity, event, stop_update
 
 FEED = encode_feed([entity("T1", "R1", [stop_update("S1", 1, event(-5)), stop_update("S2", 2, event(400))])])
@@ -62,16 +62,27 @@ def test_a_record_is_stored_once_across_batches_and_a_crash(spark, lake, awkward
     source = inbox(lake, schema)
     for part in (rows[-500:], rows[:700], rows):
         land(source, part)
-    with crash(dedup, "append_unseen", after_calls=2):
+    with crash(FileTable, "append_once", after_calls=2):
         dedup.start_unique_records(source.stream(spark, files_per_batch=1), lake).awaitTermination()
     dedup.start_unique_records(source.stream(spark), lake).awaitTermination()
-    assert_matches_sql(lake.unique_records.read(spark), sql_text("streaming/stream_dedup"), awkward_dir)
+    stored = lake.unique_records.read(spark).drop("poll_date")
+    assert_matches_sql(stored, sql_text("streaming/stream_dedup"), awkward_dir)
+
+
+def test_the_leftovers_of_a_killed_write_do_not_get_into_the_unique_records(spark, lake):
+    uncommitted = Path(lake.unique_records.path) / "_temporary" / "0" / "task_0" / "poll_date=2026-05-04"
+    write_rows(uncommitted / "part-0.parquet", schemas.RECORD, [record()])
+    source = inbox(lake, schemas.BRONZE)
+    land(source, [bronze_row()])
+    dedup.start_unique_records(source.stream(spark), lake).awaitTermination()
+    assert lake.unique_records.read(spark).count() == 1
 
 
 def test_a_backlog_of_many_polls_is_deduplicated_too(spark, lake, sample_dir):
-    for _ in range(2):
-        dedup.append_unseen(dataset.bronze(sample_dir).read(spark), lake.unique_records)
-    assert_matches_sql(lake.unique_records.read(spark), sql_text("streaming/stream_dedup"), sample_dir)
+    table, backlog = lake.unique_records, dataset.bronze(sample_dir).read(spark)
+    for name in ("first", "second"):
+        table.append_once(dedup.unseen_records(backlog, table), name)
+    assert_matches_sql(table.read(spark).drop("poll_date"), sql_text("streaming/stream_dedup"), sample_dir)
 
 
 def test_a_late_row_joins_two_episodes_across_midnight(spark, lake):

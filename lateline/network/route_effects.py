@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from lateline.functions.ratios import clamp
 from lateline.functions.times import start_of_hour
+from lateline.operators.hot_groups import SALT, salt_hot_keys
 from lateline.operators.observations import dated
 from lateline.sources.scratch import as_scratch_table, materialize
 
-_ROUTES_PER_BLOCK = 128
+_ROUTES_PER_TASK = 128
 _MIN_SHARED_HOURS = 3
 _ITERATIONS_PER_SAVE = 3
 
@@ -51,11 +52,15 @@ def neighbour_correlations(silver: DataFrame) -> DataFrame:
     by_stop, by_hour = ["route_id", "stop_id"], ["route_id", "hour_start"]
     grouped = hourly.groupingSets([by_stop, by_hour], "route_id", "stop_id", "hour_start")
     means = as_scratch_table(grouped.agg(F.avg("delay_seconds").alias("mean")))
-    pairs = _routes_sharing_stops(means.select(*by_stop).dropna())
-    series = means.select(*by_hour, "mean").dropna()
-    matched = pairs.join(series.toDF("route_a", "hour_start", "a"), "route_a").join(
-        series.toDF("route_b", "hour_start", "b"), ["route_b", "hour_start"], "left"
-    )
+    served, series = means.select(*by_stop).dropna(), means.select(*by_hour, "mean").dropna()
+
+    # These are routes at a stop and not observations, so every pair made here is a row of the result.
+    meetings = _expanding_join(served.toDF("route_a", "stop_id"), served.toDF("route_b", "stop_id"), "stop_id")
+    ordered = meetings.where(F.col("route_a") < F.col("route_b"))
+    pairs = materialize(ordered.groupBy("route_a", "route_b").agg(F.count("*").alias("shared_stops")))
+
+    with_first = _expanding_join(pairs, series.toDF("route_a", "hour_start", "a"), "route_a")
+    matched = with_first.join(series.toDF("route_b", "hour_start", "b"), ["route_b", "hour_start"], "left")
     a, b = F.when(F.col("b").isNotNull(), F.col("a")), F.col("b")
     is_defined = (F.count(b) >= _MIN_SHARED_HOURS) & (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
@@ -65,23 +70,11 @@ def neighbour_correlations(silver: DataFrame) -> DataFrame:
     )
 
 
-def _routes_sharing_stops(served: DataFrame) -> DataFrame:
-    """``route_a, route_b, shared_stops`` from one row per route and stop. Every pair is a row of the result.
+def _expanding_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """A join whose result is far larger than its input, with a hub's or trunk route's share in many tasks.
 
-    A hub's routes are dealt into blocks, and each block is paired in a task of its own.
+    Adaptive execution goes by the input, so it would merge these partitions and not split them.
     """
-    blocks = served.groupBy("stop_id").agg(F.ceil(F.count("*") / _ROUTES_PER_BLOCK).alias("blocks"))
-    served = served.join(blocks, "stop_id")
-    own_block = F.pmod(F.xxhash64("route_id"), F.col("blocks")).alias("block")
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    one = served.select("stop_id", own_block, F.col("route_id").alias("route_a"))
-    other = served.select("stop_id", every_block, F.col("route_id").alias("route_b"))
-    # The input is small and the output is not, so adaptive execution must not merge these partitions.
-    tasks = served.sparkSession.sparkContext.defaultParallelism
-    return (
-        one.repartition(tasks, "stop_id", "block")
-        .join(other.repartition(tasks, "stop_id", "block"), ["stop_id", "block"])
-        .where(F.col("route_a") < F.col("route_b"))
-        .groupBy("route_a", "route_b")
-        .agg(F.count("*").alias("shared_stops"))
-    )
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    spread, repeated = salt_hot_keys(rows, other, [key], _ROUTES_PER_TASK)
+    return spread.repartition(tasks, key, SALT).join(repeated.repartition(tasks, key, SALT), [key, SALT]).drop(SALT)

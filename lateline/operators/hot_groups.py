@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from lateline.functions.ratios import whole_quotient
 from lateline.sources.scratch import materialize
 
+SALT = "_salt"
+
 _SALTS = 4096
 _ROWS_PER_PART = 1_000_000
 _MAX_SPLIT_GROUPS = 100_000
@@ -36,22 +38,30 @@ def group_splitter(rows: DataFrame, keys: Sequence[str], rows_per_part: int) ->
     return with_parts
 
 
+def salt_hot_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], rows_per_part: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join, with a ``SALT`` column to join on beside the keys.
+
+    A key that is hot in ``rows`` is spread over several salts, and the other side's rows for just such keys
+    are repeated for each of them.
+    """
+    with_parts = group_splitter(rows, keys, rows_per_part)
+    spread = with_parts(rows).withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), F.col("parts")))
+    # Equal keys hash alike only if their types are equal too.
+    retyped = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    repeated = with_parts(retyped).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return spread.drop("parts"), repeated.drop("parts")
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], file_bytes: int, rows_per_part: int = _ROWS_PER_PART
 ) -> DataFrame:
-    """Left-join a stored table with one row per key, without sending a hot key's rows to one task.
-
-    The table is broadcast if its files are small. Otherwise the rows of hot keys are salted, and the table's
-    rows for just those keys are repeated for every salt.
-    """
+    """Left-join a stored table. It is broadcast if its files are small, and otherwise hot keys are salted."""
     if file_bytes <= _MAX_BROADCAST_FILE_BYTES:
         return rows.join(F.broadcast(table), list(keys), "left")
-    with_parts = group_splitter(rows, keys, rows_per_part)
-    salted = with_parts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.col("parts")))
-    # Equal keys hash alike only if their types are equal too.
-    retyped = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    repeated = with_parts(retyped).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return salted.drop("parts").join(repeated.drop("parts"), [*keys, "_salt"], "left").drop("_salt")
+    spread, repeated = salt_hot_keys(rows, table, keys, rows_per_part)
+    return spread.join(repeated, [*keys, SALT], "left").drop(SALT)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,11 +78,11 @@ def with_group_totals(
 
     Groups are salted by a hash of ``spread_by``, so the rows of one group join in many tasks.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    parts = salted.groupBy(*keys, "_salt").agg(*(add(of).alias(name) for name, (add, of) in totals.items()))
+    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    parts = salted.groupBy(*keys, SALT).agg(*(add(of).alias(name) for name, (add, of) in totals.items()))
     group = Window.partitionBy(*keys)
     whole = parts.withColumns({name: add(name).over(group) for name, (add, _) in totals.items()})
-    return join_null_safe(salted, whole, [*keys, "_salt"]).drop("_salt")
+    return join_null_safe(salted, whole, [*keys, SALT]).drop(SALT)
 
 
 def band_positions(rows: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:

@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 from statistics import fmean
 
+from lateline import schemas
 from lateline.network import knock_on, queries, segments, trips
 from lateline.operators import graphs
+from lateline.sql_text import sql_of
 from tests.support.awkward import SILVER_ROWS
-from tests.support.compare import assert_same_rows, rows_of
-from tests.support.rows import at, frame, silver_frame, silver_row
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.rows import at, frame, silver_frame, silver_row, write_rows
 
 MICROSECOND = 1 / 60e6
 DATED_ROWS = [row for row in SILVER_ROWS if row["trip_id"] and row["ingested_at"]]
@@ -126,6 +128,14 @@ def test_route_hour_effects(spark, awkward_dir):
     assert_same_rows(queries.route_hour_effects(spark, awkward_dir), expected)
 
 
+def test_routes_at_a_hub_too_large_for_one_task_are_each_paired_once(spark, tmp_path):
+    delays = random.Random(5)
+    rows = [silver_row(delays.randrange(600), at(60 * hour), route=str(n)) for n in range(150) for hour in range(3)]
+    write_rows(tmp_path / "silver_observations.parquet", schemas.SILVER, rows)
+    query = queries.route_delay_correlation
+    assert_matches_sql(query(spark, str(tmp_path)), sql_of(query), str(tmp_path))
+
+
 def test_a_run_ends_only_after_more_than_half_an_hour(spark):
     rows = [silver_row(time=at(minutes)) for minutes in (935, 965, 995, 1025 + MICROSECOND)]
     found = trips.runs(silver_frame(spark, rows)).select("first_seen", "polls")

@@ -1,4 +1,7 @@
-"""Feed snapshots put together byte by byte, independently of the library's decoder and its layout."""
+"""Feed snapshots written and read byte by byte, independently of the library's decoder and its layout."""
+
+import io
+from collections import defaultdict
 
 
 def entity(trip: str | None, route: str | None, stops: list[dict], entity_id: str | None = "e") -> dict:
@@ -51,3 +54,28 @@ def _event(one: dict | None) -> bytes | None:
 
 def _varint(number: int) -> bytes:
     return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)
+
+
+def read_fields(content: bytes) -> dict[int, list[int | bytes]]:
+    """One level of a message: the values under each field number. Raises ``ValueError`` if it is malformed."""
+    stream, fields = io.BytesIO(content), defaultdict(list)
+    while stream.tell() < len(content):
+        number, wire_type = divmod(_read_varint(stream), 8)
+        if number == 0 or wire_type not in (0, 1, 2, 5):
+            raise ValueError("not a field")
+        if wire_type == 0:
+            fields[number].append(_read_varint(stream))
+        else:
+            fields[number].append(_read(stream, {1: 8, 5: 4}.get(wire_type) or _read_varint(stream)))
+    return fields
+
+
+def _read_varint(stream: io.BytesIO) -> int:
+    [byte] = _read(stream, 1)
+    return byte if byte < 128 else byte - 128 + 128 * _read_varint(stream)
+
+
+def _read(stream: io.BytesIO, size: int) -> bytes:
+    if len(content := stream.read(size)) < size:
+        raise ValueError("cut short")
+    return content

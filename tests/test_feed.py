@@ -1,5 +1,7 @@
 """Decoding and flattening feed snapshots. All snapshots here, also the corrupt ones, are made up."""
 
+import ctypes
+
 import pyarrow.parquet as pq
 
 from lateline import schemas
@@ -7,8 +9,9 @@ from lateline.operators import feed
 from lateline.operators.queries import feed_decode
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import START, frame, write_rows
-from tests.support.wire import encode_feed, entity, event, field, stop_update
+from tests.support.wire import encode_feed, entity, event, field, read_fields, stop_update
 
+NO_FIGURES = (None,) * 5
 STAMP = "2026-05-04T08:00:00.000000"
 TRIP = entity("T1", "r 1", [stop_update("S1", 1, event(-30, 99)), stop_update("S2", 2, event(100), event(5))])
 
@@ -21,6 +24,29 @@ def decode(spark, *contents, entities=schemas.ENTITIES):
     return feed.decode_snapshots(frame(spark, schemas.SNAPSHOT, snapshots(*contents)), entities)
 
 
+def plain_description(content):
+    def children(messages, number):
+        return [read_fields(child) for message in messages for child in message[number]]
+
+    if not content:
+        return "missing" if content is None else "empty", *NO_FIGURES
+    try:
+        whole = [read_fields(content)]
+        [header], entities = children(whole, 1), children(whole, 2)
+        trips = children(entities, 3)
+        stops = children(trips, 2)
+        delays = [ctypes.c_int32(delay).value for arrival in children(stops, 2) for delay in arrival[1]]
+    except ValueError:
+        return "corrupt", *NO_FIGURES
+    return "ok", max(header[3], default=None), len(entities), len(trips), len(stops), sum(delays)
+
+
+def test_snapshots_are_described_as_a_plain_reading_of_their_bytes_would(spark, data_dir):
+    rows = rows_of(pq.read_table(f"{data_dir}/feed_snapshots.parquet"))
+    expected = [(number, time, *plain_description(content)) for number, content, time in rows]
+    assert_same_rows(feed_decode(spark, data_dir), expected)
+
+
 def test_realistic_feeds_survive_a_round_trip_through_their_bytes(spark, sample_dir):
     feeds = [one or [] for one in pq.read_table(f"{sample_dir}/decoded_feeds.parquet")["entity"].to_pylist()]
     # The wire format has no null lists, only empty ones.
@@ -35,15 +61,14 @@ def test_each_snapshot_is_judged_on_its_own(spark, tmp_path):
     not_utf8 = field(2, field(1, b"\xff"))
     contents = (None, b"", good[:-1], good, b"<html>Bad gateway</html>", encode_feed([]), not_utf8)
     write_rows(tmp_path / "feed_snapshots.parquet", schemas.SNAPSHOT, snapshots(*contents))
-    nothing = (None,) * 5
     assert rows_of(feed_decode(spark, str(tmp_path)).orderBy("snapshot_id").drop("snapshot_id", "fetched_at")) == [
-        ("missing", *nothing),
-        ("empty", *nothing),
-        ("corrupt", *nothing),
+        ("missing", *NO_FIGURES),
+        ("empty", *NO_FIGURES),
+        ("corrupt", *NO_FIGURES),
         ("ok", 77, 4, 3, 4, 140),
-        ("corrupt", *nothing),
+        ("corrupt", *NO_FIGURES),
         ("ok", None, 0, 0, 0, 0),
-        ("corrupt", *nothing),
+        ("corrupt", *NO_FIGURES),
     ]
 
 

@@ -28,10 +28,15 @@ ALERT_BASELINE = "alert_baseline"
 def start_hour_mart(messages: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """The hour mart, straight from the topic. It has at most 25 rows, so each batch replaces all of it."""
     spark = messages.sparkSession
-    mart = marts.delay_by_hour(marts.delay_totals(stage_silver(to_silver(to_bronze(messages)))))
+    totals = marts.delay_totals(stage_silver(to_silver(to_bronze(messages))))
     table = lake.maintained(spark, HOUR_MART)
-    table.create(mart.schema)
-    writer = mart.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows.coalesce(1)))
+    table.create(marts.delay_by_hour(totals).schema)
+
+    def refresh(hours: DataFrame, _: int) -> None:
+        # Sorting several partitions would sample them first, and so update the state twice.
+        table.replace(marts.delay_by_hour(hours.repartition(1)))
+
+    writer = marts.roll_up(totals, "hour_of_day").writeStream.outputMode("complete").foreachBatch(refresh)
     return start_stream(spark, writer, lake.progress(HOUR_MART), every)
 
 

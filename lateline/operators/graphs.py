@@ -7,24 +7,25 @@ keeps plans short and lets a lost executor's work be redone from the last step.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateline.sources.scratch import as_scratch_table, materialize, materialize_and_measure
 
+_CONTRACTION_RADIUS = 3
 _EDGES_PER_SAVE = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for the nodes of the edges, ignoring direction. A component is named by any member.
 
-    Randomized contraction (Bögeholz, Brand and Todor, 2020): every node joins the member of its neighbourhood
-    with the lowest hash, and the groups become the nodes of a smaller graph. Each step removes a constant
-    share of the nodes, so even a long chain takes only logarithmically many steps.
+    Randomized contraction (after Bögeholz, Brand and Todor, 2020): every node joins the one with the lowest hash
+    within a few edges of it, and the groups become the nodes of a smaller graph. Each step removes most of
+    the nodes, so even a long chain takes only logarithmically many steps.
     """
     steps = []
     while not steps or not edges.isEmpty():
-        groups = as_scratch_table(_lowest_neighbours(edges, seed=len(steps)))
+        groups = as_scratch_table(_lowest_nearby(edges, seed=len(steps)))
         steps.append(groups)
         edges = as_scratch_table(_between_groups(edges, groups))
     return reduce(_relabel, reversed(steps))
@@ -96,13 +97,14 @@ def _shortest(ways: DataFrame) -> DataFrame:
     return ways.groupBy("node").agg(F.min("way").alias("way"))
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def drawn(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-
-    lower = F.least(drawn("source"), drawn("target"))
-    ends = edges.select(F.explode(F.array("source", "target")).alias("node"), lower.alias("lower"))
-    return ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))
+def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node``, with the one of lowest hash within the radius around it as its ``component``."""
+    links = edges.select(F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour"))
+    lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "component"), "component"))["component"].alias("component")
+    groups = links.withColumn("component", F.explode(F.array("node", "neighbour"))).groupBy("node").agg(lowest)
+    for _ in range(_CONTRACTION_RADIUS - 1):
+        groups = links.join(groups.toDF("neighbour", "component"), "neighbour").groupBy("node").agg(lowest)
+    return groups
 
 
 def _between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:

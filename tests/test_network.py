@@ -117,6 +117,18 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert sorted(map(sorted, members.values())) == [sorted(chain), [1000, *spokes], [2000]]
 
 
+def test_components_of_a_random_graph(spark):
+    chance = random.Random(2)
+    edges = [(chance.randrange(400), chance.randrange(400)) for _ in range(220)]
+    expected = []
+    for edge in map(set, edges):
+        touched = [nodes for nodes in expected if nodes & edge]
+        expected = [nodes for nodes in expected if nodes not in touched] + [edge.union(*touched)]
+    found = graphs.connected_components(frame(spark, "source int, target int", edges))
+    members = grouped((component, node) for node, component in rows_of(found))
+    assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
+
+
 def test_route_hour_effects(spark, awkward_dir):
     rows = [(row["route_id"], f"{row['ingested_at']:%F %H}", row["delay_seconds"]) for row in DATED_ROWS]
     effects = defaultdict(float)

@@ -3,17 +3,18 @@
 from lateline.cli.options import ARCHIVE, KAFKA, LAKE, SOURCE, TRIGGER, Context
 from lateline.plans import flows, gold, loads
 from lateline.streaming.ingest import start_bronze
+from lateline.streaming.runner import watch
 from lateline.streaming.snapshots import start_producer
 
 
 def produce(context: Context) -> None:
     """Publish one JSON message per trip and stop for every feed snapshot that lands."""
-    start_producer(context.snapshots(), context.topic(context.lake), context.lake, context.every).awaitTermination()
+    watch(start_producer(context.snapshots(), context.topic(context.lake), context.lake, context.every))
 
 
 def ingest(context: Context) -> None:
     """Append the topic's messages to Bronze, resuming where the last run stopped."""
-    start_bronze(context.messages(), context.lake, context.every).awaitTermination()
+    watch(start_bronze(context.messages(), context.lake, context.every))
 
 
 def clean(context: Context) -> None:

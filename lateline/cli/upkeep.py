@@ -10,6 +10,7 @@ from lateline.plans import compaction, increments, quarantines
 from lateline.sources.archive import SnapshotArchive
 from lateline.sources.file_table import FileTable
 from lateline.streaming import dedup, episodes, ingest, live_views, summary
+from lateline.streaming.runner import watch
 from lateline.streaming.snapshots import start_backfill
 
 _MEGABYTE = 1024 * 1024
@@ -17,7 +18,7 @@ _MEGABYTE = 1024 * 1024
 
 def backfill(context: Context) -> None:
     """Load the archive's snapshot files that are not loaded yet straight into Bronze."""
-    start_backfill(SnapshotArchive(context.options.archive).stream(context.spark), context.lake).awaitTermination()
+    watch(start_backfill(SnapshotArchive(context.options.archive).stream(context.spark), context.lake))
 
 
 def compact(context: Context) -> None:
@@ -52,7 +53,7 @@ def merge(context: Context) -> None:
 def live(context: Context) -> None:
     """Keep one table current from a stream."""
     start, *inputs = _LIVE_TABLES[context.options.table]
-    start(*(read(context) for read in inputs), context.lake, context.every).awaitTermination()
+    watch(start(*(read(context) for read in inputs), context.lake, context.every))
 
 
 def _increment(context: Context, like: FileTable) -> DataFrame:

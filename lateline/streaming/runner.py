@@ -1,5 +1,6 @@
 """How every stream is started: where its progress goes, when it takes a batch and how it keeps state."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lateline.session import with_settings
 
+log = logging.getLogger(__name__)
+
 BATCH_INTERVAL = "30 seconds"
 
+_REPORT_SECONDS = 10
+
 # No stream here drops late rows, so none can expire its state. RocksDB keeps it on disk and off the heap,
 # and with a change log each batch saves only what it changed.
 _STATE_SETTINGS = {
@@ -48,6 +53,17 @@ def start_updates(
     return start_stream(aggregate.sparkSession, writer, progress, every)
 
 
+def watch(stream: StreamingQuery) -> None:
+    """Wait until the stream ends, and log each of its batches. If it fails, its error is raised here."""
+    reported, has_ended = -1, False
+    while not has_ended:
+        has_ended = stream.awaitTermination(_REPORT_SECONDS)
+        for batch in stream.recentProgress:
+            if batch.batchId > reported and batch.numInputRows:
+                log.info("batch %d read %d rows in %d ms", batch.batchId, batch.numInputRows, batch.batchDuration)
+                reported = batch.batchId
+
+
 def batch_name(batch: DataFrame, batch_id: int) -> str:
     """A name that a micro-batch keeps when it is run again, and that no batch of another stream has."""
     stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -1,15 +1,18 @@
 """The commands, as an operator would run them one after the other."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from lateline import schemas
 from lateline.cli import build_parser, main
 from lateline.plans import gold
+from lateline.sources.file_table import FileTable
 from lateline.sql_text import sql_text
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.support.faults import INJECTED, failing
+from tests.support.faults import INJECTED, crash, failing
 from tests.support.rows import bronze_row, frame, silver_frame, silver_row, warehouse_row, write_rows
+from tests.support.wire import encode_feed, entity, stop_update
 
 
 @pytest.fixture
@@ -79,6 +82,17 @@ def test_streams_take_a_batch_every_thirty_seconds_by_default():
     assert (options.every, options.drain) == ("30 seconds", False)
 
 
+def test_an_archive_is_backfilled_after_a_failure_and_then_compacted(spark, lake, run, tmp_path, caplog):
+    archive = tmp_path / "archive"
+    archive.mkdir()
+    (archive / "1_20260504T080000.pb").write_bytes(encode_feed([entity("T1", "R1", [stop_update()] * 3)]))
+    with crash(FileTable, "append_once", after_calls=1):
+        run("backfill", archive)
+    assert (run("backfill", archive), run("compact")) == (0, 0)
+    assert caplog.text.count("batch 0 read 1 rows") == 1
+    assert lake.bronze.compacted(spark).read().count() == lake.bronze.read(spark).count() == 3
+
+
 def test_increments_are_appended_merged_and_shown(lake, run, tmp_path, capsys):
     write_rows(tmp_path / "new.parquet", schemas.BRONZE, [bronze_row(90, route="night  bus")])
     assert run("append-silver", tmp_path / "new.parquet", "--name", "monday") == 0
@@ -108,6 +122,17 @@ def test_a_trained_model_forecasts_later(run, awkward_dir, tmp_path):
     assert pq.read_table(tmp_path / "forecast").num_rows == 3 * 4
 
 
+def test_trained_models_score_trips_and_planned_journeys(run, awkward_dir, tmp_path, capsys):
+    journeys = tmp_path / "journeys.parquet"
+    pq.write_table(pa.table({"route_id": ["TRUNK"], "stop_id": ["HUB"], "hour_of_day": [23]}), journeys)
+    assert [run("train", model, "--source", awkward_dir) for model in ("trip_end", "delay_risk")] == [0, 0]
+    assert run("predict-trip-ends", "--source", awkward_dir) == 0
+    assert "predicted_seconds" in capsys.readouterr().out
+    assert run("predict-risk", journeys, "--output", tmp_path / "risks") == 0
+    [scored] = pq.read_table(tmp_path / "risks").to_pylist()
+    assert 0.5 < scored["risk"] <= 1
+
+
 def test_a_query_never_overwrites_its_output(spark, awkward_dir, tmp_path):
     arguments = ["query", "delayed_breakdown", awkward_dir, "--output", str(tmp_path / "result")]
     assert main(arguments) == 0

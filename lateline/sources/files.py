@@ -60,18 +60,24 @@ class StoragePath:
             raise OSError(f"could not move {self} to {target}")
 
     def read_json(self) -> dict:
+        return json.loads(self.read_bytes())
+
+    def write_json(self, content: dict) -> None:
+        self.write_bytes(json.dumps(content, sort_keys=True).encode())
+
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_json(self, content: dict) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create the file under a hidden name and rename it, so that it is never seen half written."""
         draft = StoragePath(self._spark, f"{self._text.rpartition('/')[0]}/.{uuid.uuid4().hex}")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(json.dumps(content, sort_keys=True).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

@@ -15,7 +15,7 @@ from lateline.llm.arrays import row_numbers
 # What a window holds beyond the ends of its text.
 EDGE = 0
 
-_SCORED_AT_ONCE = 2048
+_SCORED_AT_ONCE = 512
 _LOGIT_LIMIT = 40
 
 

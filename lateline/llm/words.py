@@ -1,82 +1,106 @@
 """Cutting a batch of texts into words, without making a Python object for each word."""
 
 import unicodedata
-from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
 from lateline.llm.arrays import bounds_of, pack, ranges, row_of, unpack
 
-# An odd multiplier with evenly spread bits: 2^64 divided by the golden ratio, as a signed number.
-_MULTIPLIER = np.int64(-0x61C8864680B583EB)
+# The constants of the SplitMix64 generator: 2^64 divided by the golden ratio, and its two multipliers.
+_GOLDEN, _FIRST_MIX, _SECOND_MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
-@dataclass(frozen=True)
 class Words:
-    """The words of several texts in a row. Word ``i`` is ``vocabulary[codes[i]]``, and ``bounds`` part the texts."""
+    """The words of several texts in a row: the runs of bytes that are ``inside`` one. ``bounds`` part the texts."""
 
-    vocabulary: pa.Array
-    codes: np.ndarray
-    bounds: np.ndarray
-    content: np.ndarray
-    content_bounds: np.ndarray
-    byte_starts: np.ndarray
-    byte_ends: np.ndarray
+    def __init__(self, content: np.ndarray, content_bounds: np.ndarray, inside: np.ndarray):
+        self._content, self._content_bounds, self._inside = content, content_bounds, inside
+        apart = np.ones(len(content) + 1, bool)
+        np.not_equal(inside[1:], inside[:-1], out=apart[1:-1])
+        apart[content_bounds] = True
+        self._starts, self._ends = np.flatnonzero(inside & apart[:-1]), np.flatnonzero(inside & apart[1:]) + 1
+        self.bounds = np.searchsorted(self._starts, content_bounds)
+
+    def __len__(self) -> int:
+        return len(self._starts)
+
+    @cached_property
+    def vocabulary(self) -> pa.Array:
+        """Word ``i`` is ``vocabulary[codes[i]]``."""
+        return self._coded.dictionary
+
+    @cached_property
+    def codes(self) -> np.ndarray:
+        return self._coded.indices.to_numpy().astype(np.intp)
 
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)[self.codes]
+        return _hashes(self._content, self._starts, self._ends - self._starts)
 
     def grams(self, size: int) -> np.ndarray:
         """For each word, a hash of the ``size`` words from there on, or of as many as its text has left."""
-        grams = self.hashes.copy()
+        grams, longer = self.hashes.copy(), np.empty_like(self.hashes)
         last_words = self.bounds[1:][np.diff(self.bounds) > 0] - 1
         for _ in range(size - 1):
-            grams[:-1] = grams[1:] * _MULTIPLIER
-            grams[last_words] = 0
-            grams += self.hashes
+            np.multiply(grams[1:], _GOLDEN.view(np.int64), out=longer[:-1])
+            longer[last_words] = 0
+            longer += self.hashes
+            grams, longer = longer, grams
         return grams
 
     def has_room(self, size: int) -> np.ndarray:
         """For each word, whether its text has ``size`` words from there on."""
-        room, short = np.ones(len(self.codes), bool), np.minimum(np.diff(self.bounds), size - 1)
+        room, short = np.ones(len(self), bool), np.minimum(np.diff(self.bounds), size - 1)
         room[ranges(self.bounds[1:] - short, short)] = False
         return room
 
     def span(self, first: int, end: int) -> tuple[int, int]:
         """Where the words from ``first`` up to ``end`` lie in their text, in code points."""
-        places = [self.content_bounds[row_of(self.bounds, first)], self.byte_starts[first], self.byte_ends[end - 1]]
+        places = [self._content_bounds[row_of(self.bounds, first)], self._starts[first], self._ends[end - 1]]
         origin, start, stop = (places - np.searchsorted(self._continuation_bytes, places)).tolist()
         return start - origin, stop - origin
 
+    @cached_property
+    def _coded(self) -> pa.DictionaryArray:
+        return pack(self._content[self._inside], bounds_of(self._ends - self._starts), pa.string()).dictionary_encode()
+
     @cached_property
     def _continuation_bytes(self) -> np.ndarray:
-        return np.flatnonzero(self.content & 0xC0 == 0x80)
+        return np.flatnonzero(self._content & 0xC0 == 0x80)
+
+
+class _FoldedWords(Words):
+    @cached_property
+    def vocabulary(self) -> pa.Array:
+        written = self._coded.dictionary
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(written)], written), "\n")[0].as_py()
+        return pc.split_pattern(pa.array([unicodedata.normalize("NFKC", lines).casefold()]), "\n").values[: len(written)]
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        content, bounds = unpack(self.vocabulary)
+        return _hashes(content, bounds[:-1], np.diff(bounds))[self.codes]
 
 
 def spaced_words(texts: pa.Array) -> Words:
     """Whatever stands between ASCII white space, with A to Z in lower case."""
     content, bounds = unpack(pc.ascii_lower(texts))
-    return _cut(content, bounds, ~is_space(content))
+    return Words(content, bounds, ~is_space(content))
 
 
 def folded_words(texts: pa.Array) -> Words:
     """The runs of letters, marks and digits of any script, without differences of case or Unicode form."""
     content, bounds = unpack(texts)
-    words = _cut(content, bounds, _is_alphanumeric(content))
-    spellings = "\n".join(words.vocabulary.to_numpy(zero_copy_only=False))
-    folded = pc.split_pattern(pa.array([unicodedata.normalize("NFKC", spellings).casefold()]), "\n").values
-    return replace(words, vocabulary=folded[: len(words.vocabulary)])
+    return _FoldedWords(content, bounds, _is_alphanumeric(content))
 
 
 def is_between(content: np.ndarray, first: str, last: str) -> np.ndarray:
-    return (content >= ord(first)) & (content <= ord(last))
+    return content - ord(first) <= ord(last) - ord(first)
 
 
 def is_space(content: np.ndarray) -> np.ndarray:
@@ -98,11 +122,20 @@ def _is_alphanumeric(content: np.ndarray) -> np.ndarray:
     return inside
 
 
-def _cut(content: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
-    joined = np.zeros(len(content) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
-    joined[bounds] = False
-    starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
-    coded = pack(content[inside], bounds_of(ends - starts), pa.string()).dictionary_encode()
-    word_bounds = np.searchsorted(starts, bounds)
-    return Words(coded.dictionary, coded.indices.to_numpy(), word_bounds, content, bounds, starts, ends)
+def _hashes(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum over a word's blocks of eight bytes, each scrambled together with the number of bytes left."""
+    blocks = np.ndarray(len(content), "<u8", np.pad(content, (0, 8)), strides=1)
+
+    def scrambled(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        values = blocks[places] & _FIRST_BYTES.take(left, mode="clip")
+        values += left.view(np.uint64) * _GOLDEN
+        for shift, factor in ((30, _FIRST_MIX), (27, _SECOND_MIX)):
+            values ^= values >> shift
+            values *= factor
+        return (values ^ values >> 31).view(np.int64)
+
+    hashes, long = scrambled(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) >> 3
+    owners, offsets = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
+    np.add.at(hashes, owners, scrambled(starts[owners] + offsets, lengths[owners] - offsets))
+    return hashes

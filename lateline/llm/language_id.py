@@ -19,10 +19,11 @@ from lateline.llm.tasks import Columns, save_step, whole_text, with_results
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
-_EXCERPT_CHARACTERS = 400
+_EXCERPT_CHARACTERS = 600
 # A long text soon has more matches in itself than in any dictionary, so it is compressed in segments.
 _SEGMENT_BYTES = 2048
-_LEVEL = 3
+# The fast strategy with a target length leaves literals uncoded, so that sizes differ by the matches alone.
+_COMPRESSION = dict(strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=5, window_log=20, hash_log=17)
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class LanguageModel:
     dictionaries: Mapping[str, bytes]
 
 
-def fit_languages(docs: DataFrame, sample_size: int = 500, dictionary_bytes: int = 64 * 1024) -> LanguageModel:
+def fit_languages(docs: DataFrame, sample_size: int = 500, dictionary_bytes: int = 128 * 1024) -> LanguageModel:
     """Build the dictionaries from excerpts of at most ``sample_size`` rows of each ``lang``.
 
     The rows are chosen by a hash of ``doc_id`` and ``text``, and each task keeps only its own best before the
@@ -91,9 +92,7 @@ def _dictionary(excerpts: Iterable[str], size: int) -> bytes:
 
 def _compressed_sizes(texts: list[bytes], content: bytes) -> list[int]:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    settings = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL, source_size=_SEGMENT_BYTES, dict_size=len(content), write_content_size=False
-    )
+    settings = zstandard.ZstdCompressionParameters(chain_log=12, search_log=1, write_content_size=0, **_COMPRESSION)
     dictionary.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
     return [

@@ -5,8 +5,6 @@ deserves, each training text is described by a lexicon that was learned without
 calibration is fitted to scores from trees that have not seen the fold.
 """
 
-import math
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,11 +20,13 @@ from lateline.llm.toxicity_features import FEATURES, INSULTS, Lexicon, Profile
 from lateline.llm.words import spaced_words
 
 _FOLDS = 5
+_SHINGLE_WORDS = 5
 _CANDIDATE_TERMS = 2000
 _MIN_PRECISION = 0.6
 _MIN_TEXTS = 2
-# The log-likelihood ratio from which a term leans toxic beyond doubt, even as the best of a million.
-_CLEAR_EVIDENCE = 16.0
+# The log-likelihood ratios that a term needs for the core, and to lean toxic beyond doubt as the best of a million.
+_SOME_EVIDENCE = 8.0
+_CLEAR_EVIDENCE = 30.0
 
 
 @dataclass(frozen=True)
@@ -39,12 +39,12 @@ class ToxicityModel:
         return self.calibration(self.trees.log_odds(Profile(texts).features(self.lexicon)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 10_000) -> ToxicityModel:
     """Learn from the ``text`` of at most ``sample_size`` documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     The sample is chosen by a hash of the id, and its texts stay on the executors. Null ids and labels are ignored,
-    an id with both labels is toxic, and copies and most near copies of a text count once. With labels of one kind
-    every text scores that label, and without any it scores 0.
+    an id with both labels is toxic, and copies and most near copies of a text count once. Unless there are labels of
+    both kinds nothing can be learned, and every text scores 0.
     """
     sample = _sample(docs, labels, sample_size)
     *by_fold, lexicon = _lexicons(sample)
@@ -59,6 +59,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000)
     described = described.sort_by("family")
     rows = unpack(described["features"], np.float64)[0].reshape(-1, len(FEATURES))
     folds, toxic = described["fold"].to_numpy(), described["toxic"].to_numpy()
+    toxic = toxic * (not toxic.all())
     unseen_scores = np.zeros(len(rows))
     for fold in range(_FOLDS):
         held = folds == fold
@@ -95,9 +96,9 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 def _families(texts: pa.Array) -> Columns:
     words, least = spaced_words(texts), np.full(len(texts), np.iinfo(np.int64).max)
-    rows, whole = row_numbers(words.bounds), words.has_room(5)
+    rows, whole = row_numbers(words.bounds), words.has_room(_SHINGLE_WORDS)
     whole[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
-    np.minimum.at(least, rows[whole], words.grams(5)[whole])
+    np.minimum.at(least, rows[whole], words.grams(_SHINGLE_WORDS)[whole])
     return {"family": least}
 
 
@@ -108,7 +109,7 @@ def _lexicons(sample: DataFrame) -> list[Lexicon]:
     terms = sorted({*INSULTS, *_candidate_terms(sample)})
 
     def find(batch: pa.RecordBatch) -> Columns:
-        found, rows, indexes, counts = Profile(batch["text"]).term_counts()
+        found, rows, indexes, counts = Profile(batch["text"]).term_uses()
         indexes = pc.index_in(found, pa.array(terms)).fill_null(-1).to_numpy()[indexes]
         listed = indexes >= 0
         of_text = {name: batch[name].take(rows[listed]) for name in ("family", "fold", "toxic")}
@@ -119,41 +120,35 @@ def _lexicons(sample: DataFrame) -> list[Lexicon]:
 
 
 def _candidate_terms(sample: DataFrame) -> list[str]:
-    """The terms that most toxic texts use, among those that are not used by far more clean ones."""
+    """The terms that toxic texts use most, among those that clean ones use less."""
 
     def count(batch: pa.RecordBatch) -> Columns:
-        terms, rows, indexes, _ = Profile(batch["text"]).term_counts()
-        in_toxic = batch["toxic"].to_numpy()[rows] == 1
-        toxic, clean = (np.bincount(indexes[side], minlength=len(terms)) for side in (in_toxic, ~in_toxic))
-        return {"term": terms, "toxic": toxic, "clean": clean}
-
-    counts = map_texts(sample, count, "term string, toxic long, clean long").groupBy("term")
-    totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    leaning = totals.where(F.col("toxic") >= F.greatest("clean", F.lit(_MIN_TEXTS)))
+        terms, rows, indexes, uses = Profile(batch["text"]).term_uses()
+        in_toxic = batch["toxic"].to_numpy()[rows]
+        sides = {"texts": in_toxic, "toxic": uses * in_toxic, "clean": uses * (1 - in_toxic)}
+        return {"term": terms} | {name: np.bincount(indexes, side, len(terms)) for name, side in sides.items()}
+
+    counts = map_texts(sample, count, "term string, texts long, toxic long, clean long").groupBy("term")
+    totals = counts.agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "clean")))
+    leaning = totals.where((F.col("texts") >= _MIN_TEXTS) & (F.col("toxic") > F.col("clean")))
     best = leaning.orderBy(F.desc("toxic"), "clean", "term").limit(_CANDIDATE_TERMS)
     return [row.term for row in best.collect()]
 
 
 def _learn_lexicon(uses: pa.Table, terms: list[str], base_rate: float) -> Lexicon:
-    """The core is a greedy cover: again and again the precise term that explains most toxic texts not yet explained."""
-    toxic_texts: dict[str, set[int]] = defaultdict(set)
-    occurrences: dict[str, int] = defaultdict(int)
-    in_toxic = uses.filter(pc.field("toxic") == 1)
-    for family, index, count in zip(*(in_toxic[name].to_numpy().tolist() for name in ("family", "term", "count"))):
-        toxic_texts[terms[index]].add(family)
-        occurrences[terms[index]] += count
-    users = dict(zip(terms, np.bincount(uses["term"].to_numpy(), minlength=len(terms)).tolist()))
-    precise = [term for term in terms if len(toxic_texts[term]) >= _MIN_PRECISION * (users[term] + 1)]
-    wide = [term for term in precise if _evidence(len(toxic_texts[term]), users[term], base_rate) >= _CLEAR_EVIDENCE]
-
-    core, explained = list(INSULTS), set().union(*(toxic_texts[term] for term in INSULTS))
-    while precise := [term for term in precise if len(toxic_texts[term] - explained) >= _MIN_TEXTS]:
-        core.append(max(precise, key=lambda term: (len(toxic_texts[term] - explained), occurrences[term])))
-        explained |= toxic_texts[core[-1]]
-    return Lexicon(tuple(core), tuple(wide))
-
-
-def _evidence(toxic: int, total: int, base_rate: float) -> float:
-    """The log-likelihood ratio of a term's own share of toxic texts against the share in the whole sample."""
-    share = max(toxic / (total + 1), base_rate)
-    return toxic * math.log(share / base_rate) + (total - toxic) * math.log((1 - share) / (1 - base_rate))
+    """The core is a greedy cover: again and again the term with most evidence among the texts not yet explained."""
+    family, toxic, term, count = (uses[name].to_numpy() for name in ("family", "toxic", "term", "count"))
+    clean_uses = np.bincount(term, count * (1 - toxic), len(terms))
+
+    def evidence(counted: np.ndarray) -> np.ndarray:
+        """The log-likelihood ratio of each term's own share of toxic uses against the share of toxic texts."""
+        toxic_uses = np.bincount(term, count * counted, len(terms))
+        share = np.maximum(toxic_uses / (toxic_uses + clean_uses + 1), base_rate)
+        ratio = toxic_uses * np.log(share / base_rate) + clean_uses * np.log((1 - share) / (1 - base_rate))
+        return ratio * (share >= _MIN_PRECISION) * (np.bincount(term, counted, len(terms)) >= _MIN_TEXTS)
+
+    core = [terms.index(insult) for insult in INSULTS]
+    while (gains := evidence(toxic * ~np.isin(family, family[np.isin(term, core)]))).max() >= _SOME_EVIDENCE:
+        core.append(gains.argmax())
+    wide = np.flatnonzero(evidence(toxic) >= _CLEAR_EVIDENCE)
+    return Lexicon(*(tuple(terms[index] for index in chosen) for chosen in (core, wide)))

@@ -1,17 +1,17 @@
 """The dense features of a text that the toxicity classifier sees."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lateline.llm.arrays import count_by_row, pack, row_numbers, row_of, run_bounds, unpack
+from lateline.llm.arrays import count_by_row, distinct, pack, row_numbers, row_of, run_bounds, unpack
 from lateline.llm.words import folded_words, is_ascii_letter, is_between
 
 FEATURES = (
     "core_hits",
+    "distinct_hits",
     "core_density",
     "wide_density",
     "insult_density",
@@ -41,7 +41,9 @@ SECOND_PERSON = tuple(
 # Characters that are written in place of letters to get past a filter. An asterisk hides which letter it was.
 DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "*": "*"}
 
-_STEM_LETTERS = 4
+_STEM_LENGTHS = range(3, 8)
+# A text's further uses of a term add no evidence, or a single text could put any term into the lexicon.
+_MAX_USES = 4
 _UNDISGUISED = np.array([ord(DISGUISES.get(chr(byte), "\0")) for byte in range(256)], np.uint8)
 
 
@@ -70,18 +72,25 @@ class Profile:
         plain_bounds = bounds - np.searchsorted(self._stretched, bounds)
         self.words = folded_words(pack(np.delete(plain, self._stretched), plain_bounds, pa.string()))
 
-    def term_counts(self) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct terms, and for each text and term of it: the text's row, the term's index and its count."""
-        coded, rows = self._terms.dictionary_encode(), row_numbers(self.words.bounds)
-        terms = coded.indices.to_numpy().reshape(2, len(self.words.vocabulary))[:, self.words.codes]
-        pairs = np.sort((rows << 32 | terms).ravel())
-        runs = run_bounds(pairs)
-        return coded.dictionary, pairs[runs[:-1]] >> 32, pairs[runs[:-1]] & 0xFFFFFFFF, np.diff(runs)
+    def term_uses(self) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct terms, and for each text and term of it: the text's row, the term's index and its uses."""
+        words, lengths = self.words.vocabulary, pc.utf8_length(self.words.vocabulary)
+        stems = [pc.if_else(pc.less(lengths, n), None, pc.utf8_slice_codeunits(words, 0, n)) for n in _STEM_LENGTHS]
+        starred = pc.binary_join_element_wise(pa.concat_arrays(stems), "*", "")
+        coded = pa.concat_arrays([words, starred]).dictionary_encode()
+        rows, found = row_numbers(self.words.bounds) << 32, []
+        for terms in coded.indices.fill_null(-1).to_numpy().reshape(1 + len(stems), len(words)):
+            pairs = np.sort(rows | terms[self.words.codes])
+            pairs = pairs[pairs >= 0]
+            runs = run_bounds(pairs)
+            found.append(np.stack([pairs[runs[:-1]], np.diff(runs)]))
+        pairs, uses = np.hstack(found)
+        return coded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, np.minimum(uses, _MAX_USES)
 
     def features(self, lexicon: Lexicon) -> np.ndarray:
         """One row of ``FEATURES`` for each text. All are 0 for an empty one."""
         content, words = self._content, np.diff(self.words.bounds)
-        core, addressed = self._hits(lexicon.core), self._hits(SECOND_PERSON)
+        core, wide, addressed = self._hits(lexicon.core), self._hits(lexicon.wide), self._hits(SECOND_PERSON)
         punctuation = is_between(content, "!", "~") & ~self._letters & ~is_between(content, "0", "9")
         obfuscated = sum(np.diff(np.searchsorted(found, self._bounds)) for found in (self._disguised, self._stretched))
 
@@ -93,8 +102,9 @@ class Profile:
 
         columns = {
             "core_hits": count_by_row(self.words.bounds, core),
+            "distinct_hits": self._distinct(core | wide),
             "core_density": density(core),
-            "wide_density": density(self._hits(lexicon.wide)),
+            "wide_density": density(wide),
             "insult_density": density(self._hits(INSULTS)),
             "second_person_density": density(addressed),
             "second_person_proximity": self._proximity(core, addressed),
@@ -106,15 +116,16 @@ class Profile:
         }
         return np.column_stack([columns[name] for name in FEATURES])
 
-    @cached_property
-    def _terms(self) -> pa.Array:
-        """The words of the vocabulary, followed by their stems."""
-        stems = pc.utf8_slice_codeunits(self.words.vocabulary, 0, _STEM_LETTERS)
-        return pa.concat_arrays([self.words.vocabulary, pc.binary_join_element_wise(stems, "*", "")])
-
     def _hits(self, terms: tuple[str, ...]) -> np.ndarray:
-        listed = pc.is_in(self._terms, pa.array(terms, pa.string())).to_numpy(zero_copy_only=False)
-        return listed.reshape(2, len(self.words.vocabulary)).any(axis=0)[self.words.codes]
+        listed = pc.is_in(self.words.vocabulary, pa.array(terms, pa.string()))
+        if stems := "|".join(rf"\Q{term[:-1]}\E" for term in terms if term.endswith("*")):
+            listed = pc.or_(listed, pc.match_substring_regex(self.words.vocabulary, f"^(?:{stems})"))
+        return listed.to_numpy(zero_copy_only=False)[self.words.codes]
+
+    def _distinct(self, hits: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(hits)
+        pairs = distinct(row_of(self.words.bounds, places) << 32 | self.words.codes[places])
+        return np.bincount(pairs >> 32, minlength=len(self._bounds) - 1)
 
     def _proximity(self, hits: np.ndarray, addressed: np.ndarray) -> np.ndarray:
         """One over the fewest words from a pronoun to a hit in each text, or 0 if it lacks either."""

@@ -14,8 +14,8 @@ from lateline.llm.edit_distance import edit_distance
 _LONGEST_GAP = 256
 _FEW_EDITS = 8
 _SMALL_SHARE = 0.3
-# Beyond its outer matches a passage may skip up to three words on either side, if three equal words follow.
-_SKIPS = sorted(product(range(4), repeat=2), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))[1:]
+# Beyond its outer matches a passage may skip a few words of either text, if as many equal ones follow, or three.
+_SKIPS = sorted(product(range(_FEW_EDITS + 1), repeat=2), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))[1:]
 _WORDS_TO_RESUME = 3
 
 
@@ -94,9 +94,10 @@ def align_chain(words: list[int], source: list[int], chain: Sequence[Match]) ->
         else:
             joined[-1] = joined[-1]._replace(end=part.end, origin_end=part.origin_end, edits=joined[-1].edits + edits)
     for start, end, origin, origin_end, edits in joined:
-        start, origin, edits_before = _extend(words, source, start - 1, origin - 1, -1)
-        end, origin_end, edits_after = _extend(words, source, end, origin_end, 1)
-        yield Alignment(start + 1, end, origin + 1, origin_end, edits_before + edits + edits_after)
+        back, source_back, edits_before = _extension(words[:start][::-1], source[:origin][::-1])
+        on, source_on, edits_after = _extension(words[end:], source[origin_end:])
+        edits += edits_before + edits_after
+        yield Alignment(start - back, end + on, origin - source_back, origin_end + source_on, edits)
 
 
 def _best_scores(matches: list[Match], gap_cost: float) -> tuple[list[float], list[int]]:
@@ -128,21 +129,24 @@ def _gap_edits(one: list[int], other: list[int]) -> int | None:
     return edits if edits <= max(_FEW_EDITS, _SMALL_SHARE * length) else None
 
 
-def _extend(words: list[int], source: list[int], here: int, there: int, step: int) -> tuple[int, int, int]:
-    """Follow both texts in one direction while they agree. Returns the first positions beyond, and the edits."""
+def _extension(words: list[int], source: list[int]) -> tuple[int, int, int]:
+    """For how many words of each the two texts stay alike from their beginning, and with how many edits."""
+    here = there = edits = 0
+    while True:
+        while here < len(words) and there < len(source) and words[here] == source[there]:
+            here, there = here + 1, there + 1
+        ahead, source_ahead = words[here : here + 2 * _FEW_EDITS], source[there : there + 2 * _FEW_EDITS]
+        skip, source_skip = _shortest_skip(ahead, source_ahead)
+        if not skip + source_skip:
+            return here, there, edits
+        edits += edit_distance(ahead[:skip], source_ahead[:source_skip])
+        here, there = here + skip, there + source_skip
 
-    def equal_run(here: int, there: int) -> int:
-        first = here
-        while 0 <= here < len(words) and 0 <= there < len(source) and words[here] == source[there]:
-            here, there = here + step, there + step
-        return abs(here - first)
 
-    edits, run = 0, equal_run(here, there)
-    while True:
-        here, there = here + step * run, there + step * run
+def _shortest_skip(words: list[int], source: list[int]) -> tuple[int, int]:
+    if not set(pairwise(words)).isdisjoint(pairwise(source)):
         for skip, source_skip in _SKIPS:
-            if (run := equal_run(here + step * skip, there + step * source_skip)) >= _WORDS_TO_RESUME:
-                here, there, edits = here + step * skip, there + step * source_skip, edits + max(skip, source_skip)
-                break
-        else:
-            return here, there, edits
+            needed = max(skip, source_skip, _WORDS_TO_RESUME)
+            if len(after := words[skip : skip + needed]) == needed and after == source[source_skip:][:needed]:
+                return skip, source_skip
+    return 0, 0

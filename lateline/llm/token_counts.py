@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from lateline.llm.arrays import bounds_of, pack, unpack
 from lateline.llm.tasks import MIB, with_results
-from lateline.llm.words import is_between, is_space
+from lateline.llm.words import is_ascii_letter, is_between, is_space
 from lateline.sources.files import StoragePath
 
 _MAX_FILE_BYTES = 64 * MIB
@@ -87,8 +87,10 @@ class TokenCounter:
             raise ValueError("only byte-level BPE tokenizers are supported")
         if any(map(model.get, _UNSUPPORTED_MODEL_OPTIONS)):
             raise ValueError(f"a tokenizer may set none of {_UNSUPPORTED_MODEL_OPTIONS}")
-        if any(any(map(one.get, _UNSUPPORTED_TOKEN_OPTIONS)) or re.search(r"\s", one["content"]) for one in added):
-            raise ValueError(f"added tokens may hold no white space and set none of {_UNSUPPORTED_TOKEN_OPTIONS}")
+        if any(token.get(option) for token in added for option in _UNSUPPORTED_TOKEN_OPTIONS):
+            raise ValueError(f"an added token may set none of {_UNSUPPORTED_TOKEN_OPTIONS}")
+        if any(re.search(r"^[A-Za-z]|\s", token["content"]) for token in added):
+            raise ValueError("an added token may neither begin with a letter nor hold white space")
         chunks, _ = _chunks(pa.array([_PROBE]))
         if [word for chunk in chunks.to_pylist() for word in self._words(chunk)] != self._words(_PROBE):
             raise ValueError("the tokenizer's words must end where white space begins")
@@ -126,12 +128,12 @@ def _cached_if_short(count: Callable[[str], int]) -> Callable[[str], int]:
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before white space that touches visible ASCII, and each text's bounds among the chunks."""
+    """The texts cut at white space after visible ASCII or before a letter, and each one's bounds among the chunks."""
     content, bounds = unpack(texts)
     visible, space = is_between(content, "!", "~"), is_space(content)
     cut = np.zeros(len(content) + 1, bool)
     cut[1:-1] = space[1:] & visible[:-1]
-    cut[:-2] |= space[:-1] & visible[1:]
+    cut[:-2] |= space[:-1] & is_ascii_letter(content[1:])
     cut[bounds] = True
     cuts = np.flatnonzero(cut)
     return pack(content, cuts, pa.string()), np.searchsorted(cuts, bounds)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from lateline.functions.ratios import clamp
 from lateline.functions.times import start_of_hour
-from lateline.operators.hot_groups import SALT, salt_hot_keys
+from lateline.operators.hot_groups import SALT, HotKeys, group_splitter
 from lateline.operators.observations import dated
 from lateline.sources.scratch import as_scratch_table, materialize
 
 _ROUTES_PER_TASK = 128
+_JOINED_ROWS_PER_TASK = 500_000
 _MIN_SHARED_HOURS = 3
 _ITERATIONS_PER_SAVE = 3
 
@@ -54,12 +55,8 @@ def neighbour_correlations(silver: DataFrame) -> DataFrame:
     means = as_scratch_table(grouped.agg(F.avg("delay_seconds").alias("mean")))
     served, series = means.select(*by_stop).dropna(), means.select(*by_hour, "mean").dropna()
 
-    # These are routes at a stop and not observations, so every pair made here is a row of the result.
-    meetings = _expanding_join(served.toDF("route_a", "stop_id"), served.toDF("route_b", "stop_id"), "stop_id")
-    ordered = meetings.where(F.col("route_a") < F.col("route_b"))
-    pairs = materialize(ordered.groupBy("route_a", "route_b").agg(F.count("*").alias("shared_stops")))
-
-    with_first = _expanding_join(pairs, series.toDF("route_a", "hour_start", "a"), "route_a")
+    pairs = materialize(_meetings(served).groupBy("route_a", "route_b").agg(F.count("*").alias("shared_stops")))
+    with_first = _with_hours(pairs, series.toDF("route_a", "hour_start", "a"))
     matched = with_first.join(series.toDF("route_b", "hour_start", "b"), ["route_b", "hour_start"], "left")
     a, b = F.when(F.col("b").isNotNull(), F.col("a")), F.col("b")
     is_defined = (F.count(b) >= _MIN_SHARED_HOURS) & (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
@@ -70,11 +67,31 @@ def neighbour_correlations(silver: DataFrame) -> DataFrame:
     )
 
 
-def _expanding_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """A join whose result is far larger than its input, with a hub's or trunk route's share in many tasks.
+def _meetings(served: DataFrame) -> DataFrame:
+    """``route_a, route_b`` once for each stop that both serve. The result needs every one of these pairs.
 
-    Adaptive execution goes by the input, so it would merge these partitions and not split them.
+    A hub's routes are cut into blocks, and each two blocks meet once, in a task of their own.
     """
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    spread, repeated = salt_hot_keys(rows, other, [key], _ROUTES_PER_TASK)
-    return spread.repartition(tasks, key, SALT).join(repeated.repartition(tasks, key, SALT), [key, SALT]).drop(SALT)
+    block, last_block = F.col("block"), F.col("parts") - 1
+    blocks = group_splitter(served, ["stop_id"], _ROUTES_PER_TASK)(served)
+    blocks = blocks.withColumn("block", F.pmod(F.xxhash64("route_id"), F.col("parts")))
+    keys = ["stop_id", "low", "high"]
+    lower = blocks.select("stop_id", block, F.explode(F.sequence(block, last_block)), "route_id").toDF(*keys, "one")
+    upper = blocks.select("stop_id", F.explode(F.sequence(F.lit(0), block)), block, "route_id").toDF(*keys, "other")
+    expected = served.groupBy("stop_id").count().select(F.col("count") * F.col("count") / 2)
+    met = _expanding_join(lower, upper, keys, expected).where((F.col("low") < F.col("high")) | (lower.one < upper.other))
+    return met.select(F.least("one", "other").alias("route_a"), F.greatest("one", "other").alias("route_b"))
+
+
+def _with_hours(pairs: DataFrame, series: DataFrame) -> DataFrame:
+    """Each pair once for every hour of its first route, with a trunk route's pairs in many tasks."""
+    partners, hours = (rows.groupBy("route_a").count() for rows in (pairs, series))
+    expected = partners.join(hours, "route_a").select(partners["count"] * hours["count"])
+    trunks = HotKeys(pairs, ["route_a"], _ROUTES_PER_TASK)
+    return _expanding_join(trunks.spread(pairs), trunks.repeat(series), ["route_a", SALT], expected).drop(SALT)
+
+
+def _expanding_join(rows: DataFrame, other: DataFrame, keys: list[str], expected: DataFrame) -> DataFrame:
+    """A join whose tasks follow the sum of the ``expected`` rows. Adaptive execution would go by its small input."""
+    tasks = 1 + int(expected.groupBy().sum().first()[0] or 0) // _JOINED_ROWS_PER_TASK
+    return rows.repartition(tasks, *keys).join(other.repartition(tasks, *keys), keys)

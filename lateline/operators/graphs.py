@@ -1,7 +1,7 @@
 """Graph algorithms as joins and aggregations over a table of ``source, target`` edges.
 
 No node's neighbours are ever gathered in one place: messages to a node are combined before the shuffle, and
-adaptive execution splits a hub's share of a join. Each loop saves its state in the shared folder, which
+a hub's share of every join is salted. Each loop saves its state in the shared folder, which
 keeps plans short and lets a lost executor's work be redone from the last step.
 """
 
@@ -10,10 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lateline.operators.hot_groups import SALT, HotKeys
+from lateline.session import with_settings
 from lateline.sources.scratch import as_scratch_table, materialize, materialize_and_measure
 
 _CONTRACTION_RADIUS = 3
 _EDGES_PER_SAVE = 5
+_LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,9 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     steps = []
     while not steps or not edges.isEmpty():
-        groups = as_scratch_table(_lowest_nearby(edges, seed=len(steps)))
+        links = edges.select(F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour"))
+        hubs = HotKeys(links, ["node"], _LINKS_PER_TASK)
+        groups = as_scratch_table(_lowest_nearby(links, hubs, seed=len(steps)))
         steps.append(groups)
-        edges = as_scratch_table(_between_groups(edges, groups))
+        edges = as_scratch_table(_between_groups(edges, hubs, groups))
     return reduce(_relabel, reversed(steps))
 
 
@@ -37,17 +42,20 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     Scores start equal and always add up to 1: whatever does not travel along an edge, because of the damping
     or because a node has no way out, is spread evenly over all nodes.
     """
-    edges = materialize(edges)
+    edges, edge_count = materialize_and_measure(edges, F.count("*"))
     nodes, node_count = materialize_and_measure(_node_weights(edges), F.count("*"))
     scores = nodes.select("node", F.lit(1 / max(1, node_count)).alias("score"))
-    shares = edges.join(nodes, F.col("source") == F.col("node")).select(
+    outgoing = edges.withColumnRenamed("source", "node")
+    hubs = HotKeys(outgoing, ["node"], _LINKS_PER_TASK)
+    shares = hubs.join(outgoing, nodes).select(
         "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
     # A loop that carries nothing keeps a node without incoming edges in every iteration's result.
-    links = as_scratch_table(shares.union(nodes.select("node", "node", F.lit(0.0))))
+    links = hubs.spread(shares.union(nodes.select("node", "node", F.lit(0.0))))
+    links = _stored_by_node(links, tasks=1 + (edge_count + node_count) // _LINKS_PER_TASK)
 
     for _ in range(iterations if node_count else 0):
-        sent = links.join(scores, "node").groupBy(F.col("target").alias("node"))
+        sent = links.join(hubs.repeat(scores), ["node", SALT]).groupBy(F.col("target").alias("node"))
         received = sent.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
         received, travelled = materialize_and_measure(received, F.sum("score"))
         scores = received.withColumn("score", F.col("score") + (1 - travelled) / node_count)
@@ -65,6 +73,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     both = F.stack(F.lit(2), "source", "target", "length", "target", "target", F.lit(0))
     links = edges.select(both.alias("node", "target", "length")).groupBy("node", "target")
     links = as_scratch_table(links.agg(F.min("length").alias("length")))
+    hubs = HotKeys(links, ["node"], _LINKS_PER_TASK)
 
     start = F.struct(F.lit(0).alias("distance"), F.col("node").alias("origin"), F.lit(0).alias("edges"))
     reached = materialize(origins.select("node", start.alias("way")))
@@ -72,8 +81,8 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     while most_edges == searched:
         wave = reached.where(F.col("way.edges") == searched)
         for _ in range(_EDGES_PER_SAVE - 1):
-            wave = _shortest(_continued(wave, links))
-        extended = _shortest(reached.union(_continued(wave, links)))
+            wave = _shortest(_continued(hubs.join(links, wave)))
+        extended = _shortest(reached.union(_continued(hubs.join(links, wave))))
         reached, most_edges = materialize_and_measure(extended, F.max("way.edges"))
         searched += _EDGES_PER_SAVE
     return reached.select("node", "way.origin", "way.distance")
@@ -87,28 +96,34 @@ def _node_weights(edges: DataFrame) -> DataFrame:
     )
 
 
-def _continued(ways: DataFrame, links: DataFrame) -> DataFrame:
+def _stored_by_node(links: DataFrame, tasks: int) -> DataFrame:
+    """Links that no later join has to shuffle or sort. Only a plan that is not adaptive passes its layout on."""
+    with with_settings(links.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(links.repartition(tasks, "node", SALT).sortWithinPartitions("node", SALT))
+
+
+def _continued(linked_ways: DataFrame) -> DataFrame:
     way, length = F.col("way"), F.col("length")
     longer = way.withField("distance", way.distance + length).withField("edges", way.edges + (length > 0).cast("int"))
-    return ways.join(links, "node").select(F.col("target").alias("node"), longer.alias("way"))
+    return linked_ways.select(F.col("target").alias("node"), longer.alias("way"))
 
 
 def _shortest(ways: DataFrame) -> DataFrame:
     return ways.groupBy("node").agg(F.min("way").alias("way"))
 
 
-def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_nearby(links: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     """Each ``node``, with the one of lowest hash within the radius around it as its ``component``."""
-    links = edges.select(F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour"))
     lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "component"), "component"))["component"].alias("component")
     groups = links.withColumn("component", F.explode(F.array("node", "neighbour"))).groupBy("node").agg(lowest)
     for _ in range(_CONTRACTION_RADIUS - 1):
-        groups = links.join(groups.toDF("neighbour", "component"), "neighbour").groupBy("node").agg(lowest)
+        groups = hubs.join(links, groups).groupBy(F.col("neighbour").alias("node")).agg(lowest)
     return groups
 
 
-def _between_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    moved = edges.join(groups.toDF("source", "one"), "source").join(groups.toDF("target", "other"), "target")
+def _between_groups(edges: DataFrame, hubs: HotKeys, groups: DataFrame) -> DataFrame:
+    half_moved = hubs.join(edges.select(F.col("source").alias("node"), "target"), groups)
+    moved = hubs.join(half_moved.toDF("source", "node", "one"), groups.toDF("node", "other"))
     return (
         moved.where(F.col("one") != F.col("other"))
         .select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))

@@ -11,47 +11,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateline.functions.ratios import whole_quotient
-from lateline.sources.scratch import materialize
+from lateline.sources.scratch import materialize_and_measure
 
 SALT = "_salt"
 
 _SALTS = 4096
 _ROWS_PER_PART = 1_000_000
-_MAX_SPLIT_GROUPS = 100_000
+_MAX_BROADCAST_GROUPS = 500_000
 _MAX_BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 
 
 def group_splitter(rows: DataFrame, keys: Sequence[str], rows_per_part: int) -> Callable[[DataFrame], DataFrame]:
     """A function that adds ``parts``: how many the row's group needs, going by its size in ``rows``.
 
-    What it broadcasts is two numbers for each of at most 100,000 groups. Any other group stays whole, and
-    either fits one part or holds less than a hundred-thousandth of the rows.
+    It looks up two numbers for each group that needs several. They are broadcast if a count shows them to be few.
     """
     group = F.xxhash64(*keys)
     sizes = rows.groupBy(group.alias("_group")).agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
-    split = materialize(sizes.where(F.col("parts") > 1).orderBy(F.desc("parts"), "_group").limit(_MAX_SPLIT_GROUPS))
+    split, groups = materialize_and_measure(sizes.where(F.col("parts") > 1), F.count("*"))
+    split = F.broadcast(split) if groups <= _MAX_BROADCAST_GROUPS else split
 
     def with_parts(keyed: DataFrame) -> DataFrame:
-        joined = keyed.join(F.broadcast(split), group == F.col("_group"), "left")
-        return joined.drop("_group").fillna({"parts": 1})
+        if not groups:
+            return keyed.withColumn("parts", F.lit(1).cast("bigint"))
+        return keyed.join(split, group == F.col("_group"), "left").drop("_group").fillna({"parts": 1})
 
     return with_parts
 
 
-def salt_hot_keys(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], rows_per_part: int
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a join, with a ``SALT`` column to join on beside the keys.
+class HotKeys:
+    """The keys that are hot in some rows, counted once for any number of joins that must spread them over tasks."""
 
-    A key that is hot in ``rows`` is spread over several salts, and the other side's rows for just such keys
-    are repeated for each of them.
-    """
-    with_parts = group_splitter(rows, keys, rows_per_part)
-    spread = with_parts(rows).withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), F.col("parts")))
-    # Equal keys hash alike only if their types are equal too.
-    retyped = other.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    repeated = with_parts(retyped).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return spread.drop("parts"), repeated.drop("parts")
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_part: int = _ROWS_PER_PART):
+        self._types = {key: rows.schema[key].dataType for key in keys}
+        self._with_parts = group_splitter(rows, keys, rows_per_part)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """The large side of a join, with a ``SALT`` that takes several values for a hot key."""
+        return self._with_parts(rows).withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), F.col("parts"))).drop("parts")
+
+    def repeat(self, other: DataFrame) -> DataFrame:
+        """The other side, with each row once for every ``SALT`` of its key."""
+        # Equal keys hash alike only if their types are equal too.
+        retyped = other.withColumns({key: F.col(key).cast(data_type) for key, data_type in self._types.items()})
+        salts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        return self._with_parts(retyped).withColumn(SALT, salts).drop("parts")
+
+    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+        return self.spread(rows).join(self.repeat(other), [*self._types, SALT], how).drop(SALT)
 
 
 def look_up(
@@ -60,8 +67,7 @@ def look_up(
     """Left-join a stored table. It is broadcast if its files are small, and otherwise hot keys are salted."""
     if file_bytes <= _MAX_BROADCAST_FILE_BYTES:
         return rows.join(F.broadcast(table), list(keys), "left")
-    spread, repeated = salt_hot_keys(rows, table, keys, rows_per_part)
-    return spread.join(repeated, [*keys, SALT], "left").drop(SALT)
+    return HotKeys(rows, keys, rows_per_part).join(rows, table, "left")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

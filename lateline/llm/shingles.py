@@ -74,21 +74,28 @@ def _private_counts(rows: DataFrame, size: int) -> DataFrame:
         holders = np.repeat(batch["holder"].to_numpy(), [len(one) for one in sets])
         holders[firsts[np.diff(runs) > 1]] = _SEVERAL
         # In the order of the rows, equal holders stand together and compress well.
-        sent = np.sort((shingles[firsts] >> 32) % buckets << 32 | firsts)
-        bounds, places = run_bounds(sent >> 32), sent & 0xFFFFFFFF
-        return {
-            "bucket": sent[bounds[:-1]] >> 32,
-            "shingles": pack(shingles[places].astype(np.uint32), bounds),
-            "holders": pack(holders[places], bounds),
-        }
+        sent = np.sort(firsts)
+        shingles = shingles[sent]
+        return _dealt_out((shingles >> 32) % buckets, shingles=shingles.astype(np.int32), holders=holders[sent])
+
+    def count(bucket: pa.Table) -> Columns:
+        holders, counts = _sole_holders(unpack(bucket["shingles"], np.int32)[0], unpack(bucket["holders"], np.int64)[0])
+        return _dealt_out(holders % buckets, holders=holders, counts=counts.astype(np.int32))
 
     dealt = map_texts(rows.select("holder", "text"), deal, "bucket long, shingles binary, holders binary")
-    counts = map_groups(dealt.groupBy("bucket"), _count_private, "holder long, private long")
-    return save_step(counts.groupBy("holder").agg(F.sum("private").alias("private")))
+    counted = map_groups(dealt.groupBy("bucket"), count, "bucket long, holders binary, counts binary")
+    return save_step(map_groups(counted.groupBy("bucket"), _add_up, "holder long, private long"))
+
 
+def _dealt_out(buckets: np.ndarray, **values: np.ndarray) -> Columns:
+    """A row for each bucket, with its share of each array packed in the given order."""
+    keys = np.sort(buckets << 32 | np.arange(len(buckets)))
+    bounds, order = run_bounds(keys >> 32), keys & 0xFFFFFFFF
+    return {"bucket": keys[bounds[:-1]] >> 32} | {name: pack(array[order], bounds) for name, array in values.items()}
 
-def _count_private(bucket: pa.Table) -> Columns:
-    shingles, holders = unpack(bucket["shingles"], np.int32)[0], unpack(bucket["holders"], np.int64)[0]
+
+def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The holders of shingles that come only once, each with the number of those."""
     keys = shingles.astype(np.int64) << 32 | np.arange(len(shingles))
     keys.sort()
     differs = np.ones(len(keys) + 1, bool)
@@ -96,4 +103,9 @@ def _count_private(bucket: pa.Table) -> Columns:
     owners = np.sort(holders[keys[differs[1:] & differs[:-1]] & 0xFFFFFFFF])
     owners = owners[owners != _SEVERAL]
     runs = run_bounds(owners)
-    return {"holder": owners[runs[:-1]], "private": np.diff(runs)}
+    return owners[runs[:-1]], np.diff(runs)
+
+
+def _add_up(bucket: pa.Table) -> Columns:
+    holders = pa.array(unpack(bucket["holders"], np.int64)[0]).dictionary_encode()
+    return {"holder": holders.dictionary, "private": np.bincount(holders.indices, unpack(bucket["counts"], np.int32)[0])}

@@ -14,15 +14,16 @@ from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lateline.llm.links import copy_edges, link_totals, originals, smallest_reachable
+from lateline.llm.links import copy_edges, link_totals, originals, roots, smallest_reachable
 from lateline.llm.set_groups import STORED_COLUMNS, SetGroup, form_groups
 from lateline.llm.shingles import screened_sets
 from lateline.llm.tasks import map_rows, save_step
 
-_COUNTS = "counted array<long>, counts array<long>"
+# Some sets, each with the number of rows that it was found to link to, and with the first set that it reaches.
+_FINDINGS = "id array<long>, n_links array<long>, root array<long>"
 
 
 def similarity_classes(
@@ -46,17 +47,14 @@ def similarity_classes(
     hopeful = sets.dropna(subset=["id", "fingerprint"])
     groups = _groups(originals(hopeful), group_size, exact)
     probes = _probes(groups, exact)
-    links = _every_link(groups, probes, exact) if count_links else _connecting_links(groups, probes, exact)
+    between = _every_link(groups, probes, exact) if count_links else _connecting_links(groups, probes, exact)
 
-    copies = copy_edges(hopeful)
-    members = groups.select(F.explode("counted"), "group")
-    components = smallest_reachable(copies.union(members).union(links.select("source", "target")))
+    copies, links = copy_edges(hopeful), _findings(groups).union(between)
+    components = smallest_reachable(copies.union(links.select("id", "root")))
     rows = sets.select(F.col("id").alias("node"), "n_shingles").join(components, "node", "left")
     rows = rows.withColumn("component_id", F.coalesce("component_id", "node"))
     if count_links:
-        counts = groups.select("counted", "counts").union(links.select("counted", "counts"))
-        totals = link_totals(copies, counts.select(F.inline(F.arrays_zip("counted", "counts")).alias("id", "n_links")))
-        rows = rows.join(totals, "node", "left").fillna({"n_links": 0})
+        rows = rows.join(link_totals(copies, links), "node", "left").fillna({"n_links": 0})
     return rows.withColumnRenamed("node", "doc_id")
 
 
@@ -77,33 +75,38 @@ def _groups(sets: DataFrame, group_size: int, threshold: Fraction) -> DataFrame:
 
     def form(rows: Iterable[dict]) -> Iterator[dict]:
         for group, linked in form_groups(rows, group_size, threshold):
-            counts = {"counted": group.ids, "counts": linked @ group.copies - 1}
-            yield {"group": group.ids[0], "tokens": group.union} | counts | group.stored()
+            root = roots(len(group.ids), *np.nonzero(linked))
+            found = {"id": group.ids, "n_links": linked @ group.copies - 1, "root": group.ids[root]}
+            yield {"group": group.ids[0], "connected": not root.any(), "tokens": group.union} | found | group.stored()
 
     ordered = sets.drop("fingerprint").repartitionByRange("least", "id").sortWithinPartitions("least", "id")
     stored = ", ".join(f"`{name}` binary" for name in STORED_COLUMNS)
-    return save_step(map_rows(ordered, form, f"group long, tokens array<long>, {_COUNTS}, {stored}"))
+    schema = f"group long, connected boolean, tokens array<long>, {_FINDINGS}, {stored}"
+    return save_step(map_rows(ordered, form, schema))
 
 
 def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """``token, group, members, short``: the cells in a member's prefix whose token other groups hold too."""
-    cells = groups.select("group", F.posexplode("tokens").alias("place", "token"))
+    """The cells in a member's prefix whose ``token`` other groups hold too, with the sizes that can meet there."""
+    cells = groups.select("group", F.explode("tokens").alias("token"))
     heights = save_step(cells.groupBy("token").count().where(F.col("count") > 1))
     shared = cells.join(heights, "token").groupBy("group")
-    shared = shared.agg(F.collect_list("place").alias("places"), F.collect_list("count").alias("heights"))
+    shared = shared.agg(F.collect_list("token").alias("shared"), F.collect_list("count").alias("heights"))
 
     def choose(rows: Iterable[dict]) -> Iterator[dict]:
         for row in rows:
             group = SetGroup.read(row)
             height = np.ones(len(group.union), np.int64)
-            height[row["places"]] = row["heights"]
-            long, short = group.prefixes(height, threshold)
-            long &= height > 1
-            yield {"group": row["group"], "members": len(group.ids), "token": group.union[long], "short": short[long]}
+            _, places, listed = np.intersect1d(group.union, row["shared"], return_indices=True)
+            height[places] = np.take(row["heights"], listed)
+            smallest, largest = group.prefixes(height, threshold)
+            wanted = (largest > 0) & (height > 1)
+            chosen = {"token": group.union[wanted], "size": smallest[wanted], "partner_size": largest[wanted]}
+            yield {"group": row["group"], "connected": row["connected"], "members": len(group.ids)} | chosen
 
-    described = groups.select("group", *STORED_COLUMNS).join(shared, "group")
-    chosen = map_rows(described, choose, "group long, members int, token array<long>, short array<boolean>")
-    return save_step(chosen.select("group", "members", F.inline(F.arrays_zip("token", "short"))))
+    described = groups.select("group", "connected", *STORED_COLUMNS).join(shared, "group")
+    lists = ("token", "size", "partner_size")
+    schema = f"group long, connected boolean, members int, {', '.join(f'{name} array<long>' for name in lists)}"
+    return save_step(map_rows(described, choose, schema).select("group", "connected", "members", _zipped(*lists)))
 
 
 def _every_link(groups: DataFrame, probes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -113,22 +116,32 @@ def _every_link(groups: DataFrame, probes: DataFrame, threshold: Fraction) -> Da
 def _connecting_links(groups: DataFrame, probes: DataFrame, threshold: Fraction) -> DataFrame:
     """Enough links between groups to give the exact components.
 
-    First each group meets only the largest group of each of its tokens, which connects a family of near copies in
-    linear time. Then all groups meet that share a token and are still apart.
+    First each group meets only the largest connected group of each of its tokens, which joins up a family of near
+    copies in linear time. Then all groups meet whose prefixes do, unless all their members are connected already.
     """
-    hubs = save_step(probes.groupBy("token").agg(F.max(F.struct("members", "group"))["group"].alias("other")))
-    first_pairs = save_step(_unordered(probes.join(hubs, "token")))
+    hub = F.max(F.struct("connected", "members", "group"))["group"].alias("other")
+    first_pairs = save_step(_unordered(probes.join(save_step(probes.groupBy("token").agg(hub)), "token")))
     first = _opened(groups, first_pairs, threshold)
-    sides = probes.join(smallest_reachable(first).toDF("group", "side"), "group", "left")
-    remaining = _pairs_across(save_step(sides.withColumn("side", F.coalesce("side", "group"))))
-    return first.union(_opened(groups, remaining.join(first_pairs, ["source", "target"], "anti"), threshold))
+    so_far = smallest_reachable(_findings(groups).union(first).select("id", "root").toDF("source", "target"))
+    side = F.struct("connected", F.coalesce(F.when(F.col("connected"), F.col("component")), "group").alias("name"))
+    sides = probes.join(so_far.toDF("group", "component"), "group", "left").withColumn("side", side)
+    remaining = _pairs_across(save_step(sides)).join(first_pairs, ["source", "target"], "anti")
+    return first.union(_opened(groups, remaining, threshold))
 
 
 def _pairs_across(probes: DataFrame) -> DataFrame:
-    """The groups whose prefixes meet, unless they are on one ``side``. Pairs within a side are never formed."""
-    listed = probes.where("short").select("token", F.col("side").alias("far"), F.col("group").alias("other"))
-    crossing = probes.join(listed.drop("other").distinct(), "token").where(F.col("side") != F.col("far"))
-    return _unordered(crossing.join(listed, ["token", "far"]))
+    """The groups whose prefixes meet at sizes that fit, unless they are on one ``side``.
+
+    Only cells that can belong to the smaller set of a pair are looked up, and pairs within a side are never formed.
+    """
+    listed = probes.where(F.col("size") <= F.col("partner_size")).select("token", "side", "group", "size", "partner_size")
+    listed = listed.toDF("token", "far_side", "other", "far_size", "far_partner_size")
+    fits = (F.col("far_size") <= F.col("partner_size")) & (F.col("size") <= F.col("far_partner_size"))
+    sides = listed.groupBy("token", "far_side").agg(
+        F.min("far_size").alias("far_size"), F.max("far_partner_size").alias("far_partner_size")
+    )
+    crossing = probes.join(sides, "token").where((F.col("side") != F.col("far_side")) & fits)
+    return _unordered(crossing.drop("far_size", "far_partner_size").join(listed, ["token", "far_side"]).where(fits))
 
 
 def _unordered(pairs: DataFrame) -> DataFrame:
@@ -137,16 +150,24 @@ def _unordered(pairs: DataFrame) -> DataFrame:
 
 
 def _opened(groups: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of groups between which there is a link, with the number of rows that each member links to."""
+    """The findings of each pair of groups between which there is a link."""
 
     def compare(rows: Iterable[dict]) -> Iterator[dict]:
         for row in rows:
             one, other = SetGroup.read(row["one"]), SetGroup.read(row["other"])
             if (linked := one.links_to(other, threshold)).any():
+                ids, (here, there) = np.append(one.ids, other.ids), np.nonzero(linked)
                 counts = np.append(linked @ other.copies, one.copies @ linked)
-                ends = {name: row[name] for name in ("source", "target")}
-                yield ends | {"counted": np.append(one.ids, other.ids), "counts": counts}
+                yield {"id": ids, "n_links": counts, "root": ids[roots(len(ids), here, there + len(one.ids))]}
 
     stored = groups.select("group", F.struct(*STORED_COLUMNS))
     both = pairs.join(stored.toDF("source", "one"), "source").join(stored.toDF("target", "other"), "target")
-    return save_step(map_rows(both, compare, f"source long, target long, {_COUNTS}"))
+    return save_step(_findings(map_rows(both.select("one", "other"), compare, _FINDINGS)))
+
+
+def _findings(packed: DataFrame) -> DataFrame:
+    return packed.select(_zipped("id", "n_links", "root"))
+
+
+def _zipped(*lists: str) -> Column:
+    return F.inline(F.arrays_zip(*lists))

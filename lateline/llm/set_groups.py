@@ -62,20 +62,22 @@ class SetGroup:
         return linked
 
     def prefixes(self, heights: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-        """Which tokens of the union are in a member's long prefix, and which in a short one.
+        """For each token of the union: the smallest member with it in its prefix, and the largest partner of any.
 
-        With tokens ordered by their number of groups, the long prefix of a set always meets the short prefix of
-        a similar set that is no larger (Xiao et al., 2008).
+        With tokens ordered by their number of groups, the first one that two similar sets share comes early in
+        both, and the later it comes the smaller the partner has to be (Xiao et al., 2008). Outside every prefix
+        the largest partner is 0.
         """
         order = np.argsort(heights, kind="stable")
         ranks = np.argsort(order)[self.cells]
-        long, short = np.zeros((2, len(self.union)), bool)
+        smallest, largest = np.full(len(self.union), self.sizes.max()), np.zeros(len(self.union), np.int64)
         above, below = threshold.numerator, threshold.denominator
         for start, end in pairwise(bounds_of(self.sizes).tolist()):
-            rarest_first, size = order[np.sort(ranks[start:end])], end - start
-            long[rarest_first[: size * (below - above) // below + 1]] = True
-            short[rarest_first[: size * (below - above) // (below + above) + 1]] = True
-        return long, short
+            size = end - start
+            prefix = order[np.sort(ranks[start:end])[: size * (below - above) // below + 1]]
+            partners = (size - np.arange(len(prefix))) * (above + below) // above - size
+            smallest[prefix], largest[prefix] = np.minimum(smallest[prefix], size), np.maximum(largest[prefix], partners)
+        return smallest, largest
 
     def _qualifying(self, common: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
         """The members with enough of the common tokens, and the rows and columns of their cells among those."""
@@ -89,17 +91,21 @@ class SetGroup:
 
 
 def form_groups(sets: Iterable[dict], max_members: int, threshold: Fraction) -> Iterator[tuple[SetGroup, np.ndarray]]:
-    """Groups of bounded size whose members are connected by links, each with the matrix of those links.
+    """Groups of similar sets and of bounded size, each with the matrix of the links among its members.
 
     The sets come sorted by their ``least`` token, which two sets share with a chance equal to their similarity.
+    Of a run with the same one, the largest connected part becomes a group and the rest another.
     """
     for members in _bounded_runs(sets, max_members):
         run = SetGroup.of(members)
         linked = run.links_to(run, threshold) if len(members) > 1 else np.ones((1, 1), bool)
         root = roots(len(members), *np.nonzero(linked))
-        for part in (np.flatnonzero(root == first) for first in np.unique(root)):
-            group = run if len(part) == len(members) else SetGroup.of([members[index] for index in part])
-            yield group, linked[np.ix_(part, part)]
+        in_largest = root == np.bincount(root).argmax()
+        if in_largest.all():
+            yield run, linked
+        else:
+            for part in (np.flatnonzero(in_largest), np.flatnonzero(~in_largest)):
+                yield SetGroup.of([members[index] for index in part]), linked[np.ix_(part, part)]
 
 
 def _bounded_runs(sets: Iterable[dict], max_members: int) -> Iterator[list[dict]]:

@@ -25,9 +25,9 @@ def originals(rows: DataFrame) -> DataFrame:
 
 def copy_edges(rows: DataFrame) -> DataFrame:
     """An edge from each ``id``, as ``source``, to the smallest one with the same ``fingerprint``, as ``target``."""
-    keyed = rows.select("id", "fingerprint")
-    led = with_group_totals(keyed, ["fingerprint"], "id", target=(F.min, F.col("id")))
-    return led.select(F.col("id").alias("source"), "target")
+    # Against a stored table, adaptive execution can split the join of a very large group of copies.
+    firsts = save_step(rows.groupBy("fingerprint").agg(F.min("id").alias("target")))
+    return rows.join(firsts, "fingerprint").select(F.col("id").alias("source"), "target")
 
 
 def link_totals(copies: DataFrame, counts: DataFrame) -> DataFrame:

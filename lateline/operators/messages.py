@@ -1,5 +1,8 @@
 """Records to JSON messages, and messages to Bronze rows. Everything here works on batches and streams."""
 
+import json
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType, VariantType
@@ -74,11 +77,14 @@ def _with_payload(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add ``payload``: the value read with the schema, or null unless it is exactly one JSON object.
 
     On its own, ``from_json`` ignores whatever follows the first object, and gives the same result for
-    broken text as for ``{}``. Read as the first of two array elements, both cases show.
+    broken text as for ``{}``. Read as the first of two array elements, both cases show. The second is a random
+    marker, so a message that closes the array itself cannot supply it.
     """
     text = F.try_validate_utf8(F.col("message_value").cast("string"))
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STRICT_JSON)
-    payload = F.when(F.array_size("payload") == 2, F.get("payload", 0))
+    key, marker = schema.names[0], secrets.token_hex(8)
+    ending = F.lit(f",{json.dumps({key: marker})}]")
+    pair = F.from_json(F.concat(F.lit("["), text, ending), ArrayType(schema), _STRICT_JSON)
+    payload = F.when(F.get("payload", 1)[key].cast("string") == marker, F.get("payload", 0))
     return messages.withColumn("payload", pair).withColumn("payload", payload)
 
 

@@ -13,6 +13,7 @@ GOOD = record(61)
 TEXT = json.dumps(GOOD).encode()
 NOT_OBJECTS = [b" ", b"oops", b"null", b"7", TEXT[:-1], b"[" + TEXT + b"]", TEXT + b"x", b"{'a': 1}", b'{"a": "\xff"}']
 NOT_OBJECTS += [TEXT.replace(b"61", b"061"), *(TEXT.replace(b"T1", text) for text in (b"\xff", b"\n", b"\\"))]
+NOT_OBJECTS += [TEXT + ending for ending in (b",null]", b",{}] junk", b"," + TEXT, b"," + TEXT + b"]", b"]")]
 
 
 def topic(spark, values):

@@ -25,7 +25,7 @@ _SETTINGS = dict(type=_setting, action="append", default=[], metavar="KEY=VALUE"
 SESSION = {"--conf": dict(_SETTINGS, help="a Spark setting; may be repeated")}
 LAKE = {
     "--lake": dict(required=True, metavar="DIR", help="the folder that holds all tables and saved progress"),
-    "--format": dict(default=Lake.table_format, help="the format of Bronze and Silver (default: %(default)s)"),
+    "--format": dict(choices=dataset.FORMATS, help="that of Bronze and Silver (default: the lake's, or parquet)"),
     "--warehouse-schema": dict(default=Lake.warehouse_schema, metavar="NAME", help="the warehouse table's schema"),
     "--gold-schema": dict(default=Lake.gold_schema, metavar="NAME", help="the schema of the view and the marts"),
 }
@@ -73,11 +73,7 @@ class Context:
         return (SnapshotArchive(archive) if archive else dataset.snapshots(self.source.root)).stream(self.spark)
 
     def silver(self) -> DataFrame:
-        """All of Silver. The remains of a rebuild that broke off must not pass for a table."""
-        table = self.source.silver
-        if table.is_half_written(self.spark):
-            raise RuntimeError(f"the last rebuild of {table.path} has not finished")
-        return table.read(self.spark)
+        return self.source.silver.read(self.spark)
 
     def topic(self, otherwise_in: Lake) -> Topic:
         """The Kafka topic if one is named, or else the folder topic of the given lake."""

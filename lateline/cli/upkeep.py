@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lateline.cli.options import KAFKA, LAKE, SOURCE, TRIGGER, Context
 from lateline.operators.staging import stage_silver
-from lateline.plans import compaction, increments, quarantines
+from lateline.plans import compaction, increments, migration, quarantines
 from lateline.sources.archive import SnapshotArchive
 from lateline.sources.file_table import FileTable
 from lateline.streaming import dedup, episodes, ingest, live_views, summary
@@ -50,6 +50,11 @@ def merge(context: Context) -> None:
     increments.merge_daily_sketches(increment, name, lake)
 
 
+def migrate(context: Context) -> None:
+    """Copy Bronze and Silver from the source into this lake, in its format, and verify both."""
+    migration.migrate_lake(context.spark, context.source, context.lake)
+
+
 def live(context: Context) -> None:
     """Keep one table current from a stream."""
     start, *inputs = _LIVE_TABLES[context.options.table]
@@ -60,27 +65,25 @@ def _increment(context: Context, like: FileTable) -> DataFrame:
     return replace(like, path=context.options.increment).read(context.spark)
 
 
-def _follow(context: Context, own: FileTable, given: FileTable) -> DataFrame:
-    """A stream of the given data folder's table, or else of the lake's own, which may still be empty."""
-    if context.options.source:
-        return given.stream(context.spark)
-    own.create(context.spark)
-    return own.stream(context.spark)
-
-
 def _bronze(context: Context) -> DataFrame:
-    return _follow(context, context.lake.bronze.streamed, context.source.bronze.streamed)
+    """All of Bronze. The lake's own can be followed before it has any rows."""
+    if not context.options.source:
+        context.lake.bronze.streamed.create(context.spark)
+    return context.source.bronze.stream(context.spark, context.lake.progress(context.options.table))
 
 
 def _silver(context: Context) -> DataFrame:
-    """The live Silver table, since a stream would take the files of every rebuild for new rows."""
-    return _follow(context, context.lake.live_silver, context.source.silver)
+    """The given data folder's table, or else the lake's live one, since a rebuilt table cannot be followed."""
+    if context.options.source:
+        return context.source.silver.stream(context.spark)
+    context.lake.live_silver.create(context.spark)
+    return context.lake.live_silver.stream(context.spark)
 
 
 # Each live table, with the function that starts its stream and that function's inputs.
 _LIVE_TABLES = {
     "silver": (ingest.start_silver, Context.messages),
-    "unique_records": (dedup.start_unique_records, _bronze),
+    dedup.UNIQUE_RECORDS: (dedup.start_unique_records, _bronze),
     live_views.HOUR_MART: (live_views.start_hour_mart, Context.messages),
     summary.SUMMARY: (summary.start_summary, _silver),
     live_views.ROUTE_WINDOWS: (live_views.start_route_windows, _silver),
@@ -102,5 +105,6 @@ COMMANDS = {
     quarantine_rejects: LAKE | SOURCE,
     append_silver: LAKE | _INCREMENT,
     merge: LAKE | _INCREMENT,
+    migrate: LAKE | {"source": dict(metavar="DIR", help="the lake or data folder to copy")},
     live: LAKE | SOURCE | KAFKA | TRIGGER | {"table": dict(choices=list(_LIVE_TABLES))},
 }

@@ -1,62 +1,75 @@
 """Rewriting the small files that pile up in Bronze as large ones, partitioned by arrival date."""
 
 import logging
+import math
 from collections import Counter
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lateline import schemas
+from lateline.functions.ratios import whole_quotient
 from lateline.plans.loads import LoadMismatch
-from lateline.sources.bronze import BronzeTable, file_modified
-from lateline.sources.scratch import materialize, scratch_folder
+from lateline.sources.bronze import BronzeTable
+from lateline.sources.files import StoragePath
+from lateline.sources.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
-# Neighbouring rows compress well together, so they are dealt out to the new files in runs of 2**10.
-_RUN_BITS = 10
+# Neighbouring rows compress well together, so they are dealt out to the new files in runs of up to this many.
+_LONGEST_RUN = 1024
+_RUNS_PER_FILE = 8
+_CORRECTIONS = 2
 
-# The size of a compacted row is estimated from small files with this many rows, or else from this many files.
-_TRIAL_ROWS = 20_000
-_TRIAL_FILES = 1000
+
+@dataclass(frozen=True)
+class _Part:
+    """The files that one write gave one date."""
+
+    folder: str
+    size: int
+    files: int
+
+    @property
+    def day(self) -> str:
+        return _day_of(self.folder)
 
 
 def compact_bronze(spark: SparkSession, bronze: BronzeTable, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Compact the files that were added since the last run, and return how many rows they held.
+    """Compact the files that no earlier run has covered, and return how many rows they held.
 
-    Only the dates on which those rows arrived are rewritten. The new files take the place of the old ones
-    in one step, and only after the rows of every date were counted on both sides.
+    Besides those, only undersized files of the same dates are rewritten. A date that fits the target becomes one
+    file. The new files take the place of the old in one step, after the rows of every date were counted on both sides.
     """
+    bronze.require(spark)
     table = bronze.compacted(spark)
-    folders = bronze.small_files(spark, table.notes())
-    if not folders:
-        raise FileNotFoundError(f"no Bronze table at {bronze.streamed.path}")
-    table.create(schemas.BRONZE)
-
-    added = reduce(DataFrame.unionByName, (_with_origin(rows, name) for name, rows in folders.items()))
-    inventory = materialize(added.groupBy("folder", "file", "modified", _day()).count())
-    added_per_day = _per_day(inventory.groupBy("day").sum("count"))
-    if not added_per_day:
+    version = table.current() or Version(schemas.BRONZE.jsonValue(), {})
+    files = bronze.new_files(spark, version)
+    if not files:
+        table.create(schemas.BRONZE)
         return 0
 
-    rows, expected = added, added_per_day
-    if reopened := added_per_day.keys() & table.days():
-        stored = table.read(reopened)
-        rows = added.unionByName(_with_origin(stored, "compacted"))
-        expected = added_per_day + _rows_per_day(stored)
-
-    rows_per_file = target_bytes / _bytes_per_row(added, inventory)
-    files_per_day = {day: max(1, round(count / rows_per_file)) for day, count in expected.items()}
-    draft = table.draft(_deal_out(rows, files_per_day))
-    if (written := _rows_per_day(table.read(version=draft))) != expected:
+    added = bronze.rows_in(spark, files)
+    added_rows, sizes = _rows_and_bytes_per_day(added)
+    stored = _measure(spark, table, [folder for folder in version.folders.values() if _day_of(folder) in sizes])
+    totals = sizes + _bytes_per_day(stored)
+    undersized = [one for one in stored if totals[one.day] <= 2 * target_bytes or _has_small_files(one, target_bytes)]
+    reopened = table.read([part.folder for part in undersized], version)
+    expected = added_rows + _rows_per_day(reopened)
+
+    rows = reduce(DataFrame.unionByName, added, reopened)
+    parts = _write_to_size(table, rows, expected, sizes + _bytes_per_day(undersized), target_bytes)
+    if (written := _rows_per_day(_read(table, parts))) != expected:
         raise LoadMismatch(f"the compaction into {table} wrote {dict(written)} instead of {dict(expected)}")
-    table.commit(draft, expected, notes=_marks(inventory))
-    log.info("compacted %d new rows into %d files", added_per_day.total(), sum(files_per_day.values()))
-    return added_per_day.total()
+    draft = replace(version, folders={part.folder: part.folder for part in parts})
+    table.commit(draft, [part.folder for part in undersized], bronze.notes_covering(spark, files, version))
+    log.info("compacted %d new rows into %d files", added_rows.total(), sum(part.files for part in parts))
+    return added_rows.total()
 
 
 def describe_compacted(compacted: DataFrame) -> DataFrame:
@@ -74,55 +87,67 @@ def _day() -> Column:
     return F.col("kafka_timestamp").cast("date").alias("day")
 
 
-def _per_day(counts: DataFrame) -> Counter:
-    return Counter({str(day): count for day, count in counts.collect()})
+def _day_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 def _rows_per_day(rows: DataFrame) -> Counter:
-    return _per_day(rows.groupBy(_day()).count())
+    return Counter({str(day): count for day, count in rows.groupBy(_day()).count().collect()})
 
 
-def _with_origin(rows: DataFrame, folder: str) -> DataFrame:
-    """Add the file that each row comes from, and the ``run`` of neighbours that it belongs to there."""
-    return rows.select(
-        "*",
-        F.lit(folder).alias("folder"),
-        F.col("_metadata.file_name").alias("file"),
-        file_modified().alias("modified"),
-        F.xxhash64("_metadata.file_name", F.shiftright("_metadata.row_index", _RUN_BITS)).alias("run"),
-    )
+def _bytes_per_day(parts: list[_Part]) -> Counter:
+    return sum((Counter({part.day: part.size}) for part in parts), Counter())
+
+
+def _rows_and_bytes_per_day(folders: list[DataFrame]) -> tuple[Counter, Counter]:
+    """A small file's bytes are shared among its dates by their rows."""
+    located = (rows.select(_day(), "_metadata.file_path", "_metadata.file_size") for rows in folders)
+    counts = reduce(DataFrame.union, located).groupBy("file_path", "file_size", "day").count()
+    share = F.col("file_size") * F.col("count") / F.sum("count").over(Window.partitionBy("file_path"))
+    days = counts.withColumn("bytes", share).groupBy("day").agg(F.sum("count"), F.sum("bytes")).collect()
+    return Counter({str(day): rows for day, rows, _ in days}), Counter({str(day): size for day, _, size in days})
+
 
+def _write_to_size(table: VersionedTable, rows: DataFrame, counts: Counter, sizes: Counter, target: int) -> list[_Part]:
+    """Only writing shows how well a date compresses. One whose files miss the target is written again by its true size."""
+    done, misfits = [], []
+    for _ in range(1 + _CORRECTIONS):
+        if sizes:
+            draft = table.draft(_deal_out(rows, counts, {day: math.ceil(size / target) for day, size in sizes.items()}))
+            parts = _measure(rows.sparkSession, table, list(draft.folders.values()))
+            misfits = [part for part in parts if _misses_target(part, target)]
+            done += [part for part in parts if not _misses_target(part, target)]
+            rows, sizes = _read(table, misfits), _bytes_per_day(misfits)
+    return done + misfits
 
-def _in_arrival_order(rows: DataFrame) -> DataFrame:
-    return rows.select(*schemas.BRONZE.names).sortWithinPartitions("kafka_timestamp")
 
+def _has_small_files(part: _Part, target: int) -> bool:
+    return part.size / part.files <= target / 2
 
-def _bytes_per_row(added: DataFrame, inventory: DataFrame) -> float:
-    """Merge a few files on trial and weigh the result. The size of small files is mostly overhead."""
-    names, trial_rows = [], 0
-    for name, count in inventory.groupBy("file").sum("count").head(_TRIAL_FILES):
-        if trial_rows < _TRIAL_ROWS:
-            names.append(name)
-            trial_rows = min(trial_rows + count, _TRIAL_ROWS)
-    trial = scratch_folder(added.sparkSession, "trial")
-    try:
-        _in_arrival_order(added.where(F.col("file").isin(names)).limit(trial_rows)).write.parquet(str(trial))
-        return trial.size() / trial_rows
-    finally:
-        trial.discard()
 
+def _misses_target(part: _Part, target: int) -> bool:
+    return part.size / part.files > 1.5 * target or (part.files > 1 and _has_small_files(part, target))
 
-def _deal_out(rows: DataFrame, files_per_day: dict[str, int]) -> DataFrame:
+
+def _measure(spark: SparkSession, table: VersionedTable, folders: list[str]) -> list[_Part]:
+    sizes = {folder: StoragePath(spark, f"{table}/{folder}").file_sizes() for folder in folders}
+    return [_Part(folder, sum(own), len(own)) for folder, own in sizes.items()]
+
+
+def _read(table: VersionedTable, parts: list[_Part]) -> DataFrame:
+    return table.read(version=Version(schemas.BRONZE.jsonValue(), {part.folder: part.folder for part in parts}))
+
+
+def _deal_out(rows: DataFrame, counts: Counter, files: dict[str, int]) -> DataFrame:
     """One task per new file, so that a busy date is written by as many tasks as it needs files."""
-    days, counts = F.lit(list(files_per_day)).cast("array<date>"), list(files_per_day.values())
-    first_task = F.map_from_arrays(days, F.lit([0, *accumulate(counts[:-1])]))[_day()]
-    files = F.map_from_arrays(days, F.lit(counts))[_day()]
-    assigned = rows.select(*schemas.BRONZE.names, (first_task + F.pmod("run", files)).cast("int").alias("task"))
-    return _in_arrival_order(assigned.repartitionById(sum(counts), "task"))
-
-
-def _marks(inventory: DataFrame) -> dict[str, dict]:
-    """Per folder, the newest modification time and the files that share it."""
-    newest = inventory.groupBy("folder").agg(F.max("modified").alias("modified"))
-    files = inventory.join(newest, ["folder", "modified"]).groupBy("folder", "modified").agg(F.collect_set("file"))
-    return {folder: {"modified": modified, "files": names} for folder, modified, names in files.collect()}
+
+    def of_day(values: list[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(files)).cast("array<date>"), F.lit(values))[_day()]
+
+    lengths = [min(_LONGEST_RUN, 1 + counts[day] // (number * _RUNS_PER_FILE)) for day, number in files.items()]
+    # A scan gives its rows in the same order every time, so a repeated task deals them out alike.
+    run = whole_quotient(F.monotonically_increasing_id(), of_day(lengths)) + F.spark_partition_id()
+    *first_tasks, tasks = 0, *accumulate(files.values())
+    task = (of_day(first_tasks) + F.pmod(run, of_day(list(files.values())))).cast("int")
+    dealt = rows.withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.select(*schemas.BRONZE.names).sortWithinPartitions("kafka_timestamp")

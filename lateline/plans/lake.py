@@ -20,20 +20,20 @@ class Lake:
 
     ``warehouse_schema`` and ``gold_schema`` are their names in the catalog. A name of two parts, such as
     ``dwh.transit``, points into another catalog of the session, which then stores those tables itself.
-    ``table_format`` is the format of Silver and of what the streams append to Bronze and Silver.
+    ``table_format`` is that of Bronze and Silver. It defaults to the one that they have, and for a new lake to Parquet.
     """
 
     root: str
     warehouse_schema: str = "warehouse"
     gold_schema: str = "gold"
-    table_format: str = "parquet"
+    table_format: str | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(cls, spark: SparkSession, table_format: str = "parquet") -> "Lake":
         """An empty lake in the cluster's shared folder, with schemas that no other run uses."""
         folder = scratch_folder(spark, "lake")
         prefix = folder.name.replace("-", "_")
-        return cls(str(folder), f"{prefix}_warehouse", f"{prefix}_gold")
+        return cls(str(folder), f"{prefix}_warehouse", f"{prefix}_gold", table_format)
 
     @property
     def topic(self) -> FolderTopic:
@@ -70,11 +70,11 @@ class Lake:
 
     @property
     def live_silver(self) -> FileTable:
-        return dataset.silver(self.path("live"), self.table_format)
+        return dataset.silver(self.path("live"), self.table_format or dataset.stored_format(self.root))
 
     @property
     def unique_records(self) -> FileTable:
-        return FileTable(self.path("live/unique_records"), schemas.DATED_RECORD, ("poll_date",))
+        return FileTable(self.path("live/unique_records"), schemas.HOURLY_RECORD, ("poll_hour",))
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -91,9 +91,9 @@ class Lake:
         """The folder of the fits that were only made to measure a model's error."""
         return self.path(f"backtests/{name}")
 
-    def maintained(self, spark: SparkSession, name: str, day_of: str | None = None) -> VersionedTable:
-        """A table that a merge or a live view keeps current. Only its writer has to give ``day_of``."""
-        return VersionedTable(spark, self.path(f"maintained/{name}"), day_of)
+    def maintained(self, spark: SparkSession, name: str, **partitioning: str) -> VersionedTable:
+        """A table that a merge or a live view keeps current. Only its writer has to give its partitioning."""
+        return VersionedTable(spark, self.path(f"maintained/{name}"), **partitioning)
 
     def _schema(self, name: str) -> Schema:
         return Schema(name, None if "." in name else self.path(f"schemas/{name}"))

@@ -39,18 +39,21 @@ def rebuild_silver(bronze: DataFrame, silver: FileTable, rules: DelayRules = STA
     """Replace Silver by the cleaned rows of Bronze, verify it and report on both layers.
 
     Bronze is read once: rows are counted on their way in and out of the cleaning. The write needs no
-    shuffle, so a category that holds most rows is still written by all tasks.
+    shuffle, so a category that holds most rows is still written by all tasks. Readers keep the old
+    table until the new one is verified.
     """
     offered, kept = Observation(), Observation()
     # Spark prunes no columns below an observation.
     cleaned = to_silver(bronze.drop("kafka_timestamp").observe(offered, *_category_tally()), rules)
-    silver.overwrite(cleaned.observe(kept, *_category_tally()))
 
-    profile = [F.count_if("is_delayed").alias("delayed"), F.struct(*quartile_figures()).alias("quartiles")]
-    stored = silver.read(bronze.sparkSession).agg(*_category_tally(), *profile).first().asDict(recursive=True)
-    if _by_category(stored) != _by_category(kept.get):
-        raise LoadMismatch(f"{silver.path} holds {_by_category(stored)} instead of {_by_category(kept.get)}")
+    def verify(written: DataFrame) -> dict:
+        profile = [F.count_if("is_delayed").alias("delayed"), F.struct(*quartile_figures()).alias("quartiles")]
+        found = written.agg(*_category_tally(), *profile).first().asDict(recursive=True)
+        if _by_category(found) != _by_category(kept.get):
+            raise LoadMismatch(f"{silver.path} got {_by_category(found)} instead of {_by_category(kept.get)}")
+        return found
 
+    stored = silver.overwrite(cleaned.observe(kept, *_category_tally()), verify)
     report = SilverReport(
         bronze_rows=offered.get["rows"],
         bronze_by_category=_by_category(offered.get),

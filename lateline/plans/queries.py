@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lateline.operators.checks import reconcile
 from lateline.operators.staging import stage_silver, stage_warehouse, to_export
-from lateline.plans import flows, gold, increments, loads, quarantines
+from lateline.plans import flows, gold, increments, loads, migration, quarantines
 from lateline.plans.lake import Lake
 from lateline.sources import dataset
 from lateline.sources.catalog import WarehouseTable
@@ -104,3 +104,10 @@ def route_mart_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     increments.merge_route_mart(stage_warehouse(dataset.warehouse(data_dir).read(spark)), "warehouse", lake)
     increments.merge_route_mart(stage_silver(dataset.silver(data_dir).read(spark)), "silver", lake)
     return increments.merged_route_mart(spark, lake)
+
+
+def lake_format_migration(spark: SparkSession, data_dir: str, table_format: str = "orc") -> DataFrame:
+    """Copy Bronze and Silver into a lake of another format, and return that lake's totals by layer and date."""
+    target = Lake.scratch(spark, table_format)
+    migration.migrate_lake(spark, Lake(data_dir), target)
+    return migration.daily_totals(spark, Lake(target.root))

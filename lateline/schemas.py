@@ -57,12 +57,17 @@ _OBSERVATION = dict(trip_id=_TEXT, route_id=_TEXT, stop_id=_TEXT, stop_sequence=
 _CLEANED = dict(_OBSERVATION, delay_minutes=DoubleType(), delay_category=_TEXT)
 
 RECORD = _struct(**_OBSERVATION, ingested_at=_TEXT)
-DATED_RECORD = _struct(**_OBSERVATION, ingested_at=_TEXT, poll_date=DateType())
+HOURLY_RECORD = _struct(**_OBSERVATION, ingested_at=_TEXT, poll_hour=_TEXT)
 MESSAGE = _struct(message_id=_LONG, message_value=BinaryType(), message_time=_TIME)
 BRONZE = _struct(**_OBSERVATION, ingested_at=_TEXT, kafka_timestamp=_TIME, delay_category=_TEXT)
 SILVER = _struct(**_CLEANED, is_delayed=BooleanType(), ingested_at=_TIME, processed_at=_TIME)
 WAREHOUSE = _struct(**_CLEANED, is_delayed=_TEXT, ingested_at=_TEXT, processed_at=_TEXT)
 
+# A planned call of a trip at a stop. The table has no key, and an untimed stop has no arrival.
+TIMETABLE = _struct(
+    trip_id=_TEXT, service_date=DateType(), route_id=_TEXT, stop_sequence=_INT, stop_id=_TEXT, scheduled_arrival=_TIME
+)
+
 # Rows set aside on the way, with the reason.
 FAULTY_MESSAGE = StructType(MESSAGE.fields + _struct(reason=_TEXT, bad_fields=_TEXT).fields)
 REJECTED_ROW = StructType(BRONZE.fields + _struct(reason=_TEXT).fields)

@@ -1,22 +1,28 @@
 """Bronze: every observation as it was sent. Rows are only ever added."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lateline.sources.file_table import FileTable
-from lateline.sources.versioned import VersionedTable
+from lateline import schemas
+from lateline.sources.file_table import FileTable, any_of, file_stream
+from lateline.sources.files import FreshFolder, StoragePath
+from lateline.sources.versioned import Version, VersionedTable
+
+_COVERED = "covered_files"
 
 
 @dataclass(frozen=True)
 class BronzeTable:
     """One table in three folders, so that the stream, a backfill and compaction can run side by side.
 
-    The stream and the backfill each append small files to a folder of their own. Compaction copies those
-    into large ones and notes how far it got in each folder. From then on, readers skip the small files up
-    to that point without opening them, and the storage's retention policy is free to expire them.
+    The stream and the backfill each append small files to a folder of their own. Compaction copies those into
+    large ones and stores their names with its result. From then on readers skip exactly those files, without
+    opening them, and the storage's retention policy is free to expire them.
     """
 
     streamed: FileTable
@@ -26,39 +32,76 @@ class BronzeTable:
     def compacted(self, spark: SparkSession) -> VersionedTable:
         return VersionedTable(spark, self.compacted_path, "kafka_timestamp", day_name="arrival_date")
 
-    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """Follow what the ingest stream appends."""
-        return self.streamed.stream(spark, files_per_batch)
-
     def read(self, spark: SparkSession) -> DataFrame:
         """Every row once, wherever it is stored now."""
+        self.require(spark)
         compacted = self.compacted(spark)
-        version = compacted.current()
-        parts = list(self.small_files(spark, version.notes if version else {}).values())
-        if version:
-            parts.append(compacted.read(version=version))
-        if not parts:
-            raise FileNotFoundError(f"no Bronze table at {self.streamed.path}")
+        if version := compacted.current():
+            parts = [compacted.read(version=version), *self.rows_in(spark, self.new_files(spark, version))]
+        else:
+            parts = [table.read(spark) for table in self._existing(spark).values()]
         return reduce(DataFrame.unionByName, parts)
 
-    def small_files(self, spark: SparkSession, marks: dict) -> dict[str, DataFrame]:
-        """Per folder, the rows of the files after its mark.
+    def stream(self, spark: SparkSession, progress: str) -> DataFrame:
+        """Every row once, for the stream that saves its progress in the given folder.
 
-        A mark is the newest modification time that was compacted, with the files that had exactly that time.
+        These are the rows that were compacted when it first started, and those of all other small files, present
+        and future. Later compactions only copy rows that it gets from their small files.
         """
-        folders = {"streamed": self.streamed, "backfilled": self.backfilled}
-        return {
-            name: table.read(spark).where(_is_after(marks[name]) if name in marks else F.lit(True))
-            for name, table in folders.items()
-            if table.exists(spark)
-        }
-
-
-def file_modified() -> Column:
-    """When the row's file was written, in microseconds since 1970."""
-    return F.unix_micros("_metadata.file_modification_time")
-
+        self.require(spark)
+        start = StoragePath(spark, f"{progress}/compacted_at_start.json")
+        if not start.exists():
+            start.write_json(asdict(self.compacted(spark).current() or Version({}, {})))
+        version = Version(**start.read_json())
+        followed = {name: table.follow(spark, with_file_name=bool(version.notes)) for name, table in self._appended}
+        parts = [self._uncovered(rows, name, version) for name, rows in followed.items()]
+        if version.folders:
+            folders = any_of(self.compacted_path, version.folders.values())
+            parts.append(file_stream(spark).load(folders, "parquet", schemas.BRONZE, recursiveFileLookup=True))
+        return reduce(DataFrame.unionByName, (part.select(*schemas.BRONZE.names) for part in parts))
+
+    def require(self, spark: SparkSession) -> None:
+        if not (self._existing(spark) or self.compacted(spark).exists()):
+            raise FileNotFoundError(f"no Bronze table at {self.streamed.path}")
 
-def _is_after(mark: dict) -> Column:
-    unlisted = ~F.col("_metadata.file_name").isin(mark["files"])
-    return (file_modified() >= mark["modified"]) & unlisted
+    def new_files(self, spark: SparkSession, version: Version) -> dict[str, list[str]]:
+        """Per folder, the paths of the small files that a version of the compacted table does not cover."""
+        found = {}
+        for name, table in self._existing(spark).items():
+            listed = _listing(spark, {name: list(map(unquote, table.read(spark).inputFiles()))})
+            found[name] = [row.path for row in self._uncovered(listed, name, version).collect()]
+        return {name: paths for name, paths in found.items() if paths}
+
+    def rows_in(self, spark: SparkSession, files: dict[str, list[str]]) -> list[DataFrame]:
+        formats = {name: table.file_format for name, table in self._appended}
+        return [spark.read.load(paths, formats[name], schemas.BRONZE) for name, paths in files.items()]
+
+    def notes_covering(self, spark: SparkSession, files: dict[str, list[str]], version: Version) -> dict:
+        """Store the names of these files and of those that the version covers, for the next version to note."""
+        names, folder = _listing(spark, files).drop("path"), FreshFolder(spark, self.compacted_path, "files")
+        if _COVERED in version.notes:
+            names = names.unionByName(self._covered(spark, version))
+        names.hint("rebalance").write.parquet(str(folder))
+        return {_COVERED: folder.name}
+
+    @property
+    def _appended(self) -> list[tuple[str, FileTable]]:
+        return [("streamed", self.streamed), ("backfilled", self.backfilled)]
+
+    def _existing(self, spark: SparkSession) -> dict[str, FileTable]:
+        return {name: table for name, table in self._appended if table.exists(spark)}
+
+    def _covered(self, spark: SparkSession, version: Version) -> DataFrame:
+        return spark.read.schema("folder string, file string").parquet(f"{self.compacted_path}/{version.notes[_COVERED]}")
+
+    def _uncovered(self, rows: DataFrame, folder: str, version: Version) -> DataFrame:
+        if not version.notes:
+            return rows
+        covered = self._covered(rows.sparkSession, version).where(F.col("folder") == folder)
+        return rows.join(covered.select("file"), "file", "left_anti")
+
+
+def _listing(spark: SparkSession, files: dict[str, list[str]]) -> DataFrame:
+    rows = [{"folder": folder, "path": path} for folder, paths in files.items() for path in paths]
+    listed = spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema({"folder": pa.string(), "path": pa.string()})))
+    return listed.withColumn("file", F.substring_index("path", "/", -1))

@@ -1,13 +1,19 @@
-"""A data folder: one Parquet file or folder per layer, under a fixed name.
+"""A data folder: one file or folder per layer, under a fixed name that ends in its format.
 
 The named queries read such a folder. The jobs store their layers under the same names, so a lake is one.
+Bronze and Silver may have any of ``FORMATS``; the others are Parquet.
 """
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType
 
 from lateline import schemas
 from lateline.sources.bronze import BronzeTable
 from lateline.sources.file_table import FileTable
+from lateline.sources.files import StoragePath
+from lateline.sources.silver import SilverTable
+
+FORMATS = ("parquet", "orc", "avro", "delta")
 
 
 def snapshots(data_dir: str) -> FileTable:
@@ -25,19 +31,39 @@ def messages(data_dir: str) -> FileTable:
     return FileTable(f"{data_dir}/topic_messages.parquet", schemas.MESSAGE)
 
 
-def bronze(data_dir: str, file_format: str = "parquet") -> BronzeTable:
-    """Observations as they were sent."""
+def stored_format(data_dir: str) -> str:
+    """The format in which the folder has Bronze and Silver, or Parquet if it has neither."""
+    folder = StoragePath(SparkSession.active(), data_dir)
+    layers = ("bronze_observations", "bronze_backfilled", "silver_observations", "live/silver_observations")
+    found = [name for name in FORMATS if any((folder / f"{layer}.{name}").exists() for layer in layers)]
+    if "delta" in found:
+        return "delta"
+    if len(found) > 1:
+        raise ValueError(f"{data_dir} has layers in several formats: {', '.join(found)}")
+    return found[0] if found else FORMATS[0]
+
+
+def bronze(data_dir: str, file_format: str | None = None) -> BronzeTable:
+    """Observations as they were sent. Files cannot be moved into a Delta table, so its backfills are Parquet."""
+    file_format = file_format or stored_format(data_dir)
+    plain_format = "parquet" if file_format == "delta" else file_format
     return BronzeTable(
         streamed=FileTable(f"{data_dir}/bronze_observations.{file_format}", schemas.BRONZE, (), file_format),
-        backfilled=FileTable(f"{data_dir}/bronze_backfilled.parquet", schemas.BRONZE),
+        backfilled=FileTable(f"{data_dir}/bronze_backfilled.{plain_format}", schemas.BRONZE, (), plain_format),
         compacted_path=f"{data_dir}/bronze_compacted",
     )
 
 
-def silver(data_dir: str, file_format: str = "parquet") -> FileTable:
-    """Cleaned observations."""
-    path = f"{data_dir}/silver_observations.{file_format}"
-    return FileTable(path, schemas.SILVER, ("delay_category",), file_format)
+def silver(data_dir: str, file_format: str | None = None) -> FileTable:
+    """Cleaned observations. A Delta table replaces its rows in one step by itself."""
+    file_format = file_format or stored_format(data_dir)
+    kind = FileTable if file_format == "delta" else SilverTable
+    return kind(f"{data_dir}/silver_observations.{file_format}", schemas.SILVER, ("delay_category",), file_format)
+
+
+def timetable(data_dir: str) -> FileTable:
+    """The planned calls of every scheduled trip."""
+    return FileTable(f"{data_dir}/timetable.parquet", schemas.TIMETABLE)
 
 
 def warehouse(data_dir: str) -> FileTable:

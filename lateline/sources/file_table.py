@@ -1,32 +1,36 @@
 """A table that is a plain folder of data files with a declared schema."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from lateline.sources.files import FreshFolder, StoragePath
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# On an object store a move is a copy by the store, during which the caller only waits.
+_MOVES_AT_ONCE = 32
 
 # By default a file stream ignores files a week older than the newest, which loses those that are copied in.
 _NEVER_TOO_OLD = "36500d"
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that cuts a backlog into micro-batches, by default a few tasks' worth for every core.
-
-    Unless the session says otherwise, a batch's files are looked up by a task per core and not one per file.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, None) or cores)
+    """A reader that cuts a backlog into micro-batches, by default a few tasks' worth for every core."""
     reader = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def any_of(folder: str, names: Iterable[str]) -> str:
+    """A pattern for some entries of a folder. A file stream takes one folder or pattern, and no list or file."""
+    return f"{folder}/{{{','.join(sorted(names))}}}"
 
 
 @dataclass(frozen=True)
@@ -46,28 +50,33 @@ class FileTable:
         StoragePath(spark, self.path).make_folder()
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All rows. The remains of an ``overwrite`` that has not finished do not pass for a table."""
+        self._require_whole(spark)
         return spark.read.load(self.path, self.file_format, self._read_schema).select(*self.schema.names)
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """Everything that is in the table, followed by whatever is added to it."""
-        path = self.path
-        if StoragePath(spark, path).is_file():
-            # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-            folder, slash, name = path.rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
-        reader = file_stream(spark, files_per_batch)
-        return reader.load(path, self.file_format, self._read_schema).select(*self.schema.names)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, including partitions that the new rows do not have."""
+        if not self.exists(spark):
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self.follow(spark, files_per_batch)
+
+    def follow(self, spark: SparkSession, files_per_batch: int | None = None, with_file_name: bool = False) -> DataFrame:
+        """Like ``stream``, also for a table that is yet to appear, and if wanted with the name of each row's ``file``."""
+        self._require_whole(spark)
+        path, stored = self.path, StoragePath(spark, self.path)
+        if stored.is_file() or not stored.exists():
+            folder, _, name = path.rpartition("/")
+            path = any_of(folder or ".", [name])
+        rows = file_stream(spark, files_per_batch).load(path, self.file_format, self._read_schema)
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file")
+        return rows.select(*self.schema.names, *([name] if with_file_name else []))
+
+    def overwrite(self, rows: DataFrame, verify: Callable[[DataFrame], object] | None = None) -> object:
+        """Replace the whole table, with all its partitions. Returns what ``verify`` makes of the stored rows."""
         (self._loads(rows.sparkSession) / "_overwritten").make_folder()
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
         (StoragePath(rows.sparkSession, self.path) / "_complete").make_folder()
-
-    def is_half_written(self, spark: SparkSession) -> bool:
-        """Whether an ``overwrite`` has removed the old rows, and with them its last mark, but not finished."""
-        is_marked = (StoragePath(spark, self.path) / "_complete").exists()
-        return (self._loads(spark) / "_overwritten").exists() and not is_marked
+        return verify and verify(self.read(rows.sparkSession))
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to the table, each row exactly once."""
@@ -96,8 +105,8 @@ class FileTable:
             staged.write_json({"folder": attempt.name})
         written = load / staged.read_json()["folder"]
         table.make_folder()
-        for name in written.data_files():
-            (written / name).move_to(table / name)
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(lambda name: (written / name).move_to(table / name), written.data_files()))
         loaded.make_folder()
         return True
 
@@ -114,6 +123,11 @@ class FileTable:
             return None
         return StructType(sorted(self.schema, key=lambda column: column.name in self.partition_by))
 
+    def _require_whole(self, spark: SparkSession) -> None:
+        """An ``overwrite`` first removes the old rows, and with them the mark of the one before."""
+        if (self._loads(spark) / "_overwritten").exists() and not StoragePath(spark, f"{self.path}/_complete").exists():
+            raise RuntimeError(f"the last overwrite of {self.path} has not finished")
+
     def _loads(self, spark: SparkSession) -> StoragePath:
         return StoragePath(spark, f"{self.path.rstrip('/')}.loads")
 

@@ -10,17 +10,19 @@ from pyspark.sql import SparkSession
 class StoragePath:
     """A file or folder on local disk, HDFS or an object store."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "StoragePath | None" = None):
+        """With a parent, the path is a name within it, which spares looking up the file system again."""
         self._spark = spark
-        self._text = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._text = f"{parent}/{path}" if parent else path
+        self._path_class = parent._path_class if parent else spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._path_class(self._text)
+        self._system = parent._system if parent else self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "StoragePath":
-        return StoragePath(self._spark, f"{self._text}/{name}")
+        return StoragePath(self._spark, name, parent=self)
 
     def absolute(self) -> str:
         """The full path with its scheme. The catalog would resolve a relative one against its own folder."""
@@ -39,6 +41,10 @@ class StoragePath:
         """The bytes of the file, or of everything below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def file_sizes(self) -> list[int]:
+        """The bytes of each visible file in the folder."""
+        return [status.getLen() for _, status in self._entries()]
+
     def names(self) -> list[str]:
         """The folder's entries, oldest first, without the hidden ones that Spark's readers skip too."""
         return [name for name, _ in self._entries()] if self.exists() else []

@@ -17,6 +17,7 @@ from lateline.session import no_rows
 from lateline.sources.files import FreshFolder, StoragePath
 
 _UNPARTITIONED = ""
+_BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -31,17 +32,24 @@ class Version:
 class VersionedTable:
     """With ``day_of``, rows are partitioned by the date of that column, which must not be null.
 
-    An update then rewrites only the days that it touches. Days are named by their ISO date. A reader has
-    the time of ``versions_kept`` updates to finish before the files under it may go.
+    An update then rewrites only the days that it touches. Days are named by their ISO date. A table
+    without a time can take hash buckets of ``bucket_of`` for its days. A reader has the time of
+    ``versions_kept`` updates to finish before the files under it may go.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, day_of: str | None = None, day_name: str = "day", versions_kept: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        day_of: str | None = None,
+        day_name: str = "day",
+        versions_kept: int = 20,
+        bucket_of: str | None = None,
     ):
         self._spark = spark
         self._path = path
-        self._day_of = day_of
-        self._day_name = day_name
+        self._day_of, self._bucket_of = day_of, bucket_of
+        self._day_name = "bucket" if bucket_of else day_name
         self._versions = StoragePath(spark, f"{path}/_versions")
         self._own_folders: list[FreshFolder] = []
         self._recently_used: deque[set[str]] = deque(maxlen=versions_kept)
@@ -51,9 +59,10 @@ class VersionedTable:
         return self._path
 
     def current(self) -> Version | None:
-        """The last complete version, if there is one."""
-        if self._version_file(self._number + 1).exists():
-            self._number = int(max(self._versions.names()).removesuffix(".json"))
+        """The last complete version, if there is one. The files of older versions may have been pruned."""
+        is_newest = self._version_file(self._number).exists() and not self._version_file(self._number + 1).exists()
+        if not is_newest and (names := self._versions.names()):
+            self._number = int(max(names).removesuffix(".json"))
             self._version = Version(**self._version_file(self._number).read_json())
         return self._version
 
@@ -85,7 +94,7 @@ class VersionedTable:
         """Write the rows, as they are distributed, without showing them to readers."""
         folder = FreshFolder(self._spark, self._path, "rows")
         self._own_folders.append(folder)
-        if self._day_of is None:
+        if not (self._day_of or self._bucket_of):
             rows.write.parquet(str(folder))
             folders = {_UNPARTITIONED: folder.name}
         else:
@@ -135,14 +144,15 @@ class VersionedTable:
         return self.merge(changes, combine)
 
     def _day(self) -> Column:
+        if self._bucket_of:
+            return F.pmod(F.xxhash64(self._bucket_of), F.lit(_BUCKETS)).cast("string")
         return F.col(self._day_of).cast("date").cast("string") if self._day_of else F.lit(_UNPARTITIONED)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """A small day goes to one task and so becomes one file; a large one is split over many."""
-        if self._day_of is None:
+        if not (self._day_of or self._bucket_of):
             return rows
-        dated = rows.withColumn(self._day_name, F.col(self._day_of).cast("date"))
-        return dated.hint("rebalance", self._day_name).drop(self._day_name)
+        return rows.withColumn(self._day_name, self._day()).hint("rebalance", self._day_name).drop(self._day_name)
 
     def _folders(self) -> dict[str, str]:
         return version.folders if (version := self.current()) else {}

@@ -2,7 +2,7 @@
 
 Without a limit on lateness, Spark's state store would have to hold a second copy of every record on the
 executors. Here the stored table itself is the state. Copies share their poll time, so a batch only has to
-look at the stored rows of the polls that it contains.
+open the stored hours that it contains, and shuffle the rows of its own polls.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +15,10 @@ from lateline.sources.file_table import FileTable
 from lateline.sources.files import StoragePath
 from lateline.streaming.runner import batch_name, start_stream
 
-# The partition of the records whose poll time is unreadable.
-_UNDATED = "1970-01-01"
+UNIQUE_RECORDS = "unique_records"
 
-# A live batch has few polls, and their times are pushed down to the files. A backlog reads whole days.
-_MAX_POLLS_IN_FILTER = 1000
+# Records whose poll time is unreadable are spread over this many partitions by a hash.
+_UNDATED_BUCKETS = 64
 
 
 def start_unique_records(bronze: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -27,41 +26,43 @@ def start_unique_records(bronze: DataFrame, lake: Lake, every: str | None = None
     spark, table = bronze.sparkSession, lake.unique_records
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        table.append_once(unseen_records(batch, table), batch_name(batch, batch_id))
+        batch.persist()
+        try:
+            table.append_once(unseen_records(batch, table), batch_name(batch, batch_id))
+        finally:
+            batch.unpersist()
 
     table.create(spark)
-    return start_stream(spark, bronze.writeStream.foreachBatch(append), lake.progress("unique_records"), every)
+    writer = bronze.select(*schemas.RECORD.names).writeStream.foreachBatch(append)
+    return start_stream(spark, writer, lake.progress(UNIQUE_RECORDS), every)
 
 
 def unseen_records(batch: DataFrame, table: FileTable) -> DataFrame:
-    """The distinct records of the batch that the table lacks, with the ``poll_date`` to store them under.
+    """The distinct records of the batch that the table lacks, with the ``poll_hour`` to store them under.
 
     The two sides meet in an aggregation and not in a join, so a flood of copies is combined before the shuffle.
     """
     fields = schemas.RECORD.names
     records = batch.select(*fields, F.lit(False).alias("is_stored"))
-    if folders := _stored_days(batch, table):
-        stored = batch.sparkSession.read.schema(schemas.RECORD).parquet(*folders).where(_of_same_polls(batch))
+    if folders := _stored_hours(batch, table):
+        polls = batch.select(F.col("ingested_at").alias("poll")).distinct()
+        stored = batch.sparkSession.read.schema(schemas.RECORD).parquet(*folders)
+        stored = stored.join(polls, F.col("ingested_at").eqNullSafe(F.col("poll")), "left_semi")
         records = records.unionByName(stored.withColumn("is_stored", F.lit(True)))
     unseen = records.groupBy(*fields).agg(F.max("is_stored").alias("is_stored")).where(~F.col("is_stored"))
-    return unseen.select(*fields, _poll_date()).hint("rebalance", "poll_date")
+    return unseen.select(*fields, _poll_hour()).hint("rebalance", "poll_hour")
 
 
-def _poll_date() -> Column:
-    """The date as the poll time spells it. All that matters is that copies agree on it."""
-    return F.coalesce(F.col("ingested_at").try_cast("date"), F.lit(_UNDATED).cast("date")).alias("poll_date")
+def _poll_hour() -> Column:
+    """The date and hour as the poll time spells them. All that matters is that copies agree on it."""
+    time = F.col("ingested_at").try_cast("timestamp_ntz")
+    bucket = F.pmod(F.xxhash64(*schemas.RECORD.names), F.lit(_UNDATED_BUCKETS))
+    hour = F.concat(time.cast("date").cast("string"), F.lit("T"), F.lpad(F.hour(time).cast("string"), 2, "0"))
+    return F.coalesce(hour, F.concat(F.lit("undated-"), bucket.cast("string"))).alias("poll_hour")
 
 
-def _stored_days(batch: DataFrame, table: FileTable) -> list[str]:
-    """The table's folders for the days of the batch. Naming them spares Spark a listing of all the others."""
-    stored = StoragePath(batch.sparkSession, table.path).names()
-    if not stored:
-        return []
-    folders = batch.select(F.concat(F.lit("poll_date="), _poll_date().cast("string")).alias("folder")).distinct()
-    return [f"{table.path}/{folder}" for (folder,) in folders.where(F.col("folder").isin(stored)).collect()]
-
-
-def _of_same_polls(batch: DataFrame) -> Column:
-    time = F.col("ingested_at")
-    polls = [text for (text,) in batch.select(time).dropna().distinct().head(_MAX_POLLS_IN_FILTER + 1)]
-    return F.lit(True) if len(polls) > _MAX_POLLS_IN_FILTER else time.isNull() | time.isin(polls)
+def _stored_hours(batch: DataFrame, table: FileTable) -> list[str]:
+    """The table's folders for the hours of the batch. Naming them spares a listing of all the others."""
+    root = StoragePath(batch.sparkSession, table.path)
+    folders = (root / f"poll_hour={hour}" for (hour,) in batch.select(_poll_hour()).distinct().collect())
+    return [str(folder) for folder in folders if folder.exists()]

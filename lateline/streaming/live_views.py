@@ -62,14 +62,17 @@ def start_route_windows(
 
 
 def start_stop_board(silver: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """The newest report for every stop and route, by poll time; ties go to the greatest delay, then trip."""
+    """The newest report for every stop and route, by poll time; ties go to the greatest delay, then trip.
+
+    The board is stored in hash buckets of the stop, and a batch rewrites only those that it changes.
+    """
     keys = ["stop_id", "route_id"]
     latest = F.max(F.struct("ingested_at", "delay_seconds", "trip_id"))
     changed = dated(silver).groupBy(*keys).agg(
         *(latest[name].alias(name) for name in ("trip_id", "delay_seconds", "ingested_at")),
         F.count("*").alias("observations"),
     )
-    table = lake.maintained(silver.sparkSession, STOP_BOARD)
+    table = lake.maintained(silver.sparkSession, STOP_BOARD, bucket_of="stop_id")
     table.create(changed.schema)
     return start_updates(changed, lambda rows, _: table.upsert(rows, keys), lake.progress(STOP_BOARD), every)
 

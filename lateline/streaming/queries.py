@@ -33,7 +33,8 @@ def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Bronze, and return each of its records once."""
     lake = Lake.scratch(spark)
-    dedup.start_unique_records(dataset.bronze(data_dir).stream(spark), lake).awaitTermination()
+    bronze = dataset.bronze(data_dir).stream(spark, lake.progress(dedup.UNIQUE_RECORDS))
+    dedup.start_unique_records(bronze, lake).awaitTermination()
     return lake.unique_records.read(spark).select(*schemas.RECORD.names)
 
 
@@ -75,6 +76,6 @@ def stream_severe_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of Bronze in which a route ran far later than Silver shows to be usual."""
     lake = Lake.scratch(spark)
-    history = dataset.silver(data_dir).read(spark)
-    live_views.start_alerts(dataset.bronze(data_dir).stream(spark), history, lake).awaitTermination()
+    bronze = dataset.bronze(data_dir).stream(spark, lake.progress(live_views.ALERTS))
+    live_views.start_alerts(bronze, dataset.silver(data_dir).read(spark), lake).awaitTermination()
     return lake.maintained(spark, live_views.ALERTS).read()

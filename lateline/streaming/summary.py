@@ -1,7 +1,8 @@
 """The summary mart, kept live with exact distinct counts, which Spark's streaming aggregates do not offer.
 
-The state has one small entry for each trip, route and stop, and one for the network's totals. A batch adds
-the ids that it sees for the first time to the stored counts, so no set of ids is ever gathered.
+The state has one small entry for each trip, route and stop, and one for the network's totals. The ids that a batch
+touches are added to a stored set, whose size is the distinct count. Adding an id twice changes nothing, so a batch
+may be run again, and the stream may even start over.
 """
 
 from functools import partial
@@ -15,47 +16,39 @@ from lateline.operators.staging import stage_silver
 from lateline.plans.lake import Lake
 from lateline.session import no_rows
 from lateline.sources.versioned import VersionedTable
-from lateline.streaming.runner import batch_name, start_updates
+from lateline.streaming.runner import start_updates
 
 SUMMARY = "summary"
 
 _NETWORK = "network"
+_KEY = ["kind", "id"]
 
 
 def start_summary(silver: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Replace the stored summary after every batch. It has its one row from the start."""
-    totals = marts.delay_totals(stage_silver(silver))
-    table = lake.maintained(silver.sparkSession, SUMMARY)
+    spark, totals = silver.sparkSession, marts.delay_totals(stage_silver(silver))
+    table, ids = lake.maintained(spark, SUMMARY), lake.maintained(spark, f"{SUMMARY}_ids", bucket_of="id")
+    entries = _state_entries(totals)
+    ids.create(entries.select(*_KEY).schema)
     if not table.exists():
-        table.replace(marts.delay_summary(no_rows(silver.sparkSession, totals.schema)))
-    return start_updates(_state_entries(totals), partial(_refresh, table), lake.progress(SUMMARY), every)
+        table.replace(marts.delay_summary(no_rows(spark, totals.schema)))
+    return start_updates(entries, partial(_refresh, table, ids), lake.progress(SUMMARY), every)
 
 
 def _state_entries(totals: DataFrame) -> DataFrame:
-    """Running totals per ``kind`` and ``id``, with ``is_new``: whether no earlier batch had that id.
-
-    Unlike ``dropDuplicates``, an aggregate combines the rows of a hot id before the shuffle. The clock stands
-    still within a micro-batch, so an id is new as long as all of its rows bear the same time.
-    """
-    stamped = totals.withColumns({_NETWORK: F.lit(""), "batch_time": F.current_timestamp()})
+    """Running totals per ``kind`` and ``id``. Unlike ``dropDuplicates``, this combines a hot id before the shuffle."""
     kinds = [_NETWORK, *marts.DISTINCT_COUNTS]
-    entries = stamped.unpivot([name for name in stamped.columns if name not in kinds], kinds, "kind", "id")
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return entries.groupBy("kind", "id").agg(is_new.alias("is_new"), *marts.added_totals())
-
-
-def _refresh(table: VersionedTable, changed: DataFrame, batch_id: int) -> None:
-    name, before = batch_name(changed, batch_id), table.read().first()
-    # A stream that starts over, without its saved progress, sees every id anew.
-    counted = {count: before[count] if batch_id else 0 for count in marts.DISTINCT_COUNTS.values()}
-    distinct = [
-        (F.count_if(F.col("is_new") & (F.col("kind") == kind)) + counted[count]).alias(count)
-        for kind, count in marts.DISTINCT_COUNTS.items()
-    ]
-    network = F.first(F.when(F.col("kind") == _NETWORK, F.struct("*")), ignorenulls=True)
-    figures = changed.agg(network.alias(_NETWORK), *distinct).select("*", f"{_NETWORK}.*")
-
-    # A batch without rows changes nothing, nor does one that is run again. Spark still needs both to be read.
-    draft = table.draft(marts.summary_figures(figures))
-    if table.notes().get("batch") != name and table.read(version=draft).first().total_records:
-        table.commit(draft, notes={"batch": name})
+    measures = [name for name in totals.columns if name not in kinds]
+    return marts.roll_up(totals.withColumn(_NETWORK, F.lit("")).unpivot(measures, kinds, *_KEY), *_KEY)
+
+
+def _refresh(table: VersionedTable, ids: VersionedTable, changed: DataFrame, _: int) -> None:
+    changed.persist()
+    try:
+        if changed.count():
+            ids.merge(changed.select(*_KEY).join(ids.read(), _KEY, "left_anti"), DataFrame.unionByName)
+            network = changed.where(F.col("kind") == _NETWORK).unionByName(ids.read(), allowMissingColumns=True)
+            distinct = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in marts.DISTINCT_COUNTS.items()]
+            table.replace(marts.summary_figures(network.agg(*marts.added_totals(), *distinct)))
+    finally:
+        changed.unpersist()

@@ -1,5 +1,8 @@
 """The batch jobs: what they store, what they report, and what happens when they run again or fail."""
 
+import os
+import shutil
+import uuid
 from dataclasses import replace
 from pathlib import Path
 
@@ -7,17 +10,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from lateline import schemas
+from lateline.named_queries import named_queries
 from lateline.operators import marts, sketches
 from lateline.operators.staging import stage_silver, to_export
-from lateline.plans import compaction, flows, gold, increments, loads
+from lateline.plans import compaction, flows, gold, increments, loads, migration
+from lateline.plans.lake import Lake
 from lateline.session import with_settings
 from lateline.sources import dataset
 from lateline.sources.catalog import WarehouseTable
-from lateline.sources.file_table import FileTable
+from lateline.sources.silver import SilverTable
 from lateline.sources.versioned import VersionedTable
+from lateline.sql_text import sql_of
 from tests.support.awkward import SILVER_ROWS
-from tests.support.compare import assert_same_rows, rows_of
-from tests.support.faults import crash, flaky
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.faults import INJECTED, crash, failing, flaky
 from tests.support.rows import at, bronze_row, frame, land, silver_frame, silver_row
 
 BRONZE_ROWS = [bronze_row(delay) for delay in (-30, 30, 90, 600, 9000, None)]
@@ -30,7 +36,8 @@ def bronze(spark):
 
 def lose_a_row(monkeypatch, owner, method):
     write = getattr(owner, method)
-    monkeypatch.setattr(owner, method, lambda table, rows: write(table, rows.where("NOT delay_seconds <=> 30")))
+    kept = "NOT delay_seconds <=> 30"
+    monkeypatch.setattr(owner, method, lambda table, rows, *more: write(table, rows.where(kept), *more))
 
 
 def test_a_rebuild_partitions_silver_and_reports_on_both_layers(spark, lake):
@@ -43,7 +50,7 @@ def test_a_rebuild_partitions_silver_and_reports_on_both_layers(spark, lake):
         silver_by_delayed={True: 2, False: 3},
         minute_quartiles=dict(min_minutes=-0.5, p25_minutes=0.0, p50_minutes=0.5, p75_minutes=1.5, max_minutes=10.0),
     )
-    assert len(list(Path(lake.silver.path).glob("delay_category=*"))) == 4
+    assert len(list(Path(lake.silver.path).rglob("delay_category=*"))) == 4
 
 
 def test_tasks_that_are_lost_and_repeated_neither_store_nor_count_a_row_twice(spark, lake, bronze):
@@ -53,7 +60,7 @@ def test_tasks_that_are_lost_and_repeated_neither_store_nor_count_a_row_twice(sp
     assert lake.silver.read(spark).count() == 8
 
 
-@pytest.mark.parametrize("writer", [(FileTable, "overwrite"), (WarehouseTable, "replace_rows")])
+@pytest.mark.parametrize("writer", [(SilverTable, "overwrite"), (WarehouseTable, "replace_rows")])
 def test_a_load_that_loses_a_row_ends_the_refresh(spark, lake, bronze, monkeypatch, writer):
     lose_a_row(monkeypatch, *writer)
     with pytest.raises(loads.LoadMismatch, match="minor"):
@@ -103,6 +110,44 @@ def test_an_increment_is_appended_to_silver_once(spark, lake, bronze):
     assert_same_rows(lake.silver.read(spark).select("delay_seconds"), zip([-30, 30, 30, 90, 600]))
 
 
+@pytest.mark.parametrize("rebuilt_from", [0, 2, 12])
+def test_an_increment_offered_again_after_a_rebuild_is_neither_lost_nor_doubled(spark, lake, rebuilt_from):
+    rows = BRONZE_ROWS * 2
+    increment = frame(spark, schemas.BRONZE, rows)
+    increments.append_to_silver(increment, "monday", lake)
+    loads.rebuild_silver(frame(spark, schemas.BRONZE, [bronze_row(7), *rows[:rebuilt_from]]), lake.silver)
+    assert [increments.append_to_silver(increment, "monday", lake) for _ in range(2)] == [rebuilt_from < 12, False]
+    assert_same_rows(lake.silver.read(spark).select("delay_seconds"), zip([7, *[-30, 30, 90, 600] * 2]))
+
+
+def test_no_query_sees_a_rebuild_that_broke_off_or_failed_its_verification(spark, lake, bronze, monkeypatch):
+    with pytest.raises(Exception, match=INJECTED):
+        lake.silver.overwrite(failing(silver_frame(spark, [silver_row()])))
+    with pytest.raises(FileNotFoundError, match="has not finished"):
+        dataset.silver(lake.root).read(spark)
+
+    lake.silver.overwrite(silver_frame(spark, [silver_row(7)]))
+    with crash(VersionedTable, "commit", after_calls=0):
+        loads.rebuild_silver(bronze, lake.silver)
+    lose_a_row(monkeypatch, SilverTable, "overwrite")
+    with pytest.raises(loads.LoadMismatch):
+        loads.rebuild_silver(bronze, lake.silver)
+    assert rows_of(dataset.silver(lake.root).read(spark).select("delay_seconds")) == [(7,)]
+
+
+def test_a_migrated_lake_has_the_same_rows_and_serves_queries_streams_and_compaction(spark, lake, awkward_dir):
+    source = Lake(awkward_dir)
+    for _ in range(2):
+        migration.migrate_lake(spark, source, replace(lake, table_format="orc"))
+    assert not list(Path(lake.root).rglob("*.parquet"))
+    assert_same_rows(lake.silver.read(spark), source.silver.read(spark))
+    for name in ("delayed_breakdown", "stream_baseline_alerts", "stream_stop_board"):
+        query = named_queries()[name]
+        assert_matches_sql(query(spark, lake.root), sql_of(query), awkward_dir)
+    compaction.compact_bronze(spark, lake.bronze)
+    assert_same_rows(lake.bronze.read(spark), source.bronze.read(spark))
+
+
 def test_an_older_report_never_replaces_a_newer_one(spark, lake):
     first = [silver_row(10, at(5)), silver_row(10, at(5), sequence=2)]
     second = [silver_row(99, at(4)), silver_row(20, at(5), sequence=2), silver_row(30, at(days=1))]
@@ -155,6 +200,35 @@ def test_compaction_splits_a_busy_date_into_files_of_about_the_target_size(spark
     assert max(file.stat().st_size for file in Path(lake.bronze.compacted_path).rglob("*.parquet")) < 120_000
 
 
+def test_compaction_goes_by_which_files_it_has_covered_and_not_by_their_times(spark, lake, tmp_path):
+    for _ in range(3):
+        land(lake.bronze.streamed, BRONZE_ROWS)
+    compaction.compact_bronze(spark, lake.bronze)
+    copy = Lake(str(shutil.copytree(lake.root, tmp_path / "a copy", copy_function=shutil.copy)))
+    assert copy.bronze.read(spark).count() == 18
+
+    land(copy.bronze.streamed, BRONZE_ROWS[:5])
+    for file in Path(copy.bronze.streamed.path).iterdir():
+        os.utime(file, (0, 0))
+    assert copy.bronze.read(spark).count() == 23
+    assert compaction.compact_bronze(spark, copy.bronze) == 5
+    assert copy.bronze.read(spark).count() == 23
+
+
+def test_each_date_is_sized_by_its_own_rows_and_full_files_are_not_rewritten(spark, lake):
+    wide = [bronze_row(trip="".join(uuid.uuid4().hex for _ in range(30))) for _ in range(1000)]
+    land(lake.bronze.streamed, wide + [bronze_row(n % 50, arrived=at(days=1)) for n in range(20_000)])
+    compaction.compact_bronze(spark, lake.bronze, target_bytes=200_000)
+    wide_files, narrow_files = files_per_date(spark, lake)
+    assert 4 <= wide_files <= 7 and narrow_files == 1
+
+    before = set(lake.bronze.compacted(spark).read().inputFiles())
+    land(lake.bronze.streamed, [bronze_row(), bronze_row(arrived=at(days=1))])
+    compaction.compact_bronze(spark, lake.bronze, target_bytes=200_000)
+    assert len(before - set(lake.bronze.compacted(spark).read().inputFiles())) == 1
+    assert files_per_date(spark, lake) == [wide_files + 1, 1] and lake.bronze.read(spark).count() == 21_002
+
+
 def test_a_compaction_that_loses_a_row_replaces_nothing(spark, lake, bronze, monkeypatch):
     land(lake.bronze.streamed, BRONZE_ROWS)
     lose_a_row(monkeypatch, VersionedTable, "draft")

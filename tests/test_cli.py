@@ -59,11 +59,16 @@ def test_the_remains_of_a_failed_rebuild_are_not_exported(spark, lake, run):
     assert run("export") == 0
     with pytest.raises(Exception, match=INJECTED):
         lake.silver.overwrite(failing(silver))
-    with pytest.raises(RuntimeError, match="has not finished"):
-        run("export")
+    assert run("export") == 0
     assert spark.read.parquet(lake.warehouse.location).count() == 1
 
 
+def test_a_migrated_lake_keeps_its_format_without_being_told(spark, lake, run, awkward_dir):
+    assert (run("migrate", awkward_dir, "--format", "orc"), run("clean")) == (0, 0)
+    assert all(file.endswith(".orc") for file in lake.silver.read(spark).inputFiles())
+    assert_matches_sql(lake.silver.read(spark).drop("processed_at"), sql_text("operators/cleaned_bronze"), awkward_dir)
+
+
 def test_a_published_mart_is_exported_for_a_dashboard(run, awkward_dir, tmp_path):
     assert run("refresh", "--source", awkward_dir) == 1, "unreadable poll times fail a check"
     assert run("show", gold.BY_HOUR, "--output", tmp_path / "hours", "--output-format", "csv") == 0

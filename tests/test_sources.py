@@ -11,7 +11,9 @@ from lateline import schemas
 from lateline.session import side_by_side, with_settings
 from lateline.sources import scratch
 from lateline.sources.archive import SnapshotArchive
+from lateline.sources.file_table import FileTable
 from lateline.sources.files import StoragePath
+from lateline.sources.silver import SilverTable
 from lateline.sources.topic import KafkaTopic, from_envelopes
 from lateline.sources.versioned import VersionedTable
 from tests.support.compare import assert_same_rows, rows_of
@@ -45,17 +47,43 @@ def test_overwriting_leaves_no_stale_partition_whatever_the_session_prefers(spar
     assert lake.silver.read(spark).schema == schemas.SILVER
 
 
-def test_an_append_that_broke_off_is_completed_without_doubling_rows(spark, lake):
-    increment = delays(spark, 0, 100, 1000)
+@pytest.mark.parametrize(("kind", "moves"), [(FileTable, 1), (FileTable, 3), (SilverTable, 0)])
+def test_an_append_that_broke_off_is_completed_without_doubling_rows(spark, lake, kind, moves):
+    table, increment = kind(lake.path("table"), schemas.SILVER, ("delay_category",)), delays(spark, 0, 100, 1000)
     with pytest.raises(Exception, match=INJECTED):
-        lake.silver.append_once(failing(increment), "day/1")
-    with crash(StoragePath, "move_to", after_calls=1):
-        lake.silver.append_once(increment, "day/1")
-    assert lake.silver.loads(spark) == []
-    assert lake.silver.append_once(increment, "day/1")
-    assert not lake.silver.append_once(increment, "day/1")
-    assert stored_delays(spark, lake.silver) == [0, 100, 1000]
-    assert lake.silver.loads(spark) == ["day/1"]
+        table.append_once(failing(increment), "day/1")
+    with crash(StoragePath, "move_to", after_calls=moves):
+        table.append_once(increment, "day/1")
+    assert table.loads(spark) == []
+    assert table.append_once(increment, "day/1")
+    assert not table.append_once(increment, "day/1")
+    assert stored_delays(spark, table) == [0, 100, 1000]
+    assert table.loads(spark) == ["day/1"]
+
+
+def test_a_plain_table_cannot_be_read_after_an_overwrite_that_broke_off(spark, lake):
+    table = FileTable(lake.path("table"), schemas.SILVER)
+    table.overwrite(delays(spark, 5))
+    with pytest.raises(Exception, match=INJECTED):
+        table.overwrite(failing(delays(spark, 7)))
+    with pytest.raises(RuntimeError, match="has not finished"):
+        table.read(spark)
+
+
+def test_silver_gives_back_an_empty_category(spark, lake):
+    lake.silver.overwrite(silver_frame(spark, [silver_row() | {"delay_category": ""}]))
+    assert rows_of(lake.silver.read(spark).select("delay_category")) == [("",)]
+
+
+def test_a_table_opens_and_is_followed_without_its_oldest_versions(spark, tmp_path):
+    writer, early_reader = VersionedTable(spark, str(tmp_path)), VersionedTable(spark, str(tmp_path))
+    writer.replace(entries(spark, (MONDAY, "a", 1)))
+    assert early_reader.exists()
+    for value in (2, 3):
+        writer.replace(entries(spark, (MONDAY, "a", value)))
+    for pruned in sorted((tmp_path / "_versions").glob("*.json"))[:2]:
+        pruned.unlink()
+    assert rows_of(VersionedTable(spark, str(tmp_path)).read()) == rows_of(early_reader.read()) == [(MONDAY, "a", 3)]
 
 
 def test_an_upsert_rewrites_only_the_days_that_it_touches(spark, lake):

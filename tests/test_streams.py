@@ -5,6 +5,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lateline import schemas
 from lateline.plans.compaction import compact_bronze
@@ -18,7 +19,18 @@ from lateline.streaming import dedup, episodes, ingest, live_views, snapshots, s
 from tests.support.awkward import TABLES
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.faults import crash
-from tests.support.rows import START, at, bronze_row, land, message, record, silver_frame, silver_row, write_rows
+from tests.support.rows import (
+    START,
+    at,
+    bronze_row,
+    frame,
+    land,
+    message,
+    record,
+    silver_frame,
+    silver_row,
+    write_rows,
+)
 from tests.support.wire import encode_feed, entity, event, stop_update
 
 FEED = encode_feed([entity("T1", "R1", [stop_update("S1", 1, event(-5)), stop_update("S2", 2, event(400))])])
@@ -65,12 +77,12 @@ def test_a_record_is_stored_once_across_batches_and_a_crash(spark, lake, awkward
     with crash(FileTable, "append_once", after_calls=2):
         dedup.start_unique_records(source.stream(spark, files_per_batch=1), lake).awaitTermination()
     dedup.start_unique_records(source.stream(spark), lake).awaitTermination()
-    stored = lake.unique_records.read(spark).drop("poll_date")
+    stored = lake.unique_records.read(spark).drop("poll_hour")
     assert_matches_sql(stored, sql_text("streaming/stream_dedup"), awkward_dir)
 
 
 def test_the_leftovers_of_a_killed_write_do_not_get_into_the_unique_records(spark, lake):
-    uncommitted = Path(lake.unique_records.path) / "_temporary" / "0" / "task_0" / "poll_date=2026-05-04"
+    uncommitted = Path(lake.unique_records.path) / "_temporary" / "0" / "task_0" / "poll_hour=2026-05-04T08"
     write_rows(uncommitted / "part-0.parquet", schemas.RECORD, [record()])
     source = inbox(lake, schemas.BRONZE)
     land(source, [bronze_row()])
@@ -82,7 +94,67 @@ def test_a_backlog_of_many_polls_is_deduplicated_too(spark, lake, sample_dir):
     table, backlog = lake.unique_records, dataset.bronze(sample_dir).read(spark)
     for name in ("first", "second"):
         table.append_once(dedup.unseen_records(backlog, table), name)
-    assert_matches_sql(table.read(spark).drop("poll_date"), sql_text("streaming/stream_dedup"), sample_dir)
+    assert_matches_sql(table.read(spark).drop("poll_hour"), sql_text("streaming/stream_dedup"), sample_dir)
+
+
+def test_a_batch_opens_only_the_stored_records_of_its_own_hours(spark, lake):
+    history = [bronze_row(time=at(30 * step)) for step in range(20)] + [bronze_row(n, "junk") for n in range(20)]
+    table = lake.unique_records
+    table.append_once(dedup.unseen_records(frame(spark, schemas.BRONZE, history), table), "history")
+    unseen = dedup.unseen_records(frame(spark, schemas.BRONZE, [history[19], history[-1], bronze_row(9, at(575))]), table)
+    assert len(table.read(spark).inputFiles()) > 20 and len(unseen.inputFiles()) == 2
+    assert rows_of(unseen.select("delay_seconds", "poll_hour")) == [(9, "2026-05-04T17")]
+
+
+def test_a_batch_rewrites_only_the_part_of_the_board_that_it_changes(spark, lake):
+    source, files = inbox(lake, schemas.SILVER), []
+    for stops in (range(100), [7]):
+        land(source, [silver_row(stop=str(stop)) for stop in stops])
+        live_views.start_stop_board(source.stream(spark), lake).awaitTermination()
+        files.append(set(lake.maintained(spark, live_views.STOP_BOARD).read().inputFiles()))
+    assert len(files[0]) == len(files[1]) > 20 and len(files[1] - files[0]) == 1
+
+
+def test_streams_get_streamed_backfilled_and_compacted_rows_once_each(spark, lake):
+    bronze, history, delays = lake.bronze, silver_frame(spark, [silver_row(10)]), iter(range(1000, 2000))
+
+    def add(*folders):
+        for folder in folders:
+            land(folder, [bronze_row(next(delays)) for _ in range(5)])
+
+    def counts():
+        dedup.start_unique_records(bronze.stream(spark, lake.progress(dedup.UNIQUE_RECORDS)), lake).awaitTermination()
+        live_views.start_alerts(bronze.stream(spark, lake.progress(live_views.ALERTS)), history, lake).awaitTermination()
+        return lake.unique_records.read(spark).count(), lake.maintained(spark, live_views.ALERTS).read().first()[2]
+
+    add(bronze.streamed, bronze.backfilled)
+    compact_bronze(spark, bronze)
+    next(Path(bronze.streamed.path).glob("*.parquet")).unlink()
+    add(bronze.streamed, bronze.backfilled)
+    assert counts() == (20, 20)
+    add(bronze.backfilled)
+    compact_bronze(spark, bronze)
+    add(bronze.streamed)
+    assert counts() == (30, 30)
+
+
+def test_a_stream_takes_in_a_backfill_that_begins_after_it_and_leaves_the_settings_alone(spark, lake):
+    settings = spark.conf.getAll
+    for delay, folder in enumerate((lake.bronze.streamed, lake.bronze.backfilled)):
+        land(folder, [bronze_row(delay)])
+        rows = lake.bronze.stream(spark, lake.progress(dedup.UNIQUE_RECORDS))
+        dedup.start_unique_records(rows, lake).awaitTermination()
+    assert lake.unique_records.read(spark).count() == 2
+    assert spark.conf.getAll == settings and not any("Discovery" in key for key in settings)
+
+
+def test_the_summary_counts_an_id_once_although_the_clock_stands_still(spark, lake, monkeypatch):
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(START))
+    source = inbox(lake, schemas.SILVER)
+    for stop in "aab":
+        land(source, [silver_row(stop=stop)])
+    summary.start_summary(source.stream(spark, files_per_batch=1), lake).awaitTermination()
+    assert rows_of(lake.maintained(spark, summary.SUMMARY).read())[0][:4] == (3, 1, 1, 2)
 
 
 def test_a_late_row_joins_two_episodes_across_midnight(spark, lake):
@@ -167,6 +239,8 @@ def test_bronze_gets_every_message_once_across_restarts_compaction_and_expiry(sp
             for expired in Path(lake.bronze.streamed.path).glob("*.parquet"):
                 expired.unlink()
     assert sizes == [2, 4, 4]
+    dedup.start_unique_records(lake.bronze.stream(spark, lake.progress(dedup.UNIQUE_RECORDS)), lake).awaitTermination()
+    assert lake.unique_records.read(spark).count() == 2
 
 
 def test_a_running_view_follows_a_silver_stream_that_starts_after_it(spark, lake):

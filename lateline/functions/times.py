@@ -9,6 +9,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lateline.functions.ratios import whole_quotient
+
 MICROS_PER_SECOND = 1_000_000
 
 _ISO_DATE_TIME = r"^ *\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
@@ -87,3 +89,18 @@ def as_duration(span: timedelta) -> str:
 def slot_of(time: Column, width: timedelta) -> Column:
     """The start of the slot of the given width that holds the time. Rows without a time are dropped."""
     return F.window(time, as_duration(width))["start"]
+
+
+def slot_number(time: Column, width: timedelta) -> Column:
+    """The number of the slot of the given width that holds the time, or null. Later times never have a lower one."""
+    return whole_quotient(seconds_between(_epoch(), time), max(1, int(width.total_seconds())))
+
+
+def slots_between(start: Column, end: Column, width: timedelta) -> Column:
+    """A row for the number of each slot that the span touches. A join on it turns a range of time into a key."""
+    return F.explode(F.sequence(slot_number(start, width), slot_number(end, width)))
+
+
+def plus_seconds(time: Column, seconds: Column) -> Column:
+    """The time so many whole seconds later."""
+    return time + seconds * F.lit(timedelta(seconds=1))

@@ -1,16 +1,23 @@
 """Calls and passages: what is left of the repeated polls once only the last word on each stop counts."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lateline.functions.times import slot_of
 from lateline.operators.observations import latest_per_call, located
+from lateline.operators.sessions import with_sessions
+from lateline.sources.scratch import as_scratch_table
 
+# A run of a trip lasts until the feed does not list it for longer than this.
+RUN_GAP = timedelta(minutes=30)
 
-def along_trip() -> WindowSpec:
-    """The calls of one trip on one day, in order. They are few, however often that trip was polled."""
-    return Window.partitionBy("trip_id", "poll_date").orderBy("stop_sequence")
+
+def along_trip(journey: str = "poll_date") -> WindowSpec:
+    """The calls of one trip on one day or run, in order. They are few, however often that trip was polled."""
+    return Window.partitionBy("trip_id", journey).orderBy("stop_sequence")
 
 
 def stop_calls(silver: DataFrame, *details: str) -> DataFrame:
@@ -18,12 +25,22 @@ def stop_calls(silver: DataFrame, *details: str) -> DataFrame:
     return latest_per_call(located(silver), "stop_id", *details)
 
 
-def passages(calls: DataFrame) -> DataFrame:
+def run_calls(silver: DataFrame, *details: str) -> DataFrame:
+    """Like ``stop_calls``, but with the number of the trip's ``run`` in place of the date, so also across midnight."""
+    time, latest = F.col("ingested_at"), F.struct("ingested_at", "delay_seconds", "stop_id", *details)
+    slotted = located(silver).withColumn("slot", slot_of(time, RUN_GAP)).groupBy("trip_id", "slot", "stop_sequence")
+    pieces = slotted.agg(F.min(time).alias("first_seen"), F.max(time).alias("last_seen"), F.max(latest).alias("latest"))
+    runs = with_sessions(as_scratch_table(pieces), "trip_id", RUN_GAP).withColumnRenamed("session", "run")
+    key = ("trip_id", "run", "stop_sequence")
+    return runs.groupBy(*key).agg(F.max("latest").alias("latest")).select(*key, "latest.*")
+
+
+def passages(calls: DataFrame, journey: str = "poll_date") -> DataFrame:
     """One row per move of a vehicle from a ``source`` stop to a different ``target`` stop, its next call.
 
     The other columns are those of the call that it leaves, and ``gain`` is what the delay grew by on the way.
     """
-    seconds, trip = F.col("delay_seconds").cast("bigint"), along_trip()
+    seconds, trip = F.col("delay_seconds").cast("bigint"), along_trip(journey)
     onward = {"target": F.lead("source").over(trip), "gain": F.lead(seconds).over(trip) - seconds}
     return calls.withColumnRenamed("stop_id", "source").withColumns(onward).where(F.col("source") != F.col("target"))
 

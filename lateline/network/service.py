@@ -1,98 +1,141 @@
-"""The service as passengers and timetable planners see it: punctuality, even spacing and running times."""
+"""The service as passengers and timetable planners see it: punctuality, even spacing and running times.
+
+All of it is counted by run, so that midnight neither doubles a call nor ends a trip. A delay of 0 is set apart,
+because the feed also sends it when it has no arrival.
+"""
 
 from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lateline.functions.delays import STANDARD_RULES
 from lateline.functions.ratios import percent
-from lateline.functions.times import as_duration, seconds_between, start_of_week
-from lateline.network.calls import passages, stop_calls
+from lateline.functions.times import as_duration, seconds_between, slot_of, start_of_week
+from lateline.network.calls import passages, run_calls
 from lateline.operators.hot_groups import exact_quantiles
+from lateline.operators.sessions import number_sessions
+from lateline.sources.scratch import as_scratch_table
 
 LONGEST_HEADWAY = timedelta(hours=1)
+POLLING_PAUSE = timedelta(minutes=5)
+
+_SEGMENT = ("route_id", "source", "target")
 
 
 def punctuality(silver: DataFrame, early_seconds: int = 60, late_seconds: int = 300) -> DataFrame:
-    """Per week and route, the calls that were early, within the tolerance, or late.
+    """Per week and route, the calls that were early, within the tolerance, late, or had a delay of 0.
 
-    The marts count an early vehicle as on time, although it leaves its passengers behind.
+    The share leaves out the last kind. The marts count an early vehicle as on time, although it leaves its
+    passengers behind.
     """
-    seconds = F.col("delay_seconds")
+    seconds = F.nullif("delay_seconds", F.lit(0))
     on_time = F.count_if(seconds.between(-early_seconds, late_seconds))
-    week = start_of_week(F.col("poll_date")).alias("week_start")
-    return stop_calls(silver, "route_id").groupBy(week, "route_id").agg(
+    week = start_of_week(F.col("ingested_at").cast("date")).alias("week_start")
+    return run_calls(silver, "route_id").groupBy(week, "route_id").agg(
         F.count("*").alias("calls"),
         F.count_if(seconds < -early_seconds).alias("early_calls"),
         on_time.alias("on_time_calls"),
         F.count_if(seconds > late_seconds).alias("late_calls"),
-        percent(on_time, F.count("*")).alias("on_time_pct"),
+        F.count_if(seconds.isNull()).alias("zero_delay_calls"),
+        percent(on_time, F.count(seconds)).alias("on_time_pct"),
     )
 
 
-def habitually_late(silver: DataFrame, min_days: int = 3, min_share: float = 0.75) -> DataFrame:
-    """The trips whose last call was delayed on most of their days, which points to the timetable and not to luck."""
+def habitually_late(silver: DataFrame, min_runs: int = 3, min_share: float = 0.75) -> DataFrame:
+    """The trips that end delayed on most of their runs, which points to the timetable and not to luck.
+
+    A run ends with the delay of its last call that has one.
+    """
     seconds = F.col("end_delay")
-    days = stop_calls(silver).groupBy("trip_id", "poll_date").agg(
-        F.max_by("delay_seconds", "stop_sequence").alias("end_delay")
-    )
-    trips = days.groupBy("trip_id").agg(
-        F.count("*").alias("days"),
-        F.count_if(STANDARD_RULES.is_delayed(seconds)).alias("late_days"),
+    last_delay = F.max_by("delay_seconds", F.when(F.col("delay_seconds") != 0, F.col("stop_sequence")))
+    runs = run_calls(silver).groupBy("trip_id", "run").agg(F.coalesce(last_delay, F.lit(0)).alias("end_delay"))
+    trips = runs.groupBy("trip_id").agg(
+        F.count("*").alias("runs"),
+        F.count_if(STANDARD_RULES.is_delayed(seconds)).alias("late_runs"),
         F.min(seconds).alias("min_end_delay_seconds"),
         F.avg(seconds).alias("avg_end_delay_seconds"),
     )
-    return trips.where((F.col("days") >= min_days) & (F.col("late_days") >= min_share * F.col("days")))
+    return trips.where((F.col("runs") >= min_runs) & (F.col("late_runs") >= min_share * F.col("runs")))
 
 
 def running_time_shortfalls(silver: DataFrame, hours_per_period: int = 3, min_passages: int = 5) -> DataFrame:
     """Per segment and period of the UTC day, the seconds that its timetable would have to add.
 
     The median gain would let half of the vehicles hold their time there, and the 85th percentile most of
-    them. A negative figure is slack that could be taken out.
+    them. A negative figure is slack that could be taken out. Passages with a delay of 0 at either end would
+    invent gains, and are only counted.
     """
     keys = ["from_stop_id", "to_stop_id", "period_start_hour"]
-    hour = F.hour("ingested_at")
-    gains = passages(stop_calls(silver)).select("source", "target", hour - hour % hours_per_period, "gain")
-    counts = gains.toDF(*keys, "value").groupBy(*keys, "value").count()
+    hour, delay, gain = F.hour("ingested_at"), F.col("delay_seconds"), F.col("gain")
+    measured = F.when((delay != 0) & (delay + gain != 0), gain)
+    gains = passages(run_calls(silver), "run").select("source", "target", hour - hour % hours_per_period, measured)
+    counts = as_scratch_table(gains.toDF(*keys, "value").groupBy(*keys, "value").count())
     fractions = {"p50_gain_seconds": Fraction(50, 100), "p85_gain_seconds": Fraction(85, 100)}
-    periods = exact_quantiles(counts, keys, fractions, band_width=3600).withColumnRenamed("group_size", "passages")
-    return periods.where(F.col("passages") >= min_passages)
+    periods = exact_quantiles(counts.dropna(), keys, fractions, band_width=3600).withColumnRenamed("group_size", "passages")
+    left_out = counts.where(F.col("value").isNull()).select(*keys, F.col("count").alias("zero_delay_passages"))
+    return periods.where(F.col("passages") >= min_passages).join(left_out, keys, "left").fillna(0, "zero_delay_passages")
 
 
-def spacing(silver: DataFrame, longest: timedelta = LONGEST_HEADWAY, bunched_seconds: int = 120) -> DataFrame:
-    """Per route, how evenly its vehicles follow each other, and the wait that uneven spacing adds.
+def spacing(
+    silver: DataFrame, longest: timedelta = LONGEST_HEADWAY, bunched_seconds: int = 120, pause: timedelta = POLLING_PAUSE
+) -> DataFrame:
+    """For every route, how evenly its vehicles follow each other, and the wait that uneven spacing adds.
 
-    A passenger who turns up at random is more likely to hit a long gap than a short one, and so waits
-    longer than half of the mean headway.
+    A passenger who turns up at random is more likely to hit a long gap than a short one, and so waits longer than
+    half of the mean headway. Two kinds of gaps between vehicles are only counted: ``service_breaks`` last
+    ``longest`` or more, and ``unobserved_gaps`` touch a pause in polling or the end of the data. A vehicle is taken
+    to pass a stop when the feed stops listing it, which says nothing if the feed itself has stopped.
     """
-    seconds, count = F.col("seconds"), F.sum("headways")
-    mean = F.sum(seconds * F.col("headways")) / count
-    wait = F.try_divide(F.sum(seconds * seconds * F.col("headways")), 2 * F.sum(seconds * F.col("headways")))
-    bunched = F.sum(F.when(seconds < bunched_seconds, F.col("headways")).otherwise(0))
-    return _headways(passages(stop_calls(silver, "route_id")), longest).groupBy("route_id").agg(
-        count.alias("headways"),
+    moves = passages(run_calls(silver, "route_id"), "run").groupBy(*_SEGMENT, "ingested_at")
+    moments = as_scratch_table(_with_stretch(moves.agg(F.count("*").alias("vehicles")), silver, pause))
+    all_gaps = moments.groupBy(*_SEGMENT).agg((F.sum("vehicles") - 1).alias("gaps")).select("route_id", "gaps")
+    rows = _short_gaps(moments, longest)
+    for more in (all_gaps, silver.select("route_id").distinct()):
+        rows = rows.unionByName(more, allowMissingColumns=True)
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0))
+
+    seconds, short = F.col("seconds"), F.col("short_gaps")
+    headways = F.when(F.col("is_observed"), short)
+    mean = F.try_divide(total(seconds * headways), total(headways))
+    wait = F.try_divide(total(seconds * seconds * headways), 2 * total(seconds * headways))
+    return rows.groupBy("route_id").agg(
+        total(headways).alias("headways"),
+        (total(F.col("gaps")) - total(short)).alias("service_breaks"),
+        (total(short) - total(headways)).alias("unobserved_gaps"),
         mean.alias("avg_headway_seconds"),
-        percent(bunched, count).alias("bunched_pct"),
+        percent(total(F.when(seconds < bunched_seconds, headways)), total(headways)).alias("bunched_pct"),
         wait.alias("avg_wait_seconds"),
         (wait - mean / 2).alias("excess_wait_seconds"),
     )
 
 
-def _headways(moves: DataFrame, longest: timedelta) -> DataFrame:
-    """So many ``headways`` of so many ``seconds`` between a route's vehicles on the same segment.
+def _with_stretch(moments: DataFrame, silver: DataFrame, pause: timedelta) -> DataFrame:
+    """Add the number of the unbroken ``stretch`` of polling, or null at its last poll. It is found per time slot."""
+    time = F.col("ingested_at")
+    slots = silver.withColumn("slot", slot_of(time, pause)).groupBy(F.lit("feed").alias("feed"), "slot")
+    slots = number_sessions(slots.agg(F.min(time).alias("first_seen"), F.max(time).alias("last_seen")), "feed", pause)
+    last_poll = F.max("last_seen").over(Window.partitionBy("session")).alias("last_poll")
+    placed = moments.withColumn("slot", slot_of(time, pause))
+    placed = placed.join(as_scratch_table(slots.select("slot", "session", last_poll)), "slot")
+    return placed.select(*moments.columns, F.when(time < F.col("last_poll"), F.col("session")).alias("stretch"))
+
+
+def _short_gaps(moments: DataFrame, longest: timedelta) -> DataFrame:
+    """So many ``short_gaps`` of so many ``seconds`` between a route's vehicles on the same segment.
 
-    A longer pause is a break in the service. Each vehicle is therefore compared within a sliding window of
-    twice that length, which spreads a busy segment over many tasks.
+    Each vehicle is compared within a sliding window of twice the longest gap, which spreads a busy segment over
+    many tasks.
     """
-    segment, time = ("route_id", "source", "target"), F.col("ingested_at")
-    moments = moves.groupBy(*segment, time).agg(F.count("*").alias("vehicles"))
+    time, stretch = F.col("ingested_at"), F.col("stretch")
     spans = moments.withColumn("span", F.window(time, as_duration(2 * longest), as_duration(longest))["start"])
-    since_last = seconds_between(F.lag(time).over(Window.partitionBy(*segment, "span").orderBy(time)), time)
-    gaps = spans.withColumn("seconds", since_last).where(time >= F.col("span") + F.lit(longest))
+    in_time = Window.partitionBy(*_SEGMENT, "span").orderBy(time)
+    since_last = {"seconds": seconds_between(F.lag(time).over(in_time), time), "same": F.lag(stretch).over(in_time) == stretch}
+    gaps = spans.withColumns(since_last).where(time >= F.col("span") + F.lit(longest))
     # Of the vehicles seen at the same moment, all but one follow without any gap.
-    both = F.stack(F.lit(2), "seconds", F.lit(1).cast("bigint"), F.lit(0).cast("bigint"), F.col("vehicles") - 1)
-    counted = gaps.select("route_id", both.alias("seconds", "headways"))
-    return counted.where((F.col("headways") > 0) & (F.col("seconds") < longest.total_seconds()))
+    first, others = ("seconds", F.lit(1).cast("bigint"), "same"), (F.lit(0).cast("bigint"), F.col("vehicles") - 1)
+    both = F.stack(F.lit(2), *first, *others, stretch.isNotNull()).alias("seconds", "short_gaps", "is_observed")
+    return gaps.select("route_id", both).where(F.col("seconds") < longest.total_seconds())

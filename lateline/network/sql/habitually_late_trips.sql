@@ -1,8 +1,10 @@
 WITH ends AS (
-    FROM ({{network/stop_calls}}) QUALIFY stop_sequence = max(stop_sequence) OVER (PARTITION BY trip_id, poll_date)
+    SELECT trip_id, coalesce(arg_max(delay_seconds, stop_sequence) FILTER (delay_seconds <> 0), 0) AS seconds
+    FROM ({{network/run_calls}})
+    GROUP BY trip_id, run
 )
-SELECT trip_id, count(*) AS days, count(*) FILTER (delay_seconds > 60) AS late_days,
-    min(delay_seconds) AS min_end_delay_seconds, avg(delay_seconds) AS avg_end_delay_seconds
+SELECT trip_id, count(*) AS runs, count(*) FILTER (seconds > 60) AS late_runs,
+    min(seconds) AS min_end_delay_seconds, avg(seconds) AS avg_end_delay_seconds
 FROM ends
 GROUP BY trip_id
-HAVING days >= 3 AND 4 * late_days >= 3 * days
+HAVING runs >= 3 AND 4 * late_runs >= 3 * runs

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from lateline.functions.delays import STANDARD_RULES
 from lateline.functions.ratios import percent
 from lateline.functions.times import seconds_between, slot_of
+from lateline.network.calls import RUN_GAP
 from lateline.operators.observations import CALL_KEY, dated, latest_per_call, located, sequenced
 from lateline.operators.sessions import number_sessions
 from lateline.sources.scratch import materialize
 
-RUN_GAP = timedelta(minutes=30)
-
 
 def runs(silver: DataFrame, gap: timedelta = RUN_GAP) -> DataFrame:
     """One row per run of a trip, which lasts until its polls pause for longer than ``gap``.

@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 from statistics import fmean
 
+import pytest
+
 from lateline import schemas
 from lateline.network import knock_on, queries, segments, trips
 from lateline.operators import graphs
@@ -67,6 +69,22 @@ def plain_nearest_origins(edges, origins):
     return {node: min(found) for node, found in grouped(ways).items()}
 
 
+@pytest.fixture
+def tiny_tasks(monkeypatch):
+    """Nodes with more than two links count as hubs."""
+    monkeypatch.setattr(graphs, "_LINKS_PER_TASK", 2)
+
+
+def test_salting_hubs_changes_no_result(spark, tiny_tasks):
+    weights = {edge: 1 + spoke for spoke in range(1, 7) for edge in ((0, spoke), (spoke, 9))} | {(20, 21): 1}
+    edges = frame(spark, "source int, target int, weight bigint, length int", [(*edge, n, 1) for edge, n in weights.items()])
+    assert_same_rows(graphs.page_rank(edges, 2), plain_page_rank(weights, 2))
+    expected = [(node, origin, hops) for node, (hops, origin) in plain_nearest_origins(weights, [0]).items()]
+    assert_same_rows(graphs.nearest_origins(edges, frame(spark, "node int", [(0,)])), expected)
+    members = grouped((component, node) for node, component in rows_of(graphs.connected_components(edges)))
+    assert sorted(map(sorted, members.values())) == [[*range(7), 9], [20, 21]]
+
+
 def test_stop_centrality(spark, awkward_dir):
     moves = (pair for journey in journeys() for pair in pairwise(journey))
     weights = Counter((a, b) for (a, delay), (b, _) in moves if a != b and delay > 60)

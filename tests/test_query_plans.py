@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lateline.named_queries import named_queries
+from lateline.network import calls, service
 from lateline.operators import cleaning, feed, messages, staging
 from lateline.session import with_settings
 from lateline.sources import dataset
@@ -64,7 +65,6 @@ def test_the_worst_stops_need_one_combined_shuffle_and_no_full_sort(spark, awkwa
     [
         "delay_change_history",
         "estimate_error_by_lead",
-        "headway_regularity",
         "knock_on_delays",
         "route_daily_trend",
         "route_day_anomalies",
@@ -77,3 +77,12 @@ def test_observations_are_combined_before_any_window_and_never_paired(spark, awk
     before_first_shuffle = plan.rpartition("Exchange")[2]
     assert "partial_" in before_first_shuffle
     assert "Join" not in plan and "SinglePartition" not in plan and plan.count("FileScan") == 1
+
+
+def test_headways_combine_observations_before_every_shuffle_and_join_only_on_keys(spark, awkward_dir, plan_of, monkeypatch):
+    for module in (calls, service):
+        monkeypatch.setattr(module, "as_scratch_table", lambda rows: rows)
+    plan = plan_of(QUERIES["headway_regularity"](spark, awkward_dir))
+    *above_scans, _ = plan.split("FileScan")
+    assert above_scans and all("partial_" in part.rpartition("Exchange")[2] or "functions=[]" in part for part in above_scans)
+    assert "NestedLoop" not in plan and "Cartesian" not in plan

@@ -13,12 +13,12 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateline.functions.ratios import percent
 from lateline.functions.times import slot_of
-from lateline.models.offsets import Level, OffsetModel, median
+from lateline.models.offsets import Level, OffsetModel
 from lateline.network.calls import along_trip, stop_calls
 from lateline.operators.graphs import connected_components
 from lateline.operators.observations import CALL_KEY
@@ -77,11 +77,25 @@ def _reported_calls(silver: DataFrame, slot_width: timedelta) -> DataFrame:
 
 
 def _compared_with_normal(calls: DataFrame, model_path: str) -> DataFrame:
-    """Add each call's ``excess`` over the normal delay, and its route's normal scatter ``sigma``."""
-    normal = OffsetModel.fit(calls, F.col("delay_seconds"), _LEVELS, median, F.count("*"), f"{model_path}/delay")
-    scored = normal.score(calls).withColumn("excess", F.col("delay_seconds") - F.col("estimate"))
-    scatter = OffsetModel.fit(scored, F.abs("excess"), [_ROUTE], median, F.count("*"), f"{model_path}/scatter")
-    return scatter.score(scored).withColumn("sigma", F.col("estimate") * _MAD_TO_SIGMA)
+    """Add each call's ``excess`` over the normal delay, and its route's normal scatter ``sigma``.
+
+    The calls are read once for fitting, into counts whose number follows the network and not the calendar.
+    """
+    counts = as_scratch_table(calls.groupBy("route_id", "stop_id", "hour_of_day", "delay_seconds").count())
+    delay, evidence = F.col("delay_seconds"), F.sum("count")
+    normal = OffsetModel.fit(counts, delay, _LEVELS, _counted_median, evidence, f"{model_path}/delay")
+
+    def with_excess(rows: DataFrame) -> DataFrame:
+        return normal.score(rows).withColumn("excess", delay - F.col("estimate"))
+
+    residuals = with_excess(counts)
+    scatter = OffsetModel.fit(residuals, F.abs("excess"), [_ROUTE], _counted_median, evidence, f"{model_path}/scatter")
+    return scatter.score(with_excess(calls)).withColumn("sigma", F.col("estimate") * _MAD_TO_SIGMA)
+
+
+def _counted_median(seconds: Column) -> Column:
+    """Exact, in whole seconds. Plausible delays have few of those, which bounds the memory that a group needs."""
+    return F.percentile(F.rint(seconds), 0.5, F.col("count"))
 
 
 def _abnormal_calls(calls: DataFrame, rules: DisruptionRules) -> DataFrame:

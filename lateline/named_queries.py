@@ -11,6 +11,7 @@ from lateline.operators import queries as operators
 from lateline.plans import queries as plans
 from lateline.reports import queries as reports
 from lateline.streaming import queries as streaming
+from lateline.timetable import queries as timetable
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -19,7 +20,7 @@ def named_queries() -> dict[str, Query]:
     """Every query under its function's name."""
     return {
         name: function
-        for module in (streaming, plans, operators, reports, network, models)
+        for module in (streaming, plans, operators, reports, network, timetable, models)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -40,11 +40,11 @@ def stratified_sample(
     through = start + F.sum("copies").over(in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     taken = whole_quotient(through, step) - whole_quotient(through - F.col("copies"), step)
     chosen = counted.join(bands, ["stratum", "band"]).withColumn("taken", taken).where(F.col("taken") > 0)
-    return _repeat(chosen, "taken").select(*rows.columns)
+    return repeat_rows(chosen, "taken").select(*rows.columns)
 
 
-def _repeat(rows: DataFrame, times: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row in chunks, so that no array grows with the number of copies."""
     chunk = F.lit(_COPIES_PER_CHUNK)
     chunks = rows.withColumn("remaining", F.explode(F.sequence(times, F.lit(1), -chunk)))
-    return chunks.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("remaining", chunk))))
+    return chunks.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("remaining", chunk)))).select(*rows.columns)

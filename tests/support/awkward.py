@@ -7,7 +7,7 @@ import random
 from datetime import datetime, timedelta
 
 from lateline import schemas
-from tests.support.rows import bronze_row, message, record, silver_row, warehouse_row
+from tests.support.rows import bronze_row, message, planned_call, record, silver_row, warehouse_row
 from tests.support.wire import encode_feed, entity, event, stop_update
 
 # Both sides of every threshold.
@@ -116,6 +116,17 @@ def _snapshots(feeds: list[dict]) -> list[dict]:
     return [dict(snapshot_id=n, content=content, fetched_at=time) for n, (content, time) in enumerate(good + bad)]
 
 
+def _timetable(rows: list[dict]) -> list[dict]:
+    """A plan near the observations, with calls on every limit, untimed and repeated ones, and trips that never ran."""
+    calls = []
+    for row in rows:
+        time, trip = row["time"] or _EVENINGS[0], _sometimes(row["trip"] or "t4", "", "cancelled", "hot")
+        offset = timedelta(minutes=_sometimes(_pick((0, 2, 5)), 30, -30, 60, -120, 400), seconds=-_pick((0, row["delay"])))
+        day = (time - timedelta(hours=3)).date() + timedelta(_sometimes(0, 1))
+        calls.append(planned_call(_sometimes(time + offset, None), trip, row["route"], row["stop"], row["sequence"] or 0, day))
+    return calls
+
+
 _OBSERVATIONS = _observations()
 _FEEDS = _feeds(_OBSERVATIONS)
 SILVER_ROWS = [silver_row(**row) for row in _OBSERVATIONS]
@@ -127,4 +138,5 @@ TABLES = {
     "bronze_observations": (schemas.BRONZE, _bronze(_OBSERVATIONS)),
     "silver_observations": (schemas.SILVER, SILVER_ROWS),
     "warehouse_observations": (schemas.WAREHOUSE, _warehouse(_OBSERVATIONS)),
+    "timetable": (schemas.TIMETABLE, _timetable(_OBSERVATIONS)),
 }

@@ -59,6 +59,10 @@ def warehouse_row(delay=0, time=START, **fields) -> dict:
     return row | {name: str(row[name]) for name in ("is_delayed", "ingested_at", "processed_at")}
 
 
+def planned_call(time=START, trip="T1", route="R1", stop="S1", sequence=1, day=START.date()) -> dict:
+    return dict(zip(schemas.TIMETABLE.names, (trip, day, route, sequence, stop, time)))
+
+
 def frame(spark: SparkSession, schema: StructType | str, rows: list[dict] | list[tuple]) -> DataFrame:
     """A DataFrame of dicts or tuples. It goes through Arrow, so no Python worker has to start."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -62,7 +62,7 @@ class Codes:
         return np.where(self.signs, scale, -scale) @ (others.low[:, None] + others.step[:, None] * others.levels).T
 
     def deviations(self, others: "Codes", product: float) -> np.ndarray:
-        """For each of these vectors, a bound on its estimates' standard error where the truth is ``product`` or more."""
+        """For each vector, a bound on its estimates' standard error where the truth is ``product`` or more."""
         from_signs = (1 - self.factor**2) * (1 - product**2) / (self.signs.shape[1] - 1)
         return np.sqrt(from_signs + others.step.max(initial=0) ** 2 / 4) / self.factor
 

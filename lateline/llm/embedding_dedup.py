@@ -99,7 +99,7 @@ def _tiles(codes: DataFrame, block_size: int) -> DataFrame:
 
 
 def _doubtful_pairs(tiles: DataFrame, bands: np.ndarray, threshold: float, confidence: float) -> DataFrame:
-    """The vectors of each tile that may have a link, with a bit for each ``partners`` among them in the order of ids."""
+    """The vectors of each tile that may have a link. ``partners`` has a bit for each of them, in the order of ids."""
 
     def estimate(tile: pa.Table) -> Columns:
         tile = tile.sort_by("id")

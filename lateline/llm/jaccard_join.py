@@ -134,7 +134,7 @@ def _pairs_across(probes: DataFrame) -> DataFrame:
 
     Only cells that can belong to the smaller set of a pair are looked up, and pairs within a side are never formed.
     """
-    listed = probes.where(F.col("size") <= F.col("partner_size")).select("token", "side", "group", "size", "partner_size")
+    listed = probes.where("size <= partner_size").select("token", "side", "group", "size", "partner_size")
     listed = listed.toDF("token", "far_side", "other", "far_size", "far_partner_size")
     fits = (F.col("far_size") <= F.col("partner_size")) & (F.col("size") <= F.col("far_partner_size"))
     sides = listed.groupBy("token", "far_side").agg(

@@ -76,7 +76,8 @@ def mix_sources(
     weights = weights({one.source: one.group_size for one in sources}) if callable(weights) else weights
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
-    sources = sorted((one for one in sources if weights.get(one.source)), key=lambda one: (one.source or "", one.stream))
+    sources = [one for one in sources if weights.get(one.source)]
+    sources.sort(key=lambda one: (one.source is not None, one.source))
 
     turns = fair_turns(whole_shares([weights[one.source] for one in sources]))
     quotas = _quotas(turns, [-(-one.group_size // block_chars) for one in sources], slots)
@@ -139,13 +140,13 @@ def _plan_tables(
 
 def _pieces(placed: DataFrame, block_chars: int) -> DataFrame:
     """A row for each epoch and block in which a text lies, as far as its source's ``budget`` of characters goes."""
-    offset, budget, begin = F.col("offset"), F.col("budget"), F.col("begin")
+    offset, budget, begin, source_size = map(F.col, ("offset", "budget", "begin", "group_size"))
 
     def numbers(first: Column, last: Column, unit: Column | int) -> Column:
         return F.explode(F.sequence(whole_quotient(first, unit), whole_quotient(last, unit)))
 
-    epochs = placed.where(offset < budget).withColumn("epoch", numbers(F.lit(0), budget - 1 - offset, placed.group_size))
-    epochs = epochs.withColumn("begin", F.col("epoch") * F.col("group_size") + offset)
+    epochs = placed.where(offset < budget).withColumn("epoch", numbers(F.lit(0), budget - 1 - offset, source_size))
+    epochs = epochs.withColumn("begin", F.col("epoch") * source_size + offset)
     stop, block_begin = F.least(begin + F.col("size"), budget), F.col("block") * block_chars
     return epochs.withColumn("block", numbers(begin, stop - 1, block_chars)).withColumns(
         {

@@ -76,7 +76,8 @@ class SetGroup:
             size = end - start
             prefix = order[np.sort(ranks[start:end])[: size * (below - above) // below + 1]]
             partners = (size - np.arange(len(prefix))) * (above + below) // above - size
-            smallest[prefix], largest[prefix] = np.minimum(smallest[prefix], size), np.maximum(largest[prefix], partners)
+            smallest[prefix] = np.minimum(smallest[prefix], size)
+            largest[prefix] = np.maximum(largest[prefix], partners)
         return smallest, largest
 
     def _qualifying(self, common: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:

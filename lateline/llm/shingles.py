@@ -26,10 +26,8 @@ _SEVERAL = 0
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct shingles. A text of fewer words is one shingle, or none."""
     words = spaced_words(texts)
-    grams = words.grams(size)
-    return [
-        distinct(grams[start : max(end - size + 1, min(start + 1, end))]) for start, end in pairwise(words.bounds.tolist())
-    ]
+    grams, spans = words.grams(size), pairwise(words.bounds.tolist())
+    return [distinct(grams[start : max(end - size + 1, min(start + 1, end))]) for start, end in spans]
 
 
 def screened_sets(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
@@ -108,4 +106,5 @@ def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray
 
 def _add_up(bucket: pa.Table) -> Columns:
     holders = pa.array(unpack(bucket["holders"], np.int64)[0]).dictionary_encode()
-    return {"holder": holders.dictionary, "private": np.bincount(holders.indices, unpack(bucket["counts"], np.int32)[0])}
+    counts, _ = unpack(bucket["counts"], np.int32)
+    return {"holder": holders.dictionary, "private": np.bincount(holders.indices, counts)}

@@ -79,7 +79,8 @@ class _FoldedWords(Words):
     def vocabulary(self) -> pa.Array:
         written = self._coded.dictionary
         lines = pc.binary_join(pa.ListArray.from_arrays([0, len(written)], written), "\n")[0].as_py()
-        return pc.split_pattern(pa.array([unicodedata.normalize("NFKC", lines).casefold()]), "\n").values[: len(written)]
+        folded = unicodedata.normalize("NFKC", lines).casefold()
+        return pc.split_pattern(pa.array([folded]), "\n").values[: len(written)]
 
     @cached_property
     def hashes(self) -> np.ndarray:

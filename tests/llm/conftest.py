@@ -26,7 +26,7 @@ _ODD_ROWS = {
     ],
     "labels": [(0, 1, 1), (1, None, None), (None, 0, 1), (4, 1, 0), (4, 1, 0), (99, 0, 1)],
     "benchmark": [(None, None), (1, ""), (2, prose(20, "item")), (2, prose(20, "item"))],
-    "embeddings": [(0, None, None), (1, [], 0), (2, [1, None], 0), (3, [1, 2], None), (3, [1, 2], 1), (None, [1, 2], 0)],
+    "embeddings": [(0, None, None), (1, [], 0), (2, [1, None], 0), *[(3, [1, 2], None)] * 2, (None, [1, 2], 0)],
 }
 
 

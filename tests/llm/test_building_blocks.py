@@ -88,7 +88,8 @@ def test_a_task_sees_a_bounded_slice_at_a_time_and_every_text_whole(spark):
     def measure(texts):
         return {"own": [len(text) for text in texts.to_pylist()], "company": [len(texts)] * len(texts)}
 
-    measured = tasks.with_results(documents(spark, ["x" * n for n in sizes]).coalesce(1), measure, "own int, company int")
+    docs = documents(spark, ["x" * size for size in sizes]).coalesce(1)
+    measured = tasks.with_results(docs, measure, "own int, company int")
     assert by_id(measured, "own") == sizes
     assert max(by_id(measured, "company")) == 2
 

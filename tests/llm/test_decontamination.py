@@ -1,6 +1,7 @@
 """The search for benchmark items against a comparison of every item with every text. All items are made up."""
 
 import random
+from functools import partial
 
 import pytest
 
@@ -27,10 +28,8 @@ def plain_search(item, words):
 def test_exactly_the_items_within_their_budget_are_found_in_one_block_or_several(spark, block_bytes):
     chance, vocabulary = random.Random(5), made_up_words(5, "few")
     tests = [chance.choices(vocabulary, k=chance.randint(8, 30)) for _ in range(12)]
-    texts = [
-        chance.choices(vocabulary, k=n % 7) + edited(chance.choice(tests), n % 9, n) + chance.choices(vocabulary, k=n % 5)
-        for n in range(200)
-    ]
+    filler = partial(chance.choices, vocabulary)
+    texts = [filler(k=n % 7) + edited(chance.choice(tests), n % 9, n) + filler(k=n % 5) for n in range(200)]
     distances = [[(number, plain_search(item, words)) for number, item in enumerate(tests)] for words in texts]
     expected = [[(n, distance) for n, distance in own if distance <= len(tests[n]) // 5] for own in distances]
     assert 50 < sum(map(bool, expected)) < 180

@@ -65,7 +65,7 @@ def test_a_crowd_larger_than_a_block_copies_and_a_chain_give_every_link_once(spa
 
 def test_odd_vectors_and_ids_and_a_pair_exactly_on_the_threshold(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
-    rows = [*enumerate(unusable), (20, [3e-200, 4e-200]), (21, [3e200, 4e200]), (21, [3e200, 4e200]), (None, [3.0, 4.0])]
+    rows = [*enumerate(unusable), (20, [3e-200, 4e-200]), *[(21, [3e200, 4e200])] * 2, (None, [3.0, 4.0])]
     rows += [(30, [3.0, 4.0, 0.0]), (40, [1.0, 0.0, 0.0, 0.0, 0.0]), (41, [19.0, 5.0, 3.0, 2.0, 1.0])]
     expected = [(n, 0, n, True) for n in (*range(12), 30)] + [(20, 2, 20, True), *[(21, 2, 20, False)] * 2]
     expected += [(None, 0, None, True), (40, 1, 40, True), (41, 1, 40, False)]

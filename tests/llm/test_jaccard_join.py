@@ -32,7 +32,7 @@ def all_pairs(texts, threshold):
 
 
 def tangled_corpus():
-    """Families that drift apart, a crowd of near copies, shared boilerplate, and pairs on and just off the threshold."""
+    """Drifting families, a crowd of near copies, shared boilerplate, and pairs on and just off the threshold."""
     chance, texts = random.Random(6), []
     for family in range(25):
         words = made_up_words(chance.randint(6, 120), family)
@@ -40,12 +40,15 @@ def tangled_corpus():
             texts.append(words := edited(words, chance.randrange(4), (family, step)))
     texts += [edited(made_up_words(90, "crowd"), n % 4, n) for n in range(120)]
     texts += [made_up_words(40, "boilerplate") + made_up_words(n % 20, ("own", n)) for n in range(60)]
-    texts += [made_up_words(length, seed) for seed, lengths in enumerate([(34, 44), (33, 44)], 100) for length in lengths]
-    texts = [*map(" ".join, texts), None, None, "", " \n", "One\ttwo", "one two ", "one  twó", "ONE TWÓ", "a a a a a a a"]
+    texts += [made_up_words(length, seed) for seed, length in [(100, 34), (100, 44), (101, 33), (101, 44)]]
+    short = [None, None, "", " \n", "One\ttwo", "one two ", "one  twó", "ONE TWÓ", "a a a a a a a"]
+    texts = [*map(" ".join, texts), *short]
     return chance.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize(("threshold", "group_size", "count_links"), [(0.75, 4, False), (0.75, 7, True), (0.5, 256, False)])
+@pytest.mark.parametrize(
+    ("threshold", "group_size", "count_links"), [(0.75, 4, False), (0.75, 7, True), (0.5, 256, False)]
+)
 def test_components_and_links_equal_those_of_all_pairs(spark, threshold, group_size, count_links):
     texts = tangled_corpus()
     found = similarity_classes(documents(spark, texts), threshold, group_size=group_size, count_links=count_links)

@@ -79,7 +79,7 @@ def _meetings(served: DataFrame) -> DataFrame:
     lower = blocks.select("stop_id", block, F.explode(F.sequence(block, last_block)), "route_id").toDF(*keys, "one")
     upper = blocks.select("stop_id", F.explode(F.sequence(F.lit(0), block)), block, "route_id").toDF(*keys, "other")
     expected = served.groupBy("stop_id").count().select(F.col("count") * F.col("count") / 2)
-    met = _expanding_join(lower, upper, keys, expected).where((F.col("low") < F.col("high")) | (lower.one < upper.other))
+    met = _expanding_join(lower, upper, keys, expected).where("low < high OR one < other")
     return met.select(F.least("one", "other").alias("route_a"), F.greatest("one", "other").alias("route_b"))
 
 

@@ -73,13 +73,17 @@ def running_time_shortfalls(silver: DataFrame, hours_per_period: int = 3, min_pa
     gains = passages(run_calls(silver), "run").select("source", "target", hour - hour % hours_per_period, measured)
     counts = as_scratch_table(gains.toDF(*keys, "value").groupBy(*keys, "value").count())
     fractions = {"p50_gain_seconds": Fraction(50, 100), "p85_gain_seconds": Fraction(85, 100)}
-    periods = exact_quantiles(counts.dropna(), keys, fractions, band_width=3600).withColumnRenamed("group_size", "passages")
+    periods = exact_quantiles(counts.dropna(), keys, fractions, band_width=3600)
+    periods = periods.withColumnRenamed("group_size", "passages").where(F.col("passages") >= min_passages)
     left_out = counts.where(F.col("value").isNull()).select(*keys, F.col("count").alias("zero_delay_passages"))
-    return periods.where(F.col("passages") >= min_passages).join(left_out, keys, "left").fillna(0, "zero_delay_passages")
+    return periods.join(left_out, keys, "left").fillna(0, "zero_delay_passages")
 
 
 def spacing(
-    silver: DataFrame, longest: timedelta = LONGEST_HEADWAY, bunched_seconds: int = 120, pause: timedelta = POLLING_PAUSE
+    silver: DataFrame,
+    longest: timedelta = LONGEST_HEADWAY,
+    bunched_seconds: int = 120,
+    pause: timedelta = POLLING_PAUSE,
 ) -> DataFrame:
     """For every route, how evenly its vehicles follow each other, and the wait that uneven spacing adds.
 
@@ -133,7 +137,8 @@ def _short_gaps(moments: DataFrame, longest: timedelta) -> DataFrame:
     time, stretch = F.col("ingested_at"), F.col("stretch")
     spans = moments.withColumn("span", F.window(time, as_duration(2 * longest), as_duration(longest))["start"])
     in_time = Window.partitionBy(*_SEGMENT, "span").orderBy(time)
-    since_last = {"seconds": seconds_between(F.lag(time).over(in_time), time), "same": F.lag(stretch).over(in_time) == stretch}
+    time_before, stretch_before = F.lag(time).over(in_time), F.lag(stretch).over(in_time)
+    since_last = {"seconds": seconds_between(time_before, time), "same": stretch_before == stretch}
     gaps = spans.withColumns(since_last).where(time >= F.col("span") + F.lit(longest))
     # Of the vehicles seen at the same moment, all but one follow without any gap.
     first, others = ("seconds", F.lit(1).cast("bigint"), "same"), (F.lit(0).cast("bigint"), F.col("vehicles") - 1)

@@ -3,7 +3,8 @@ WITH polls AS (
         coalesce(lead(ingested_at) OVER (ORDER BY ingested_at) > ingested_at + INTERVAL 5 MINUTE, true) AS is_last
     FROM (SELECT DISTINCT ingested_at FROM silver_observations WHERE ingested_at IS NOT NULL)
 ), stretches AS (
-    SELECT ingested_at, CASE WHEN NOT is_last THEN sum(is_last::INT) OVER (ORDER BY ingested_at) END AS stretch FROM polls
+    SELECT ingested_at, CASE WHEN NOT is_last THEN sum(is_last::INT) OVER (ORDER BY ingested_at) END AS stretch
+    FROM polls
 ), gaps AS (
     SELECT route_id, (epoch_us(ingested_at) - lag(epoch_us(ingested_at)) OVER segment) // 1000000 AS gap,
         CASE WHEN stretch = lag(stretch) OVER segment AND gap < 3600 THEN gap END AS headway

@@ -1,6 +1,7 @@
 -- The last word on each call of each run. A run lasts until its trip is not listed for over half an hour.
 WITH marked AS (
-    SELECT *, ingested_at - INTERVAL 30 MINUTE > lag(ingested_at) OVER (PARTITION BY trip_id ORDER BY ingested_at) AS is_new
+    SELECT *,
+        ingested_at - INTERVAL 30 MINUTE > lag(ingested_at) OVER (PARTITION BY trip_id ORDER BY ingested_at) AS is_new
     FROM ({{operators/located_rows}})
 ), numbered AS (
     SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY trip_id ORDER BY ingested_at) AS run FROM marked

@@ -109,7 +109,7 @@ def _rows_and_bytes_per_day(folders: list[DataFrame]) -> tuple[Counter, Counter]
 
 
 def _write_to_size(table: VersionedTable, rows: DataFrame, counts: Counter, sizes: Counter, target: int) -> list[_Part]:
-    """Only writing shows how well a date compresses. One whose files miss the target is written again by its true size."""
+    """Only writing shows how well a date compresses. If its files miss the target, it is written again."""
     done, misfits = [], []
     for _ in range(1 + _CORRECTIONS):
         if sizes:

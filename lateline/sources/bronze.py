@@ -53,7 +53,7 @@ class BronzeTable:
         if not start.exists():
             start.write_json(asdict(self.compacted(spark).current() or Version({}, {})))
         version = Version(**start.read_json())
-        followed = {name: table.follow(spark, with_file_name=bool(version.notes)) for name, table in self._appended}
+        followed = {name: table.follow(spark, with_file=bool(version.notes)) for name, table in self._appended}
         parts = [self._uncovered(rows, name, version) for name, rows in followed.items()]
         if version.folders:
             folders = any_of(self.compacted_path, version.folders.values())
@@ -92,7 +92,10 @@ class BronzeTable:
         return {name: table for name, table in self._appended if table.exists(spark)}
 
     def _covered(self, spark: SparkSession, version: Version) -> DataFrame:
-        return spark.read.schema("folder string, file string").parquet(f"{self.compacted_path}/{version.notes[_COVERED]}")
+        if _COVERED not in version.notes:
+            raise ValueError(f"{self.compacted_path} does not name the files that it covers")
+        names = f"{self.compacted_path}/{version.notes[_COVERED]}"
+        return spark.read.schema("folder string, file string").parquet(names)
 
     def _uncovered(self, rows: DataFrame, folder: str, version: Version) -> DataFrame:
         if not version.notes:

@@ -60,8 +60,8 @@ class FileTable:
             raise FileNotFoundError(f"no table at {self.path}")
         return self.follow(spark, files_per_batch)
 
-    def follow(self, spark: SparkSession, files_per_batch: int | None = None, with_file_name: bool = False) -> DataFrame:
-        """Like ``stream``, also for a table that is yet to appear, and if wanted with the name of each row's ``file``."""
+    def follow(self, spark: SparkSession, files_per_batch: int | None = None, with_file: bool = False) -> DataFrame:
+        """Like ``stream``, also for a table that is yet to appear, and optionally with each row's ``file``."""
         self._require_whole(spark)
         path, stored = self.path, StoragePath(spark, self.path)
         if stored.is_file() or not stored.exists():
@@ -69,7 +69,7 @@ class FileTable:
             path = any_of(folder or ".", [name])
         rows = file_stream(spark, files_per_batch).load(path, self.file_format, self._read_schema)
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file")
-        return rows.select(*self.schema.names, *([name] if with_file_name else []))
+        return rows.select(*self.schema.names, *([name] if with_file else []))
 
     def overwrite(self, rows: DataFrame, verify: Callable[[DataFrame], object] | None = None) -> object:
         """Replace the whole table, with all its partitions. Returns what ``verify`` makes of the stored rows."""

@@ -27,7 +27,8 @@ def unseen_trips(timetable: DataFrame, silver: DataFrame) -> DataFrame:
 def _never_seen(trips: DataFrame, polled: DataFrame) -> DataFrame:
     """A trip is watched for at least a slot's length, so each slot's first and last sighting stand for all."""
     time = F.col("time")
-    slots = polled.groupBy("trip_id", slot_number(time, LEAD + LAG)).agg(F.array(F.min(time), F.max(time)).alias("ends"))
+    ends = F.array(F.min(time), F.max(time)).alias("ends")
+    slots = polled.groupBy("trip_id", slot_number(time, LEAD + LAG)).agg(ends)
     sightings = slots.select("trip_id", F.explode("ends").alias("time")).withColumn("seen", time)
     events = trips.withColumn("time", F.col("scheduled_start") - LEAD).unionByName(sightings, allowMissingColumns=True)
     ahead = events.withColumn("next_seen", F.min("seen").over(Window.partitionBy("trip_id").orderBy(time.desc())))

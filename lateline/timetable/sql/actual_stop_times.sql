@@ -14,10 +14,12 @@ WITH calls AS (
         PARTITION BY calls.trip_id, service_date, calls.stop_sequence ORDER BY ingested_at DESC, own DESC
     ) = 1
 ), carried AS (
-    SELECT *, last_value(own IGNORE NULLS) OVER (PARTITION BY trip_id, service_date ORDER BY stop_sequence) AS delay_seconds
+    SELECT *,
+        last_value(own IGNORE NULLS) OVER (PARTITION BY trip_id, service_date ORDER BY stop_sequence) AS delay_seconds
     FROM reported
 )
 SELECT * EXCLUDE (own),
-    CASE WHEN own IS NOT NULL THEN 'reported' WHEN delay_seconds IS NOT NULL THEN 'carried' ELSE 'unknown' END AS source,
+    CASE WHEN own IS NOT NULL THEN 'reported' WHEN delay_seconds IS NOT NULL THEN 'carried' ELSE 'unknown'
+    END AS source,
     scheduled_arrival + to_seconds(delay_seconds) AS actual_arrival
 FROM carried

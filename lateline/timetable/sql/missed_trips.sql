@@ -6,7 +6,9 @@ WITH trips AS (
     GROUP BY ALL
 )
 SELECT *, (
-    SELECT count(DISTINCT ingested_at) FROM silver_observations WHERE ingested_at BETWEEN scheduled_start AND scheduled_end
+    SELECT count(DISTINCT ingested_at)
+    FROM silver_observations
+    WHERE ingested_at BETWEEN scheduled_start AND scheduled_end
 ) AS feed_polls
 FROM trips
 WHERE NOT EXISTS (

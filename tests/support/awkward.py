@@ -121,9 +121,11 @@ def _timetable(rows: list[dict]) -> list[dict]:
     calls = []
     for row in rows:
         time, trip = row["time"] or _EVENINGS[0], _sometimes(row["trip"] or "t4", "", "cancelled", "hot")
-        offset = timedelta(minutes=_sometimes(_pick((0, 2, 5)), 30, -30, 60, -120, 400), seconds=-_pick((0, row["delay"])))
+        minutes = _sometimes(_pick((0, 2, 5)), 30, -30, 60, -120, 400)
+        offset = timedelta(minutes=minutes, seconds=-_pick((0, row["delay"])))
         day = (time - timedelta(hours=3)).date() + timedelta(_sometimes(0, 1))
-        calls.append(planned_call(_sometimes(time + offset, None), trip, row["route"], row["stop"], row["sequence"] or 0, day))
+        planned = _sometimes(time + offset, None)
+        calls.append(planned_call(planned, trip, row["route"], row["stop"], row["sequence"] or 0, day))
     return calls
 
 

@@ -77,7 +77,8 @@ def tiny_tasks(monkeypatch):
 
 def test_salting_hubs_changes_no_result(spark, tiny_tasks):
     weights = {edge: 1 + spoke for spoke in range(1, 7) for edge in ((0, spoke), (spoke, 9))} | {(20, 21): 1}
-    edges = frame(spark, "source int, target int, weight bigint, length int", [(*edge, n, 1) for edge, n in weights.items()])
+    rows = [(*edge, weight, 1) for edge, weight in weights.items()]
+    edges = frame(spark, "source int, target int, weight bigint, length int", rows)
     assert_same_rows(graphs.page_rank(edges, 2), plain_page_rank(weights, 2))
     expected = [(node, origin, hops) for node, (hops, origin) in plain_nearest_origins(weights, [0]).items()]
     assert_same_rows(graphs.nearest_origins(edges, frame(spark, "node int", [(0,)])), expected)

@@ -79,10 +79,11 @@ def test_observations_are_combined_before_any_window_and_never_paired(spark, awk
     assert "Join" not in plan and "SinglePartition" not in plan and plan.count("FileScan") == 1
 
 
-def test_headways_combine_observations_before_every_shuffle_and_join_only_on_keys(spark, awkward_dir, plan_of, monkeypatch):
+def test_headways_combine_observations_first_and_join_only_on_keys(spark, awkward_dir, plan_of, monkeypatch):
     for module in (calls, service):
         monkeypatch.setattr(module, "as_scratch_table", lambda rows: rows)
     plan = plan_of(QUERIES["headway_regularity"](spark, awkward_dir))
     *above_scans, _ = plan.split("FileScan")
-    assert above_scans and all("partial_" in part.rpartition("Exchange")[2] or "functions=[]" in part for part in above_scans)
+    first_stages = [part.rpartition("Exchange")[2] for part in above_scans]
+    assert first_stages and all("partial_" in stage or "functions=[]" in stage for stage in first_stages)
     assert "NestedLoop" not in plan and "Cartesian" not in plan

@@ -85,7 +85,8 @@ def test_missed_polls_are_whole_minutes_less_one_also_across_days(spark):
 def test_lag_is_exact_may_be_negative_and_respects_offsets(spark):
     rows = [bronze_row(arrived=at(seconds / 60)) for seconds in (-2, 30, 30.000001)] + [bronze_row(time="junk")]
     rows.append(bronze_row(time="2026-05-04T09:00:00+01:00", arrived=at(0.025)))
-    assert_same_rows(feed_health.transport_lag(frame(spark, schemas.BRONZE, rows)), [(START, 4, 1, 1.5, *[30.000001] * 2)])
+    found = feed_health.transport_lag(frame(spark, schemas.BRONZE, rows))
+    assert_same_rows(found, [(START, 4, 1, 1.5, 30.000001, 30.000001)])
 
 
 def test_a_row_is_late_from_the_end_of_its_hour(spark):

@@ -101,7 +101,8 @@ def test_a_batch_opens_only_the_stored_records_of_its_own_hours(spark, lake):
     history = [bronze_row(time=at(30 * step)) for step in range(20)] + [bronze_row(n, "junk") for n in range(20)]
     table = lake.unique_records
     table.append_once(dedup.unseen_records(frame(spark, schemas.BRONZE, history), table), "history")
-    unseen = dedup.unseen_records(frame(spark, schemas.BRONZE, [history[19], history[-1], bronze_row(9, at(575))]), table)
+    batch = frame(spark, schemas.BRONZE, [history[19], history[-1], bronze_row(9, at(575))])
+    unseen = dedup.unseen_records(batch, table)
     assert len(table.read(spark).inputFiles()) > 20 and len(unseen.inputFiles()) == 2
     assert rows_of(unseen.select("delay_seconds", "poll_hour")) == [(9, "2026-05-04T17")]
 
@@ -123,8 +124,9 @@ def test_streams_get_streamed_backfilled_and_compacted_rows_once_each(spark, lak
             land(folder, [bronze_row(next(delays)) for _ in range(5)])
 
     def counts():
-        dedup.start_unique_records(bronze.stream(spark, lake.progress(dedup.UNIQUE_RECORDS)), lake).awaitTermination()
-        live_views.start_alerts(bronze.stream(spark, lake.progress(live_views.ALERTS)), history, lake).awaitTermination()
+        one, other = (bronze.stream(spark, lake.progress(name)) for name in (dedup.UNIQUE_RECORDS, live_views.ALERTS))
+        dedup.start_unique_records(one, lake).awaitTermination()
+        live_views.start_alerts(other, history, lake).awaitTermination()
         return lake.unique_records.read(spark).count(), lake.maintained(spark, live_views.ALERTS).read().first()[2]
 
     add(bronze.streamed, bronze.backfilled)

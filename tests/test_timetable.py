@@ -28,14 +28,15 @@ def test_a_trip_is_missed_unless_seen_in_its_window_and_polls_count_across_midni
     start, end = 950, 970
     seen = {"first": start - 60, "last": end + 120, "early": start - 60 - MICROSECOND, "late": end + 120 + MICROSECOND}
     calls = [planned_call(at(minute), trip, sequence=minute) for trip in seen for minute in (start, end, end)]
-    rows = [silver_row(time=at(minute), trip=trip) for trip, minute in seen.items()] + [silver_row(time=None, trip="late")]
+    rows = [silver_row(time=at(minute), trip=trip) for trip, minute in seen.items()]
+    rows += [silver_row(time=None, trip="late")]
     rows += [silver_row(time=at(minute), trip="") for minute in (start - 1, start, start, 960, end, end + 1)]
     found = missed.unseen_trips(plan(spark, calls), silver_frame(spark, rows))
     assert_same_rows(found, [(trip, START.date(), "R1", at(start), at(end), 2, 3) for trip in ("early", "late")])
 
 
 def test_an_unnamed_observation_takes_the_nearest_trip_once_its_delay_is_allowed_for(spark):
-    calls = [planned_call(at(0), "b"), planned_call(at(0), "b"), planned_call(at(20), "a"), planned_call(at(9), "c", sequence=2)]
+    calls = [*[planned_call(at(0), "b")] * 2, planned_call(at(20), "a"), planned_call(at(9), "c", sequence=2)]
     cases = [(600, at(19), 1, "b", 2), (0, at(10), 1, "a", 2), (0, at(10), None, "c", 3), (0, at(10), 0, "c", 3)]
     cases += [(0, at(50), 1, "a", 1), (0, at(50 + MICROSECOND), 1, None, 0), *[(0, None, 1, None, 0)] * 2]
     rows = [silver_row(delay, time, trip="", sequence=sequence) for delay, time, sequence, *_ in cases]
@@ -45,7 +46,8 @@ def test_an_unnamed_observation_takes_the_nearest_trip_once_its_delay_is_allowed
 
 
 def test_a_connection_is_the_first_call_in_reach_and_is_missed_by_less_than_two_minutes(spark):
-    onward = [("soon", "B", 1), ("kept", "B", 2), ("later", "B", 9), ("lost", "C", 30), ("unseen", "D", 5), ("far", "E", 31)]
+    onward = [("soon", "B", 1), ("kept", "B", 2), ("later", "B", 9)]
+    onward += [("lost", "C", 30), ("unseen", "D", 5), ("far", "E", 31)]
     calls = [planned_call(at(-5), "feeder", "A", "start"), planned_call(at(0), "feeder", "A", "hub", 2)]
     for trip, route, minute in onward:
         calls += [planned_call(at(minute), trip, route, "hub"), planned_call(at(90), trip, route, trip, 2)]

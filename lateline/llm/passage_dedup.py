@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateline.llm.arrays import pack, row_of, run_bounds
+from lateline.llm.arrays import pack, ranges, row_of, run_bounds
 from lateline.llm.chaining import Match, align_chain, chain_matches
 from lateline.llm.tasks import Columns, map_batches, map_texts, save_step, unused_name, with_results
 from lateline.llm.words import Words, spaced_words
@@ -33,7 +33,8 @@ def remove_repeated_passages(
 
     Words stand between ASCII white space, with A to Z in lower case. Any ``2 * seed_words - 1`` equal words in a row
     hold a common seed, and one seed is enough to find a passage. It is looked for in the first document that has
-    that seed, which keeps its copy. A text that only repeats itself is left alone.
+    that seed, which keeps its copy; if each seed first occurs in a text with too little of the passage, it stays.
+    A text that only repeats itself is left alone.
 
     Adds ``n_words``, ``n_removed_words`` and ``passages``, in place of any columns of these names. A passage has
     ``start`` and ``end`` in code points of the original text, ``n_words``, ``edits``, the ``source_id`` and the
@@ -77,7 +78,19 @@ def seed_places(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     # Where a text stutters all runs tie, and one seed for each stretch of words is enough.
     rows = row_of(words.bounds, places)
     places = places[run_bounds(grams[places], rows, (places - words.bounds[rows]) // size)[:-1]]
-    return places, grams[places]
+    return _with_numbered_repeats(places, grams[places], row_of(words.bounds, places))
+
+
+def _with_numbered_repeats(places: np.ndarray, seeds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A seed that a text repeats is also sown with its count so far.
+
+    A line that is repeated many times over then finds a text that does so too, and not only the first that has it.
+    """
+    order = np.lexsort((seeds, rows))
+    lengths = np.diff(run_bounds(seeds[order], rows[order]))
+    counts = ranges(np.zeros_like(lengths), lengths)
+    again = order[counts > 0]
+    return np.append(places, places[again]), np.append(seeds, seeds[again] + counts[counts > 0])
 
 
 def _seeds(rows: DataFrame, size: int) -> DataFrame:

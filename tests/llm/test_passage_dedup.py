@@ -74,6 +74,12 @@ def test_edited_copies_are_found_and_traced_to_their_source(spark):
     assert all(any(one["source_id"] == 0 and one["edits"] <= 6 for one in own) for own in by_id(found, "passages")[1:])
 
 
+def test_a_line_repeated_over_and_over_is_found_although_its_first_text_has_it_only_twice(spark):
+    line = prose(10, "line") + "\n"
+    found = remove_repeated_passages(documents(spark, [line * 2, line * 8, line * 7]))
+    assert by_id(found, "n_removed_words") == [0, 0, 70]
+
+
 def test_odd_rows_long_texts_and_texts_that_only_repeat_themselves(spark):
     shared, long_text, echo = prose(60, "shared"), prose(80_000, "long"), " ".join([prose(60, "echo")] * 3)
     rows = [(None, shared), (0, None), (1, ""), (2, echo), (3, f"{long_text} {shared}"), (4, "ha " * 500)]

@@ -43,6 +43,11 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
 
 
+def is_shortlisted(lot: Column, wanted: int, rows: Column) -> Column:
+    """Whether a 64-bit hash is among the lowest of so many: surely the ``wanted`` lowest, and about as many again."""
+    return lot / 2.0**64 + 0.5 <= F.try_divide(F.lit(2 * wanted + 50), rows)
+
+
 def unused_name() -> str:
     """A name for a working column that no column of the caller's has."""
     return f"_{uuid.uuid4().hex}"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lateline.llm.arrays import pack, row_numbers, unpack
 from lateline.llm.boosting import BoostedTrees, Calibration, fit_calibration, fit_trees
-from lateline.llm.tasks import Columns, map_texts, save_step, whole_text, with_results
+from lateline.llm.tasks import Columns, is_shortlisted, map_texts, save_step, whole_text, with_results
 from lateline.llm.toxicity_features import FEATURES, INSULTS, Lexicon, Profile
 from lateline.llm.words import spaced_words
 
@@ -86,7 +86,8 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """``family, fold, toxic, text``. A family is the texts with the same least shingle, and one stands for all."""
     known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("int")).alias("toxic")).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    known, lot = save_step(known), F.xxhash64("doc_id")
+    chosen = known.where(is_shortlisted(lot, size, F.lit(known.count()))).orderBy(lot, "doc_id").limit(size)
     labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     families = with_results(labelled, _families, "family long").groupBy("family")
     firsts = families.agg(F.min(F.struct("doc_id", "toxic", "text")).alias("first"))

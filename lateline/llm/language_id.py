@@ -11,10 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateline.llm.tasks import Columns, save_step, whole_text, with_results
+from lateline.llm.tasks import Columns, is_shortlisted, save_step, whole_text, with_results
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -36,22 +36,24 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, sample_size: int = 500, dictionary_bytes: int = 128 * 1024) -> LanguageModel:
     """Build the dictionaries from excerpts of at most ``sample_size`` rows of each ``lang``.
 
-    The rows are chosen by a hash of ``doc_id`` and ``text``, and each task keeps only its own best before the
-    shuffle. Rows without a language or without a letter teach nothing, and equal excerpts count once. Without any
-    rows the model knows no language. More than ``MAX_LANGUAGES`` raise ``ValueError``.
+    The rows are chosen by a hash of ``doc_id`` and ``text``. Each language is first thinned to a few times the
+    sample, so one that has most of the rows brings no more than that to its task. Rows without a language or without
+    a letter teach nothing, and equal excerpts count once. Without any rows the model knows no language. More than
+    ``MAX_LANGUAGES`` raise ``ValueError``.
     """
-    usable = docs.select("doc_id", "lang", whole_text().alias("text")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
-    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1)))
-    excerpt = F.substring("text", start.cast("int"), F.lit(_EXCERPT_CHARACTERS))
-    drawn = usable.select("lang", F.xxhash64("doc_id", "text").alias("lot"), excerpt.alias("excerpt"))
-    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot", "excerpt")))
-    in_order = F.array_sort(F.collect_list(F.struct("rank", "excerpt")))["excerpt"]
-    samples = save_step(ranked.where(F.col("rank") <= sample_size).groupBy("lang").agg(in_order.alias("excerpts")))
-    if samples.count() > MAX_LANGUAGES:
+    labelled = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull())
+    sizes = save_step(labelled.groupBy("lang").count())
+    if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    return LanguageModel({lang: _dictionary(excerpts, dictionary_bytes) for lang, excerpts in samples.collect()})
+    drawn = labelled.join(F.broadcast(sizes), "lang").withColumn("lot", F.xxhash64("doc_id", "text"))
+    drawn = drawn.where(is_shortlisted(F.col("lot"), sample_size, F.col("count"))).withColumn("text", whole_text())
+
+    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1)))
+    excerpt = F.substring("text", start.cast("int"), F.lit(_EXCERPT_CHARACTERS)).alias("excerpt")
+    usable = drawn.where(F.col("text").rlike(r"\p{L}")).select("lang", "lot", excerpt)
+    first = F.slice(F.sort_array(F.collect_set(F.struct("lot", "excerpt"))), 1, sample_size)
+    samples = usable.groupBy("lang").agg(first["excerpt"]).collect()
+    return LanguageModel({lang: _dictionary(excerpts, dictionary_bytes) for lang, excerpts in samples})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float = 0.02) -> DataFrame:

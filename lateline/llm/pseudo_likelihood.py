@@ -9,6 +9,7 @@ copies are averaged in a tree on the executors. Only the vocabulary and one set
 
 import math
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +112,7 @@ def _untrained(texts: DataFrame, network: WindowNetwork, seed: int) -> MaskedMod
         return {"token": pa.concat_arrays([words.vocabulary, pa.array([""])]), "uses": counts}
 
     totals = map_texts(texts, count, "token string, uses long").groupBy("token").agg(F.sum("uses").alias("uses"))
-    uses = dict(totals.orderBy(F.desc("uses"), "token").limit(network.classes**2 - UNKNOWN).collect())
+    uses = _most_used(save_step(totals), network.classes**2 - UNKNOWN)
     unknown = uses.pop("", 0) - sum(uses.values())
     # In alphabetical order the tokens of a class share their first letters, and mostly their language.
     vocabulary = sorted(uses)
@@ -119,6 +120,14 @@ def _untrained(texts: DataFrame, network: WindowNetwork, seed: int) -> MaskedMod
     return MaskedModel(network, pa.array(vocabulary, pa.string()), network.initial_weights(counts, seed))
 
 
+def _most_used(totals: DataFrame, count: int) -> dict[str, int]:
+    """A histogram first tells how many uses it takes, so that the tasks need not each send their own best tokens."""
+    histogram = save_step(totals.groupBy("uses").count()).orderBy(F.desc("uses")).limit(count).collect()
+    reached = zip(histogram, accumulate(tokens for _, tokens in histogram))
+    least = next((row.uses for row, tokens in reached if tokens >= count), 0)
+    return dict(totals.where(F.col("uses") >= least).orderBy(F.desc("uses"), "token").limit(count).collect())
+
+
 def _train_round(part: DataFrame, shards: int, model: MaskedModel, mask_rate: float, seed: tuple) -> np.ndarray:
     network, start = model.network, model.weights
 

@@ -42,6 +42,15 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def session_beside(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A new session with this one's SQL settings over some defaults, for work that outlasts any block."""
+    beside = spark.newSession()
+    for key, value in {**defaults, **spark.conf.getAll}.items():
+        if beside.conf.isModifiable(key):
+            beside.conf.set(key, value)
+    return beside
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that a small one does not leave the cluster idle.
 

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lateline.functions.times import in_utc, parse_iso
+from lateline.session import session_beside
 from lateline.sources.file_table import file_stream
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_NAME = r"^.*/(-?\d+)_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)\.pb$"
 
@@ -26,7 +28,9 @@ class SnapshotArchive:
         return _as_snapshots(spark.read.load(self.path, "binaryFile", recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
+        """The stream has a session of its own, in which a batch's files are looked up by a task per core."""
+        own = session_beside(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+        reader = file_stream(own, files_per_batch).option("recursiveFileLookup", True)
         return _as_snapshots(reader.load(self.path, "binaryFile", _FILE_SCHEMA))
 
 

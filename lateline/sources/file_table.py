@@ -106,7 +106,7 @@ class FileTable:
         written = load / staged.read_json()["folder"]
         table.make_folder()
         with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-            list(pool.map(lambda name: (written / name).move_to(table / name), written.data_files()))
+            list(pool.map(lambda name: (written / name).move_to(table / name), written.entries_absent_from(table)))
         loaded.make_folder()
         return True
 

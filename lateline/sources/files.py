@@ -34,6 +34,9 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def is_empty(self) -> bool:
+        return not (self.exists() and self._system.listStatusIterator(self._path).hasNext())
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -49,19 +52,18 @@ class StoragePath:
         """The folder's entries, oldest first, without the hidden ones that Spark's readers skip too."""
         return [name for name, _ in self._entries()] if self.exists() else []
 
-    def data_files(self) -> Iterator[str]:
-        """The visible files at any depth, relative to this folder and oldest first within each folder."""
+    def entries_absent_from(self, other: "StoragePath") -> Iterator[str]:
+        """The relative paths whose moves would merge this folder into the other: new folders whole, else files."""
         for name, status in self._entries():
-            if status.isDirectory():
-                yield from (f"{name}/{below}" for below in (self / name).data_files())
+            if status.isDirectory() and (other / name).exists():
+                yield from (f"{name}/{below}" for below in (self / name).entries_absent_from(other / name))
             else:
                 yield name
 
     def move_to(self, target: "StoragePath") -> None:
-        """Rename without ever replacing something."""
+        """Rename into a folder that exists, without ever replacing something."""
         if target.exists():
             raise FileExistsError(str(target))
-        self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 

@@ -39,11 +39,11 @@ class SilverTable(FileTable):
     def overwrite(self, rows: DataFrame, verify: Callable[[DataFrame], object] | None = None) -> object:
         """Replace the table, but only once the new rows are written and ``verify`` has read them without raising."""
         spark, folder = rows.sparkSession, self._write(rows)
-        verdict = verify and verify(self._read_folders(spark, [folder]))
+        outcome = verify and verify(self._read_folders(spark, [folder]))
         versions = self._versions(spark)
         superseded = sorted({*versions.notes().get(_SUPERSEDED, ()), *self.loads(spark)})
         versions.commit(Version(self.schema.jsonValue(), {_REBUILD: folder}), notes={_SUPERSEDED: superseded})
-        return verdict
+        return outcome
 
     def append_once(self, rows: DataFrame, load_id: str) -> bool:
         """Append the rows unless a load of that name is in the table; tell whether any were appended.

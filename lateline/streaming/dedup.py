@@ -18,7 +18,7 @@ from lateline.streaming.runner import batch_name, start_stream
 UNIQUE_RECORDS = "unique_records"
 
 # Records whose poll time is unreadable are spread over this many partitions by a hash.
-_UNDATED_BUCKETS = 64
+_UNDATED_BUCKETS = 32
 
 
 def start_unique_records(bronze: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -26,8 +26,9 @@ def start_unique_records(bronze: DataFrame, lake: Lake, every: str | None = None
     spark, table = bronze.sparkSession, lake.unique_records
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         try:
+            if not StoragePath(spark, table.path).is_empty():
+                batch.persist()
             table.append_once(unseen_records(batch, table), batch_name(batch, batch_id))
         finally:
             batch.unpersist()
@@ -64,5 +65,7 @@ def _poll_hour() -> Column:
 def _stored_hours(batch: DataFrame, table: FileTable) -> list[str]:
     """The table's folders for the hours of the batch. Naming them spares a listing of all the others."""
     root = StoragePath(batch.sparkSession, table.path)
+    if root.is_empty():
+        return []
     folders = (root / f"poll_hour={hour}" for (hour,) in batch.select(_poll_hour()).distinct().collect())
     return [str(folder) for folder in folders if folder.exists()]

@@ -279,3 +279,4 @@ def test_a_backfill_loads_each_file_once_and_names_the_undecodable(spark, lake,
     assert_same_rows(loaded, [(-5, START, "on_time"), (400, START, "moderate")])
     [(path,)] = rows_of(lake.failed_snapshots.read(spark).select("path"))
     assert Path(path).name == "2_20260504T080100.pb"
+    assert not any("Discovery" in key for key in spark.conf.getAll)

@@ -1,24 +1,29 @@
-WITH RECURSIVE words AS (
-  SELECT doc_id, regexp_extract_all(
-    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
-  ) AS word
-  FROM documents
-), sets AS (
-  SELECT doc_id, list_distinct([
-    array_to_string(word[i:i + 4], ' ') FOR i IN range(1, greatest(len(word) - 4, least(len(word), 1)) + 1)
-  ]) AS shingles
-  FROM words
-), cells AS (
-  SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
-  SELECT one.doc_id AS source, other.doc_id AS target
-  FROM cells one JOIN cells other ON one.shingle = other.shingle AND one.doc_id <> other.doc_id
-  GROUP BY one.doc_id, other.doc_id, one.size, other.size
-  HAVING 100 * count(*) >= 75 * (one.size + other.size - count(*))
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w)
+        AS shingle
+    FROM placed
+    WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place = 0 OR place + 5 <= n_words
+), cells AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS MATERIALIZED (
+    SELECT one.doc_id AS source, other.doc_id AS target
+    FROM cells one JOIN cells other ON one.shingle = other.shingle AND one.doc_id <> other.doc_id
+    GROUP BY one.doc_id, other.doc_id, one.size, other.size
+    HAVING 100 * count(*) >= 75 * (one.size + other.size - count(*))
 ), reached(doc_id, other) AS (
-  SELECT doc_id, doc_id FROM sets
-  UNION
-  SELECT doc_id, target FROM reached JOIN links ON other = source
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT doc_id, target FROM reached JOIN links ON other = source
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(other) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM cells) USING (doc_id)
+GROUP BY doc_id

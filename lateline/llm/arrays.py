@@ -42,6 +42,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def is_in_range(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each of ``size`` positions, whether any range holds it. Ranges may overlap, be empty or stick out."""
+    reach = np.zeros(size + 1, np.int64)
+    np.maximum.at(reach, starts.clip(0, size), ends)
+    return np.maximum.accumulate(reach[:-1]) > np.arange(size)
+
+
 def pack(values: np.ndarray, bounds: np.ndarray, as_type: pa.DataType = pa.binary()) -> pa.Array:
     """Each row's values as one binary cell, which Spark moves without looking at them."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]

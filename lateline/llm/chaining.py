@@ -79,6 +79,17 @@ def chain_matches(matches: Sequence[Match], gap_cost: float) -> list[list[Match]
     return chains
 
 
+def covering_matches(matches: Sequence[Match]) -> list[Match]:
+    """Enough of the matches to cover the same words of the text. Where it stutters, one starts at every word."""
+    kept: list[Match] = []
+    for match in sorted(matches, key=lambda match: (match.start, -match.length, match.origin)):
+        if not kept or match.start + match.length > kept[-1].start + kept[-1].length:
+            if len(kept) > 1 and match.start <= kept[-2].start + kept[-2].length:
+                kept.pop()
+            kept.append(match)
+    return kept
+
+
 def align_chain(words: list[int], source: list[int], chain: Sequence[Match]) -> Iterator[Alignment]:
     """The passages along a chain. It breaks where the words between two matches are not alike."""
     parts = [

@@ -3,12 +3,14 @@
 1. Every text is reduced to seeds: of each few overlapping runs of words, the one with the least hash.
 2. A seed is joined to its first occurrence in the corpus, so a passage in n documents makes n matches, not n squared.
 3. The matches between a document and each such source are chained in order, with a cost for gaps.
-4. Each chain is aligned word by word with the stretch of the source around it, and extended at both ends.
+4. First occurrences may be mere quotations, which would hide a later text with the whole passage. Wherever that
+   is possible, every run of a passage's least length becomes a long seed, and these go through steps 2 and 3 too.
+5. Each chain is aligned word by word with the stretch of the source around it, and extended at both ends.
 
 What is gathered in one place is never more than one document's own seeds and chains.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateline.llm.arrays import pack, ranges, row_of, run_bounds
-from lateline.llm.chaining import Match, align_chain, chain_matches
+from lateline.llm.arrays import is_in_range, pack, ranges, row_of, run_bounds, unpack
+from lateline.llm.chaining import Match, align_chain, chain_matches, covering_matches
 from lateline.llm.tasks import Columns, map_batches, map_texts, save_step, unused_name, with_results
 from lateline.llm.words import Words, spaced_words
 
 _PASSAGES = "array<struct<start int, end int, n_words int, edits int, source_id long, source_word int>>"
+_SEEDS = "seed long, doc_id long, start int"
 _NO_SEED = np.iinfo(np.int64).max
 _WORD_BYTES = 4
 
@@ -31,10 +34,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut from ``text`` the passages that share at least ``min_words`` words with a text of smaller ``doc_id``.
 
-    Words stand between ASCII white space, with A to Z in lower case. Any ``2 * seed_words - 1`` equal words in a row
-    hold a common seed, and one seed is enough to find a passage. It is looked for in the first document that has
-    that seed, which keeps its copy; if each seed first occurs in a text with too little of the passage, it stays.
-    A text that only repeats itself is left alone.
+    Words stand between ASCII white space, with A to Z in lower case. An exact repeat is found however many texts
+    quote parts of it. An edited one is looked for in the first document with each of its seeds, and any
+    ``2 * seed_words - 1`` equal words in a row hold a common seed. The earliest copy stays, and a text that only
+    repeats itself is left alone.
 
     Adds ``n_words``, ``n_removed_words`` and ``passages``, in place of any columns of these names. A passage has
     ``start`` and ``end`` in code points of the original text, ``n_words``, ``edits``, the ``source_id`` and the
@@ -45,8 +48,11 @@ def remove_repeated_passages(
     and rows that share an id are not compared with each other.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    matches = _first_occurrences(_seeds(rows, seed_words))
-    chains = _with_source_words(_chains(matches, seed_words, gap_cost, margin=min_words + seed_words), rows)
+    margin = min_words + seed_words
+    short = _chains(_seeds(rows, seed_words), seed_words, margin, lambda found: chain_matches(found, gap_cost))
+    long_seeds = _long_seeds(rows, short, seed_words, min_words)
+    long = _chains(long_seeds, min_words, margin, lambda found: chain_matches(covering_matches(found), gap_cost))
+    chains = _with_source_words(short.union(long), rows)
 
     key, gathered = unused_name(), unused_name()
     chained = docs.join(chains.toDF(key, gathered), docs["doc_id"] == F.col(key), "left")
@@ -96,11 +102,45 @@ def _with_numbered_repeats(places: np.ndarray, seeds: np.ndarray, rows: np.ndarr
 def _seeds(rows: DataFrame, size: int) -> DataFrame:
     def sow(batch: pa.RecordBatch) -> Columns:
         words = spaced_words(batch["text"])
-        places, seeds = seed_places(words, size)
-        owners = row_of(words.bounds, places)
-        return {"seed": seeds, "doc_id": batch["doc_id"].to_numpy()[owners], "start": places - words.bounds[owners]}
+        return _sown(batch, words, *seed_places(words, size))
 
-    return save_step(map_texts(rows, sow, "seed long, doc_id long, start int"))
+    return save_step(map_texts(rows, sow, _SEEDS))
+
+
+def _long_seeds(rows: DataFrame, chains: DataFrame, seed_words: int, size: int) -> DataFrame:
+    """The runs of ``size`` words that short seeds leave open.
+
+    A run within one match is known to be a repeat. A run around the corpus's first occurrence of a seed is known to
+    be the first, and its copies find it by that seed. Nearly every run is one or the other.
+    """
+
+    def sow(batch: pa.RecordBatch) -> Columns:
+        words = spaced_words(batch["text"])
+        starts, ends = _matched_ranges(batch["matches"], words)
+        # A seed that its own text had before is listed twice.
+        is_new = np.bincount(seed_places(words, seed_words)[0], minlength=len(words)) == 1
+        firsts = np.flatnonzero(is_new & ~is_in_range(len(words), starts, ends - seed_words + 1))
+        # Which runs become seeds near either end of a passage depends on the words beyond it.
+        is_first = is_in_range(len(words), firsts + 2 * seed_words - 1 - size, firsts - seed_words + 2)
+        is_repeat = is_in_range(len(words), starts, ends - size + 1)
+        places = np.flatnonzero(words.has_room(size) & ~is_first & ~is_repeat)
+        return _sown(batch, words, places, words.grams_at(places, size))
+
+    matched = chains.groupBy("doc_id").agg(F.collect_list("matches").alias("matches"))
+    return save_step(map_texts(rows.join(matched, "doc_id", "left"), sow, _SEEDS))
+
+
+def _matched_ranges(chains: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Where among ``words`` the matches of each row's chains start and end."""
+    matches, bounds = unpack(chains.flatten(), np.int32)
+    starts, _, lengths = matches.reshape(-1, 3).T
+    rows = np.repeat(chains.value_parent_indices().to_numpy(), np.diff(bounds) // 3)
+    return words.bounds[rows] + starts, np.minimum(words.bounds[rows] + starts + lengths, words.bounds[rows + 1])
+
+
+def _sown(batch: pa.RecordBatch, words: Words, places: np.ndarray, seeds: np.ndarray) -> Columns:
+    owners = row_of(words.bounds, places)
+    return {"seed": seeds, "doc_id": batch["doc_id"].to_numpy()[owners], "start": places - words.bounds[owners]}
 
 
 def _first_occurrences(seeds: DataFrame) -> DataFrame:
@@ -115,15 +155,15 @@ def _first_occurrences(seeds: DataFrame) -> DataFrame:
     return repeated.where(~is_first).join(origins, "seed")
 
 
-def _chains(matches: DataFrame, seed_words: int, gap_cost: float, margin: int) -> DataFrame:
+def _chains(seeds: DataFrame, size: int, margin: int, chained: Callable[[list[Match]], list[list[Match]]]) -> DataFrame:
     """A row for each chain, with the stretch of its source from word ``low`` to ``high`` that it may align with."""
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             found = [
                 (doc_id, source_id, chain)
-                for doc_id, source_id, between in _exact_matches(batch, seed_words)
-                for chain in chain_matches(between, gap_cost)
+                for doc_id, source_id, between in _exact_matches(batch, size)
+                for chain in chained(between)
             ]
             yield {
                 "doc_id": [doc_id for doc_id, _, _ in found],
@@ -133,6 +173,7 @@ def _chains(matches: DataFrame, seed_words: int, gap_cost: float, margin: int) -
                 "high": [chain[-1].origin + chain[-1].length + margin for _, _, chain in found],
             }
 
+    matches = _first_occurrences(seeds)
     by_document = matches.groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "start", "origin")).alias("seeds"))
     return save_step(map_batches(by_document, link, "doc_id long, source_id long, matches binary, low int, high int"))
 

@@ -53,6 +53,13 @@ class Words:
             grams, longer = longer, grams
         return grams
 
+    def grams_at(self, places: np.ndarray, size: int) -> np.ndarray:
+        """``grams`` at some places only, each of which has room for them."""
+        grams = np.zeros(len(places), np.int64)
+        for offset in reversed(range(size)):
+            grams = grams * _GOLDEN.view(np.int64) + self.hashes[places + offset]
+        return grams
+
     def has_room(self, size: int) -> np.ndarray:
         """For each word, whether its text has ``size`` words from there on."""
         room, short = np.ones(len(self), bool), np.minimum(np.diff(self.bounds), size - 1)

@@ -20,6 +20,20 @@ def gap(before, after):
     return sum(skipped) if min(skipped) >= 0 else None
 
 
+def repeated_places(texts):
+    """For each text, the positions that lie in a window of 50 words which an earlier text has."""
+    seen = set()
+    for words in texts:
+        windows = {start: tuple(words[start : start + 50]) for start in range(len(words) - 49)}
+        yield {place for start, window in windows.items() if window in seen for place in range(start, start + 50)}
+        seen |= set(windows.values())
+
+
+def unrepeated_words(texts):
+    gone = repeated_places(texts)
+    return [[word for place, word in enumerate(words) if place not in own] for words, own in zip(texts, gone)]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_best_chain_equals_that_from_trying_every_predecessor(seed):
     chance, scores = random.Random(seed), {}
@@ -54,17 +68,34 @@ def test_exact_repeats_are_removed_as_a_search_of_all_windows_finds_them(spark):
         [word for part in range(n % 4) for word in made_up_words(15, (n, part)) + chance.choice(passages)]
         for n in range(150)
     ]
-    seen, expected = set(), []
-    for words in texts:
-        windows = {start: tuple(words[start : start + 50]) for start in range(len(words) - 49)}
-        gone = {place for start, window in windows.items() if window in seen for place in range(start, start + 50)}
-        expected.append([word for place, word in enumerate(words) if place not in gone])
-        seen |= set(windows.values())
-    found = remove_repeated_passages(documents(spark, list(map(" ".join, texts))))
+    expected, found = unrepeated_words(texts), remove_repeated_passages(documents(spark, list(map(" ".join, texts))))
     assert [text.split() for text in by_id(found, "text")] == expected
     assert by_id(found, "n_removed_words") == [len(words) - len(kept) for words, kept in zip(texts, expected)]
 
 
+def test_a_passage_is_found_although_all_its_seeds_first_occur_in_short_quotations(spark):
+    texts = []
+    for length in (49, 50, 51, 58, 200):
+        for in_one_text in (False, True):
+            passage = made_up_words(length, (length, in_one_text))
+            quotes = [passage[n : n + 35] + made_up_words(20, (len(texts), n)) for n in range(0, length, 12)]
+            first, copy = (made_up_words(n, (len(texts), "before", n)) + passage for n in (7, 30))
+            texts += [sum(quotes, []) + first, copy] if in_one_text else [*quotes, first, copy]
+    expected, found = unrepeated_words(texts), remove_repeated_passages(documents(spark, list(map(" ".join, texts))))
+    assert sum(words != kept for words, kept in zip(texts, expected)) == 8
+    assert [text.split() for text in by_id(found, "text")] == expected
+
+
+def test_no_repeated_window_survives_in_texts_put_together_from_a_few_lines(spark):
+    chance = random.Random(3)
+    lines = [made_up_words(length, length) for length in (1, 3, 7, 12, 18, 25, 40)]
+    texts = [sum((chance.choice(lines) * chance.choice([1, 1, 2, 9]) for _ in range(n % 9)), []) for n in range(200)]
+    found = by_id(remove_repeated_passages(documents(spark, list(map(" ".join, texts)))), "passages")
+    for words, repeated, passages in zip(texts, repeated_places(texts), found):
+        firsts = [" ".join(words)[: one["start"]].count(" ") for one in passages]
+        assert repeated <= {first + n for first, one in zip(firsts, passages) for n in range(one["n_words"])}
+
+
 def test_edited_copies_are_found_and_traced_to_their_source(spark):
     passage = made_up_words(120, "passage")
     copies = [f"{prose(30, n)} {' '.join(edited(passage, 6, n))} {prose(30, -n)}" for n in range(1, 41)]

@@ -49,8 +49,7 @@ def rebuild_silver(bronze: DataFrame, silver: FileTable, rules: DelayRules = STA
     def verify(written: DataFrame) -> dict:
         profile = [F.count_if("is_delayed").alias("delayed"), F.struct(*quartile_figures()).alias("quartiles")]
         found = written.agg(*_category_tally(), *profile).first().asDict(recursive=True)
-        if _by_category(found) != _by_category(kept.get):
-            raise LoadMismatch(f"{silver.path} got {_by_category(found)} instead of {_by_category(kept.get)}")
+        _require_same_counts(found, kept.get, silver.path)
         return found
 
     stored = silver.overwrite(cleaned.observe(kept, *_category_tally()), verify)
@@ -67,11 +66,16 @@ def rebuild_silver(bronze: DataFrame, silver: FileTable, rules: DelayRules = STA
 
 
 def reload_warehouse(silver: DataFrame, warehouse: WarehouseTable) -> int:
-    """Replace the warehouse table's rows by all of Silver, verify them and return how many there are."""
-    warehouse.replace_rows(to_export(silver))
-    loaded = verify_load(silver, warehouse.read(silver.sparkSession), warehouse.qualified_name)
-    log.info("loaded %d rows into %s", loaded, warehouse.qualified_name)
-    return loaded
+    """Replace the warehouse table's rows by all of Silver, verify them and return how many there are.
+
+    Silver is read once: its rows are counted on their way into the table.
+    """
+    sent = Observation()
+    warehouse.replace_rows(to_export(silver).observe(sent, *_category_tally()))
+    stored = warehouse.read(silver.sparkSession).agg(*_category_tally()).first().asDict()
+    _require_same_counts(stored, sent.get, warehouse.qualified_name)
+    log.info("loaded %d rows into %s", stored["rows"], warehouse.qualified_name)
+    return stored["rows"]
 
 
 def verify_load(source: DataFrame, target: DataFrame, target_name: str) -> int:
@@ -84,6 +88,11 @@ def verify_load(source: DataFrame, target: DataFrame, target_name: str) -> int:
     return total.target_rows
 
 
+def _require_same_counts(stored: dict, sent: dict, table_name: str) -> None:
+    if _by_category(stored) != _by_category(sent):
+        raise LoadMismatch(f"{table_name} got {_by_category(stored)} instead of {_by_category(sent)}")
+
+
 def _category_tally() -> list[Column]:
     known = [F.count_if(F.col("delay_category") == name).alias(name) for name in CATEGORIES]
     return [F.count("*").alias("rows"), *known]

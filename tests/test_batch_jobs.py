@@ -76,6 +76,18 @@ def test_the_warehouse_table_is_created_once_and_then_reloaded(spark, lake):
     assert rows_of(stored) == [("T1", "R1", "S1", 1, 90, 1.5, "minor", "True", None, "2027-05-04 08:00:00.000000")]
 
 
+def test_a_reload_reads_silver_once_and_counts_a_repeated_task_once(spark, lake):
+    silver, rows_read = silver_frame(spark, [silver_row(5)] * 3), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert loads.reload_warehouse(silver.mapInArrow(counting, silver.schema), lake.warehouse) == rows_read.value == 3
+    assert loads.reload_warehouse(flaky(silver), lake.warehouse) == 3
+
+
 def test_the_warehouse_can_be_a_jdbc_catalog(spark, lake, bronze):
     # An in-memory database inside Spark's own process. It cannot compare long text, so Spark filters itself.
     catalog = {

@@ -50,7 +50,8 @@ def cluster_routes(silver: DataFrame, centers: VersionedTable, clusters: int = 4
     centers.replace(assigned.groupBy("cluster_id").agg(F.count("*").alias("routes"), mean_profile))
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(centers.read(), "cluster_id").select(
+    # One row for each cluster. A shuffle on so few keys would put all routes into as many tasks.
+    return assigned.join(F.broadcast(centers.read()), "cluster_id").select(
         "route_id", "observations", "cluster_id", distance.alias("distance")
     )
 
@@ -59,7 +60,7 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     few = profiles.select("profile").distinct().limit(clusters + 1)
     if few.count() <= clusters:
         numbered = few.withColumn("cluster_id", F.row_number().over(Window.orderBy("profile")) - 1)
-        return profiles.join(numbered, "profile")
+        return profiles.join(F.broadcast(numbered), "profile")
 
     # K-means finds a local optimum, in which a cluster may even be empty, so the best of a few starts is taken.
     points = profiles.withColumn("features", array_to_vector("profile"))

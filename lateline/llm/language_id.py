@@ -1,7 +1,8 @@
 """Telling languages apart by compression.
 
 Each language has a zstandard dictionary that is plain text in that language. A text is compressed with every one
-of them, and belongs to the language whose dictionary makes it smallest.
+of them, and belongs to the language whose dictionary makes it smallest. A word that was just used would match the
+text itself and tell nothing about its language, so each stretch of words is compressed without its repeats.
 """
 
 from collections.abc import Iterable, Mapping
@@ -20,6 +21,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 _EXCERPT_CHARACTERS = 600
+_STRETCH_WORDS = 400
 # A long text soon has more matches in itself than in any dictionary, so it is compressed in segments.
 _SEGMENT_BYTES = 2048
 # The fast strategy with a target length leaves literals uncoded, so that sizes differ by the matches alone.
@@ -71,8 +73,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float
 
     def identify(texts: pa.Array) -> Columns:
         dictionaries = dict(sorted(shared.value.dictionaries.items())) or {UNDETERMINED: b""}
-        lowered = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
-        sizes = np.array([_compressed_sizes(lowered, content) for content in dictionaries.values()])
+        condensed = _condensed(texts)
+        sizes = np.array([_compressed_sizes(condensed, content) for content in dictionaries.values()])
         best, runner_up = np.sort(sizes, axis=0)[[0, min(1, len(sizes) - 1)]]
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         saving = (runner_up - best) * has_letter
@@ -89,7 +91,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float
 
 
 def _dictionary(excerpts: Iterable[str], size: int) -> bytes:
-    return pc.utf8_lower(" ".join(dict.fromkeys(excerpts))).as_py().encode()[:size]
+    return b" ".join(dict.fromkeys(_condensed(pa.array(excerpts, pa.string()))))[:size]
+
+
+def _condensed(texts: pa.Array) -> list[bytes]:
+    """The texts in lower case, with each word once in each stretch."""
+
+    def condense(words: list[bytes]) -> bytes:
+        stretches = (words[start : start + _STRETCH_WORDS] for start in range(0, len(words), _STRETCH_WORDS))
+        return b" ".join(b" ".join(dict.fromkeys(stretch)) for stretch in stretches)
+
+    return [condense(text.split()) for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist()]
 
 
 def _compressed_sizes(texts: list[bytes], content: bytes) -> list[int]:

@@ -38,6 +38,13 @@ def test_odd_rows_ties_and_a_long_text_that_begins_in_another_language(spark):
     assert scores[:4] == [0] * 4 and all(0.9 < score <= 1 for score in scores[4:])
 
 
+def test_a_text_that_stutters_is_judged_like_the_fluent_one(spark):
+    model = LanguageModel({lang: sentence(lang, 2000).encode() for lang in VOCABULARIES})
+    fluent = sentence("bb", 12, 5)
+    found = identify_languages(documents(spark, [fluent, "".join(f"{word} " * 30 for word in fluent.split())]), model)
+    assert by_id(found, "lang_accepted") == ["bb", "bb"] and len(set(by_id(found, "margin"))) == 1
+
+
 def test_models_of_one_language_and_of_none(spark):
     docs = documents(spark, ["some words"])
     assert by_id(identify_languages(docs, LanguageModel({"aa": b"a"})), "lang_pred") == ["aa"]

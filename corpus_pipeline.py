@@ -6,6 +6,8 @@ duplicates, leaks or secrets and fill no slot of the mixture; texts of any lengt
 rows returns none. The operators in ``lateline.llm`` state what they do with other nulls, ties and repeated rows.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,12 @@ from lateline.llm.mixing import mix_sources, tempered
 from lateline.llm.queries import MIX_TEMPERATURE, TOXIC_FROM
 from lateline.llm.secret_scan import redact_secrets
 from lateline.llm.toxicity import drop_toxic, fit_toxicity
+from lateline.sources.files import StoragePath
 from lateline.sources.scratch import scratch_folder
 
+# The file that Spark adds to a folder once all of it is written.
+_FINISHED = "_SUCCESS"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop those that probably are toxic. Without labels all stay."""
@@ -57,16 +63,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to the folder's documents, and return the mixture.
 
-    Each stage is written as Parquet under its name and read again by the next. ``output_dir`` must not hold an
-    earlier run, and defaults to a new folder in the cluster's shared one.
+    Each stage is written as Parquet under its name and read again by the next. ``output_dir`` defaults to a new
+    folder in the cluster's shared one. If it holds an earlier run, that raises ``FileExistsError``, unless the run
+    is to ``resume``: finished stages are then read and not repeated, so the input must be the same as before.
     """
-    folder = output_dir or str(scratch_folder(spark, "corpus"))
+    root = StoragePath(spark, output_dir) if output_dir else scratch_folder(spark, "corpus")
+    if not resume and any((root / name).exists() for name, _ in STAGES):
+        raise FileExistsError(f"{root} holds an earlier run")
     docs = corpus.documents(spark, sf_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        folder = _stage_folder(root, name)
+        if not folder.exists():
+            stage(spark, docs, sf_dir).write.parquet(str(folder))
+        docs = spark.read.parquet(str(folder))
     return docs
+
+
+def _stage_folder(root: StoragePath, name: str) -> StoragePath:
+    """Where the stage's finished result is, or else where to write it. What a failed attempt left stays untouched."""
+    attempts = (root / (name if attempt == 1 else f"{name}-{attempt}") for attempt in count(1))
+    return next(folder for folder in attempts if not folder.exists() or (folder / _FINISHED).exists())

@@ -6,9 +6,11 @@ import pytest
 
 import corpus_pipeline
 from lateline.llm import corpus, queries
+from lateline.llm.__main__ import main
 from lateline.session import side_by_side
 from tests.llm.texts import by_id, documents, edited, made_up_words, with_clashes
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.faults import INJECTED, failing
 from tests.support.rows import frame
 
 ONE_ROW_EACH = [
@@ -74,3 +76,32 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     [(text, n_chars)] = rows_of(stages["secret_scan"].where("n_chars > 0").select("text", "n_chars"))
     assert text.endswith("pwd = '[SECRET]'") and n_chars == len(text)
     assert not any("Zq8!" in piece for piece in by_id(mixture, "text"))
+
+
+def test_a_run_that_broke_off_resumes_after_its_last_finished_stage(spark, odd_corpus, tmp_path, monkeypatch):
+    ran = []
+
+    def first(spark, docs, folder):
+        ran.append("first")
+        return docs.where("doc_id > 3")
+
+    def second(spark, docs, folder):
+        ran.append("second")
+        return failing(docs) if ran.count("second") == 1 else docs.where("doc_id < 6")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match=INJECTED):
+        corpus_pipeline.run(spark, odd_corpus, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, odd_corpus, str(tmp_path))
+    for _ in range(2):
+        assert by_id(corpus_pipeline.run(spark, odd_corpus, str(tmp_path), resume=True), "doc_id") == [4, 4, 4, 5]
+    assert ran == ["first", "second", "second"]
+
+
+def test_the_command_line_stores_a_query_and_replaces_nothing(spark, odd_corpus, tmp_path):
+    arguments = ["token_lengths", odd_corpus, str(tmp_path / "lengths")]
+    main(arguments)
+    assert_same_rows(spark.read.parquet(arguments[-1]), queries.token_lengths(spark, odd_corpus))
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        main(arguments)

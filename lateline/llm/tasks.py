@@ -65,6 +65,7 @@ def with_results(docs: DataFrame, compute: Callable[..., Columns], schema: str,
 
     def on_batch(*columns):
         parts = [as_batch(compute(*(column[part] for column in columns))) for part in _slices(columns[0])]
+        _release_memory()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     # Spark would run a deterministic function a second time for every filter on its result.
@@ -87,7 +88,12 @@ def map_batches(
 ) -> DataFrame:
     """Any number of result rows from the stream of each partition's batches."""
     fields, as_batch = _prepare(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, compute(batches)), fields)
+
+    def on_partition(batches):
+        yield from map(as_batch, compute(batches))
+        _release_memory()
+
+    return rows.mapInArrow(on_partition, fields)
 
 
 def map_rows(rows: DataFrame, compute: Callable[[Iterable[dict]], Iterable[dict]], schema: str) -> DataFrame:
@@ -110,7 +116,19 @@ def map_rows(rows: DataFrame, compute: Callable[[Iterable[dict]], Iterable[dict]
 def map_groups(groups: GroupedData, compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Any number of result rows from each group. The caller sees to it that every group fits a task's memory."""
     fields, as_batch = _prepare(groups.session, schema)
-    return groups.applyInArrow(lambda group: pa.table(as_batch(compute(group))), fields)
+
+    def on_group(group):
+        result = pa.table(as_batch(compute(group)))
+        _release_memory()
+        return result
+
+    return groups.applyInArrow(on_group, fields)
+
+
+def _release_memory() -> None:
+    """Hand back what Arrow and numpy have freed. An executor keeps idle workers, each otherwise at its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _by_column(rows: list[dict]) -> Columns:

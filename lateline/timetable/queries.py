@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lateline.sources import dataset
-from lateline.timetable import missed, stop_times, transfers, unnamed
+from lateline.timetable import headways, missed, stop_times, transfers, unnamed
 
 
 def actual_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +24,8 @@ def unnamed_trip_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often delays break the planned connections between two routes at a stop."""
     return transfers.transfer_outcomes(actual_stop_times(spark, data_dir))
+
+
+def headway_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each route's vehicles keep the planned gap between them, bunch up or leave a hole."""
+    return headways.headways_against_plan(actual_stop_times(spark, data_dir))

@@ -1,7 +1,7 @@
 """The comparisons with the timetable, worked out by hand at the edges of their time windows."""
 
 from lateline import schemas
-from lateline.timetable import missed, stop_times, transfers, unnamed
+from lateline.timetable import headways, missed, stop_times, transfers, unnamed
 from tests.support.compare import assert_same_rows
 from tests.support.rows import START, at, frame, planned_call, silver_frame, silver_row
 
@@ -55,3 +55,16 @@ def test_a_connection_is_the_first_call_in_reach_and_is_missed_by_less_than_two_
     found = transfers.transfer_outcomes(stop_times.actual_arrivals(plan(spark, calls), silver_frame(spark, rows)))
     expected = [("B", 1, 1, 0, 0.0), ("C", 1, 1, 1, 100.0), ("D", 1, 0, 0, None)]
     assert_same_rows(found, [("hub", "A", *row) for row in expected])
+
+
+def test_a_headway_is_kept_within_half_of_its_plan_and_a_route_without_any_is_still_listed(spark):
+    # Planned minute and delay. The gaps come to 300, 900, 299, 901 and -60 seconds, and then one is unknown.
+    trips = [(0, 400), (10, 100), (20, 400), (30, 99), (40, 400), (50, -260), (60, None), (120, 5), (120, 5)]
+    calls = [planned_call(at(5), "back", "A", "here"), planned_call(at(9), "back", "A", "behind", 2)]
+    calls += [planned_call(at(5), "lone", "B", "here"), planned_call(at(9), "lone", "B", "ahead", 2)]
+    rows = []
+    for trip, (minute, delay) in zip("abcdefghi", trips):
+        calls += [planned_call(at(minute), trip, "A", "here"), planned_call(at(minute + 4), trip, "A", "ahead", 2)]
+        rows += [silver_row(delay, at(minute), trip=trip)] if delay else []
+    found = headways.headways_against_plan(stop_times.actual_arrivals(plan(spark, calls), silver_frame(spark, rows)))
+    assert_same_rows(found, [("A", 6, 2, 5, 2, 1, 600.0, 372.4, 40.0), ("B", 0, 0, 0, 0, 0, None, None, None)])

@@ -61,13 +61,19 @@ def similarity_classes(
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     """One unchanged row of each of the ``similarity_classes``: the one with the smallest id.
 
-    Of several rows with that id, the one with the first text stays. Rows without an id all stay.
+    Of several rows with that id, the one with the first text stays. Rows without an id all stay. What goes is
+    decided on ids alone, so the only texts that are compared are those of rows that share an id.
     """
-    classes = similarity_classes(docs, **options)
-    leaders = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    once = rows.groupBy("doc_id").agg(F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
-    return once.join(leaders, "doc_id", "semi").select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    ids = similarity_classes(docs, **options).dropna(subset="doc_id").groupBy("doc_id", "component_id").count()
+    leads = F.col("doc_id") == F.col("component_id")
+    affected = save_step(ids.where(~leads | (F.col("count") > 1)))
+    untouched = docs.join(affected.select("doc_id"), "doc_id", "anti").select(docs["*"])
+    repeated = affected.where(leads).select("doc_id")
+    if repeated.isEmpty():
+        return untouched
+    rivals = docs.select("doc_id", F.struct("*").alias("row")).join(repeated, "doc_id", "semi")
+    firsts = rivals.groupBy("doc_id").agg(F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
+    return untouched.union(firsts.select("row.*"))
 
 
 def _groups(sets: DataFrame, group_size: int, threshold: Fraction) -> DataFrame:

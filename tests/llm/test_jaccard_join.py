@@ -2,7 +2,9 @@
 
 import random
 import re
+from contextlib import redirect_stdout
 from fractions import Fraction
+from io import StringIO
 
 import pytest
 
@@ -79,6 +81,15 @@ def test_null_and_repeated_ids_and_texts_that_differ_only_at_their_far_end(spark
     assert by_id(kept, "doc_id") == [None, -5, 8, 9, 10, 11] and kept.columns == docs.columns
 
 
+def test_dropping_copies_aggregates_no_text_and_keeps_the_order_of_the_columns(spark):
+    docs = documents(spark, [prose(20, 1), prose(20, 2), prose(20, 1)]).select("text", "doc_id")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and by_id(kept, "doc_id") == [0, 1]
+    with redirect_stdout(StringIO()) as plan:
+        kept.explain()
+    assert "Aggregate" not in plan.getvalue()
+
+
 def test_the_sample_corpus_against_sql(spark, sample_dir):
     query = queries.near_duplicate_documents
     assert_matches_sql(query(spark, sample_dir), sql_of(query), sample_dir)

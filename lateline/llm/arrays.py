@@ -1,5 +1,7 @@
 """Ragged data in numpy: one flat array of values, and ``bounds`` that say where each row starts and the last ends."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -30,6 +32,11 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def stretches(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Slices of rows whose sizes add up to about ``limit``. A larger row stays whole."""
+    return [slice(*ends) for ends in pairwise(run_bounds(bounds_of(sizes)[:-1] // limit).tolist())]
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The values in rising order, each once. For hashes this is several times faster than ``np.unique``."""
     ordered = np.sort(values)

@@ -2,7 +2,8 @@
 
 An item may differ from its copy by a budget of word edits. Cut into one piece more than that, it must keep a piece
 unchanged. Texts are therefore searched for exact pieces, and only the words around a hit are compared with the item,
-by bit-parallel edit distance. No match within the budget is missed.
+by bit-parallel edit distance. A piece may be a stock phrase that thousands of items share, so a hit is first
+dismissed if too few of the item's words are near it. No match within the budget is missed.
 """
 
 import math
@@ -14,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateline.llm.arrays import ranges, row_of
+from lateline.llm.arrays import bounds_of, count_by_row, ranges, row_numbers, row_of, run_bounds, stretches
 from lateline.llm.edit_distance import best_match
 from lateline.llm.tasks import MIB, save_step, unused_name, whole_text, with_results
 from lateline.llm.words import Words, folded_words
 
 _LEAKS = "array<struct<item_id long, distance int, item_words int, start int, end int>>"
-_SIEVE_BITS_PER_PIECE = 16
+_CANDIDATES_AT_ONCE = 1 << 16
+_WORDS_AT_ONCE = 1 << 19
 
 
 def find_leaks(
@@ -61,6 +63,17 @@ def _with_more_leaks(docs: DataFrame, index: "PieceIndex") -> DataFrame:
     return searched.withColumn("leaks", F.sort_array(F.concat("leaks", more))).drop(more)
 
 
+class _Sieve:
+    """A set of hashes that takes at most one in ``cells_per_hash`` of all other hashes for members too."""
+
+    def __init__(self, hashes: np.ndarray, cells_per_hash: int):
+        self._cells = np.zeros(1 << (len(hashes) * cells_per_hash).bit_length(), bool)
+        self._cells[hashes & len(self._cells) - 1] = True
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        return self._cells[hashes & len(self._cells) - 1]
+
+
 class PieceIndex:
     """The words of some items, and their pieces in the order of their hashes."""
 
@@ -80,8 +93,8 @@ class PieceIndex:
 
         order = np.argsort(hashes)
         self._hashes, self._items, self._offsets = hashes[order], item[order], offsets[order]
-        self._sieve = np.zeros(1 << (len(hashes) * _SIEVE_BITS_PER_PIECE).bit_length(), bool)
-        self._sieve[hashes & len(self._sieve) - 1] = True
+        self._known_pieces = _Sieve(hashes, cells_per_hash=16)
+        self._words_by_item = _Sieve(words.hashes + row_numbers(words.bounds), cells_per_hash=4)
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """Each text's leaks."""
@@ -108,12 +121,29 @@ class PieceIndex:
         return windows
 
     def _hits(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """The candidates with enough of their item's words. Each edit can take away only one."""
+        for candidates in self._candidates(words):
+            _, items, low, high = candidates
+            widths, needed = high - low, self._lengths[items] - self._budgets[items]
+            for part in stretches(widths, _WORDS_AT_ONCE):
+                near = words.hashes[ranges(low[part], widths[part])] + np.repeat(items[part], widths[part])
+                shared = count_by_row(bounds_of(widths[part]), self._words_by_item.may_hold(near))
+                yield from zip(*candidates[:, part][:, shared >= needed[part]].tolist())
+
+    def _candidates(self, words: Words) -> Iterator[np.ndarray]:
+        """Texts, items and ranges of words around exact pieces, as four rows of a bounded number of columns."""
         for size in self._piece_sizes:
             grams = words.grams(size)
-            places = np.flatnonzero(self._sieve[grams & len(self._sieve) - 1])
+            places = np.flatnonzero(self._known_pieces.may_hold(grams))
             first, end = (np.searchsorted(self._hashes, grams[places], side) for side in ("left", "right"))
-            pieces, places = ranges(first, end - first), np.repeat(places, end - first)
-            items, rows, origins = self._items[pieces], row_of(words.bounds, places), places - self._offsets[pieces]
-            low = np.maximum(origins - self._budgets[items], words.bounds[rows])
-            high = np.minimum(origins + self._lengths[items] + self._budgets[items], words.bounds[rows + 1])
-            yield from zip(rows.tolist(), items.tolist(), low.tolist(), high.tolist())
+            for part in stretches(end - first, _CANDIDATES_AT_ONCE):
+                counts = end[part] - first[part]
+                yield self._surroundings(words, ranges(first[part], counts), np.repeat(places[part], counts))
+
+    def _surroundings(self, words: Words, pieces: np.ndarray, places: np.ndarray) -> np.ndarray:
+        items, rows, origins = self._items[pieces], row_of(words.bounds, places), places - self._offsets[pieces]
+        low = np.maximum(origins - self._budgets[items], words.bounds[rows])
+        high = np.minimum(origins + self._lengths[items] + self._budgets[items], words.bounds[rows + 1])
+        found = np.stack([rows, items, low, high])
+        found = found[:, np.lexsort(found)]
+        return found[:, run_bounds(*found)[:-1]]

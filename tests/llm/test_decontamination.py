@@ -2,10 +2,13 @@
 
 import random
 from functools import partial
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
-from lateline.llm.decontamination import drop_leaks, find_leaks
+from lateline.llm import decontamination
+from lateline.llm.decontamination import PieceIndex, drop_leaks, find_leaks
 from tests.llm.texts import by_id, documents, edited, made_up_words, prose, with_clashes
 from tests.support.rows import frame
 
@@ -39,6 +42,18 @@ def test_exactly_the_items_within_their_budget_are_found_in_one_block_or_several
     assert [[(leak["item_id"], leak["distance"]) for leak in own] for own in found] == expected
 
 
+def test_a_phrase_that_all_items_and_texts_share_is_not_verified_for_every_pair(monkeypatch):
+    phrase = "which of the following is true"
+    questions = [f"{phrase} {prose(24, n)}" for n in range(1000)]
+    texts = [f"{prose(30, (n, 'before'))} {phrase} {prose(30, (n, 'after'))}" for n in range(300)]
+    verify = Mock(wraps=decontamination.best_match)
+    monkeypatch.setattr(decontamination, "best_match", verify)
+    index = PieceIndex(list(range(1000)), pa.array(questions), error_rate=0.2, min_words=8)
+    *clean, leaked = index.search(pa.array([*texts, questions[7]]))
+    assert not any(clean) and leaked == [(7, 0, 30, 0, len(questions[7]))]
+    assert verify.call_count < 300
+
+
 def test_odd_items_and_rows_and_the_place_of_the_first_best_match(spark):
     item = "Wie groß ist die Straße, wenn zwölf Bäume an ihr stehen?"
     shouted, long_text = "WIE GROSS — IST DIE STRASSE!! WENN ZWÖLF BÄUME AN IHR STEHEN", prose(100_000, 1)

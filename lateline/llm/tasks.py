@@ -8,7 +8,6 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from importlib import resources
 from importlib.resources.abc import Traversable
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lateline.llm.arrays import run_bounds
+from lateline.llm.arrays import stretches
 from lateline.session import with_settings
 from lateline.sources.scratch import as_scratch_table, scratch_folder
 
@@ -59,12 +58,15 @@ def save_step(rows: DataFrame) -> DataFrame:
         return as_scratch_table(rows)
 
 
-def with_results(docs: DataFrame, compute: Callable[..., Columns], schema: str, *others: Column) -> DataFrame:
+def with_results(
+    docs: DataFrame, compute: Callable[..., Columns], schema: str, *others: Column, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns that ``compute(texts, *others)`` gives for each row, in place of any with the same names."""
     fields, as_batch = _prepare(docs.sparkSession, schema)
 
     def on_batch(*columns):
-        parts = [as_batch(compute(*(column[part] for column in columns))) for part in _slices(columns[0])]
+        slices = _slices(columns[0], slice_bytes)
+        parts = [as_batch(compute(*(column[part] for column in columns))) for part in slices]
         _release_memory()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
@@ -74,11 +76,13 @@ def with_results(docs: DataFrame, compute: Callable[..., Columns], schema: str,
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
-def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Any number of result rows from each slice of rows. ``text`` is read as ``whole_text``."""
 
     def on_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        return (compute(batch[part]) for batch in batches for part in _slices(batch["text"]))
+        return (compute(batch[part]) for batch in batches for part in _slices(batch["text"], slice_bytes))
 
     return map_batches(rows.withColumn("text", whole_text()), on_batches, schema)
 
@@ -135,11 +139,9 @@ def _by_column(rows: list[dict]) -> Columns:
     return {name: [row[name] for row in rows] for name in rows[0]}
 
 
-def _slices(texts: pa.Array) -> list[slice]:
-    """Stretches of rows with about ``SLICE_BYTES`` of text. A longer text stays whole."""
-    sizes = pc.binary_length(texts).to_numpy()
-    begins = np.cumsum(sizes, dtype=np.int64) - sizes
-    return [slice(*ends) for ends in pairwise(run_bounds(begins // SLICE_BYTES).tolist())]
+def _slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
+    """Stretches of rows with about so many bytes of text. A longer text stays whole."""
+    return stretches(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lateline.llm.arrays import pack, row_numbers, unpack
 from lateline.llm.boosting import BoostedTrees, Calibration, fit_calibration, fit_trees
-from lateline.llm.tasks import Columns, is_shortlisted, map_texts, save_step, whole_text, with_results
+from lateline.llm.tasks import MIB, Columns, is_shortlisted, map_texts, save_step, whole_text, with_results
 from lateline.llm.toxicity_features import FEATURES, INSULTS, Lexicon, Profile
 from lateline.llm.words import spaced_words
 
@@ -27,6 +27,8 @@ _MIN_TEXTS = 2
 # The log-likelihood ratios that a term needs for the core, and to lean toxic beyond doubt as the best of a million.
 _SOME_EVIDENCE = 8.0
 _CLEAR_EVIDENCE = 30.0
+# A profile with all its stems takes about forty times the memory of its texts.
+_SLICE_BYTES = MIB
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 10_000)
         packed = pack(features, np.arange(count + 1) * len(FEATURES))
         return {name: batch[name] for name in ("family", "fold", "toxic")} | {"features": packed}
 
-    described = map_texts(sample, describe, "family long, fold int, toxic int, features binary").toArrow()
+    described = map_texts(sample, describe, "family long, fold int, toxic int, features binary", _SLICE_BYTES).toArrow()
     described = described.sort_by("family")
     rows = unpack(described["features"], np.float64)[0].reshape(-1, len(FEATURES))
     folds, toxic = described["fold"].to_numpy(), described["toxic"].to_numpy()
@@ -73,7 +75,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     It is a single map over the rows, so repeated rows stay and score alike, and other columns may be null. A null
     text scores as the empty one, whose features are all 0. A column that is already called ``toxicity`` is replaced.
     """
-    return with_results(docs, lambda texts: {"toxicity": model.probabilities(texts)}, "toxicity double")
+
+    def score(texts: pa.Array) -> Columns:
+        return {"toxicity": model.probabilities(texts)}
+
+    return with_results(docs, score, "toxicity double", slice_bytes=_SLICE_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
@@ -116,7 +122,7 @@ def _lexicons(sample: DataFrame) -> list[Lexicon]:
         of_text = {name: batch[name].take(rows[listed]) for name in ("family", "fold", "toxic")}
         return of_text | {"term": indexes[listed], "count": counts[listed]}
 
-    uses = map_texts(sample, find, "family long, fold int, toxic int, term int, count long").toArrow()
+    uses = map_texts(sample, find, "family long, fold int, toxic int, term int, count long", _SLICE_BYTES).toArrow()
     return [_learn_lexicon(uses.filter(pc.field("fold") != fold), terms, base_rate) for fold in range(_FOLDS + 1)]
 
 
@@ -129,7 +135,7 @@ def _candidate_terms(sample: DataFrame) -> list[str]:
         sides = {"texts": in_toxic, "toxic": uses * in_toxic, "clean": uses * (1 - in_toxic)}
         return {"term": terms} | {name: np.bincount(indexes, side, len(terms)) for name, side in sides.items()}
 
-    counts = map_texts(sample, count, "term string, texts long, toxic long, clean long").groupBy("term")
+    counts = map_texts(sample, count, "term string, texts long, toxic long, clean long", _SLICE_BYTES).groupBy("term")
     totals = counts.agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "clean")))
     leaning = totals.where((F.col("texts") >= _MIN_TEXTS) & (F.col("toxic") > F.col("clean")))
     best = leaning.orderBy(F.desc("toxic"), "clean", "term").limit(_CANDIDATE_TERMS)

@@ -1,7 +1,8 @@
 """Scoring how natural a text is by masked pseudo-likelihood.
 
 A network learns from the corpus itself to predict a hidden token from both sides. A text's score is the sum, over
-all its tokens, of the log of the chance that the network gives each. Tokens are what stands between white space.
+all its tokens, of the log of the chance that the network gives each. A word is what stands between white space.
+The most used words are one token each, and all others are several, so that every word is predicted and is context.
 
 Training is data-parallel: in each round every shard of the corpus improves its own copy of the weights, and the
 copies are averaged in a tree on the executors. Only the vocabulary and one set of weights ever leave them.
@@ -19,38 +20,28 @@ from pyspark.sql import functions as F
 
 from lateline.llm.arrays import pack, row_numbers, unpack
 from lateline.llm.tasks import Columns, map_groups, map_texts, save_step, with_results
-from lateline.llm.window_network import EDGE, WindowNetwork
+from lateline.llm.window_network import WindowNetwork
+from lateline.llm.word_pieces import FIRST_BYTE, FIRST_PIECE, Vocabulary, cut_into_pieces
 from lateline.llm.words import Words, spaced_words
 
-UNKNOWN = EDGE + 1
-
 _AVERAGED_AT_ONCE = 32
 _COPY = "shard long, examples long, weights binary"
+_USES = "token long, uses long"
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A network with its weights. Any token outside ``vocabulary`` is predicted as unknown and then spelled out."""
+    """A network with its weights, and the vocabulary that turns any word into its tokens."""
 
     network: WindowNetwork
-    vocabulary: pa.Array
+    vocabulary: Vocabulary
     weights: np.ndarray
 
-    def encode(self, words: Words) -> np.ndarray:
-        known = pc.index_in(words.vocabulary, self.vocabulary).fill_null(-1).to_numpy()
-        return (known + UNKNOWN + 1).astype(np.uint16)[words.codes]
-
-    def log_probabilities(self, words: Words) -> np.ndarray:
-        tokens = self.encode(words)
-        predicted = self.network.log_probabilities(self.weights, *self.network.lay_out(tokens, words.bounds))
-        return predicted + np.where(tokens == UNKNOWN, self._spelling(words.vocabulary)[words.codes], 0)
-
-    def _spelling(self, spellings: pa.Array) -> np.ndarray:
-        """The log of the chance of each word's bytes and a closing space, by their shares in the vocabulary."""
-        counts = np.bincount(unpack(self.vocabulary)[0], minlength=256) + 1
-        counts[ord(" ")] += len(self.vocabulary)
-        by_byte, (content, bounds) = np.log(counts / counts.sum()), unpack(spellings)
-        return np.add.reduceat(by_byte[content], bounds[:-1]) + by_byte[ord(" ")]
+    def log_likelihoods(self, words: Words) -> np.ndarray:
+        """For each text, the sum of its tokens' log-probabilities."""
+        tokens, bounds = self.vocabulary.encode(words)
+        predicted = self.network.log_probabilities(self.weights, *self.network.lay_out(tokens, bounds))
+        return np.bincount(row_numbers(bounds), predicted, len(bounds) - 1)
 
 
 def fit_masked_model(
@@ -61,20 +52,25 @@ def fit_masked_model(
     mask_rate: float = 0.15,
     shard_tokens: int = 3_000_000,
     seed: int = 0,
+    pieces: int = 4096,
 ) -> MaskedModel:
-    """Train on every distinct ``text``, whole. The vocabulary is the most frequent tokens of all rows, ties by name.
+    """Train on every distinct ``text``, whole. The vocabulary is what all rows use most, ties by name.
+
+    It has up to ``network.classes`` squared whole words, so many ``pieces`` of the other words, and all bytes. The
+    model's network gets as many classes as these need.
 
     Each epoch goes through the corpus once, in ``rounds`` parts, and hides a fresh ``mask_rate`` of its tokens.
     Shards are cut by a hash of the content, so the model does not depend on the order or the partitions of the
-    rows, and no group of copies fills a shard. Null and empty texts teach nothing; without others all is unknown.
+    rows, and no group of copies fills a shard. Null and empty texts teach nothing; without others all is bytes.
     """
-    if network.classes**2 > 1 << 16:
-        raise ValueError("a network can have at most 256 classes")
-    model = _untrained(docs.select("text"), network, seed)
+    if network.classes**2 + pieces + FIRST_PIECE > 1 << 16:
+        raise ValueError("words, pieces and bytes can be at most 65,536 tokens")
+    model = _untrained(docs.select("text"), network, pieces, seed)
+    vocabulary = model.vocabulary
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        words = spaced_words(batch["text"])
-        return {"tokens": pack(model.encode(words), words.bounds), "length": np.diff(words.bounds)}
+        tokens, bounds = vocabulary.encode(spaced_words(batch["text"]))
+        return {"tokens": pack(tokens, bounds), "length": np.diff(bounds)}
 
     encoded = map_texts(docs.select("text"), encode, "tokens binary, length long").distinct()
     encoded = save_step(encoded.withColumn("key", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "tokens"), 1)))
@@ -89,6 +85,8 @@ def fit_masked_model(
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, their summed ``log_likelihood`` and ``pseudo_perplexity``, which is low for usual text.
 
+    ``n_tokens`` counts words, however many pieces they have, and the perplexity is that of a word.
+
     Every token of every text is scored, a bounded block at a time. It is a single map over the rows, so repeated
     rows stay and other columns may be null. A text that is null or has no token has a log-likelihood of 0 and a null
     perplexity. Columns that already have these names are replaced.
@@ -97,27 +95,45 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     def score(texts: pa.Array) -> Columns:
         words = spaced_words(texts)
-        sums = np.bincount(row_numbers(words.bounds), shared.value.log_probabilities(words), len(texts))
-        return {"n_tokens": np.diff(words.bounds), "log_likelihood": sums}
+        return {"n_tokens": np.diff(words.bounds), "log_likelihood": shared.value.log_likelihoods(words)}
 
     scored = with_results(docs, score, "n_tokens long, log_likelihood double")
     return scored.withColumn("pseudo_perplexity", F.exp(F.try_divide(-F.col("log_likelihood"), "n_tokens")))
 
 
-def _untrained(texts: DataFrame, network: WindowNetwork, seed: int) -> MaskedModel:
-    def count(batch: pa.RecordBatch) -> Columns:
-        # The empty token carries the number of all tokens, and so always comes first.
+def _untrained(texts: DataFrame, network: WindowNetwork, pieces: int, seed: int) -> MaskedModel:
+    def count_words(batch: pa.RecordBatch) -> Columns:
         words = spaced_words(batch["text"])
-        counts = np.append(np.bincount(words.codes), len(words.codes))
-        return {"token": pa.concat_arrays([words.vocabulary, pa.array([""])]), "uses": counts}
+        return {"token": words.vocabulary, "uses": np.bincount(words.codes)}
 
-    totals = map_texts(texts, count, "token string, uses long").groupBy("token").agg(F.sum("uses").alias("uses"))
-    uses = _most_used(save_step(totals), network.classes**2 - UNKNOWN)
-    unknown = uses.pop("", 0) - sum(uses.values())
+    totals = _totals(map_texts(texts, count_words, "token string, uses long"))
     # In alphabetical order the tokens of a class share their first letters, and mostly their language.
-    vocabulary = sorted(uses)
-    counts = np.array([0, unknown + 1, *map(uses.get, vocabulary)])
-    return MaskedModel(network, pa.array(vocabulary, pa.string()), network.initial_weights(counts, seed))
+    whole = pa.array(sorted(_most_used(totals, network.classes**2)), pa.string())
+    spellings = totals.withColumnRenamed("token", "text")
+
+    def count_pieces(batch: pa.RecordBatch) -> Columns:
+        others = batch.filter(pc.invert(pc.is_in(batch["text"], whole)))
+        return _uses_of_parts(*cut_into_pieces(others["text"]), others["uses"])
+
+    common = _most_used(_totals(map_texts(spellings, count_pieces, _USES)), pieces)
+    vocabulary = Vocabulary(whole, np.array(sorted(common), np.int64))
+
+    def count_tokens(batch: pa.RecordBatch) -> Columns:
+        return _uses_of_parts(*vocabulary.spell(batch["text"]), batch["uses"])
+
+    uses = dict(_totals(map_texts(spellings, count_tokens, _USES)).collect())
+    counts = np.array([uses.get(token, token >= FIRST_BYTE) for token in range(len(vocabulary))], np.int64)
+    network = replace(network, classes=math.ceil(math.sqrt(len(vocabulary))))
+    return MaskedModel(network, vocabulary, network.initial_weights(counts, seed))
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    return save_step(counts.groupBy("token").agg(F.sum("uses").alias("uses")))
+
+
+def _uses_of_parts(parts: np.ndarray, bounds: np.ndarray, word_uses: pa.Array) -> Columns:
+    tokens, codes = np.unique(parts, return_inverse=True)
+    return {"token": tokens, "uses": np.bincount(codes, word_uses.to_numpy()[row_numbers(bounds)]).astype(np.int64)}
 
 
 def _most_used(totals: DataFrame, count: int) -> dict[str, int]:

@@ -67,6 +67,21 @@ def test_unseen_grammatical_texts_beat_their_shuffles_which_beat_unknown_words(s
     assert max(perplexities[:20]) < 3 and 30 < min(perplexities[20:40]) and max(perplexities) == perplexities[40]
 
 
+def test_the_order_of_unseen_words_and_of_their_letters_counts(spark, model):
+    texts = ["bolt maker", "maker bolt", "blot maker"]
+    docs = documents(spark, [f"{WORDS[0]} {text} {WORDS[3]}" for text in texts])
+    assert np.diff(sorted(by_id(score_pseudo_likelihood(docs, model), "log_likelihood"))).min() > 1e-3
+
+
+def test_a_grammar_is_learned_among_words_that_are_too_rare_to_be_whole_tokens(spark, training):
+    frequent = documents(spark, [" ".join(made_up_words(40, "frequent", "quxz") * 10)] * 1000)
+    model = fit_masked_model(training.select("text").union(frequent.select("text")), **TRAINING)
+    unseen = [grammatical(seed) for seed in range(5000, 5020)]
+    texts = list(map(" ".join, unseen + [random.Random(1).sample(words, len(words)) for words in unseen]))
+    perplexities = by_id(score_pseudo_likelihood(documents(spark, texts), model), "pseudo_perplexity")
+    assert max(perplexities[:20]) < min(perplexities[20:])
+
+
 def test_the_model_does_not_depend_on_the_partitions(training, model):
     assert fit_masked_model(training.repartition(7), **TRAINING).weights == pytest.approx(model.weights, abs=1e-3)
 

@@ -90,6 +90,11 @@ def covering_matches(matches: Sequence[Match]) -> list[Match]:
     return kept
 
 
+def most_edits(equal_words: int) -> int:
+    """How many edits are still a small share of a passage with so many equal words."""
+    return int(equal_words * _SMALL_SHARE / (1 - _SMALL_SHARE))
+
+
 def align_chain(words: list[int], source: list[int], chain: Sequence[Match]) -> Iterator[Alignment]:
     """The passages along a chain. It breaks where the words between two matches are not alike."""
     parts = [
@@ -99,8 +104,11 @@ def align_chain(words: list[int], source: list[int], chain: Sequence[Match]) ->
     ]
     joined = parts[:1]
     for before, part in pairwise(parts):
-        edits = _gap_edits(words[before.end : part.start], source[before.origin_end : part.origin])
-        if edits is None:
+        gaps = words[before.end : part.start], source[before.origin_end : part.origin]
+        edits = _gap_edits(*gaps)
+        paired = max(map(len, gaps)) - (edits or 0)
+        # Short matches with a few edits between each two must not add up to a passage that is mostly different.
+        if edits is None or joined[-1].edits + edits > joined[-1].equal_words + part.equal_words + paired:
             joined.append(part)
         else:
             joined[-1] = joined[-1]._replace(end=part.end, origin_end=part.origin_end, edits=joined[-1].edits + edits)

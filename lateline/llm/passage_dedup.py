@@ -6,6 +6,8 @@
 4. First occurrences may be mere quotations, which would hide a later text with the whole passage. Wherever that
    is possible, every run of a passage's least length becomes a long seed, and these go through steps 2 and 3 too.
 5. Each chain is aligned word by word with the stretch of the source around it, and extended at both ends.
+6. Edits may leave no run as long as a seed. Wherever no passage was found, every run of three words is therefore
+   a dense seed. Its matches go through steps 3 and 5 if the words around them have enough runs in common.
 
 What is gathered in one place is never more than one document's own seeds and chains.
 """
@@ -19,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateline.llm.arrays import is_in_range, pack, ranges, row_of, run_bounds, unpack
-from lateline.llm.chaining import Match, align_chain, chain_matches, covering_matches
+from lateline.llm.chaining import Match, align_chain, chain_matches, covering_matches, most_edits
+from lateline.llm.neighbourhoods import RUN_WORDS, in_alike_neighbourhoods
 from lateline.llm.tasks import Columns, map_batches, map_texts, save_step, unused_name, with_results
 from lateline.llm.words import Words, spaced_words
 
@@ -35,8 +38,8 @@ def remove_repeated_passages(
     """Cut from ``text`` the passages that share at least ``min_words`` words with a text of smaller ``doc_id``.
 
     Words stand between ASCII white space, with A to Z in lower case. An exact repeat is found however many texts
-    quote parts of it. An edited one is looked for in the first document with each of its seeds, and any
-    ``2 * seed_words - 1`` equal words in a row hold a common seed. The earliest copy stays, and a text that only
+    quote parts of it. An edited one is looked for in the first document with each of its runs of three words, and
+    edits of up to 30% of 50 or more words always leave such runs. The earliest copy stays, and a text that only
     repeats itself is left alone.
 
     Adds ``n_words``, ``n_removed_words`` and ``passages``, in place of any columns of these names. A passage has
@@ -49,10 +52,16 @@ def remove_repeated_passages(
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     margin = min_words + seed_words
-    short = _chains(_seeds(rows, seed_words), seed_words, margin, lambda found: chain_matches(found, gap_cost))
-    long_seeds = _long_seeds(rows, short, seed_words, min_words)
-    long = _chains(long_seeds, min_words, margin, lambda found: chain_matches(covering_matches(found), gap_cost))
-    chains = _with_source_words(short.union(long), rows)
+    matches = _first_occurrences(_repeated(_seeds(rows, seed_words)))
+    short = _chains(matches, seed_words, margin, lambda found: chain_matches(found, gap_cost))
+    matches = _first_occurrences(_repeated(_long_seeds(rows, short, seed_words, min_words)))
+    long = _chains(matches, min_words, margin, lambda found: chain_matches(covering_matches(found), gap_cost))
+
+    repeated = _repeated(_dense_seeds(rows, _with_source_words(short.union(long), rows), min_words))
+    matches = _first_occurrences(repeated).where(F.col("open_words") > 0)
+    matches = in_alike_neighbourhoods(matches, rows, min_words, most_edits(min_words))
+    dense = _chains(matches, RUN_WORDS, 2 * min_words, lambda found: chain_matches(found, gap_cost))
+    chains = _with_source_words(short.union(long).union(dense), rows)
 
     key, gathered = unused_name(), unused_name()
     chained = docs.join(chains.toDF(key, gathered), docs["doc_id"] == F.col(key), "left")
@@ -130,6 +139,28 @@ def _long_seeds(rows: DataFrame, chains: DataFrame, seed_words: int, size: int)
     return save_step(map_texts(rows.join(matched, "doc_id", "left"), sow, _SEEDS))
 
 
+def _dense_seeds(rows: DataFrame, chains: DataFrame, min_words: int) -> DataFrame:
+    """Every run of three words. ``open_words`` follow from its start before a known passage, up to ``min_words``.
+
+    A text that is too short for a passage has no seeds, nor has an exact copy, for which its source stands.
+    """
+
+    def sow(batch: pa.RecordBatch) -> Columns:
+        words = spaced_words(batch["text"])
+        lengths = np.diff(words.bounds)
+        is_source, stops = lengths >= min_words, np.repeat(words.bounds[1:], lengths)
+        for row, own in enumerate(batch["chains"].to_pylist()):
+            for start, end, edits, *_ in _aligned(words, row, own or (), min_words):
+                stops[start:end] = np.arange(start, end)
+                is_source[row] &= edits > 0 or end - start < lengths[row]
+        open_words = np.minimum.accumulate(stops[::-1])[::-1] - np.arange(len(words))
+        places = np.flatnonzero(words.has_room(RUN_WORDS) & np.repeat(is_source, lengths))
+        sown = _sown(batch, words, places, words.grams(RUN_WORDS)[places])
+        return {**sown, "open_words": open_words[places].clip(max=min_words)}
+
+    return save_step(map_texts(rows.join(chains, "doc_id", "left"), sow, f"{_SEEDS}, open_words int"))
+
+
 def _matched_ranges(chains: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Where among ``words`` the matches of each row's chains start and end."""
     matches, bounds = unpack(chains.flatten(), np.int32)
@@ -143,19 +174,25 @@ def _sown(batch: pa.RecordBatch, words: Words, places: np.ndarray, seeds: np.nda
     return {"seed": seeds, "doc_id": batch["doc_id"].to_numpy()[owners], "start": places - words.bounds[owners]}
 
 
-def _first_occurrences(seeds: DataFrame) -> DataFrame:
-    """``doc_id, start, source_id, origin`` for every seed that an earlier document has.
+def _repeated(seeds: DataFrame) -> DataFrame:
+    """The seeds that several documents have, with the first as ``source_id``.
 
     Both sides of each join are stored tables, which lets adaptive execution split a seed that is everywhere.
     """
     holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    repeated = save_step(seeds.join(save_step(holders.where(F.col("source_id") < F.col("last")).drop("last")), "seed"))
+    return save_step(seeds.join(save_step(holders.where(F.col("source_id") < F.col("last")).drop("last")), "seed"))
+
+
+def _first_occurrences(repeated: DataFrame) -> DataFrame:
+    """``doc_id, start, source_id, origin`` for every seed that an earlier document has."""
     is_first = F.col("doc_id") == F.col("source_id")
     origins = save_step(repeated.where(is_first).groupBy("seed").agg(F.min("start").alias("origin")))
     return repeated.where(~is_first).join(origins, "seed")
 
 
-def _chains(seeds: DataFrame, size: int, margin: int, chained: Callable[[list[Match]], list[list[Match]]]) -> DataFrame:
+def _chains(
+    matches: DataFrame, size: int, margin: int, chained: Callable[[list[Match]], list[list[Match]]]
+) -> DataFrame:
     """A row for each chain, with the stretch of its source from word ``low`` to ``high`` that it may align with."""
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -173,7 +210,6 @@ def _chains(seeds: DataFrame, size: int, margin: int, chained: Callable[[list[Ma
                 "high": [chain[-1].origin + chain[-1].length + margin for _, _, chain in found],
             }
 
-    matches = _first_occurrences(seeds)
     by_document = matches.groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "start", "origin")).alias("seeds"))
     return save_step(map_batches(by_document, link, "doc_id long, source_id long, matches binary, low int, high int"))
 

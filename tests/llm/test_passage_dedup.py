@@ -29,6 +29,10 @@ def repeated_places(texts):
         seen |= set(windows.values())
 
 
+def with_every_changed(words, step):
+    return [f"{word}0" if place % step == step - 1 else word for place, word in enumerate(words)]
+
+
 def unrepeated_words(texts):
     gone = repeated_places(texts)
     return [[word for place, word in enumerate(words) if place not in own] for words, own in zip(texts, gone)]
@@ -105,6 +109,21 @@ def test_edited_copies_are_found_and_traced_to_their_source(spark):
     assert all(any(one["source_id"] == 0 and one["edits"] <= 6 for one in own) for own in by_id(found, "passages")[1:])
 
 
+def test_copies_are_found_although_evenly_spread_edits_leave_only_short_runs(spark):
+    steps = range(4, 13)
+    sources = [made_up_words(20 * step - 1, step) for step in steps]
+    copies = list(map(with_every_changed, sources, steps))
+    found = remove_repeated_passages(documents(spark, list(map(" ".join, sources + copies))))
+    assert by_id(found, "n_removed_words") == [0] * len(sources) + list(map(len, copies))
+
+
+def test_short_matches_do_not_add_up_to_a_passage_that_is_mostly_different():
+    source = list(range(300))
+    words = [word if word % 11 < 3 else -word for word in source]
+    found = align_chain(words, source, [Match(start, start, 3) for start in range(0, 290, 11)])
+    assert max(one.equal_words for one in found) < 50
+
+
 def test_a_line_repeated_over_and_over_is_found_although_its_first_text_has_it_only_twice(spark):
     line = prose(10, "line") + "\n"
     found = remove_repeated_passages(documents(spark, [line * 2, line * 8, line * 7]))

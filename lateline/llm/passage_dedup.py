@@ -8,6 +8,7 @@
 5. Each chain is aligned word by word with the stretch of the source around it, and extended at both ends.
 6. Edits may leave no run as long as a seed. Wherever no passage was found, every run of three words is therefore
    a dense seed. Its matches go through steps 3 and 5 if the words around them have enough runs in common.
+   The rarest dense seeds of each stretch are matched with all their earlier holders, not only with the first.
 
 What is gathered in one place is never more than one document's own seeds and chains.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lateline.llm.arrays import is_in_range, pack, ranges, row_of, run_bounds, unpack
 from lateline.llm.chaining import Match, align_chain, chain_matches, covering_matches, most_edits
+from lateline.llm.further_holders import further_occurrences
 from lateline.llm.neighbourhoods import RUN_WORDS, in_alike_neighbourhoods
 from lateline.llm.tasks import Columns, map_batches, map_texts, save_step, unused_name, with_results
 from lateline.llm.words import Words, spaced_words
@@ -38,9 +40,9 @@ def remove_repeated_passages(
     """Cut from ``text`` the passages that share at least ``min_words`` words with a text of smaller ``doc_id``.
 
     Words stand between ASCII white space, with A to Z in lower case. An exact repeat is found however many texts
-    quote parts of it. An edited one is looked for in the first document with each of its runs of three words, and
-    edits of up to 30% of 50 or more words always leave such runs. The earliest copy stays, and a text that only
-    repeats itself is left alone.
+    quote parts of it. Edits of up to 30% of 50 or more words always leave equal runs of three. An edited repeat is
+    looked for in the first document with each such run, and in all documents with its rarest ones. The earliest copy
+    stays, and a text that only repeats itself is left alone.
 
     Adds ``n_words``, ``n_removed_words`` and ``passages``, in place of any columns of these names. A passage has
     ``start`` and ``end`` in code points of the original text, ``n_words``, ``edits``, the ``source_id`` and the
@@ -59,6 +61,8 @@ def remove_repeated_passages(
 
     repeated = _repeated(_dense_seeds(rows, _with_source_words(short.union(long), rows), min_words))
     matches = _first_occurrences(repeated).where(F.col("open_words") > 0)
+    further = further_occurrences(repeated, min_words)
+    matches = matches.select(*further.columns).union(further)
     matches = in_alike_neighbourhoods(matches, rows, min_words, most_edits(min_words))
     dense = _chains(matches, RUN_WORDS, 2 * min_words, lambda found: chain_matches(found, gap_cost))
     chains = _with_source_words(short.union(long).union(dense), rows)
@@ -140,7 +144,7 @@ def _long_seeds(rows: DataFrame, chains: DataFrame, seed_words: int, size: int)
 
 
 def _dense_seeds(rows: DataFrame, chains: DataFrame, min_words: int) -> DataFrame:
-    """Every run of three words. ``open_words`` follow from its start before a known passage, up to ``min_words``.
+    """Every run of three words. Its stretch outside known passages begins at ``open_from``, with ``open_words`` left.
 
     A text that is too short for a passage has no seeds, nor has an exact copy, for which its source stands.
     """
@@ -149,16 +153,18 @@ def _dense_seeds(rows: DataFrame, chains: DataFrame, min_words: int) -> DataFram
         words = spaced_words(batch["text"])
         lengths = np.diff(words.bounds)
         is_source, stops = lengths >= min_words, np.repeat(words.bounds[1:], lengths)
+        lows = np.repeat(words.bounds[:-1], lengths)
         for row, own in enumerate(batch["chains"].to_pylist()):
             for start, end, edits, *_ in _aligned(words, row, own or (), min_words):
-                stops[start:end] = np.arange(start, end)
+                stops[start:end], lows[end - 1] = np.arange(start, end), end
                 is_source[row] &= edits > 0 or end - start < lengths[row]
         open_words = np.minimum.accumulate(stops[::-1])[::-1] - np.arange(len(words))
         places = np.flatnonzero(words.has_room(RUN_WORDS) & np.repeat(is_source, lengths))
         sown = _sown(batch, words, places, words.grams(RUN_WORDS)[places])
-        return {**sown, "open_words": open_words[places].clip(max=min_words)}
+        open_from = np.maximum.accumulate(lows)[places] - places + sown["start"]
+        return {**sown, "open_from": open_from, "open_words": open_words[places]}
 
-    return save_step(map_texts(rows.join(chains, "doc_id", "left"), sow, f"{_SEEDS}, open_words int"))
+    return save_step(map_texts(rows.join(chains, "doc_id", "left"), sow, f"{_SEEDS}, open_from int, open_words int"))
 
 
 def _matched_ranges(chains: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -175,11 +181,13 @@ def _sown(batch: pa.RecordBatch, words: Words, places: np.ndarray, seeds: np.nda
 
 
 def _repeated(seeds: DataFrame) -> DataFrame:
-    """The seeds that several documents have, with the first as ``source_id``.
+    """The seeds that several documents have, with the first as ``source_id``, and the number of their ``uses``.
 
     Both sides of each join are stored tables, which lets adaptive execution split a seed that is everywhere.
     """
-    holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+    holders = seeds.groupBy("seed").agg(
+        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.count("*").alias("uses")
+    )
     return save_step(seeds.join(save_step(holders.where(F.col("source_id") < F.col("last")).drop("last")), "seed"))
 
 

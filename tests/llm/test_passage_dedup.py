@@ -117,6 +117,18 @@ def test_copies_are_found_although_evenly_spread_edits_leave_only_short_runs(spa
     assert by_id(found, "n_removed_words") == [0] * len(sources) + list(map(len, copies))
 
 
+def test_an_edited_copy_meets_its_source_behind_few_or_many_quotations(spark):
+    quotes, sources = [], [made_up_words(200, (times, "quoted")) for times in (1, 100)]
+    for times, passage in zip((1, 100), sources):
+        starts = list(range(0, 200, 12)) * times
+        quotes += [passage[n : n + 35] + made_up_words(45, (times, number)) for number, n in enumerate(starts)]
+    texts = quotes + sources + [with_every_changed(passage, 40) for passage in sources]
+    *others, one, other = by_id(remove_repeated_passages(documents(spark, list(map(" ".join, texts)))), "passages")
+    assert not any(others)
+    found = [(passage["source_id"], passage["n_words"], passage["edits"]) for passage in one + other]
+    assert found == [(len(quotes), 199, 4), (len(quotes) + 1, 199, 4)]
+
+
 def test_short_matches_do_not_add_up_to_a_passage_that_is_mostly_different():
     source = list(range(300))
     words = [word if word % 11 < 3 else -word for word in source]

@@ -30,6 +30,7 @@ MIX_COLUMNS = ("slot", "slot_offset", "block", "release", "deadline", "weight",
 
 _RESOLUTION = 100_000
 _BANDS = 4096
+_EPOCHS_AT_ONCE = 1024
 
 
 def tempered(temperature: float) -> Callable[[Weights], Weights]:
@@ -42,14 +43,15 @@ def mix_sources(
     weights: Weights | Callable[[Weights], Weights],
     block_chars: int = 8192,
     slots: int | None = None,
-    max_epochs: int = 1000,
+    max_epochs: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """The mixture as pieces of rows. Sorted by ``slot`` and ``slot_offset``, their ``text`` is the training stream.
 
     ``weights`` gives each ``source`` its target share of the characters, or derives it from their sizes. Without
     ``slots`` the mixture runs until every source has been used in full, so no text is left out. A source that runs
-    out begins another ``epoch``, and after ``max_epochs`` leaves its slots empty.
+    out begins another ``epoch``, so every slot is filled. Only if ``max_epochs`` is given does it stop after so many,
+    and leave its later slots empty.
 
     A piece keeps its row's columns, with ``text`` cut to the code points from ``start`` to ``end``, so a long text
     goes on in its source's next block. It also has its ``block`` within the source, the block's ``release`` and
@@ -81,7 +83,9 @@ def mix_sources(
 
     turns = fair_turns(whole_shares([weights[one.source] for one in sources]))
     quotas = _quotas(turns, [-(-one.group_size // block_chars) for one in sources], slots)
-    budgets = [min(quota * block_chars, max_epochs * one.group_size) for one, quota in zip(sources, quotas)]
+    budgets = [quota * block_chars for quota in quotas]
+    if max_epochs is not None:
+        budgets = [min(budget, max_epochs * one.group_size) for one, budget in zip(sources, budgets)]
     plans, schedule = _plan_tables(docs.sparkSession, [one.stream for one in sources], turns, budgets)
 
     in_band = Window.partitionBy("stream", "band").orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
@@ -145,7 +149,11 @@ def _pieces(placed: DataFrame, block_chars: int) -> DataFrame:
     def numbers(first: Column, last: Column, unit: Column | int) -> Column:
         return F.explode(F.sequence(whole_quotient(first, unit), whole_quotient(last, unit)))
 
-    epochs = placed.where(offset < budget).withColumn("epoch", numbers(F.lit(0), budget - 1 - offset, source_size))
+    # A tiny source may need more epochs than one array should hold.
+    first, last = F.col("first_epoch"), whole_quotient(budget - 1 - offset, source_size)
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_EPOCHS_AT_ONCE)))
+    epochs = placed.where(offset < budget).withColumn("first_epoch", firsts)
+    epochs = epochs.withColumn("epoch", F.explode(F.sequence(first, F.least(first + _EPOCHS_AT_ONCE - 1, last))))
     epochs = epochs.withColumn("begin", F.col("epoch") * source_size + offset)
     stop, block_begin = F.least(begin + F.col("size"), budget), F.col("block") * block_chars
     return epochs.withColumn("block", numbers(begin, stop - 1, block_chars)).withColumns(

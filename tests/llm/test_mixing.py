@@ -59,6 +59,13 @@ def test_the_mixture_is_fair_at_every_slot_and_holds_every_text(spark):
     assert stream(shorter) == [piece for piece in pieces if piece["slot"] < 37]
 
 
+def test_a_tiny_source_fills_all_its_slots_however_many_epochs_that_takes(spark):
+    docs = documents(spark, [(0, "ab", None, "tiny"), (1, "x" * 5000, None, "vast")])
+    pieces = stream(mix_sources(docs, {"tiny": 1, "vast": 1}, block_chars=100))
+    assert "".join(piece["text"] for piece in pieces) == ("ab" * 50 + "x" * 100) * 50
+    assert [piece["epoch"] for piece in pieces if piece["source"] == "tiny"] == list(range(2500))
+
+
 def test_odd_rows_and_weights(spark):
     rows = [(None, "ab", None, "a"), (1, "cd", None, "a"), (1, "cd", None, "a"), (2, "x" * 600_000, None, "long")]
     rows += [(3, None, None, "blank"), (4, "", None, "blank"), (5, "unwanted", None, "other")]

@@ -6,34 +6,48 @@ by bit-parallel edit distance. A piece may be a stock phrase that thousands of i
 dismissed if too few of the item's words are near it. No match within the budget is missed.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateline.llm.arrays import bounds_of, count_by_row, ranges, row_numbers, row_of, run_bounds, stretches
 from lateline.llm.edit_distance import best_match
+from lateline.llm.exact_phrases import HEAD_BYTES, PhraseIndex
 from lateline.llm.tasks import MIB, save_step, unused_name, whole_text, with_results
 from lateline.llm.words import Words, folded_words
 
+MIN_CHARS = 20
+
+_LOG = logging.getLogger(__name__)
 _LEAKS = "array<struct<item_id long, distance int, item_words int, start int, end int>>"
 _CANDIDATES_AT_ONCE = 1 << 16
 _WORDS_AT_ONCE = 1 << 19
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, error_rate: float = 0.2, min_words: int = 8, block_bytes: int = 16 * MIB
+    docs: DataFrame,
+    items: DataFrame,
+    error_rate: float = 0.2,
+    min_words: int = 8,
+    block_bytes: int = 16 * MIB,
+    min_chars: int = MIN_CHARS,
 ) -> DataFrame:
     """Add ``leaks``: the best match of each of the ``item_id, text`` items that ``text`` holds, by item.
 
     Words are compared without case and punctuation, and an item of n words may need ``error_rate * n`` edits,
     rounded down. A leak has ``item_id``, that ``distance``, ``item_words``, and ``start`` and ``end`` in code
-    points. Of equally good matches it is the first. Items of fewer than ``min_words``, such as null ones, would
-    match by chance and are not searched for. Repeated items count once.
+    points. Of equally good matches it is the first. Repeated items count once.
+
+    An item of fewer than ``min_words`` is searched for unchanged if its words have ``min_chars`` characters. In a
+    script without spaces it may lie within longer runs of letters, which its leak then spans. Still shorter items,
+    such as null ones, would match by chance. They are not searched for, and a warning in the log gives their number.
 
     The corpus is never shuffled. The items are broadcast in blocks of about ``block_bytes``, and each further block
     takes another pass. Every row is searched whole and on its own, so repeated rows stay and other columns may be
@@ -41,13 +55,19 @@ def find_leaks(
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("error_rate must be from 0 to below 1, and min_words at least 1")
+    if min_chars < HEAD_BYTES:
+        raise ValueError(f"min_chars must be at least {HEAD_BYTES}")
     items = save_step(items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct())
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes)
-    searched = docs.withColumn("leaks", F.array().cast(_LEAKS))
+    count, size = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    blocks = math.ceil((size or 0) / block_bytes)
+    searched, skipped = docs.withColumn("leaks", F.array().cast(_LEAKS)), count
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = PieceIndex(part["item_id"].to_pylist(), part["text"].combine_chunks(), error_rate, min_words)
+        index = PieceIndex(part["item_id"].to_pylist(), part["text"].combine_chunks(), error_rate, min_words, min_chars)
+        skipped -= index.searched_items
         searched = _with_more_leaks(save_step(searched) if block else searched, index)
+    if skipped:
+        _LOG.warning("%d of %d benchmark items are too short to be searched for", skipped, count)
     return searched
 
 
@@ -77,7 +97,9 @@ class _Sieve:
 class PieceIndex:
     """The words of some items, and their pieces in the order of their hashes."""
 
-    def __init__(self, ids: list[int | None], texts: pa.Array, error_rate: float, min_words: int):
+    def __init__(
+        self, ids: list[int | None], texts: pa.Array, error_rate: float, min_words: int, min_chars: int = MIN_CHARS
+    ):
         words, rate = folded_words(texts), Fraction(error_rate).limit_denominator()
         self._ids, self._words, self._bounds = ids, words.hashes, words.bounds
         self._lengths = np.diff(words.bounds)
@@ -96,6 +118,12 @@ class PieceIndex:
         self._known_pieces = _Sieve(hashes, cells_per_hash=16)
         self._words_by_item = _Sieve(words.hashes + row_numbers(words.bounds), cells_per_hash=4)
 
+        chars = np.diff(bounds_of(pc.utf8_length(words.vocabulary).to_numpy()[words.codes])[words.bounds])
+        short = np.flatnonzero((self._lengths < min_words) & (chars >= min_chars)).tolist()
+        codes = {item: words.codes[words.bounds[item] : words.bounds[item + 1]] for item in short}
+        self._phrases = PhraseIndex({item: words.vocabulary.take(own).to_pylist() for item, own in codes.items()})
+        self.searched_items = np.count_nonzero(pieces) + len(short)
+
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """Each text's leaks."""
         words, best = folded_words(texts), {}
@@ -105,6 +133,8 @@ class PieceIndex:
             if budget >= 0 and (match := best_match(pattern, words.hashes[low:high].tolist(), budget)):
                 distance, start, end = match
                 best[row, item] = (self._ids[item], distance, len(pattern), *words.span(low + start, low + end))
+        for row, item, low, high in self._phrases.search(words):
+            best.setdefault((row, item), (self._ids[item], 0, int(self._lengths[item]), *words.span(low, high)))
         leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
         for (row, _), leak in best.items():
             leaks[row].append(leak)

@@ -54,6 +54,16 @@ def test_a_phrase_that_all_items_and_texts_share_is_not_verified_for_every_pair(
     assert verify.call_count < 300
 
 
+def test_items_of_few_words_are_found_unchanged_and_the_still_shorter_ones_are_counted(spark, caplog):
+    unspaced, spaced = "一列火车每小时行驶八十公里三小时后它走了多少公里", "Which tramline crosses the river?"
+    texts = [f"题目 请问{unspaced}呢", f"So, {spaced.upper()}", "which tramline crosses the riverbed", "which tramline"]
+    docs = documents(spark, [*texts, "crosses the river", unspaced[:-1], "yes", None]).coalesce(1)
+    found = by_id(find_leaks(docs, items(spark, [(1, unspaced), (2, spaced), (3, "yes"), (4, None)])), "leaks")
+    expected = [[(1, 0, 1, 3, len(texts[0]))], [(2, 0, 5, 4, len(texts[1]) - 1)], *[[]] * 6]
+    assert [[tuple(leak.values()) for leak in own] for own in found] == expected
+    assert "2 of 4 benchmark items" in caplog.text
+
+
 def test_odd_items_and_rows_and_the_place_of_the_first_best_match(spark):
     item = "Wie groß ist die Straße, wenn zwölf Bäume an ihr stehen?"
     shouted, long_text = "WIE GROSS — IST DIE STRASSE!! WENN ZWÖLF BÄUME AN IHR STEHEN", prose(100_000, 1)

@@ -7,57 +7,82 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateline.llm.neighbourhoods import RUN_WORDS
-from lateline.llm.tasks import Columns, map_batches, save_step
+from lateline.llm.arrays import run_bounds
+from lateline.llm.cells import RECORDS_AT_ONCE, as_cells, cell_schema, gathered, records_in, taken, task_of, tasks_for
+from lateline.llm.neighbourhoods import MATCH, RUN_WORDS
+from lateline.llm.tasks import Columns, Save, map_batches
+
+FEW_USES = 16
 
-_FEW_USES = 16
 _USES_PER_BLOCK = 256
+_USE = ("seed", "uses", "doc_id", "start")
 
 
-def further_occurrences(repeated: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, start, source_id, origin`` for the holders of a seed between its first and the document itself.
+def further_occurrences(matched: DataFrame, n_words: int, min_words: int, save: Save) -> DataFrame:
+    """Cells of matches with the holders of a seed between its first and the document itself.
 
     This is done for the rarest repeated seed of every ``min_words`` open words in a row, however many holders it
-    has, and for every open seed with few uses. The holders of one seed are dealt into blocks, and so over tasks.
+    has. Seeds with few uses have these matches already. The holders of one seed are dealt into blocks, and so over
+    tasks.
     """
-    asking = repeated.where((F.col("doc_id") > F.col("source_id")) & (F.col("open_words") > 0))
-    columns, has_few = ("seed", "doc_id", "start", "uses"), F.col("uses") <= _FEW_USES
-    chosen = asking.where(has_few).select(*columns).union(_rarest(asking, min_words).where(~has_few))
-
-    has_third, blocks = F.col("uses") > 2, F.ceil(F.col("uses") / _USES_PER_BLOCK)
-    chosen = save_step(chosen.where(has_third).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))))
-    holders = repeated.where(has_third & (F.col("doc_id") > F.col("source_id"))).select(
-        "seed",
-        F.pmod(F.xxhash64("doc_id", "start"), blocks).alias("block"),
-        F.col("doc_id").alias("source_id"),
-        F.col("start").alias("origin"),
-    )
-    met = chosen.join(holders, ["seed", "block"]).where(F.col("source_id") < F.col("doc_id"))
-    return met.select("doc_id", "start", "source_id", "origin")
-
-
-def _is_rarest(starts: np.ndarray, uses: np.ndarray, lows: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Which seeds, in rising order, are the first with the least uses in some ``size`` places of their stretch."""
-    before, after = lows - 1, ends.copy()
+    tasks, blocks = tasks_for(n_words), F.ceil(F.col("uses") / _USES_PER_BLOCK)
+    asking = matched.where(F.col("open_words").isNotNull())
+    chosen = save(_rarest(asking, tasks, min_words)).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    holders = _holders(matched).select("seed", F.pmod(F.xxhash64("holders"), blocks).alias("block"), "holders")
+    met = chosen.join(holders, ["seed", "block"]).select("doc_id", "start", F.inline("holders"))
+    widths = tuple(asking.select(*((F.length(name) / F.col("size")).cast("int") for name in MATCH)).first() or ())
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in gathered(batches, RECORDS_AT_ONCE):
+            found = {name: rows[name].to_numpy().astype(f"i{width}") for name, width in zip(MATCH, widths)}
+            yield as_cells(task_of(found["doc_id"], tasks), found)
+
+    earlier = met.where(F.col("source_id") < F.col("doc_id")).withColumn("size", F.lit(1))
+    return save(map_batches(earlier, deal, cell_schema(*MATCH)))
+
+
+def _least_used(starts: np.ndarray, uses: np.ndarray, lows: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which seeds of many uses, in rising order, are the first with the least in ``size`` places of their stretch."""
+    kept = np.flatnonzero(uses > FEW_USES)
+    before, after = lows[kept] - 1, ends[kept]
     for step in range(1, size):
-        wins = uses[:-step] <= uses[step:]
-        np.maximum(before[step:], starts[:-step], out=before[step:], where=wins)
-        np.minimum(after[:-step], starts[step:], out=after[:-step], where=~wins)
-    return after - before > size
+        left, right = (kept - step).clip(min=0), (kept + step).clip(max=len(uses) - 1)
+        before = np.where((left < kept) & (uses[left] <= uses[kept]), np.maximum(before, starts[left]), before)
+        after = np.where(uses[right] < uses[kept], np.minimum(after, starts[right]), after)
+        roomy = np.flatnonzero(after - before > size)
+        kept, before, after = kept[roomy], before[roomy], after[roomy]
+    return kept[after - before > size]
 
 
-def _rarest(asking: DataFrame, min_words: int) -> DataFrame:
+def _rarest(asking: DataFrame, tasks: int, min_words: int) -> DataFrame:
+    fields = (*_USE, "open_before", "open_words")
+
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            rows = batch["seeds"].value_parent_indices().to_numpy()
-            starts, seeds, uses, lows, left = (field.to_numpy() for field in batch["seeds"].flatten().flatten())
-            line, lows = (rows << 32) + starts, (rows << 32) + lows
-            order, ends = np.argsort(line), line + left - RUN_WORDS + 1
+        for cells in gathered(batches):
+            seeds = records_in(cells, fields)
+            rows = pa.array(seeds["doc_id"]).dictionary_encode().indices.to_numpy().astype(np.int64)
+            line = (rows << 32) + seeds["start"]
+            order, lows, ends = np.argsort(line), line - seeds["open_before"], line + seeds["open_words"]
             size = min_words - RUN_WORDS + 1
-            kept = order[_is_rarest(line[order], uses[order], lows[order], ends[order], size)]
-            owners = batch["doc_id"].to_numpy()[rows[kept]]
-            yield {"seed": seeds[kept], "doc_id": owners, "start": starts[kept], "uses": uses[kept]}
+            kept = order[_least_used(line[order], seeds["uses"][order], lows[order], ends[order] - RUN_WORDS + 1, size)]
+            yield {name: seeds[name][kept] for name in _USE}
+
+    by_document = asking.select("task", "size", *fields).repartitionById(tasks, "task")
+    return map_batches(by_document, choose, "seed long, uses long, doc_id long, start int")
+
+
+def _holders(matched: DataFrame) -> DataFrame:
+    """The later holders of each seed of many uses, in lists of at most a block."""
+
+    def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for cells in gathered(batches, RECORDS_AT_ONCE):
+            seeds = records_in(cells, _USE)
+            common = np.flatnonzero(seeds["uses"] > FEW_USES)
+            seeds = taken(seeds, common[np.argsort(seeds["seed"][common])])
+            bounds = run_bounds(seeds["seed"], np.arange(len(common)) // _USES_PER_BLOCK)
+            places = [seeds["doc_id"].astype(np.int64), seeds["start"].astype(np.int32)]
+            holders = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(places, ["source_id", "origin"]))
+            yield {"seed": seeds["seed"][bounds[:-1]], "uses": seeds["uses"][bounds[:-1]], "holders": holders}
 
-    seed = F.struct("start", "seed", "uses", "open_from", "open_words")
-    by_document = asking.groupBy("doc_id").agg(F.collect_list(seed).alias("seeds"))
-    return map_batches(by_document, choose, "seed long, doc_id long, start int, uses long")
+    cells = matched.where(F.col("seed").isNotNull()).select("size", *_USE)
+    return map_batches(cells, collect, "seed long, uses long, holders array<struct<source_id long, origin int>>")

@@ -1,71 +1,176 @@
 """Telling a short match that may be part of a long passage from one that two texts share by chance."""
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateline.llm.arrays import pack, unpack
-from lateline.llm.tasks import Columns, map_batches, map_texts, save_step
-from lateline.llm.words import spaced_words
+from lateline.llm.arrays import bounds_of, pack, ranges, run_bounds, stretches, unpack
+from lateline.llm.cells import (
+    RECORDS_AT_ONCE,
+    as_cells,
+    cell_schema,
+    gathered,
+    records_in,
+    taken,
+    task_of,
+    tasks_for,
+    turns_for,
+    type_for,
+)
+from lateline.llm.tasks import MIB, Columns, map_batches
 
 RUN_WORDS = 3
+MATCH = ("doc_id", "start", "source_id", "origin")
 
-_MATCH = ("doc_id", "start", "source_id", "origin")
-_COMPARED_AT_ONCE = 512
+_COMPARED_AT_ONCE = 256
+_SOURCE_WORDS_PER_TASK = 16 * MIB
 
 
-def in_alike_neighbourhoods(matches: DataFrame, rows: DataFrame, equal_words: int, edits: int) -> DataFrame:
+class _Marks:
+    """The marks of one task's texts in a row, with a filler before and after each."""
+
+    def __init__(self, texts: pa.Table, filler: bytes):
+        texts = texts.sort_by("id")
+        self.content = np.frombuffer(filler.join([b"", *texts["marks"].to_pylist(), b"\0"]), np.uint8)
+        self._lengths = pc.binary_length(texts["marks"]).to_numpy()
+        self._offsets = bounds_of(self._lengths + len(filler))
+        self._runs = run_bounds(texts["id"].to_numpy())
+        self._ids = texts["id"].take(self._runs[:-1])
+
+    def locate(self, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The index of each place, once for every text of its id, and where in ``content`` its surroundings begin."""
+        groups = pc.index_in(ids.astype(np.int64), self._ids).to_numpy()
+        counts = np.diff(self._runs)[groups]
+        which, rows = np.repeat(np.arange(len(ids)), counts), ranges(self._runs[groups], counts)
+        # Rows that share an id may be too short for each other's matches.
+        fits = places[which] <= self._lengths[rows]
+        return which[fits], (self._offsets[rows] + places[which])[fits]
+
+
+def in_alike_neighbourhoods(
+    matches: DataFrame, marks: DataFrame, n_words: int, equal_words: int, edits: int
+) -> Iterator[DataFrame]:
     """The matches that may lie in a passage of so many equal words and at most so many edits. None such is lost.
 
     The edits part the equal words into stretches, and all but the last two words of each begin a shared run of
     three. These runs are counted around the match, on one byte of each word's hash, which can only count too many.
+
+    ``matches`` are cells for the tasks of their documents, and ``marks`` has these bytes by ``id``. The marks around
+    the matches travel to the tasks of the sources, each once per task. Each result covers a share of the documents.
     """
     reach, needed = equal_words + edits, equal_words - (RUN_WORDS - 1) * (edits + 1)
+    width, tasks = 2 * reach, tasks_for(n_words)
+    cores = matches.sparkSession.sparkContext.defaultParallelism
+    blocks = max(min(tasks, cores), math.ceil(n_words / _SOURCE_WORDS_PER_TASK))
+    loads, match_bytes = _loads(matches, blocks)
+    # A block of sources that very many matches lead to is shared by several tasks.
+    copies = 1 + loads * blocks // (2 * loads.sum() + 1)
+    first_tasks = bounds_of(copies)
+    turns = min(tasks, turns_for(2 * match_bytes + min(width * int(loads.sum()), blocks * n_words), n_words))
+
+    def send(own: _Marks, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for cells in gathered(batches, RECORDS_AT_ONCE):
+            found = records_in(cells, MATCH)
+            which, lows = own.locate(found["doc_id"], found["start"])
+            block = task_of(found["source_id"][which], blocks)
+            line = (first_tasks[block] + task_of(lows >> 10, copies[block])) << 40 | lows
+            order = np.argsort(line)
+            line, which = line[order], which[order]
+            for part in stretches(_fresh_marks(line, width), 2 * MIB):
+                targets, fresh = line[part] >> 40, _fresh_marks(line[part], width)
+                around = own.content[ranges(line[part] - (targets << 40) + width - fresh, fresh)]
+                sent = as_cells(targets, taken(found, which[part]) | {"fresh": fresh.astype(type_for(width))})
+                yield sent | {"around": pack(around, bounds_of(fresh)[run_bounds(targets)])}
+
+    def compare(sources: _Marks, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        there = _windows(sources.content, width)
+        for cells in gathered(batches, 1):
+            found = records_in(cells, (*MATCH, "fresh"))
+            here = _windows(np.pad(unpack(cells["around"])[0], (0, 1)), width)
+            which, source_lows = sources.locate(found["source_id"], found["origin"])
+            lows, alike = bounds_of(found.pop("fresh"))[which + 1] - width, np.zeros(len(which), bool)
+            for first in range(0, len(which), _COMPARED_AT_ONCE):
+                part = slice(first, first + _COMPARED_AT_ONCE)
+                alike[part] = _share_runs(here[lows[part]], there[source_lows[part]], needed)
+            yield taken(found, which[alike])
 
-    def mark(batch: pa.RecordBatch) -> Columns:
-        words = spaced_words(batch["text"])
-        return {"id": batch["doc_id"], "marks": pack(words.hashes.astype(np.uint8), words.bounds)}
+    firsts, block = F.lit(first_tasks.astype(np.int32)), task_of(F.col("id"), blocks).cast("int")
+    as_sources = marks.withColumn("task", F.explode(F.sequence(firsts[block], firsts[block + 1] - 1)))
+    as_documents = marks.withColumn("task", task_of(F.col("id"), tasks).cast("int"))
+
+    def in_turn(turn: int) -> DataFrame:
+        low, end = turn * tasks // turns, (turn + 1) * tasks // turns
+        own = matches.select("task", "size", *MATCH).unionByName(as_documents, allowMissingColumns=True)
+        own = own.where(F.col("task").between(low, end - 1)).withColumn("task", F.col("task") - low)
+        sent = _beside_marks(own, end - low, b"\1" * reach, send, cell_schema(*MATCH, "fresh", "around"))
+        met = sent.unionByName(as_sources, allowMissingColumns=True)
+        schema = "doc_id long, start int, source_id long, origin int"
+        return _beside_marks(met, int(first_tasks[-1]), b"\0" * reach, compare, schema)
+
+    return map(in_turn, range(turns))
 
-    matches = save_step(matches.select(*_MATCH))
-    marks = save_step(map_texts(rows, mark, "id long, marks binary"))
-    for key, place, name, filler in (("source_id", "origin", "there", b"\0"), ("doc_id", "start", "here", b"\1")):
-        padded = F.concat(F.lit(filler * reach), "marks", F.lit(filler * reach))
-        matches = matches.join(marks.select(F.col("id").alias(key), padded.alias(name)).hint("shuffle_hash"), key)
-        matches = matches.withColumn(name, F.substring(name, F.col(place) + 1, 2 * reach))
-        # Rows that share an id may be too short for each other's matches.
-        matches = matches.where(F.length(name) == 2 * reach)
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+def _loads(matches: DataFrame, blocks: int) -> tuple[np.ndarray, int]:
+    """How many matches lead to each block of sources, and the bytes of all."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for cells in gathered(batches, RECORDS_AT_ONCE):
+            ids, origins = records_in(cells, ("source_id", "origin")).values()
+            loads, each = np.bincount(task_of(ids, blocks)), 2 * (ids.itemsize + origins.itemsize)
+            yield {"block": np.arange(len(loads)), "load": loads, "bytes": loads * each}
+
+    counted = map_batches(matches.select("size", "source_id", "origin"), count, "block int, load long, bytes long")
+    totals = np.zeros((blocks, 2), np.int64)
+    for block, *sums in counted.groupBy("block").sum("load", "bytes").collect():
+        totals[block] = sums
+    return totals[:, 0], int(totals[:, 1].sum())
+
+
+def _beside_marks(
+    rows: DataFrame, tasks: int, filler: bytes, compute: Callable[..., Iterator[Columns]], schema: str
+) -> DataFrame:
+    """Each task holds the marks among its rows, while its cells, however many, stream through ``compute``."""
+
+    def on_task(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        texts, batches = [], iter(batches)
         for batch in batches:
-            here, there = (unpack(batch[name])[0].reshape(-1, 2 * reach) for name in ("here", "there"))
-            alike = np.zeros(len(batch), bool)
-            for first in range(0, len(batch), _COMPARED_AT_ONCE):
-                part = slice(first, first + _COMPARED_AT_ONCE)
-                alike[part] = _share_runs(here[part], there[part], needed)
-            yield {name: batch[name].filter(alike) for name in _MATCH}
+            count = batch["size"].null_count
+            texts.append(batch.select(["id", "marks"])[:count])
+            if count < len(batch):
+                yield from compute(_Marks(pa.Table.from_batches(texts), filler), chain([batch[count:]], batches))
+
+    return map_batches(rows.repartitionById(tasks, "task").sortWithinPartitions(F.isnull("id")), on_task, schema)
+
+
+def _fresh_marks(lows: np.ndarray, width: int) -> np.ndarray:
+    """For windows in rising order, how many marks each has beyond the one before."""
+    return np.diff(lows, prepend=-width).clip(max=width)
+
 
-    compared = matches.select(*_MATCH, "here", "there")
-    return map_batches(compared, compare, "doc_id long, start int, source_id long, origin int")
+def _windows(marks: np.ndarray, width: int) -> np.ndarray:
+    """A view with a row for each window, and in it a number for each run: its marks, and one more in the top byte."""
+    return np.ndarray((len(marks) - width, max(0, width - RUN_WORDS + 1)), "<u4", marks, strides=(1, 1))
 
 
 def _share_runs(one: np.ndarray, other: np.ndarray, needed: int) -> np.ndarray:
-    """For each row of marks, whether so many runs of the one can each be paired with an equal run of the other."""
-    keys = np.sort(np.hstack([_runs(one), _runs(other) | 1]), axis=1)
-    steps = keys[:, 1:] ^ keys[:, :-1]
-    alike = np.count_nonzero(steps <= 1, axis=1) >= needed
-    # Equal neighbours in this order may also come from one side alone.
-    rows = np.flatnonzero(alike)
-    line = (keys[rows] + (rows[:, None] << 32)).ravel()
-    lasts = np.flatnonzero(line[1:] ^ line[:-1] == 1)
-    before, after = np.searchsorted(line, line[lasts]), np.searchsorted(line, line[lasts] + 2)
-    pairs = np.minimum(lasts + 1 - before, after - lasts - 1)
-    return np.bincount(line[lasts] >> 32, pairs, len(keys)) >= needed
-
-
-def _runs(marks: np.ndarray) -> np.ndarray:
-    """Every three marks in a row as an even number."""
-    wide = marks.astype(np.int32)
-    return wide[:, :-2] << 17 | wide[:, 1:-1] << 9 | wide[:, 2:] << 1
+    """For each two windows, whether so many runs of the one can each be paired with an equal run of the other."""
+    keys = np.hstack([one, other])
+    keys <<= 8
+    keys[:, one.shape[1] :] |= 1
+    keys.sort(axis=1)
+    line, length = keys.ravel(), keys.shape[1]
+    # Where a run's copies from the one window end and those from the other begin, they are paired outwards.
+    lasts, pairs = np.flatnonzero(line[1:] ^ line[:-1] == 1), np.zeros(len(keys), np.int64)
+    for step in range(needed):
+        lasts = lasts[(lasts % length >= step) & (lasts % length + step + 1 < length)]
+        lasts = lasts[line[lasts - step] ^ line[lasts + step + 1] == 1]
+        if not len(lasts):
+            break
+        pairs += np.bincount(lasts // length, minlength=len(keys))
+    return pairs >= needed

@@ -10,26 +10,40 @@
    a dense seed. Its matches go through steps 3 and 5 if the words around them have enough runs in common.
    The rarest dense seeds of each stretch are matched with all their earlier holders, not only with the first.
 
-What is gathered in one place is never more than one document's own seeds and chains.
+What is gathered in one place is a bucket of bounded size, the matches of two texts, or one document's own chains.
+Chains of dense seeds are many, so only those that hold a passage are gathered.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateline.llm.arrays import is_in_range, pack, ranges, row_of, run_bounds, unpack
 from lateline.llm.chaining import Match, align_chain, chain_matches, covering_matches, most_edits
+from lateline.llm.dense_seeds import dense_matches, sampled_seeds
 from lateline.llm.further_holders import further_occurrences
 from lateline.llm.neighbourhoods import RUN_WORDS, in_alike_neighbourhoods
-from lateline.llm.tasks import Columns, map_batches, map_texts, save_step, unused_name, with_results
+from lateline.llm.tasks import (
+    Columns,
+    Save,
+    map_batches,
+    map_texts,
+    passing_steps,
+    save_step,
+    unused_name,
+    with_results,
+)
 from lateline.llm.words import Words, spaced_words
 
 _PASSAGES = "array<struct<start int, end int, n_words int, edits int, source_id long, source_word int>>"
 _SEEDS = "seed long, doc_id long, start int"
+_CHAINS = "doc_id long, source_id long, matches binary, start int, end int, low int, high int"
 _NO_SEED = np.iinfo(np.int64).max
 _WORD_BYTES = 4
 
@@ -54,18 +68,19 @@ def remove_repeated_passages(
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     margin = min_words + seed_words
-    matches = _first_occurrences(_repeated(_seeds(rows, seed_words)))
-    short = _chains(matches, seed_words, margin, lambda found: chain_matches(found, gap_cost))
-    matches = _first_occurrences(_repeated(_long_seeds(rows, short, seed_words, min_words)))
-    long = _chains(matches, min_words, margin, lambda found: chain_matches(covering_matches(found), gap_cost))
-
-    repeated = _repeated(_dense_seeds(rows, _with_source_words(short.union(long), rows), min_words))
-    matches = _first_occurrences(repeated).where(F.col("open_words") > 0)
-    further = further_occurrences(repeated, min_words)
-    matches = matches.select(*further.columns).union(further)
-    matches = in_alike_neighbourhoods(matches, rows, min_words, most_edits(min_words))
-    dense = _chains(matches, RUN_WORDS, 2 * min_words, lambda found: chain_matches(found, gap_cost))
-    chains = _with_source_words(short.union(long).union(dense), rows)
+    with passing_steps() as save:
+        matches = _first_occurrences(_seeds(rows, seed_words), save)
+        short = save_step(_chains(matches, seed_words, margin, lambda found: chain_matches(found, gap_cost)))
+        matches = _first_occurrences(_long_seeds(rows, short, seed_words, min_words), save)
+        long = _chains(matches, min_words, margin, lambda found: chain_matches(covering_matches(found), gap_cost))
+        long = save_step(long)
+    with passing_steps() as save:
+        shares, dense = _alike_dense_matches(rows, short.union(long), min_words, save), []
+        hashed = save(_hashed_words(rows))
+        for matches in shares:
+            candidates = _chains(matches, RUN_WORDS, 2 * min_words, lambda found: chain_matches(found, gap_cost))
+            dense.append(save_step(_with_a_passage(candidates, hashed, min_words)))
+    chains = save_step(_with_source_words(reduce(DataFrame.union, dense, short.union(long)), rows))
 
     key, gathered = unused_name(), unused_name()
     chained = docs.join(chains.toDF(key, gathered), docs["doc_id"] == F.col(key), "left")
@@ -117,7 +132,7 @@ def _seeds(rows: DataFrame, size: int) -> DataFrame:
         words = spaced_words(batch["text"])
         return _sown(batch, words, *seed_places(words, size))
 
-    return save_step(map_texts(rows, sow, _SEEDS))
+    return map_texts(rows, sow, _SEEDS)
 
 
 def _long_seeds(rows: DataFrame, chains: DataFrame, seed_words: int, size: int) -> DataFrame:
@@ -140,31 +155,48 @@ def _long_seeds(rows: DataFrame, chains: DataFrame, seed_words: int, size: int)
         return _sown(batch, words, places, words.grams_at(places, size))
 
     matched = chains.groupBy("doc_id").agg(F.collect_list("matches").alias("matches"))
-    return save_step(map_texts(rows.join(matched, "doc_id", "left"), sow, _SEEDS))
+    return map_texts(rows.join(matched, "doc_id", "left"), sow, _SEEDS)
 
 
-def _dense_seeds(rows: DataFrame, chains: DataFrame, min_words: int) -> DataFrame:
-    """Every run of three words. Its stretch outside known passages begins at ``open_from``, with ``open_words`` left.
+def _alike_dense_matches(rows: DataFrame, chains: DataFrame, min_words: int, save: Save) -> Iterator[DataFrame]:
+    """Share by share, the matches of three words outside the chains' passages around which two texts are alike."""
+    with passing_steps() as save_texts:
+        with passing_steps() as save_sources:
+            texts = save_texts(_with_known_passages(rows, save_sources(_with_source_words(chains, rows)), min_words))
+        n_words = texts.agg(F.sum("n_words")).first()[0] or 0
+        matched = dense_matches(texts, n_words, min_words, save)
+        marks = save(texts.select(F.col("doc_id").alias("id"), "marks"))
+    further = further_occurrences(matched, n_words, min_words, save)
+    matches = matched.where(F.col("source_id").isNotNull()).select(*further.columns).union(further)
+    return in_alike_neighbourhoods(matches, marks, n_words, min_words, most_edits(min_words))
 
-    A text that is too short for a passage has no seeds, nor has an exact copy, for which its source stands.
+
+def _with_known_passages(rows: DataFrame, chains: DataFrame, min_words: int) -> DataFrame:
+    """Each text with the first word and end of its ``known`` passages, and a byte of each word's hash as ``marks``.
+
+    A text that is too short for a passage is emptied and so has no seeds, nor has an exact copy, for which its source
+    stands.
     """
 
-    def sow(batch: pa.RecordBatch) -> Columns:
-        words = spaced_words(batch["text"])
+    def describe(batch: pa.RecordBatch) -> Columns:
+        words, known = spaced_words(batch["text"]), []
         lengths = np.diff(words.bounds)
-        is_source, stops = lengths >= min_words, np.repeat(words.bounds[1:], lengths)
-        lows = np.repeat(words.bounds[:-1], lengths)
+        is_source = lengths >= min_words
         for row, own in enumerate(batch["chains"].to_pylist()):
-            for start, end, edits, *_ in _aligned(words, row, own or (), min_words):
-                stops[start:end], lows[end - 1] = np.arange(start, end), end
-                is_source[row] &= edits > 0 or end - start < lengths[row]
-        open_words = np.minimum.accumulate(stops[::-1])[::-1] - np.arange(len(words))
-        places = np.flatnonzero(words.has_room(RUN_WORDS) & np.repeat(is_source, lengths))
-        sown = _sown(batch, words, places, words.grams(RUN_WORDS)[places])
-        open_from = np.maximum.accumulate(lows)[places] - places + sown["start"]
-        return {**sown, "open_from": open_from, "open_words": open_words[places]}
-
-    return save_step(map_texts(rows.join(chains, "doc_id", "left"), sow, f"{_SEEDS}, open_from int, open_words int"))
+            found = list(_aligned(words, row, own or (), min_words))
+            known.append((np.array([one[:2] for one in found]) - words.bounds[row]).astype(np.int32).tobytes())
+            is_source[row] &= all(edits > 0 or end - start < lengths[row] for start, end, edits, *_ in found)
+        return {
+            "doc_id": batch["doc_id"],
+            "text": pc.if_else(is_source, batch["text"], ""),
+            "n_words": lengths,
+            "known": known,
+            "marks": pack(words.hashes.astype(np.uint8), words.bounds),
+            "sample": sampled_seeds(words, batch["doc_id"].to_numpy()),
+        }
+
+    schema = "doc_id long, text string, n_words long, known binary, marks binary, sample array<long>"
+    return map_texts(rows.join(chains, "doc_id", "left"), describe, schema)
 
 
 def _matched_ranges(chains: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -180,21 +212,16 @@ def _sown(batch: pa.RecordBatch, words: Words, places: np.ndarray, seeds: np.nda
     return {"seed": seeds, "doc_id": batch["doc_id"].to_numpy()[owners], "start": places - words.bounds[owners]}
 
 
-def _repeated(seeds: DataFrame) -> DataFrame:
-    """The seeds that several documents have, with the first as ``source_id``, and the number of their ``uses``.
+def _first_occurrences(seeds: DataFrame, save: Save) -> DataFrame:
+    """``doc_id, start, source_id, origin`` for every seed that an earlier document has.
 
     Both sides of each join are stored tables, which lets adaptive execution split a seed that is everywhere.
     """
-    holders = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.count("*").alias("uses")
-    )
-    return save_step(seeds.join(save_step(holders.where(F.col("source_id") < F.col("last")).drop("last")), "seed"))
-
-
-def _first_occurrences(repeated: DataFrame) -> DataFrame:
-    """``doc_id, start, source_id, origin`` for every seed that an earlier document has."""
+    seeds = save(seeds)
+    holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+    repeated = save(seeds.join(save(holders.where(F.col("source_id") < F.col("last")).drop("last")), "seed"))
     is_first = F.col("doc_id") == F.col("source_id")
-    origins = save_step(repeated.where(is_first).groupBy("seed").agg(F.min("start").alias("origin")))
+    origins = save(repeated.where(is_first).groupBy("seed").agg(F.min("start").alias("origin")))
     return repeated.where(~is_first).join(origins, "seed")
 
 
@@ -214,12 +241,15 @@ def _chains(
                 "doc_id": [doc_id for doc_id, _, _ in found],
                 "source_id": [source_id for _, source_id, _ in found],
                 "matches": [np.array(chain, np.int32).tobytes() for _, _, chain in found],
+                "start": [chain[0].start for _, _, chain in found],
+                "end": [chain[-1].start + chain[-1].length for _, _, chain in found],
                 "low": [max(0, chain[0].origin - margin) for _, _, chain in found],
                 "high": [chain[-1].origin + chain[-1].length + margin for _, _, chain in found],
             }
 
-    by_document = matches.groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "start", "origin")).alias("seeds"))
-    return save_step(map_batches(by_document, link, "doc_id long, source_id long, matches binary, low int, high int"))
+    pairs = matches.repartition("doc_id", "source_id").groupBy("doc_id", "source_id")
+    by_pair = pairs.agg(F.collect_list(F.struct("source_id", "start", "origin")).alias("seeds"))
+    return map_batches(by_pair, link, _CHAINS)
 
 
 def _exact_matches(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, int, list[Match]]]:
@@ -236,33 +266,58 @@ def _exact_matches(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, int,
         yield docs[first[begin]], sources[first[begin]], matches[begin:end]
 
 
-def _with_source_words(chains: DataFrame, rows: DataFrame) -> DataFrame:
-    """``doc_id, chains``. Only the stretch around a chain travels with it, however long its source is."""
-
+def _hashed_words(rows: DataFrame) -> DataFrame:
     def hash_words(batch: pa.RecordBatch) -> Columns:
         words = spaced_words(batch["text"])
         return {"source_id": batch["doc_id"], "words": pack(words.hashes.astype(np.int32), words.bounds)}
 
-    first_byte, length = F.col("low") * _WORD_BYTES + 1, (F.col("high") - F.col("low")) * _WORD_BYTES
-    chain = F.struct("source_id", "matches", "low", F.substring("words", first_byte, length).alias("words"))
-    sourced = chains.join(map_texts(rows, hash_words, "source_id long, words binary"), "source_id")
-    return save_step(sourced.groupBy("doc_id").agg(F.collect_list(chain).alias("chains")))
+    return map_texts(rows, hash_words, "source_id long, words binary")
+
+
+def _stretch(words: str, low: str, high: str) -> Column:
+    return F.substring(words, F.col(low) * _WORD_BYTES + 1, (F.col(high) - F.col(low)) * _WORD_BYTES)
+
+
+def _with_source_words(chains: DataFrame, rows: DataFrame) -> DataFrame:
+    """``doc_id, chains``. Only the stretch around a chain travels with it, however long its source is."""
+    chain = F.struct("source_id", "matches", "start", "end", "low", _stretch("words", "low", "high").alias("words"))
+    return chains.join(_hashed_words(rows), "source_id").groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
+
+
+def _with_a_passage(chains: DataFrame, hashed: DataFrame, min_words: int) -> DataFrame:
+    """The chains that align to a long enough passage. Each is tried on its own, beside the stretches of both texts."""
+    columns = chains.columns
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            tried = batch.select(["source_id", "matches", "low", "words", "first", "near"]).to_pylist()
+            found = (_passages(np.frombuffer(one["near"], np.int32), one["first"], one, min_words) for one in tried)
+            kept = batch.filter(pa.array(map(any, found), pa.bool_()))
+            yield {name: kept[name] for name in columns}
+
+    around = {"first": F.greatest(F.lit(0), F.col("start") - 2 * min_words), "last": F.col("end") + 2 * min_words}
+    sourced = chains.join(hashed, "source_id").withColumns(around | {"words": _stretch("words", "low", "high")})
+    paired = sourced.join(hashed.toDF("doc_id", "near"), "doc_id").withColumn("near", _stretch("near", "first", "last"))
+    return map_batches(paired, keep, _CHAINS)
 
 
 def _aligned(words: Words, row: int, chains: Iterable[dict], min_words: int) -> Iterator[tuple]:
     """First word and end among ``words``, edits, source and first word there, of each passage that is long enough."""
     text_start, text_end = words.bounds[row : row + 2].tolist()
     for chain in chains:
-        source = np.frombuffer(chain["words"], np.int32).tolist()
-        matches = np.frombuffer(chain["matches"], np.int32).reshape(-1, 3).tolist()
-        first = max(0, matches[0][0] - 2 * min_words)
-        end = min(text_start + matches[-1][0] + matches[-1][2] + 2 * min_words, text_end)
-        near = words.hashes[text_start + first : end].astype(np.int32).tolist()
-        shifted = [Match(start - first, origin - chain["low"], length) for start, origin, length in matches]
-        for found in align_chain(near, source, shifted):
-            if found.equal_words >= min_words:
-                place = text_start + first + found.start, text_start + first + found.end
-                yield *place, found.edits, chain["source_id"], chain["low"] + found.origin
+        first, end = max(0, chain["start"] - 2 * min_words), min(text_start + chain["end"] + 2 * min_words, text_end)
+        near = words.hashes[text_start + first : end].astype(np.int32)
+        for start, stop, *rest in _passages(near, first, chain, min_words):
+            yield text_start + start, text_start + stop, *rest
+
+
+def _passages(near: np.ndarray, first: int, chain: dict, min_words: int) -> Iterator[tuple]:
+    """Like ``_aligned``, for one chain and within its text, whose words from the ``first`` on are ``near``."""
+    matches = np.frombuffer(chain["matches"], np.int32).reshape(-1, 3).tolist()
+    shifted = [Match(start - first, origin - chain["low"], length) for start, origin, length in matches]
+    for found in align_chain(near.tolist(), np.frombuffer(chain["words"], np.int32).tolist(), shifted):
+        if found.equal_words >= min_words:
+            yield first + found.start, first + found.end, found.edits, chain["source_id"], chain["low"] + found.origin
 
 
 def _outermost(passages: Iterable[tuple]) -> list[tuple]:

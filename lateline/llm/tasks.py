@@ -6,6 +6,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -23,6 +24,7 @@ from lateline.sources.scratch import as_scratch_table, scratch_folder
 
 # Values by column name, as lists, numpy arrays or Arrow arrays.
 Columns = Mapping[str, object]
+Save = Callable[[DataFrame], DataFrame]
 
 MIB = 1 << 20
 SLICE_BYTES = 4 * MIB
@@ -32,6 +34,15 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES),
 }
+# Writers and readers hold a whole row group in memory. Rows may be large, so its size is checked often.
+_PASSING_FILES = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(SLICE_BYTES),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+}
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 _supplying = threading.Lock()
@@ -58,6 +69,24 @@ def save_step(rows: DataFrame) -> DataFrame:
         return as_scratch_table(rows)
 
 
+@contextmanager
+def passing_steps() -> Iterator[Save]:
+    """Gives a ``save_step`` for results that are only read within the block. Their files go when it ends."""
+    folders = []
+
+    def save(rows: DataFrame) -> DataFrame:
+        folders.append(folder := scratch_folder(rows.sparkSession, "table"))
+        with with_settings(rows.sparkSession, _STEP_SETTINGS):
+            rows.write.options(**_PASSING_FILES).parquet(str(folder))
+        return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+    try:
+        yield save
+    finally:
+        for folder in folders:
+            folder.discard()
+
+
 def with_results(
     docs: DataFrame, compute: Callable[..., Columns], schema: str, *others: Column, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:

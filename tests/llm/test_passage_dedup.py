@@ -6,9 +6,12 @@ from itertools import pairwise
 import pyarrow as pa
 import pytest
 
+from lateline.llm import cells, dense_seeds, tasks
 from lateline.llm.chaining import Alignment, Match, align_chain, chain_matches
 from lateline.llm.passage_dedup import remove_repeated_passages, seed_places
 from lateline.llm.words import spaced_words
+from lateline.sources.files import StoragePath
+from lateline.sources.scratch import shared_folder
 from tests.llm.texts import by_id, documents, edited, made_up_words, prose, with_clashes
 
 GAP_COST = 0.25
@@ -151,3 +154,24 @@ def test_odd_rows_long_texts_and_texts_that_only_repeat_themselves(spark):
     place = dict(start=6, end=6 + len(shared), n_words=60, edits=0, source_id=3, source_word=80_000)
     assert by_id(found, "passages")[:8] == [[]] * 6 + [[place]] * 2
     assert set(by_id(found, "start")) == {"theirs"}
+
+
+def test_seeds_and_chains_without_a_passage_leave_less_on_disk_than_the_texts_take(spark):
+    texts = [f"{prose(300, number)} {prose(15, 'line')} {prose(300, (number,))}" for number in range(1, 121)]
+    scratch = StoragePath(spark, shared_folder(spark))
+    # The first job of a session also stores the library there.
+    tasks.map_batches(spark.range(0), iter, "id long")
+    before = scratch.size()
+    assert not any(by_id(remove_repeated_passages(documents(spark, texts)), "passages"))
+    assert scratch.size() - before < sum(map(len, texts))
+
+
+def test_edited_copies_are_found_across_buckets_turns_and_crowded_seeds(spark, monkeypatch):
+    monkeypatch.setattr(cells, "RECORDS_AT_ONCE", 4000)
+    monkeypatch.setattr(cells, "_SMALL_SHUFFLE_BYTES", 50_000)
+    monkeypatch.setattr(dense_seeds, "_CROWDED_USES", 1)
+    sources = [made_up_words(399, (number, "spread")) for number in range(15)]
+    copies = [with_every_changed(words, 8) for words in sources]
+    found = by_id(remove_repeated_passages(documents(spark, list(map(" ".join, sources + copies)))), "passages")
+    passages = [[(one["source_id"], one["n_words"], one["edits"]) for one in own] for own in found]
+    assert passages == [[]] * 15 + [[(number, 399, 49)] for number in range(15)]

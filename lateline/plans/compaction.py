@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lateline import schemas
 from lateline.functions.ratios import whole_quotient
 from lateline.plans.loads import LoadMismatch
+from lateline.session import UNSORTED_WRITES, with_settings
 from lateline.sources.bronze import BronzeTable
 from lateline.sources.files import StoragePath
 from lateline.sources.versioned import Version, VersionedTable
@@ -25,6 +26,7 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 _LONGEST_RUN = 1024
 _RUNS_PER_FILE = 8
 _CORRECTIONS = 2
+_ROWS_PER_SORT = 500_000
 
 
 @dataclass(frozen=True)
@@ -113,7 +115,9 @@ def _write_to_size(table: VersionedTable, rows: DataFrame, counts: Counter, size
     done, misfits = [], []
     for _ in range(1 + _CORRECTIONS):
         if sizes:
-            draft = table.draft(_deal_out(rows, counts, {day: math.ceil(size / target) for day, size in sizes.items()}))
+            dealt = _deal_out(rows, counts, {day: math.ceil(size / target) for day, size in sizes.items()})
+            with with_settings(rows.sparkSession, UNSORTED_WRITES):
+                draft = table.draft(dealt)
             parts = _measure(rows.sparkSession, table, list(draft.folders.values()))
             misfits = [part for part in parts if _misses_target(part, target)]
             done += [part for part in parts if not _misses_target(part, target)]
@@ -139,7 +143,11 @@ def _read(table: VersionedTable, parts: list[_Part]) -> DataFrame:
 
 
 def _deal_out(rows: DataFrame, counts: Counter, files: dict[str, int]) -> DataFrame:
-    """One task per new file, so that a busy date is written by as many tasks as it needs files."""
+    """One task per new file, so that a busy date is written by as many tasks as it needs files.
+
+    A file's rows take many times its size in memory. Those of large files are therefore sorted beforehand, in spans
+    of time with a bounded number of rows, and their writer only passes on one span after another, as they arrive.
+    """
 
     def of_day(values: list[int]) -> Column:
         return F.map_from_arrays(F.lit(list(files)).cast("array<date>"), F.lit(values))[_day()]
@@ -149,5 +157,9 @@ def _deal_out(rows: DataFrame, counts: Counter, files: dict[str, int]) -> DataFr
     run = whole_quotient(F.monotonically_increasing_id(), of_day(lengths)) + F.spark_partition_id()
     *first_tasks, tasks = 0, *accumulate(files.values())
     task = (of_day(first_tasks) + F.pmod(run, of_day(list(files.values())))).cast("int")
-    dealt = rows.withColumn("task", task).repartitionById(tasks, "task")
-    return dealt.select(*schemas.BRONZE.names).sortWithinPartitions("kafka_timestamp")
+    placed, columns = rows.withColumns({"task": task, "run": run}), schemas.BRONZE.names
+    if all(counts[day] <= number * _ROWS_PER_SORT for day, number in files.items()):
+        return placed.repartitionById(tasks, "task").select(*columns).sortWithinPartitions("kafka_timestamp")
+    spans, order = math.ceil(sum(counts[day] for day in files) / _ROWS_PER_SORT), ("task", "kafka_timestamp", "run")
+    ordered = placed.repartitionByRange(spans, *order).sortWithinPartitions("kafka_timestamp")
+    return ordered.repartitionById(tasks, "task").select(*columns)

@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     # Noting the Python line behind every expression takes several calls into the JVM for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# A partitioned write sorts all rows of a task, unless the task may keep a file open for each of its partitions.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from lateline.functions.times import in_utc, parse_iso
 from lateline.session import session_beside
 from lateline.sources.file_table import file_stream
+from lateline.sources.files import StoragePath
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTED_WITHOUT_TASKS = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+# From this size on, the bytes that a batch may have allow no more files than these.
+_SMALL_FILE_BYTES = 256 * 1024
+_BATCH_FILES_PER_CORE = 1024
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_NAME = r"^.*/(-?\d+)_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)\.pb$"
 
@@ -28,9 +33,18 @@ class SnapshotArchive:
         return _as_snapshots(spark.read.load(self.path, "binaryFile", recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """The stream has a session of its own, in which a batch's files are looked up by a task per core."""
-        own = session_beside(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
-        reader = file_stream(own, files_per_batch).option("recursiveFileLookup", True)
+        """The stream has a session of its own, in which a batch's files are looked up by a task per core.
+
+        Those tasks send back every file's status, so a batch of small files is bounded by their number and not by
+        their bytes. On a mounted disk a status is as quickly looked up as received, and no tasks are started for it.
+        """
+        cores, folder = spark.sparkContext.defaultParallelism, StoragePath(spark, self.path)
+        if not files_per_batch and (size := folder.mean_file_size()) and size < _SMALL_FILE_BYTES:
+            files_per_batch = _BATCH_FILES_PER_CORE * cores
+        settings = {_LISTING_TASKS: str(cores)}
+        if files_per_batch and folder.absolute().startswith("file:"):
+            settings[_LISTED_WITHOUT_TASKS] = str(files_per_batch)
+        reader = file_stream(session_beside(spark, settings), files_per_batch).option("recursiveFileLookup", True)
         return _as_snapshots(reader.load(self.path, "binaryFile", _FILE_SCHEMA))
 
 

@@ -44,6 +44,11 @@ class StoragePath:
         """The bytes of the file, or of everything below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def mean_file_size(self) -> float | None:
+        """The mean bytes of the files below the folder, if there are any."""
+        summary = self.exists() and self._system.getContentSummary(self._path)
+        return summary.getLength() / summary.getFileCount() if summary and summary.getFileCount() else None
+
     def file_sizes(self) -> list[int]:
         """The bytes of each visible file in the folder."""
         return [status.getLen() for _, status in self._entries()]

@@ -1,6 +1,7 @@
 """Moving Bronze and Silver into a lake of another storage format."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from lateline.session import side_by_side
 
 log = logging.getLogger(__name__)
 
+_ROWS_PER_TASK = 250_000
+
 
 def migrate_lake(spark: SparkSession, source: Lake, target: Lake) -> None:
     """Copy both layers into a new lake and compare each copy's counts with its source. Nothing is shuffled.
@@ -36,7 +39,9 @@ def daily_totals(spark: SparkSession, lake: Lake) -> DataFrame:
     """Figures per layer and date that change if a copy loses, repeats or alters rows, to hold two lakes against."""
 
     def totals(layer: str, rows: DataFrame, time: str) -> DataFrame:
-        distinct = rows.groupBy(*rows.columns).count()
+        # Nearly all rows differ, so grouping them where they are read would hold a whole split of a file in memory.
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / _ROWS_PER_TASK))
+        distinct = rows.repartition(tasks, *rows.columns).groupBy(*rows.columns).count()
         return distinct.groupBy(F.lit(layer).alias("layer"), F.col(time).cast("date").alias("row_date")).agg(
             F.sum("count").alias("row_count"),
             F.count("*").alias("distinct_rows"),

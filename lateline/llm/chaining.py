@@ -12,10 +12,10 @@ from lateline.llm.edit_distance import edit_distance
 
 # A gap between matches is aligned up to this length, and bridged if it needs few edits or a small share of them.
 _LONGEST_GAP = 256
-_FEW_EDITS = 8
+FEW_EDITS = 8
 _SMALL_SHARE = 0.3
 # Beyond its outer matches a passage may skip a few words of either text, if as many equal ones follow, or three.
-_SKIPS = sorted(product(range(_FEW_EDITS + 1), repeat=2), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))[1:]
+_SKIPS = sorted(product(range(FEW_EDITS + 1), repeat=2), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))[1:]
 _WORDS_TO_RESUME = 3
 
 
@@ -145,7 +145,7 @@ def _gap_edits(one: list[int], other: list[int]) -> int | None:
     if length > _LONGEST_GAP:
         return None
     edits = 0 if one == other else edit_distance(one, other)
-    return edits if edits <= max(_FEW_EDITS, _SMALL_SHARE * length) else None
+    return edits if edits <= max(FEW_EDITS, _SMALL_SHARE * length) else None
 
 
 def _extension(words: list[int], source: list[int]) -> tuple[int, int, int]:
@@ -154,7 +154,7 @@ def _extension(words: list[int], source: list[int]) -> tuple[int, int, int]:
     while True:
         while here < len(words) and there < len(source) and words[here] == source[there]:
             here, there = here + 1, there + 1
-        ahead, source_ahead = words[here : here + 2 * _FEW_EDITS], source[there : there + 2 * _FEW_EDITS]
+        ahead, source_ahead = words[here : here + 2 * FEW_EDITS], source[there : there + 2 * FEW_EDITS]
         skip, source_skip = _shortest_skip(ahead, source_ahead)
         if not skip + source_skip:
             return here, there, edits

@@ -27,14 +27,15 @@ from lateline.llm.cells import (
     turns_for,
     type_for,
 )
+from lateline.llm.first_holders import FIRST, firsts_of
 from lateline.llm.further_holders import FEW_USES
-from lateline.llm.neighbourhoods import MATCH, RUN_WORDS
+from lateline.llm.neighbourhoods import MATCH
+from lateline.llm.surroundings import RUN_WORDS
 from lateline.llm.tasks import Columns, Save, map_batches, map_texts
 from lateline.llm.words import Words, spaced_words
 
 _SEED = ("seed", "doc_id", "start", "open_before", "open_words")
-_FIRST = ("seed", "uses", "source_id", "origin")
-_MATCHED = tuple(dict.fromkeys(_SEED + _FIRST))
+_MATCHED = tuple(dict.fromkeys(_SEED + FIRST))
 _SAMPLED_ONE_IN = 1024
 _CROWDED_USES = RECORDS_AT_ONCE // 4
 
@@ -101,30 +102,21 @@ def _crowded(texts: DataFrame, sown: Callable[[pa.RecordBatch, Callable], Record
     counts = texts.select(F.explode("sample").alias("seed")).groupBy("seed").count()
     crowded = [row.seed for row in counts.where(F.col("count") * _SAMPLED_ONE_IN >= _CROWDED_USES).collect()]
     if not crowded:
-        return dict.fromkeys(_FIRST, np.zeros(0, np.int64))
+        return dict.fromkeys(FIRST, np.zeros(0, np.int64))
 
     def count(batch: pa.RecordBatch) -> Columns:
         own = sown(batch, lambda seeds: np.isin(seeds, crowded))
-        return _firsts(taken(own, np.argsort(own["seed"])))
+        return firsts_of(taken(own, np.argsort(own["seed"])))
 
-    parts = map_texts(texts.drop("sample", "marks"), count, ", ".join(f"{name} long" for name in _FIRST))
+    parts = map_texts(texts.drop("sample", "marks"), count, ", ".join(f"{name} long" for name in FIRST))
     totals = parts.groupBy("seed").agg(F.sum("uses").alias("uses"), F.min(F.struct("source_id", "origin")).alias("at"))
-    return dict(zip(_FIRST, np.array(sorted(totals.select("seed", "uses", "at.*").collect()), np.int64).T))
-
-
-def _firsts(seeds: Records) -> Records:
-    """How often each of the sorted seeds is used, and where first."""
-    runs = run_bounds(seeds["seed"])
-    sources = np.minimum.reduceat(seeds["doc_id"], runs[:-1])
-    is_first = seeds["doc_id"] == np.repeat(sources, np.diff(runs))
-    origins = np.minimum.reduceat(np.where(is_first, seeds["start"], seeds["start"].max(initial=0)), runs[:-1])
-    return dict(zip(_FIRST, (seeds["seed"][runs[:-1]], np.diff(runs), sources, origins)))
+    return dict(zip(FIRST, np.array(sorted(totals.select("seed", "uses", "at.*").collect()), np.int64).T))
 
 
 def _later_uses(seeds: Records, crowded: Records) -> Records:
     """The uses of a bucket's seeds after their first document, sorted by seed, each with the first."""
     seeds = taken(seeds, np.argsort(seeds["seed"]))
-    firsts = _firsts(seeds)
+    firsts = firsts_of(seeds)
     groups = np.repeat(np.arange(len(firsts["seed"])), firsts["uses"])
     spread = np.flatnonzero(np.isin(firsts["seed"], crowded["seed"]))
     for name, values in taken(crowded, np.searchsorted(crowded["seed"], firsts["seed"][spread])).items():

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateline.llm.arrays import run_bounds
-from lateline.llm.cells import RECORDS_AT_ONCE, as_cells, cell_schema, gathered, records_in, taken, task_of, tasks_for
-from lateline.llm.neighbourhoods import MATCH, RUN_WORDS
+from lateline.llm.cells import RECORDS_AT_ONCE, gathered, records_in, taken, tasks_for
+from lateline.llm.neighbourhoods import MATCH
+from lateline.llm.surroundings import RUN_WORDS
 from lateline.llm.tasks import Columns, Save, map_batches
 
 FEW_USES = 16
@@ -18,27 +19,23 @@ _USES_PER_BLOCK = 256
 _USE = ("seed", "uses", "doc_id", "start")
 
 
-def further_occurrences(matched: DataFrame, n_words: int, min_words: int, save: Save) -> DataFrame:
-    """Cells of matches with the holders of a seed between its first and the document itself.
+def uses_of_rarest(matched: DataFrame, n_words: int, min_words: int, save: Save) -> DataFrame:
+    """``seed, uses, doc_id, start`` of each use that ``asks`` for the holders after the first, and of those holders.
 
-    This is done for the rarest repeated seed of every ``min_words`` open words in a row, however many holders it
-    has. Seeds with few uses have these matches already. The holders of one seed are dealt into blocks, and so over
-    tasks.
+    The rarest repeated seed of every ``min_words`` open words in a row asks, however many holders it has. Seeds with
+    few uses have these matches already.
     """
-    tasks, blocks = tasks_for(n_words), F.ceil(F.col("uses") / _USES_PER_BLOCK)
-    asking = matched.where(F.col("open_words").isNotNull())
-    chosen = save(_rarest(asking, tasks, min_words)).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    holders = _holders(matched).select("seed", F.pmod(F.xxhash64("holders"), blocks).alias("block"), "holders")
-    met = chosen.join(holders, ["seed", "block"]).select("doc_id", "start", F.inline("holders"))
-    widths = tuple(asking.select(*((F.length(name) / F.col("size")).cast("int") for name in MATCH)).first() or ())
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in gathered(batches, RECORDS_AT_ONCE):
-            found = {name: rows[name].to_numpy().astype(f"i{width}") for name, width in zip(MATCH, widths)}
-            yield as_cells(task_of(found["doc_id"], tasks), found)
-
-    earlier = met.where(F.col("source_id") < F.col("doc_id")).withColumn("size", F.lit(1))
-    return save(map_batches(earlier, deal, cell_schema(*MATCH)))
+    chosen = save(_rarest(matched.where(F.col("open_words").isNotNull()), tasks_for(n_words), min_words))
+    holders = _holders(matched).join(chosen.select("seed").distinct(), "seed", "semi")
+    held = holders.select("seed", "uses", F.inline("holders"), F.lit(False))
+    return save(chosen.withColumn("asks", F.lit(True)).union(held))
+
+
+def further_occurrences(uses: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The matches of the asking uses with all holders, between the given pairs of ``doc_id, source_id``."""
+    asking = uses.where("asks").select("seed", "doc_id", "start").join(pairs, "doc_id")
+    holders = uses.where(~F.col("asks")).select("seed", "doc_id", "start").toDF("seed", "source_id", "origin")
+    return asking.join(holders, ["seed", "source_id"]).select(*MATCH)
 
 
 def _least_used(starts: np.ndarray, uses: np.ndarray, lows: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

@@ -7,12 +7,14 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateline.llm.arrays import bounds_of, pack, ranges, run_bounds, stretches, unpack
 from lateline.llm.cells import (
     RECORDS_AT_ONCE,
+    Records,
     as_cells,
     cell_schema,
     gathered,
@@ -25,10 +27,11 @@ from lateline.llm.cells import (
 )
 from lateline.llm.tasks import MIB, Columns, map_batches
 
-RUN_WORDS = 3
 MATCH = ("doc_id", "start", "source_id", "origin")
 
-_COMPARED_AT_ONCE = 256
+_MATCHES = "doc_id long, start int, source_id long, origin int"
+_PAIR_FACTOR = 0x2545F4914F6CDD1D
+_COMPARED_AT_ONCE = 1 << 15
 _SOURCE_WORDS_PER_TASK = 16 * MIB
 
 
@@ -54,17 +57,21 @@ class _Marks:
 
 
 def in_alike_neighbourhoods(
-    matches: DataFrame, marks: DataFrame, n_words: int, equal_words: int, edits: int
+    matches: DataFrame,
+    marks: DataFrame,
+    n_words: int,
+    reach: int,
+    are_alike: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    leading_only: bool = False,
 ) -> Iterator[DataFrame]:
-    """The matches that may lie in a passage of so many equal words and at most so many edits. None such is lost.
+    """The matches whose surroundings in the two texts, ``reach`` words to each side, ``are_alike``.
 
-    The edits part the equal words into stretches, and all but the last two words of each begin a shared run of
-    three. These runs are counted around the match, on one byte of each word's hash, which can only count too many.
+    These are compared on one byte of each word's hash, which can only make them more alike. With ``leading_only``,
+    a match that follows another in both texts may be left out.
 
     ``matches`` are cells for the tasks of their documents, and ``marks`` has these bytes by ``id``. The marks around
     the matches travel to the tasks of the sources, each once per task. Each result covers a share of the documents.
     """
-    reach, needed = equal_words + edits, equal_words - (RUN_WORDS - 1) * (edits + 1)
     width, tasks = 2 * reach, tasks_for(n_words)
     cores = matches.sparkSession.sparkContext.defaultParallelism
     blocks = max(min(tasks, cores), math.ceil(n_words / _SOURCE_WORDS_PER_TASK))
@@ -76,7 +83,7 @@ def in_alike_neighbourhoods(
 
     def send(own: _Marks, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for cells in gathered(batches, RECORDS_AT_ONCE):
-            found = records_in(cells, MATCH)
+            found = _leading(records_in(cells, MATCH)) if leading_only else records_in(cells, MATCH)
             which, lows = own.locate(found["doc_id"], found["start"])
             block = task_of(found["source_id"][which], blocks)
             line = (first_tasks[block] + task_of(lows >> 10, copies[block])) << 40 | lows
@@ -89,15 +96,15 @@ def in_alike_neighbourhoods(
                 yield sent | {"around": pack(around, bounds_of(fresh)[run_bounds(targets)])}
 
     def compare(sources: _Marks, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        there = _windows(sources.content, width)
+        there = sliding_window_view(sources.content, width)
         for cells in gathered(batches, 1):
             found = records_in(cells, (*MATCH, "fresh"))
-            here = _windows(np.pad(unpack(cells["around"])[0], (0, 1)), width)
+            here = sliding_window_view(unpack(cells["around"])[0], width)
             which, source_lows = sources.locate(found["source_id"], found["origin"])
             lows, alike = bounds_of(found.pop("fresh"))[which + 1] - width, np.zeros(len(which), bool)
             for first in range(0, len(which), _COMPARED_AT_ONCE):
                 part = slice(first, first + _COMPARED_AT_ONCE)
-                alike[part] = _share_runs(here[lows[part]], there[source_lows[part]], needed)
+                alike[part] = are_alike(here[lows[part]], there[source_lows[part]])
             yield taken(found, which[alike])
 
     firsts, block = F.lit(first_tasks.astype(np.int32)), task_of(F.col("id"), blocks).cast("int")
@@ -110,12 +117,55 @@ def in_alike_neighbourhoods(
         own = own.where(F.col("task").between(low, end - 1)).withColumn("task", F.col("task") - low)
         sent = _beside_marks(own, end - low, b"\1" * reach, send, cell_schema(*MATCH, "fresh", "around"))
         met = sent.unionByName(as_sources, allowMissingColumns=True)
-        schema = "doc_id long, start int, source_id long, origin int"
-        return _beside_marks(met, int(first_tasks[-1]), b"\0" * reach, compare, schema)
+        return _beside_marks(met, int(first_tasks[-1]), b"\0" * reach, compare, _MATCHES)
 
     return map(in_turn, range(turns))
 
 
+def between_pairs(matches: DataFrame, pairs: DataFrame, n_words: int) -> DataFrame:
+    """Of cells of matches, those matches whose ``doc_id, source_id`` are among the pairs."""
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        held, wanted = [], None
+        for batch in batches:
+            count = batch["size"].null_count
+            held.append(_pair_keys(batch["id"][:count].to_numpy(), batch["other_id"][:count].to_numpy()))
+            for cells in gathered([batch[count:]]):
+                wanted, found = np.concatenate(held) if wanted is None else wanted, records_in(cells, MATCH)
+                is_wanted = pc.is_in(_pair_keys(found["doc_id"], found["source_id"]), pa.array(wanted))
+                yield taken(found, np.asarray(is_wanted))
+
+    tasks = tasks_for(n_words)
+    dealt = pairs.toDF("id", "other_id").withColumn("task", task_of(F.col("id"), tasks).cast("int"))
+    met = matches.unionByName(dealt, allowMissingColumns=True).repartitionById(tasks, "task")
+    return map_batches(met.sortWithinPartitions(F.isnull("id")), keep, _MATCHES)
+
+
+def as_match_cells(matches: DataFrame, n_words: int) -> DataFrame:
+    """Rows of matches as cells for the tasks of their documents."""
+    tasks = tasks_for(n_words)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in gathered(batches, RECORDS_AT_ONCE):
+            found = {name: rows[name].to_numpy() for name in MATCH}
+            yield as_cells(task_of(found["doc_id"], tasks), found)
+
+    return map_batches(matches.withColumn("size", F.lit(1)), deal, cell_schema(*MATCH))
+
+
+def _pair_keys(ids: np.ndarray, other_ids: np.ndarray) -> np.ndarray:
+    return ids.astype(np.int64) * _PAIR_FACTOR + other_ids.astype(np.int64)
+
+
+def _leading(matches: Records) -> Records:
+    """Without matches that have another one word before them in both texts."""
+    shifts = matches["origin"].astype(np.int64) - matches["start"]
+    diagonals = _pair_keys(_pair_keys(matches["doc_id"], matches["source_id"]), shifts)
+    order = np.argsort(_pair_keys(diagonals, matches["start"]))
+    docs, sources, starts = (matches[name][order] for name in ("doc_id", "source_id", "start"))
+    return taken(matches, order[run_bounds(docs, sources, shifts[order], starts - np.arange(len(order)))[:-1]])
+
+
 def _loads(matches: DataFrame, blocks: int) -> tuple[np.ndarray, int]:
     """How many matches lead to each block of sources, and the bytes of all."""
 
@@ -151,26 +201,3 @@ def _beside_marks(
 def _fresh_marks(lows: np.ndarray, width: int) -> np.ndarray:
     """For windows in rising order, how many marks each has beyond the one before."""
     return np.diff(lows, prepend=-width).clip(max=width)
-
-
-def _windows(marks: np.ndarray, width: int) -> np.ndarray:
-    """A view with a row for each window, and in it a number for each run: its marks, and one more in the top byte."""
-    return np.ndarray((len(marks) - width, max(0, width - RUN_WORDS + 1)), "<u4", marks, strides=(1, 1))
-
-
-def _share_runs(one: np.ndarray, other: np.ndarray, needed: int) -> np.ndarray:
-    """For each two windows, whether so many runs of the one can each be paired with an equal run of the other."""
-    keys = np.hstack([one, other])
-    keys <<= 8
-    keys[:, one.shape[1] :] |= 1
-    keys.sort(axis=1)
-    line, length = keys.ravel(), keys.shape[1]
-    # Where a run's copies from the one window end and those from the other begin, they are paired outwards.
-    lasts, pairs = np.flatnonzero(line[1:] ^ line[:-1] == 1), np.zeros(len(keys), np.int64)
-    for step in range(needed):
-        lasts = lasts[(lasts % length >= step) & (lasts % length + step + 1 < length)]
-        lasts = lasts[line[lasts - step] ^ line[lasts + step + 1] == 1]
-        if not len(lasts):
-            break
-        pairs += np.bincount(lasts // length, minlength=len(keys))
-    return pairs >= needed

@@ -9,13 +9,15 @@
 6. Edits may leave no run as long as a seed. Wherever no passage was found, every run of three words is therefore
    a dense seed. Its matches go through steps 3 and 5 if the words around them have enough runs in common.
    The rarest dense seeds of each stretch are matched with all their earlier holders, not only with the first.
+   Most such matches are common lines and no more. So the pairs of texts that may align around some match are found
+   first, without pairing all holders of a line, and only the matches of these pairs are listed and chained.
 
 What is gathered in one place is a bucket of bounded size, the matches of two texts, or one document's own chains.
-Chains of dense seeds are many, so only those that hold a passage are gathered.
+Chains of dense seeds are many, so each is aligned on its own and only the passages are gathered.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -25,10 +27,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateline.llm.arrays import is_in_range, pack, ranges, row_of, run_bounds, unpack
+from lateline.llm.cells import Records
 from lateline.llm.chaining import Match, align_chain, chain_matches, covering_matches, most_edits
 from lateline.llm.dense_seeds import dense_matches, sampled_seeds
-from lateline.llm.further_holders import further_occurrences
-from lateline.llm.neighbourhoods import RUN_WORDS, in_alike_neighbourhoods
+from lateline.llm.first_holders import first_occurrences
+from lateline.llm.further_holders import further_occurrences, uses_of_rarest
+from lateline.llm.neighbourhoods import MATCH, as_match_cells, between_pairs, in_alike_neighbourhoods
+from lateline.llm.second_runs import pairs_around_seeds
+from lateline.llm.surroundings import RUN_WORDS, may_align, share_runs
 from lateline.llm.tasks import (
     Columns,
     Save,
@@ -42,8 +48,9 @@ from lateline.llm.tasks import (
 from lateline.llm.words import Words, spaced_words
 
 _PASSAGES = "array<struct<start int, end int, n_words int, edits int, source_id long, source_word int>>"
-_SEEDS = "seed long, doc_id long, start int"
 _CHAINS = "doc_id long, source_id long, matches binary, start int, end int, low int, high int"
+# Rows that share an id differ in their version. A passage is packed as first word, end, edits, source and its word.
+_FOUND = "doc_id long, version long, found binary"
 _NO_SEED = np.iinfo(np.int64).max
 _WORD_BYTES = 4
 
@@ -66,38 +73,45 @@ def remove_repeated_passages(
     Texts are read whole. Null and empty texts, and rows without an id, stay as they are. Repeated rows all stay,
     and rows that share an id are not compared with each other.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text").dropna()
+    rows = docs.select(F.col("doc_id").cast("long"), "text").dropna().withColumn("version", F.xxhash64("text"))
     margin = min_words + seed_words
     with passing_steps() as save:
-        matches = _first_occurrences(_seeds(rows, seed_words), save)
+        matches = _short_matches(rows, seed_words, save)
         short = save_step(_chains(matches, seed_words, margin, lambda found: chain_matches(found, gap_cost)))
-        matches = _first_occurrences(_long_seeds(rows, short, seed_words, min_words), save)
+    with passing_steps() as save:
+        matches = _long_matches(rows, short, seed_words, min_words, save)
         long = _chains(matches, min_words, margin, lambda found: chain_matches(covering_matches(found), gap_cost))
         long = save_step(long)
     with passing_steps() as save:
-        shares, dense = _alike_dense_matches(rows, short.union(long), min_words, save), []
-        hashed = save(_hashed_words(rows))
-        for matches in shares:
-            candidates = _chains(matches, RUN_WORDS, 2 * min_words, lambda found: chain_matches(found, gap_cost))
-            dense.append(save_step(_with_a_passage(candidates, hashed, min_words)))
-    chains = save_step(_with_source_words(reduce(DataFrame.union, dense, short.union(long)), rows))
-
-    key, gathered = unused_name(), unused_name()
-    chained = docs.join(chains.toDF(key, gathered), docs["doc_id"] == F.col(key), "left")
+        with passing_steps() as save_texts:
+            texts = _with_known_passages(rows, short.union(long), min_words, save_texts)
+            n_words = texts.agg(F.sum("n_words")).first()[0] or 0
+            found = [save(texts.where(F.length("found") > 0).select("doc_id", "version", "found"))]
+            matched = dense_matches(texts, n_words, min_words, save)
+            marks = save(texts.select(F.col("doc_id").alias("id"), "marks", "high_marks"))
+        found += map(save, _dense_passages(rows, matched, marks, n_words, min_words, gap_cost, save))
+        by_text = save_step(reduce(DataFrame.union, found).groupBy("doc_id", "version").agg(F.collect_list("found")))
+
+    key, version, gathered = names = [unused_name() for _ in by_text.columns]
+    is_own = (docs["doc_id"] == F.col(key)) & (F.xxhash64(docs["text"]) == F.col(version))
+    joined = docs.join(by_text.toDF(*names), is_own, "left")
     schema = f"text string, n_words long, n_removed_words long, passages {_PASSAGES}"
 
-    def cut(texts: pa.Array, missing: pa.Array, chains_by_row: pa.Array) -> Columns:
+    def cut(texts: pa.Array, missing: pa.Array, found_by_row: pa.Array) -> Columns:
         words, kept = spaced_words(texts), texts.to_pylist()
         removed, passages = np.zeros(len(texts), np.int64), [[] for _ in kept]
-        for row, own in enumerate(chains_by_row.to_pylist()):
-            if found := _outermost(_aligned(words, row, own or (), min_words)):
+        for row, own in enumerate(found_by_row.to_pylist()):
+            if own:
+                placed = np.frombuffer(b"".join(own), np.int64).reshape(-1, 5).copy()
+                placed[:, :2] += words.bounds[row]
+                found = _outermost(placed.tolist())
                 passages[row] = [(*words.span(start, end), end - start, *rest) for start, end, *rest in found]
                 removed[row] = found[-1][1] - found[0][0] - sum(max(0, b[0] - a[1]) for a, b in pairwise(found))
                 kept[row] = _without(kept[row], passages[row])
         kept = pa.array(kept, pa.string(), mask=missing.to_numpy(zero_copy_only=False))
         return {"text": kept, "n_words": np.diff(words.bounds), "n_removed_words": removed, "passages": passages}
 
-    return with_results(chained, cut, schema, F.col("text").isNull(), F.col(gathered)).drop(key, gathered)
+    return with_results(joined, cut, schema, F.col("text").isNull(), F.col(gathered)).drop(*names)
 
 
 def seed_places(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,22 +141,22 @@ def _with_numbered_repeats(places: np.ndarray, seeds: np.ndarray, rows: np.ndarr
     return np.append(places, places[again]), np.append(seeds, seeds[again] + counts[counts > 0])
 
 
-def _seeds(rows: DataFrame, size: int) -> DataFrame:
-    def sow(batch: pa.RecordBatch) -> Columns:
+def _short_matches(rows: DataFrame, size: int, save: Save) -> DataFrame:
+    def sow(batch: pa.RecordBatch) -> Records:
         words = spaced_words(batch["text"])
         return _sown(batch, words, *seed_places(words, size))
 
-    return map_texts(rows, sow, _SEEDS)
+    return first_occurrences(rows, sow, save)
 
 
-def _long_seeds(rows: DataFrame, chains: DataFrame, seed_words: int, size: int) -> DataFrame:
-    """The runs of ``size`` words that short seeds leave open.
+def _long_matches(rows: DataFrame, chains: DataFrame, seed_words: int, size: int, save: Save) -> DataFrame:
+    """The matches of the runs of ``size`` words that short seeds leave open.
 
     A run within one match is known to be a repeat. A run around the corpus's first occurrence of a seed is known to
     be the first, and its copies find it by that seed. Nearly every run is one or the other.
     """
 
-    def sow(batch: pa.RecordBatch) -> Columns:
+    def sow(batch: pa.RecordBatch) -> Records:
         words = spaced_words(batch["text"])
         starts, ends = _matched_ranges(batch["matches"], words)
         # A seed that its own text had before is listed twice.
@@ -155,48 +169,63 @@ def _long_seeds(rows: DataFrame, chains: DataFrame, seed_words: int, size: int)
         return _sown(batch, words, places, words.grams_at(places, size))
 
     matched = chains.groupBy("doc_id").agg(F.collect_list("matches").alias("matches"))
-    return map_texts(rows.join(matched, "doc_id", "left"), sow, _SEEDS)
+    return first_occurrences(rows.join(matched, "doc_id", "left"), sow, save)
+
+
+def _dense_passages(
+    rows: DataFrame, matched: DataFrame, marks: DataFrame, n_words: int, min_words: int, gap_cost: float, save: Save
+) -> Iterator[DataFrame]:
+    """Share by share, the passages along the matches of three words around which two texts are alike."""
+    direct = matched.where(F.col("source_id").isNotNull()).select("task", "size", *MATCH)
+    uses, edits = uses_of_rarest(matched, n_words, min_words, save), most_edits(min_words)
 
+    def passing(test: Callable[..., np.ndarray], matches: DataFrame, leading_only: bool = False) -> Iterator[DataFrame]:
+        low_marks, are_alike = marks.drop("high_marks"), partial(test, equal_words=min_words, edits=edits)
+        return in_alike_neighbourhoods(matches, low_marks, n_words, min_words + edits, are_alike, leading_only)
 
-def _alike_dense_matches(rows: DataFrame, chains: DataFrame, min_words: int, save: Save) -> Iterator[DataFrame]:
-    """Share by share, the matches of three words outside the chains' passages around which two texts are alike."""
-    with passing_steps() as save_texts:
-        with passing_steps() as save_sources:
-            texts = save_texts(_with_known_passages(rows, save_sources(_with_source_words(chains, rows)), min_words))
-        n_words = texts.agg(F.sum("n_words")).first()[0] or 0
-        matched = dense_matches(texts, n_words, min_words, save)
-        marks = save(texts.select(F.col("doc_id").alias("id"), "marks"))
-    further = further_occurrences(matched, n_words, min_words, save)
-    matches = matched.where(F.col("source_id").isNotNull()).select(*further.columns).union(further)
-    return in_alike_neighbourhoods(matches, marks, n_words, min_words, most_edits(min_words))
+    found = [save(share.select("doc_id", "source_id")) for share in passing(may_align, direct, leading_only=True)]
+    found += map(save, pairs_around_seeds(uses, marks, n_words, min_words, edits))
+    pairs = save(reduce(DataFrame.union, found).distinct())
+    matches = between_pairs(direct, pairs, n_words).union(further_occurrences(uses, pairs))
+    paired = pairs.select(F.explode(F.array(*pairs.columns)).alias("source_id")).distinct()
+    hashed = save(_hashed_words(rows).join(paired, "source_id", "semi"))
+    for share in passing(share_runs, save(as_match_cells(matches, n_words))):
+        chains = _chains(share, RUN_WORDS, 2 * min_words, lambda found: chain_matches(found, gap_cost))
+        yield _passages_along(chains, hashed, min_words)
 
 
-def _with_known_passages(rows: DataFrame, chains: DataFrame, min_words: int) -> DataFrame:
-    """Each text with the first word and end of its ``known`` passages, and a byte of each word's hash as ``marks``.
+def _with_known_passages(rows: DataFrame, chains: DataFrame, min_words: int, save: Save) -> DataFrame:
+    """Each text with the passages ``found`` so far, their ``known`` ranges and a byte of each word's hash as ``marks``.
 
-    A text that is too short for a passage is emptied and so has no seeds, nor has an exact copy, for which its source
-    stands.
+    ``high_marks`` has a second byte. A text that is too short for a passage is emptied and so has no seeds, nor has an
+    exact copy, for which its source stands.
     """
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        words, known = spaced_words(batch["text"]), []
+        words, known, passages = spaced_words(batch["text"]), [], []
         lengths = np.diff(words.bounds)
         is_source = lengths >= min_words
         for row, own in enumerate(batch["chains"].to_pylist()):
             found = list(_aligned(words, row, own or (), min_words))
-            known.append((np.array([one[:2] for one in found]) - words.bounds[row]).astype(np.int32).tobytes())
+            known.append(np.array([one[:2] for one in found], np.int32).tobytes())
+            passages.append(_packed(found))
             is_source[row] &= all(edits > 0 or end - start < lengths[row] for start, end, edits, *_ in found)
         return {
             "doc_id": batch["doc_id"],
             "text": pc.if_else(is_source, batch["text"], ""),
             "n_words": lengths,
+            "version": batch["version"],
+            "found": passages,
             "known": known,
             "marks": pack(words.hashes.astype(np.uint8), words.bounds),
+            "high_marks": pack((words.hashes >> 8).astype(np.uint8), words.bounds),
             "sample": sampled_seeds(words, batch["doc_id"].to_numpy()),
         }
 
-    schema = "doc_id long, text string, n_words long, known binary, marks binary, sample array<long>"
-    return map_texts(rows.join(chains, "doc_id", "left"), describe, schema)
+    schema = f"{_FOUND}, text string, n_words long, known binary, marks binary, high_marks binary, sample array<long>"
+    with passing_steps() as save_sources:
+        sourced = save_sources(_with_source_words(chains, rows))
+        return save(map_texts(rows.join(sourced, "doc_id", "left"), describe, schema))
 
 
 def _matched_ranges(chains: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -207,24 +236,11 @@ def _matched_ranges(chains: pa.Array, words: Words) -> tuple[np.ndarray, np.ndar
     return words.bounds[rows] + starts, np.minimum(words.bounds[rows] + starts + lengths, words.bounds[rows + 1])
 
 
-def _sown(batch: pa.RecordBatch, words: Words, places: np.ndarray, seeds: np.ndarray) -> Columns:
+def _sown(batch: pa.RecordBatch, words: Words, places: np.ndarray, seeds: np.ndarray) -> Records:
     owners = row_of(words.bounds, places)
     return {"seed": seeds, "doc_id": batch["doc_id"].to_numpy()[owners], "start": places - words.bounds[owners]}
 
 
-def _first_occurrences(seeds: DataFrame, save: Save) -> DataFrame:
-    """``doc_id, start, source_id, origin`` for every seed that an earlier document has.
-
-    Both sides of each join are stored tables, which lets adaptive execution split a seed that is everywhere.
-    """
-    seeds = save(seeds)
-    holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    repeated = save(seeds.join(save(holders.where(F.col("source_id") < F.col("last")).drop("last")), "seed"))
-    is_first = F.col("doc_id") == F.col("source_id")
-    origins = save(repeated.where(is_first).groupBy("seed").agg(F.min("start").alias("origin")))
-    return repeated.where(~is_first).join(origins, "seed")
-
-
 def _chains(
     matches: DataFrame, size: int, margin: int, chained: Callable[[list[Match]], list[list[Match]]]
 ) -> DataFrame:
@@ -269,9 +285,10 @@ def _exact_matches(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, int,
 def _hashed_words(rows: DataFrame) -> DataFrame:
     def hash_words(batch: pa.RecordBatch) -> Columns:
         words = spaced_words(batch["text"])
-        return {"source_id": batch["doc_id"], "words": pack(words.hashes.astype(np.int32), words.bounds)}
+        packed = pack(words.hashes.astype(np.int32), words.bounds)
+        return {"source_id": batch["doc_id"], "version": batch["version"], "words": packed}
 
-    return map_texts(rows, hash_words, "source_id long, words binary")
+    return map_texts(rows, hash_words, "source_id long, version long, words binary")
 
 
 def _stretch(words: str, low: str, high: str) -> Column:
@@ -284,35 +301,33 @@ def _with_source_words(chains: DataFrame, rows: DataFrame) -> DataFrame:
     return chains.join(_hashed_words(rows), "source_id").groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
 
 
-def _with_a_passage(chains: DataFrame, hashed: DataFrame, min_words: int) -> DataFrame:
-    """The chains that align to a long enough passage. Each is tried on its own, beside the stretches of both texts."""
-    columns = chains.columns
+def _passages_along(chains: DataFrame, hashed: DataFrame, min_words: int) -> DataFrame:
+    """The long enough passages that the chains align to. Each is tried on its own, beside stretches of both texts."""
 
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    def align(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             tried = batch.select(["source_id", "matches", "low", "words", "first", "near"]).to_pylist()
             found = (_passages(np.frombuffer(one["near"], np.int32), one["first"], one, min_words) for one in tried)
-            kept = batch.filter(pa.array(map(any, found), pa.bool_()))
-            yield {name: kept[name] for name in columns}
+            packed = pa.array((_packed(own) or None for own in found), pa.binary())
+            kept = batch.select(["doc_id", "version"]).append_column("found", packed).drop_null()
+            yield {name: kept[name] for name in kept.column_names}
 
     around = {"first": F.greatest(F.lit(0), F.col("start") - 2 * min_words), "last": F.col("end") + 2 * min_words}
-    sourced = chains.join(hashed, "source_id").withColumns(around | {"words": _stretch("words", "low", "high")})
-    paired = sourced.join(hashed.toDF("doc_id", "near"), "doc_id").withColumn("near", _stretch("near", "first", "last"))
-    return map_batches(paired, keep, _CHAINS)
+    sourced = chains.join(hashed.drop("version"), "source_id").withColumn("words", _stretch("words", "low", "high"))
+    paired = sourced.withColumns(around).join(hashed.toDF("doc_id", "version", "near"), "doc_id")
+    return map_batches(paired.withColumn("near", _stretch("near", "first", "last")), align, _FOUND)
 
 
 def _aligned(words: Words, row: int, chains: Iterable[dict], min_words: int) -> Iterator[tuple]:
-    """First word and end among ``words``, edits, source and first word there, of each passage that is long enough."""
+    """First word and end in its text, edits, source and first word there, of each passage that is long enough."""
     text_start, text_end = words.bounds[row : row + 2].tolist()
     for chain in chains:
         first, end = max(0, chain["start"] - 2 * min_words), min(text_start + chain["end"] + 2 * min_words, text_end)
-        near = words.hashes[text_start + first : end].astype(np.int32)
-        for start, stop, *rest in _passages(near, first, chain, min_words):
-            yield text_start + start, text_start + stop, *rest
+        yield from _passages(words.hashes[text_start + first : end].astype(np.int32), first, chain, min_words)
 
 
 def _passages(near: np.ndarray, first: int, chain: dict, min_words: int) -> Iterator[tuple]:
-    """Like ``_aligned``, for one chain and within its text, whose words from the ``first`` on are ``near``."""
+    """Like ``_aligned``, for one chain. The words of its text from the ``first`` on are ``near``."""
     matches = np.frombuffer(chain["matches"], np.int32).reshape(-1, 3).tolist()
     shifted = [Match(start - first, origin - chain["low"], length) for start, origin, length in matches]
     for found in align_chain(near.tolist(), np.frombuffer(chain["words"], np.int32).tolist(), shifted):
@@ -328,6 +343,10 @@ def _outermost(passages: Iterable[tuple]) -> list[tuple]:
     return kept
 
 
+def _packed(passages: Iterable[tuple]) -> bytes:
+    return np.array(_outermost(passages), np.int64).tobytes()
+
+
 def _without(text: str, passages: list[tuple]) -> str:
     """What lies between the passages. The white space after a passage goes with it."""
     ends, starts = [passage[1] for passage in passages], [passage[0] for passage in passages[1:]]

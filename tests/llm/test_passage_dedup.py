@@ -3,12 +3,14 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from lateline.llm import cells, dense_seeds, tasks
+from lateline.llm import cells, dense_seeds, passage_dedup, second_runs, tasks
 from lateline.llm.chaining import Alignment, Match, align_chain, chain_matches
 from lateline.llm.passage_dedup import remove_repeated_passages, seed_places
+from lateline.llm.surroundings import may_align
 from lateline.llm.words import spaced_words
 from lateline.sources.files import StoragePath
 from lateline.sources.scratch import shared_folder
@@ -175,3 +177,53 @@ def test_edited_copies_are_found_across_buckets_turns_and_crowded_seeds(spark, m
     found = by_id(remove_repeated_passages(documents(spark, list(map(" ".join, sources + copies)))), "passages")
     passages = [[(one["source_id"], one["n_words"], one["edits"]) for one in own] for own in found]
     assert passages == [[]] * 15 + [[(number, 399, 49)] for number in range(15)]
+
+
+def test_texts_that_share_only_a_line_are_not_chained_pair_by_pair(spark, monkeypatch):
+    chained, chains = [], passage_dedup._chains
+
+    def counted(matches, *arguments):
+        chained.append(matches.select("doc_id", "source_id").distinct().count())
+        return chains(matches, *arguments)
+
+    monkeypatch.setattr(passage_dedup, "_chains", counted)
+    monkeypatch.setattr(second_runs, "_USES_PER_BLOCK", 40)
+    lines = [prose(30, "one line"), prose(30, "another line")]
+    texts = [f"{prose(60, number)} {lines[number % 2]} {prose(60, (number,))}" for number in range(200)]
+    texts += [f"{lines[0]} {word} {lines[1]}" for word in ("first", "second")]
+    *others, last = by_id(remove_repeated_passages(documents(spark, texts)), "passages")
+    assert not any(others)
+    assert [(one["source_id"], one["n_words"], one["edits"]) for one in last] == [(200, 61, 1)]
+    assert sum(chained) < 2 * len(texts)
+
+
+def test_holders_of_a_line_seldom_meet_unless_they_share_a_run_far_from_it():
+    windows = np.random.default_rng(0).integers(3, 1 << 16, (2000, 142), np.uint16)
+    windows[:, 60:100] = windows[0, 60:100]
+    windows[1500, 110:113] = windows[700, 110:113]
+    asks, ranks = np.repeat([True, False], 2000), np.tile(np.arange(2000), 2)
+    index = second_runs._RarerRuns(np.vstack([windows, windows]), np.zeros(4000, np.int64), asks, 50)
+    met = index.meetings(np.flatnonzero(asks), np.flatnonzero(~asks), ranks)
+    pairs = [pair for one, other in met for pair in zip(ranks[one], ranks[other])]
+    # Of the two million pairs, a few have equal marks beside the line by chance.
+    assert (1500, 700) in pairs and len(pairs) < 200
+
+
+@pytest.mark.parametrize("longest_run, longest_gap", [(6, 2), (12, 4), (12, 8), (30, 8), (30, 14)])
+def test_texts_that_align_to_a_passage_pass_around_one_of_their_matches(longest_run, longest_gap):
+    chance, aligned = random.Random(longest_run * longest_gap), 0
+    for _ in range(60):
+        unused = chance.sample(range(3, 1 << 16), 1000)
+        words, source, chain = unused[:71], unused[71:142], []
+        while sum(match.length for match in chain) < 50:
+            run = [unused.pop() for _ in range(chance.randint(3, longest_run))]
+            chain.append(Match(len(words), len(source), len(run)))
+            for text, least in zip((words, source), chance.sample([0, 1], 2)):
+                text += run + [unused.pop() for _ in range(chance.randint(least, longest_gap))]
+        words, source = words + unused[142:213], source + unused[213:284]
+        if any(one.equal_words >= 50 for one in align_chain(words, source, chain)):
+            here = np.array([words[match.start - 71 : match.start + 71] for match in chain], np.uint16)
+            there = np.array([source[match.origin - 71 : match.origin + 71] for match in chain], np.uint16)
+            assert may_align(here, there, 50, 21).any()
+            aligned += 1
+    assert aligned

@@ -1,20 +1,21 @@
 """Small records that travel packed: a row, or cell, holds all that one task has for another, an array per field."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from lateline.llm.arrays import pack, run_bounds, unpack
+from lateline.llm.arrays import pack, run_bounds, stretches, unpack
 from lateline.llm.tasks import MIB, Columns
 
 # Signed integers by field name. A field has the same type in all cells of a table.
 Records = dict[str, np.ndarray]
 
 RECORDS_AT_ONCE = 1 << 20
+PIECE_BYTES = MIB // 4
 
 _SHUFFLED_BYTES_PER_WORD = 4
 _SMALL_SHUFFLE_BYTES = 64 * MIB
@@ -37,6 +38,18 @@ def task_of(ids: np.ndarray | Column, tasks: int | np.ndarray) -> np.ndarray | C
     return (wide % _PRIME + _PRIME) * _FACTOR % _PRIME % tasks
 
 
+def share_of(hashes: np.ndarray, shares: int) -> np.ndarray:
+    """Spread hashes evenly over so many shares by their low 32 bits, which takes no division."""
+    return (hashes & 0xFFFFFFFF) * shares >> 32
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit hashes. Sorting them with their places in the low bits leaves little to put right."""
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
 def type_for(*values: int) -> np.dtype:
     """The narrowest signed type that holds the values."""
     return np.min_scalar_type(min(min(value, ~value) for value in values))
@@ -50,6 +63,16 @@ def taken(records: Records, which: np.ndarray | slice) -> Records:
     return {name: values[which] for name, values in records.items()}
 
 
+def joined(parts: list[Records]) -> Records:
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def in_pieces(batch: pa.RecordBatch, column: str, compute: Callable[[pa.RecordBatch], Records]) -> Records:
+    """The records of a batch, made from so little of a column at a time that it stays in the processor's cache."""
+    sizes = pc.binary_length(batch[column]).to_numpy()
+    return joined([compute(batch[part]) for part in stretches(sizes, PIECE_BYTES)])
+
+
 def as_cells(tasks: np.ndarray, records: Records, fields: Iterable[str] = ()) -> Columns:
     """A cell for each task, with its records in the given order. Any ``fields`` that the records lack are null."""
     keys = np.sort(tasks << 32 | np.arange(len(tasks)))

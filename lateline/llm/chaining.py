@@ -5,7 +5,8 @@ Positions count words. ``start`` is in the text under study, and ``origin`` in t
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import pairwise, product
+from itertools import compress, count, pairwise, product
+from operator import ne
 from typing import NamedTuple
 
 from lateline.llm.edit_distance import edit_distance
@@ -144,10 +145,22 @@ def _gap_edits(one: list[int], other: list[int]) -> int | None:
     length = max(len(one), len(other))
     if length > _LONGEST_GAP:
         return None
-    edits = 0 if one == other else edit_distance(one, other)
+    edits = 0 if one == other else edit_distance(*_differing_middles(one, other))
     return edits if edits <= max(FEW_EDITS, _SMALL_SHARE * length) else None
 
 
+def _differing_middles(one: list[int], other: list[int]) -> tuple[list[int], list[int]]:
+    """Without the words that both begin or end with, which cost no edits."""
+    for _ in range(2):
+        equal = _equal_words_ahead(one, other)
+        one, other = one[equal:][::-1], other[equal:][::-1]
+    return one, other
+
+
+def _equal_words_ahead(one: list[int], other: list[int]) -> int:
+    return next(compress(count(), map(ne, one, other)), min(len(one), len(other)))
+
+
 def _extension(words: list[int], source: list[int]) -> tuple[int, int, int]:
     """For how many words of each the two texts stay alike from their beginning, and with how many edits."""
     here = there = edits = 0
@@ -163,7 +176,7 @@ def _extension(words: list[int], source: list[int]) -> tuple[int, int, int]:
 
 
 def _shortest_skip(words: list[int], source: list[int]) -> tuple[int, int]:
-    if not set(pairwise(words)).isdisjoint(pairwise(source)):
+    if not set(zip(words, words[1:], words[2:])).isdisjoint(zip(source, source[1:], source[2:])):
         for skip, source_skip in _SKIPS:
             needed = max(skip, source_skip, _WORDS_TO_RESUME)
             if len(after := words[skip : skip + needed]) == needed and after == source[source_skip:][:needed]:

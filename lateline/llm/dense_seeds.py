@@ -6,7 +6,7 @@ a share of the buckets at a time, and only their matches are stored.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,10 @@ from lateline.llm.cells import (
     as_cells,
     cell_schema,
     gathered,
+    hash_order,
+    in_pieces,
     records_in,
+    share_of,
     taken,
     task_of,
     tasks_for,
@@ -31,27 +34,30 @@ from lateline.llm.first_holders import FIRST, firsts_of
 from lateline.llm.further_holders import FEW_USES
 from lateline.llm.neighbourhoods import MATCH
 from lateline.llm.surroundings import RUN_WORDS
-from lateline.llm.tasks import Columns, Save, map_batches, map_texts
-from lateline.llm.words import Words, spaced_words
+from lateline.llm.tasks import Columns, Save, map_batches
 
 _SEED = ("seed", "doc_id", "start", "open_before", "open_words")
 _MATCHED = tuple(dict.fromkeys(_SEED + FIRST))
 _SAMPLED_ONE_IN = 1024
 _CROWDED_USES = RECORDS_AT_ONCE // 4
+_SCRAMBLE = 0x2545F4914F6CDD1D
 
 
-def sampled_seeds(words: Words, doc_ids: np.ndarray) -> pa.Array:
+def sampled_seeds(words: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray) -> pa.Array:
     """For each text, a few of its seeds. They show which seeds would crowd a bucket, and decide no match."""
-    rows = row_numbers(words.bounds)
-    lots = task_of(doc_ids, 1 << 31)[rows] + np.arange(len(words)) - words.bounds[rows]
-    places = np.flatnonzero((task_of(lots, _SAMPLED_ONE_IN) == 0) & words.has_room(RUN_WORDS))
-    return pa.ListArray.from_arrays(np.searchsorted(places, words.bounds), words.grams_at(places, RUN_WORDS))
+    counts = -(-np.diff(bounds) // _SAMPLED_ONE_IN)
+    rows, stretch = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
+    lots = share_of(_seeds([doc_ids[rows], stretch]), _SAMPLED_ONE_IN)
+    places = bounds[rows] + stretch * _SAMPLED_ONE_IN + lots
+    places = places[places + RUN_WORDS <= bounds[rows + 1]]
+    seeds = _seeds([words[places + offset] for offset in range(RUN_WORDS)])
+    return pa.ListArray.from_arrays(np.searchsorted(places, bounds), seeds)
 
 
 def dense_matches(texts: DataFrame, n_words: int, min_words: int, save: Save) -> DataFrame:
     """Cells of the seeds that an earlier document has, each for the task of its ``doc_id``.
 
-    ``texts`` has ``doc_id, text, n_words``, the ``sample`` of its seeds and the word ranges of its ``known`` passages.
+    ``texts`` has ``doc_id, n_words``, hashed ``words``, a ``sample`` of seeds and the ranges of ``known`` passages.
     A seed outside those is open, with ``open_before`` such words before it and ``open_words`` from it on.
 
     An open seed's match with its first holder has all fields. If it has few uses, its matches with the further holders
@@ -61,8 +67,12 @@ def dense_matches(texts: DataFrame, n_words: int, min_words: int, save: Save) ->
     *ids, longest = (value or 0 for value in extremes)
     types = dict(zip(_SEED, (np.dtype(np.int64), type_for(*ids), type_for(longest), *[type_for(min_words + 1)] * 2)))
     tasks, turns = tasks_for(n_words), turns_for(n_words * sum(one.itemsize for one in types.values()), n_words)
-    buckets, sources = math.ceil(tasks / turns), texts.select("doc_id", "text", "known")
-    crowded = _crowded(texts, lambda batch, wanted: _sown(batch, wanted, types, min_words))
+    buckets, sources = math.ceil(tasks / turns), texts.select("doc_id", "words", "known")
+
+    def sown(batch: pa.RecordBatch, wanted: Callable[[np.ndarray], np.ndarray]) -> Records:
+        return in_pieces(batch, "words", lambda piece: _sown(piece, wanted, types, min_words))
+
+    crowded = _crowded(texts, sown)
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for bucket in gathered(batches):
@@ -71,29 +81,42 @@ def dense_matches(texts: DataFrame, n_words: int, min_words: int, save: Save) ->
 
     def in_turn(turn: int) -> DataFrame:
         def sow(batch: pa.RecordBatch) -> Columns:
-            own = _sown(batch, lambda seeds: (seeds >> 40) % turns == turn, types, min_words)
+            own = sown(batch, lambda seeds: share_of(seeds >> 32, turns) == turn)
             salt = np.isin(own["seed"], crowded["seed"]) * (own["doc_id"].astype(np.int64) + own["start"])
-            return as_cells(task_of(own["seed"] + salt, buckets), own)
+            return as_cells(share_of(own["seed"] + salt * _SCRAMBLE, buckets), own)
 
-        dealt = map_texts(sources, sow, cell_schema(*_SEED)).repartitionById(buckets, "task")
+        dealt = map_batches(sources, partial(map, sow), cell_schema(*_SEED)).repartitionById(buckets, "task")
         return save(map_batches(dealt, match, cell_schema(*_MATCHED)))
 
     return reduce(DataFrame.union, map(in_turn, range(turns)))
 
 
+def _seeds(words: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each run, given the first words of all runs, the second ones and so on."""
+    seeds = np.zeros(len(words[0]), np.int64)
+    for following in words:
+        seeds += following
+        seeds *= _SCRAMBLE
+        seeds ^= (seeds.view(np.uint64) >> 32).view(np.int64)
+    return seeds
+
+
 def _sown(batch: pa.RecordBatch, wanted: Callable[[np.ndarray], np.ndarray], types: dict, min_words: int) -> Records:
     """The wanted seeds. Open words are counted only until there are more than a passage needs."""
-    words = spaced_words(batch["text"])
-    seeds = words.grams(RUN_WORDS)
-    places = np.flatnonzero(words.has_room(RUN_WORDS) & wanted(seeds))
-    rows = row_numbers(np.searchsorted(places, words.bounds))
+    words, starts = unpack(batch["words"], np.int32)
+    runs = max(0, len(words) - RUN_WORDS + 1)
+    seeds = _seeds([words[offset : offset + runs] for offset in range(RUN_WORDS)])
+    is_wanted, across = wanted(seeds), (starts[:, None] - np.arange(1, RUN_WORDS)).ravel()
+    is_wanted[across[(across >= 0) & (across < runs)]] = False
+    places = np.flatnonzero(is_wanted)
+    rows = row_numbers(np.searchsorted(places, starts))
     known, bounds = unpack(batch["known"], np.int32)
-    known = known + words.bounds[row_numbers(bounds)]
+    known = known + starts[row_numbers(bounds)]
     is_open = ~is_in_range(len(places), *np.searchsorted(places, known).reshape(-1, 2).T)
-    edges = np.union1d(words.bounds, known)
+    edges = np.union1d(starts, known)
     stretch = row_numbers(np.searchsorted(places, edges))
     room = (is_open * count.clip(max=min_words + 1) for count in (places - edges[stretch], edges[stretch + 1] - places))
-    fields = seeds[places], batch["doc_id"].to_numpy()[rows], places - words.bounds[rows], *room
+    fields = seeds[places], batch["doc_id"].to_numpy()[rows], places - starts[rows], *room
     return {name: values.astype(types[name], copy=False) for name, values in zip(_SEED, fields)}
 
 
@@ -108,14 +131,18 @@ def _crowded(texts: DataFrame, sown: Callable[[pa.RecordBatch, Callable], Record
         own = sown(batch, lambda seeds: np.isin(seeds, crowded))
         return firsts_of(taken(own, np.argsort(own["seed"])))
 
-    parts = map_texts(texts.drop("sample", "marks"), count, ", ".join(f"{name} long" for name in FIRST))
+    schema = ", ".join(f"{name} long" for name in FIRST)
+    parts = map_batches(texts.select("doc_id", "words", "known"), partial(map, count), schema)
     totals = parts.groupBy("seed").agg(F.sum("uses").alias("uses"), F.min(F.struct("source_id", "origin")).alias("at"))
     return dict(zip(FIRST, np.array(sorted(totals.select("seed", "uses", "at.*").collect()), np.int64).T))
 
 
 def _later_uses(seeds: Records, crowded: Records) -> Records:
     """The uses of a bucket's seeds after their first document, sorted by seed, each with the first."""
-    seeds = taken(seeds, np.argsort(seeds["seed"]))
+    order = hash_order(seeds["seed"])
+    ordered = seeds["seed"][order]
+    repeats = np.pad(ordered[1:] == ordered[:-1], 1)
+    seeds = taken(seeds, order[repeats[1:] | repeats[:-1] | np.isin(ordered, crowded["seed"])])
     firsts = firsts_of(seeds)
     groups = np.repeat(np.arange(len(firsts["seed"])), firsts["uses"])
     spread = np.flatnonzero(np.isin(firsts["seed"], crowded["seed"]))
@@ -128,8 +155,9 @@ def _later_uses(seeds: Records, crowded: Records) -> Records:
 def _matches(later: Records) -> Iterator[Records]:
     is_open, has_few = later["open_words"] > 0, later["uses"] <= FEW_USES
     # A seed of few uses is not looked up again, and zeros take no room.
-    yield taken(later | {"seed": later["seed"] * ~has_few}, is_open)
-    yield taken({name: later[name] for name in ("seed", "uses", "doc_id", "start")}, ~is_open & ~has_few)
+    yield taken(later | {"seed": later["seed"] * ~has_few}, np.flatnonzero(is_open))
+    only_holding = np.flatnonzero(~is_open & ~has_few)
+    yield taken({name: later[name] for name in ("seed", "uses", "doc_id", "start")}, only_holding)
 
     docs, starts, runs = later["doc_id"], later["start"], run_bounds(later["seed"])
     asking = np.flatnonzero(is_open & has_few & (later["uses"] > 2))

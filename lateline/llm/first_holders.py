@@ -14,6 +14,8 @@ from lateline.llm.cells import (
     as_cells,
     cell_schema,
     gathered,
+    hash_order,
+    in_pieces,
     records_in,
     taken,
     task_of,
@@ -37,7 +39,7 @@ def first_occurrences(texts: DataFrame, sow: Callable[[pa.RecordBatch], Records]
     A seed that is common in a slice of the texts sends only its first use there to its bucket. The others are joined
     with the answer, both as stored tables, which lets adaptive execution split a seed that is everywhere.
     """
-    sown = save(map_texts(texts, lambda batch: _with_roles(sow(batch)), cell_schema(*_SOWN)))
+    sown = save(map_texts(texts, lambda batch: _with_roles(in_pieces(batch, "text", sow)), cell_schema(*_SOWN)))
     buckets = tasks_for(sown.agg(F.sum("size")).first()[0] or 0)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -70,7 +72,7 @@ def firsts_of(seeds: Records) -> Records:
 
 
 def _beside_firsts(seeds: Records) -> Records:
-    seeds = taken(seeds, np.argsort(seeds["seed"]))
+    seeds = taken(seeds, hash_order(seeds["seed"]))
     firsts = firsts_of(seeds)
     return seeds | {name: np.repeat(firsts[name], firsts["uses"]) for name in FIRST[1:]}
 

@@ -7,9 +7,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lateline.llm.arrays import run_bounds
-from lateline.llm.cells import RECORDS_AT_ONCE, gathered, records_in, taken, tasks_for
-from lateline.llm.neighbourhoods import MATCH
+from lateline.llm.arrays import pack, run_bounds, stretches
+from lateline.llm.cells import (
+    RECORDS_AT_ONCE,
+    Records,
+    as_cells,
+    cell_schema,
+    gathered,
+    hash_order,
+    records_in,
+    taken,
+    task_of,
+    tasks_for,
+)
+from lateline.llm.neighbourhoods import MATCH, records_among
 from lateline.llm.surroundings import RUN_WORDS
 from lateline.llm.tasks import Columns, Save, map_batches
 
@@ -17,25 +28,53 @@ FEW_USES = 16
 
 _USES_PER_BLOCK = 256
 _USE = ("seed", "uses", "doc_id", "start")
+_LISTED = "seed long, uses long, asks boolean, size int, doc_id binary, start binary"
 
 
 def uses_of_rarest(matched: DataFrame, n_words: int, min_words: int, save: Save) -> DataFrame:
-    """``seed, uses, doc_id, start`` of each use that ``asks`` for the holders after the first, and of those holders.
+    """``seed, uses, askers, doc_id, start`` of each use that ``asks`` for the holders after the first, and of those.
 
     The rarest repeated seed of every ``min_words`` open words in a row asks, however many holders it has. Seeds with
-    few uses have these matches already.
+    few uses have these matches already. Holders after the last use that asks can be no source and are left out.
+
+    The result is in cells for the tasks of the documents.
     """
-    chosen = save(_rarest(matched.where(F.col("open_words").isNotNull()), tasks_for(n_words), min_words))
-    holders = _holders(matched).join(chosen.select("seed").distinct(), "seed", "semi")
-    held = holders.select("seed", "uses", F.inline("holders"), F.lit(False))
-    return save(chosen.withColumn("asks", F.lit(True)).union(held))
+    tasks = tasks_for(n_words)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for part in stretches(batch["size"].to_numpy(), RECORDS_AT_ONCE):
+                lists, shared = batch[part], ("seed", "uses", "askers", "asks", "last_id")
+                found = {name: np.repeat(np.asarray(lists[name]), lists["size"].to_numpy()) for name in shared}
+                found |= records_in(lists, ("doc_id", "start"))
+                kept = np.flatnonzero(found["doc_id"] <= found.pop("last_id"))
+                yield as_cells(task_of(found["doc_id"][kept], tasks), taken(found, kept))
+
+    chosen = save(_rarest(matched.where(F.col("open_words").isNotNull()), tasks, min_words))
+    seeds = save(chosen.groupBy("seed").agg(F.max("last_id").alias("last_id"), F.sum("size").alias("askers")))
+    listed = chosen.drop("last_id").union(_holders(matched)).join(seeds, "seed")
+    return save(map_batches(listed, deal, cell_schema(*_USE, "askers", "asks")))
+
+
+def further_occurrences(uses: DataFrame, pairs: DataFrame, paired: DataFrame, n_words: int, save: Save) -> DataFrame:
+    """The matches of the asking uses with all holders, between the ``pairs`` of the ``paired`` documents."""
+    uses = save(records_among(uses, paired, n_words, "seed long, doc_id long, start int, asks byte"))
+    asking = uses.where(F.col("asks") == 1).drop("asks").join(pairs, "doc_id")
+    holders = uses.where(F.col("asks") == 0).drop("asks").toDF("seed", "source_id", "origin")
+    return asking.join(holders, ["seed", "source_id"]).select(*MATCH)
 
 
-def further_occurrences(uses: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The matches of the asking uses with all holders, between the given pairs of ``doc_id, source_id``."""
-    asking = uses.where("asks").select("seed", "doc_id", "start").join(pairs, "doc_id")
-    holders = uses.where(~F.col("asks")).select("seed", "doc_id", "start").toDF("seed", "source_id", "origin")
-    return asking.join(holders, ["seed", "source_id"]).select(*MATCH)
+def _listed(seeds: Records, which: np.ndarray, asks: bool) -> Columns:
+    """Some of the uses by seed, in lists of at most a block."""
+    seeds = taken({name: seeds[name] for name in _USE}, which[hash_order(seeds["seed"][which])])
+    bounds, docs = run_bounds(seeds["seed"], np.arange(len(which)) // _USES_PER_BLOCK), seeds["doc_id"].astype(np.int64)
+    return {name: seeds[name][bounds[:-1]] for name in ("seed", "uses")} | {
+        "asks": np.full(len(bounds) - 1, asks),
+        "size": np.diff(bounds),
+        "doc_id": pack(docs, bounds),
+        "start": pack(seeds["start"].astype(np.int32), bounds),
+        "last_id": np.maximum.reduceat(docs, bounds[:-1]),
+    }
 
 
 def _least_used(starts: np.ndarray, uses: np.ndarray, lows: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
@@ -62,10 +101,10 @@ def _rarest(asking: DataFrame, tasks: int, min_words: int) -> DataFrame:
             order, lows, ends = np.argsort(line), line - seeds["open_before"], line + seeds["open_words"]
             size = min_words - RUN_WORDS + 1
             kept = order[_least_used(line[order], seeds["uses"][order], lows[order], ends[order] - RUN_WORDS + 1, size)]
-            yield {name: seeds[name][kept] for name in _USE}
+            yield _listed(seeds, kept, asks=True)
 
     by_document = asking.select("task", "size", *fields).repartitionById(tasks, "task")
-    return map_batches(by_document, choose, "seed long, uses long, doc_id long, start int")
+    return map_batches(by_document, choose, f"{_LISTED}, last_id long")
 
 
 def _holders(matched: DataFrame) -> DataFrame:
@@ -74,12 +113,7 @@ def _holders(matched: DataFrame) -> DataFrame:
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for cells in gathered(batches, RECORDS_AT_ONCE):
             seeds = records_in(cells, _USE)
-            common = np.flatnonzero(seeds["uses"] > FEW_USES)
-            seeds = taken(seeds, common[np.argsort(seeds["seed"][common])])
-            bounds = run_bounds(seeds["seed"], np.arange(len(common)) // _USES_PER_BLOCK)
-            places = [seeds["doc_id"].astype(np.int64), seeds["start"].astype(np.int32)]
-            holders = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(places, ["source_id", "origin"]))
-            yield {"seed": seeds["seed"][bounds[:-1]], "uses": seeds["uses"][bounds[:-1]], "holders": holders}
+            yield _listed(seeds, np.flatnonzero(seeds["uses"] > FEW_USES), asks=False)
 
     cells = matched.where(F.col("seed").isNotNull()).select("size", *_USE)
-    return map_batches(cells, collect, "seed long, uses long, holders array<struct<source_id long, origin int>>")
+    return map_batches(cells, collect, _LISTED)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -10,14 +11,16 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lateline.llm.arrays import bounds_of, pack, ranges, run_bounds, stretches, unpack
+from lateline.llm.arrays import bounds_of, pack, ranges, row_of, run_bounds, stretches, unpack
 from lateline.llm.cells import (
     RECORDS_AT_ONCE,
     Records,
     as_cells,
     cell_schema,
     gathered,
+    hash_order,
     records_in,
     taken,
     task_of,
@@ -31,16 +34,20 @@ MATCH = ("doc_id", "start", "source_id", "origin")
 
 _MATCHES = "doc_id long, start int, source_id long, origin int"
 _PAIR_FACTOR = 0x2545F4914F6CDD1D
+_PLACE_BITS = 24
 _COMPARED_AT_ONCE = 1 << 15
 _SOURCE_WORDS_PER_TASK = 16 * MIB
+_STREAMED_TOGETHER = 4
 
 
-class _Marks:
-    """The marks of one task's texts in a row, with a filler before and after each."""
+class Marks:
+    """The marks of one task's texts in a row, with a filler before and after each. ``high_marks`` add a byte."""
 
     def __init__(self, texts: pa.Table, filler: bytes):
         texts = texts.sort_by("id")
-        self.content = np.frombuffer(filler.join([b"", *texts["marks"].to_pylist(), b"\0"]), np.uint8)
+        planes = (filler.join([b"", *marks.to_pylist(), b"\0"]) for marks in texts.drop_columns("id").columns)
+        low, *high = (np.frombuffer(plane, np.uint8) for plane in planes)
+        self.content = low | high[0].astype(np.uint16) << 8 if high else low
         self._lengths = pc.binary_length(texts["marks"]).to_numpy()
         self._offsets = bounds_of(self._lengths + len(filler))
         self._runs = run_bounds(texts["id"].to_numpy())
@@ -55,6 +62,11 @@ class _Marks:
         fits = places[which] <= self._lengths[rows]
         return which[fits], (self._offsets[rows] + places[which])[fits]
 
+    def words_from(self, lows: np.ndarray) -> np.ndarray:
+        """For located places, how many words their text has from there on."""
+        rows = row_of(self._offsets, lows)
+        return self._offsets[rows] + self._lengths[rows] - lows
+
 
 def in_alike_neighbourhoods(
     matches: DataFrame,
@@ -81,7 +93,7 @@ def in_alike_neighbourhoods(
     first_tasks = bounds_of(copies)
     turns = min(tasks, turns_for(2 * match_bytes + min(width * int(loads.sum()), blocks * n_words), n_words))
 
-    def send(own: _Marks, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    def send(own: Marks, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for cells in gathered(batches, RECORDS_AT_ONCE):
             found = _leading(records_in(cells, MATCH)) if leading_only else records_in(cells, MATCH)
             which, lows = own.locate(found["doc_id"], found["start"])
@@ -89,13 +101,13 @@ def in_alike_neighbourhoods(
             line = (first_tasks[block] + task_of(lows >> 10, copies[block])) << 40 | lows
             order = np.argsort(line)
             line, which = line[order], which[order]
-            for part in stretches(_fresh_marks(line, width), 2 * MIB):
-                targets, fresh = line[part] >> 40, _fresh_marks(line[part], width)
-                around = own.content[ranges(line[part] - (targets << 40) + width - fresh, fresh)]
+            for part in stretches(fresh_marks(line, width), 2 * MIB):
+                targets, fresh = line[part] >> 40, fresh_marks(line[part], width)
+                around = slices_of(own.content, line[part] - (targets << 40) + width - fresh, fresh)
                 sent = as_cells(targets, taken(found, which[part]) | {"fresh": fresh.astype(type_for(width))})
                 yield sent | {"around": pack(around, bounds_of(fresh)[run_bounds(targets)])}
 
-    def compare(sources: _Marks, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    def compare(sources: Marks, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         there = sliding_window_view(sources.content, width)
         for cells in gathered(batches, 1):
             found = records_in(cells, (*MATCH, "fresh"))
@@ -115,30 +127,39 @@ def in_alike_neighbourhoods(
         low, end = turn * tasks // turns, (turn + 1) * tasks // turns
         own = matches.select("task", "size", *MATCH).unionByName(as_documents, allowMissingColumns=True)
         own = own.where(F.col("task").between(low, end - 1)).withColumn("task", F.col("task") - low)
-        sent = _beside_marks(own, end - low, b"\1" * reach, send, cell_schema(*MATCH, "fresh", "around"))
+        sent = beside_marks(own, end - low, b"\1" * reach, send, cell_schema(*MATCH, "fresh", "around"))
         met = sent.unionByName(as_sources, allowMissingColumns=True)
-        return _beside_marks(met, int(first_tasks[-1]), b"\0" * reach, compare, _MATCHES)
+        return beside_marks(met, int(first_tasks[-1]), b"\0" * reach, compare, _MATCHES)
 
     return map(in_turn, range(turns))
 
 
 def between_pairs(matches: DataFrame, pairs: DataFrame, n_words: int) -> DataFrame:
     """Of cells of matches, those matches whose ``doc_id, source_id`` are among the pairs."""
+    return records_among(matches, pairs, n_words, _MATCHES)
+
+
+def records_among(by_document: DataFrame, ids: DataFrame, n_words: int, schema: str) -> DataFrame:
+    """Of cells for the tasks of their documents, a row for each record that agrees with some row of ``ids``."""
+    fields, keys = StructType.fromDDL(schema).names, ids.columns
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         held, wanted = [], None
         for batch in batches:
             count = batch["size"].null_count
-            held.append(_pair_keys(batch["id"][:count].to_numpy(), batch["other_id"][:count].to_numpy()))
+            held.append(reduce(_pair_keys, (batch[f"wanted_{name}"][:count].to_numpy() for name in keys)))
             for cells in gathered([batch[count:]]):
-                wanted, found = np.concatenate(held) if wanted is None else wanted, records_in(cells, MATCH)
-                is_wanted = pc.is_in(_pair_keys(found["doc_id"], found["source_id"]), pa.array(wanted))
-                yield taken(found, np.asarray(is_wanted))
+                wanted, found = np.concatenate(held) if wanted is None else wanted, records_in(cells, fields)
+                own = reduce(_pair_keys, (found[name].astype(np.int64) for name in keys))
+                yield taken(found, np.flatnonzero(pc.is_in(own, pa.array(wanted))))
 
     tasks = tasks_for(n_words)
-    dealt = pairs.toDF("id", "other_id").withColumn("task", task_of(F.col("id"), tasks).cast("int"))
-    met = matches.unionByName(dealt, allowMissingColumns=True).repartitionById(tasks, "task")
-    return map_batches(met.sortWithinPartitions(F.isnull("id")), keep, _MATCHES)
+    task = task_of(F.col("doc_id"), tasks).cast("int").alias("task")
+    dealt = ids.select(task, *(F.col(name).alias(f"wanted_{name}") for name in keys))
+    met = by_document.select("task", "size", *fields).unionByName(dealt, allowMissingColumns=True)
+    streams = math.ceil(tasks / _STREAMED_TOGETHER)
+    met = met.repartitionById(streams, F.col("task") % streams)
+    return map_batches(met.sortWithinPartitions(F.isnotnull("size")), keep, schema)
 
 
 def as_match_cells(matches: DataFrame, n_words: int) -> DataFrame:
@@ -161,7 +182,7 @@ def _leading(matches: Records) -> Records:
     """Without matches that have another one word before them in both texts."""
     shifts = matches["origin"].astype(np.int64) - matches["start"]
     diagonals = _pair_keys(_pair_keys(matches["doc_id"], matches["source_id"]), shifts)
-    order = np.argsort(_pair_keys(diagonals, matches["start"]))
+    order = hash_order(_pair_keys(diagonals, matches["start"].astype(np.int64) << _PLACE_BITS))
     docs, sources, starts = (matches[name][order] for name in ("doc_id", "source_id", "start"))
     return taken(matches, order[run_bounds(docs, sources, shifts[order], starts - np.arange(len(order)))[:-1]])
 
@@ -182,22 +203,31 @@ def _loads(matches: DataFrame, blocks: int) -> tuple[np.ndarray, int]:
     return totals[:, 0], int(totals[:, 1].sum())
 
 
-def _beside_marks(
+def beside_marks(
     rows: DataFrame, tasks: int, filler: bytes, compute: Callable[..., Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Each task holds the marks among its rows, while its cells, however many, stream through ``compute``."""
+    columns = [name for name in ("id", "marks", "high_marks") if name in rows.columns]
 
     def on_task(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         texts, batches = [], iter(batches)
         for batch in batches:
             count = batch["size"].null_count
-            texts.append(batch.select(["id", "marks"])[:count])
+            texts.append(batch.select(columns)[:count])
             if count < len(batch):
-                yield from compute(_Marks(pa.Table.from_batches(texts), filler), chain([batch[count:]], batches))
+                yield from compute(Marks(pa.Table.from_batches(texts), filler), chain([batch[count:]], batches))
 
     return map_batches(rows.repartitionById(tasks, "task").sortWithinPartitions(F.isnull("id")), on_task, schema)
 
 
-def _fresh_marks(lows: np.ndarray, width: int) -> np.ndarray:
+def slices_of(marks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Several ranges of the marks in a row. Ranges that follow each other are copied as one."""
+    ends = starts + lengths
+    runs = np.flatnonzero(np.append(starts, -1) != np.append(-1, ends))
+    whole, firsts, lasts = memoryview(marks), starts[runs[:-1]].tolist(), ends[runs[1:] - 1].tolist()
+    return np.frombuffer(b"".join([whole[first:last] for first, last in zip(firsts, lasts)]), marks.dtype)
+
+
+def fresh_marks(lows: np.ndarray, width: int) -> np.ndarray:
     """For windows in rising order, how many marks each has beyond the one before."""
     return np.diff(lows, prepend=-width).clip(max=width)

@@ -27,14 +27,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lateline.llm.arrays import is_in_range, pack, ranges, row_of, run_bounds, unpack
-from lateline.llm.cells import Records
+from lateline.llm.cells import PIECE_BYTES, Records, hash_order
 from lateline.llm.chaining import Match, align_chain, chain_matches, covering_matches, most_edits
 from lateline.llm.dense_seeds import dense_matches, sampled_seeds
 from lateline.llm.first_holders import first_occurrences
 from lateline.llm.further_holders import further_occurrences, uses_of_rarest
 from lateline.llm.neighbourhoods import MATCH, as_match_cells, between_pairs, in_alike_neighbourhoods
-from lateline.llm.second_runs import pairs_around_seeds
-from lateline.llm.surroundings import RUN_WORDS, may_align, share_runs
+from lateline.llm.second_runs import pairs_around_seeds, uses_with_marks
+from lateline.llm.surroundings import RUN_WORDS, may_align, may_grow, share_runs
 from lateline.llm.tasks import (
     Columns,
     Save,
@@ -53,6 +53,7 @@ _CHAINS = "doc_id long, source_id long, matches binary, start int, end int, low
 _FOUND = "doc_id long, version long, found binary"
 _NO_SEED = np.iinfo(np.int64).max
 _WORD_BYTES = 4
+_ROW_FACTOR = 0x2545F4914F6CDD1D
 
 
 def remove_repeated_passages(
@@ -84,11 +85,11 @@ def remove_repeated_passages(
         long = save_step(long)
     with passing_steps() as save:
         with passing_steps() as save_texts:
-            texts = _with_known_passages(rows, short.union(long), min_words, save_texts)
+            texts = save_texts(_with_known_passages(rows, short.union(long), min_words))
             n_words = texts.agg(F.sum("n_words")).first()[0] or 0
             found = [save(texts.where(F.length("found") > 0).select("doc_id", "version", "found"))]
             matched = dense_matches(texts, n_words, min_words, save)
-            marks = save(texts.select(F.col("doc_id").alias("id"), "marks", "high_marks"))
+            marks = save(_marks(texts.select("doc_id", "words")))
         found += map(save, _dense_passages(rows, matched, marks, n_words, min_words, gap_cost, save))
         by_text = save_step(reduce(DataFrame.union, found).groupBy("doc_id", "version").agg(F.collect_list("found")))
 
@@ -111,7 +112,8 @@ def remove_repeated_passages(
         kept = pa.array(kept, pa.string(), mask=missing.to_numpy(zero_copy_only=False))
         return {"text": kept, "n_words": np.diff(words.bounds), "n_removed_words": removed, "passages": passages}
 
-    return with_results(joined, cut, schema, F.col("text").isNull(), F.col(gathered)).drop(*names)
+    others = F.col("text").isNull(), F.col(gathered)
+    return with_results(joined, cut, schema, *others, slice_bytes=PIECE_BYTES).drop(*names)
 
 
 def seed_places(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,8 +122,9 @@ def seed_places(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     extreme = np.pad(grams, size - 1, constant_values=_NO_SEED)
     # A run is the least of some window if it equals the greatest of the minima of the windows that hold it.
     for combine in (np.minimum, np.maximum):
-        for _ in range(size - 1):
-            extreme = combine(extreme[1:], extreme[:-1])
+        for covered in (1 << power for power in range((size - 1).bit_length())):
+            step = min(covered, size - covered)
+            extreme = combine(extreme[step:], extreme[:-step])
     places = np.flatnonzero((grams == extreme) & (grams != _NO_SEED))
     # Where a text stutters all runs tie, and one seed for each stretch of words is enough.
     rows = row_of(words.bounds, places)
@@ -134,7 +137,7 @@ def _with_numbered_repeats(places: np.ndarray, seeds: np.ndarray, rows: np.ndarr
 
     A line that is repeated many times over then finds a text that does so too, and not only the first that has it.
     """
-    order = np.lexsort((seeds, rows))
+    order = hash_order(seeds + rows * _ROW_FACTOR)
     lengths = np.diff(run_bounds(seeds[order], rows[order]))
     counts = ranges(np.zeros_like(lengths), lengths)
     again = order[counts > 0]
@@ -179,53 +182,67 @@ def _dense_passages(
     direct = matched.where(F.col("source_id").isNotNull()).select("task", "size", *MATCH)
     uses, edits = uses_of_rarest(matched, n_words, min_words, save), most_edits(min_words)
 
-    def passing(test: Callable[..., np.ndarray], matches: DataFrame, leading_only: bool = False) -> Iterator[DataFrame]:
-        low_marks, are_alike = marks.drop("high_marks"), partial(test, equal_words=min_words, edits=edits)
-        return in_alike_neighbourhoods(matches, low_marks, n_words, min_words + edits, are_alike, leading_only)
+    def passing(test: Callable, matches: DataFrame, of_texts: DataFrame, leading: bool) -> Iterator[DataFrame]:
+        low_marks, are_alike = of_texts.drop("high_marks"), partial(test, equal_words=min_words, edits=edits)
+        return in_alike_neighbourhoods(matches, low_marks, n_words, min_words + edits, are_alike, leading)
 
-    found = [save(share.select("doc_id", "source_id")) for share in passing(may_align, direct, leading_only=True)]
-    found += map(save, pairs_around_seeds(uses, marks, n_words, min_words, edits))
+    found = [save(share.select("doc_id", "source_id")) for share in passing(may_align, direct, marks, leading=True)]
+    with passing_steps() as save_placed:
+        placed = save_placed(uses_with_marks(uses, marks, n_words, min_words + edits))
+        found += map(save, pairs_around_seeds(placed, n_words, min_words, edits))
     pairs = save(reduce(DataFrame.union, found).distinct())
-    matches = between_pairs(direct, pairs, n_words).union(further_occurrences(uses, pairs))
-    paired = pairs.select(F.explode(F.array(*pairs.columns)).alias("source_id")).distinct()
-    hashed = save(_hashed_words(rows).join(paired, "source_id", "semi"))
-    for share in passing(share_runs, save(as_match_cells(matches, n_words))):
+    paired = pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id")).distinct()
+    matches = between_pairs(direct, pairs, n_words).union(further_occurrences(uses, pairs, paired, n_words, save))
+    hashed = save(_hashed_words(rows.join(paired, "doc_id", "semi")))
+    paired_marks = _marks(hashed.drop("version"))
+    for share in passing(share_runs, save(as_match_cells(matches, n_words)), paired_marks, leading=False):
         chains = _chains(share, RUN_WORDS, 2 * min_words, lambda found: chain_matches(found, gap_cost))
         yield _passages_along(chains, hashed, min_words)
 
 
-def _with_known_passages(rows: DataFrame, chains: DataFrame, min_words: int, save: Save) -> DataFrame:
-    """Each text with the passages ``found`` so far, their ``known`` ranges and a byte of each word's hash as ``marks``.
+def _with_known_passages(rows: DataFrame, chains: DataFrame, min_words: int) -> DataFrame:
+    """Each text's hashed ``words``, with the passages ``found`` so far and their ``known`` ranges.
 
-    ``high_marks`` has a second byte. A text that is too short for a passage is emptied and so has no seeds, nor has an
-    exact copy, for which its source stands.
+    A text that is too short for a passage is emptied and so has no seeds, nor has an exact copy, for which its source
+    stands.
     """
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        words, known, passages = spaced_words(batch["text"]), [], []
-        lengths = np.diff(words.bounds)
+        (words, bounds), known, passages = unpack(batch["words"], np.int32), [b""] * len(batch), [b""] * len(batch)
+        lengths = np.diff(bounds)
         is_source = lengths >= min_words
-        for row, own in enumerate(batch["chains"].to_pylist()):
-            found = list(_aligned(words, row, own or (), min_words))
-            known.append(np.array([one[:2] for one in found], np.int32).tobytes())
-            passages.append(_packed(found))
+        for row, found in _aligned(words, bounds, batch["chains"], min_words).items():
+            passages[row] = _packed(found)
             is_source[row] &= all(edits > 0 or end - start < lengths[row] for start, end, edits, *_ in found)
+            # The ranges of an emptied text would cover the texts after it.
+            known[row] = np.array([one[:2] for one in found if is_source[row]], np.int32).tobytes()
+        kept = pc.if_else(is_source, batch["words"], b"")
         return {
             "doc_id": batch["doc_id"],
-            "text": pc.if_else(is_source, batch["text"], ""),
+            "words": kept,
             "n_words": lengths,
             "version": batch["version"],
             "found": passages,
             "known": known,
-            "marks": pack(words.hashes.astype(np.uint8), words.bounds),
-            "high_marks": pack((words.hashes >> 8).astype(np.uint8), words.bounds),
-            "sample": sampled_seeds(words, batch["doc_id"].to_numpy()),
+            "sample": sampled_seeds(*unpack(kept, np.int32), batch["doc_id"].to_numpy()),
         }
 
-    schema = f"{_FOUND}, text string, n_words long, known binary, marks binary, high_marks binary, sample array<long>"
-    with passing_steps() as save_sources:
-        sourced = save_sources(_with_source_words(chains, rows))
-        return save(map_texts(rows.join(sourced, "doc_id", "left"), describe, schema))
+    # Both joins read the same rows and columns of this, so that Spark hashes and shuffles the words once.
+    hashed = _hashed_words(rows).where(F.col("source_id").isNotNull())
+    texts = hashed.join(_with_source_words(chains, hashed).toDF("source_id", "chains"), "source_id", "left")
+    schema = f"{_FOUND}, words binary, n_words long, known binary, sample array<long>"
+    return map_batches(texts.withColumnRenamed("source_id", "doc_id"), partial(map, describe), schema)
+
+
+def _marks(hashed: DataFrame) -> DataFrame:
+    """From ids and hashed words, a byte of each word's hash as ``marks`` and a second as ``high_marks``."""
+
+    def split(batch: pa.RecordBatch) -> Columns:
+        words, bounds = unpack(batch["words"], np.int32)
+        low, high = (pack(part.astype(np.uint8), bounds) for part in (words, words >> 8))
+        return {"id": batch["id"], "marks": low, "high_marks": high}
+
+    return map_batches(hashed.toDF("id", "words"), partial(map, split), "id long, marks binary, high_marks binary")
 
 
 def _matched_ranges(chains: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -247,10 +264,10 @@ def _chains(
     """A row for each chain, with the stretch of its source from word ``low`` to ``high`` that it may align with."""
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
+        for seeds in _whole_pairs(batches):
             found = [
                 (doc_id, source_id, chain)
-                for doc_id, source_id, between in _exact_matches(batch, size)
+                for doc_id, source_id, between in _exact_matches(seeds, size)
                 for chain in chained(between)
             ]
             yield {
@@ -263,15 +280,25 @@ def _chains(
                 "high": [chain[-1].origin + chain[-1].length + margin for _, _, chain in found],
             }
 
-    pairs = matches.repartition("doc_id", "source_id").groupBy("doc_id", "source_id")
-    by_pair = pairs.agg(F.collect_list(F.struct("source_id", "start", "origin")).alias("seeds"))
+    by_pair = matches.select(*MATCH).repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id")
     return map_batches(by_pair, link, _CHAINS)
 
 
-def _exact_matches(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, int, list[Match]]]:
+def _whole_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted matches, parted only between one pair of texts and the next."""
+    held = []
+    for batch in filter(len, batches):
+        if last := run_bounds(batch["doc_id"].to_numpy(), batch["source_id"].to_numpy())[-2]:
+            yield pa.Table.from_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _exact_matches(seeds: pa.Table, size: int) -> Iterator[tuple[int, int, list[Match]]]:
     """Each document and source, with their seeds. Seeds that overlap or touch in both texts are one match."""
-    docs = batch["doc_id"].to_numpy()[batch["seeds"].value_parent_indices().to_numpy()]
-    sources, starts, origins = (field.to_numpy() for field in batch["seeds"].flatten().flatten())
+    docs, starts, sources, origins = (seeds[name].to_numpy() for name in MATCH)
     order = np.lexsort((starts, origins - starts, sources, docs))
     docs, sources, starts, origins = docs[order], sources[order], starts[order], origins[order]
     bounds = run_bounds(docs, sources, origins - starts, np.cumsum(np.diff(starts, prepend=0) > size))
@@ -288,17 +315,18 @@ def _hashed_words(rows: DataFrame) -> DataFrame:
         packed = pack(words.hashes.astype(np.int32), words.bounds)
         return {"source_id": batch["doc_id"], "version": batch["version"], "words": packed}
 
-    return map_texts(rows, hash_words, "source_id long, version long, words binary")
+    return map_texts(rows, hash_words, "source_id long, version long, words binary", PIECE_BYTES)
 
 
 def _stretch(words: str, low: str, high: str) -> Column:
     return F.substring(words, F.col(low) * _WORD_BYTES + 1, (F.col(high) - F.col(low)) * _WORD_BYTES)
 
 
-def _with_source_words(chains: DataFrame, rows: DataFrame) -> DataFrame:
+def _with_source_words(chains: DataFrame, hashed: DataFrame) -> DataFrame:
     """``doc_id, chains``. Only the stretch around a chain travels with it, however long its source is."""
-    chain = F.struct("source_id", "matches", "start", "end", "low", _stretch("words", "low", "high").alias("words"))
-    return chains.join(_hashed_words(rows), "source_id").groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
+    words = _stretch("words", "low", "high").alias("words")
+    chain = F.struct("source_id", "version", "matches", "start", "end", "low", words)
+    return chains.join(hashed, "source_id").groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
 
 
 def _passages_along(chains: DataFrame, hashed: DataFrame, min_words: int) -> DataFrame:
@@ -318,12 +346,20 @@ def _passages_along(chains: DataFrame, hashed: DataFrame, min_words: int) -> Dat
     return map_batches(paired.withColumn("near", _stretch("near", "first", "last")), align, _FOUND)
 
 
-def _aligned(words: Words, row: int, chains: Iterable[dict], min_words: int) -> Iterator[tuple]:
-    """First word and end in its text, edits, source and first word there, of each passage that is long enough."""
-    text_start, text_end = words.bounds[row : row + 2].tolist()
-    for chain in chains:
-        first, end = max(0, chain["start"] - 2 * min_words), min(text_start + chain["end"] + 2 * min_words, text_end)
-        yield from _passages(words.hashes[text_start + first : end].astype(np.int32), first, chain, min_words)
+def _aligned(words: np.ndarray, bounds: np.ndarray, by_row: pa.Array, min_words: int) -> dict[int, list[tuple]]:
+    """By row, first word and end, edits, source and first word there, of each passage that is long enough."""
+    chains, rows, found = by_row.flatten(), by_row.value_parent_indices().to_numpy(), {}
+    (matches, firsts), (sources, lows) = (unpack(chains.field(name), np.int32) for name in ("matches", "words"))
+    starts, origins, lengths = (matches[firsts[:-1] + field] for field in range(3))
+    is_tried = (np.diff(firsts) > 3) | (lengths >= min_words)
+    lone = np.flatnonzero(~is_tried & (np.diff(lows) > 0) & (np.diff(bounds)[rows] > 0))
+    starts, origins = bounds[rows] + starts, lows[:-1] + origins - chains.field("low").to_numpy()
+    is_tried[lone] = may_grow(words, sources, starts[lone], origins[lone], lengths[lone], min_words)
+    for row, chain in zip(rows[is_tried].tolist(), pa.record_batch(chains.filter(is_tried)).to_pylist()):
+        first, end = max(0, chain["start"] - 2 * min_words), chain["end"] + 2 * min_words
+        for passage in _passages(words[bounds[row] : bounds[row + 1]][first:end], first, chain, min_words):
+            found.setdefault(row, []).append(passage)
+    return found
 
 
 def _passages(near: np.ndarray, first: int, chain: dict, min_words: int) -> Iterator[tuple]:

@@ -16,101 +16,195 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lateline.llm.arrays import bounds_of, distinct, pack, ranges, run_bounds, stretches, unpack
-from lateline.llm.cells import turns_for
+from lateline.llm.cells import (
+    Records,
+    as_cells,
+    cell_schema,
+    gathered,
+    records_in,
+    share_of,
+    taken,
+    task_of,
+    tasks_for,
+    turns_for,
+)
+from lateline.llm.neighbourhoods import Marks, beside_marks, fresh_marks, slices_of
 from lateline.llm.surroundings import RUN_WORDS, may_align, runs_in
-from lateline.llm.tasks import Columns, map_batches, map_groups
+from lateline.llm.tasks import Columns, map_batches
 
 _USES_PER_BLOCK = 1 << 16
-_WINDOWS_PER_GROUP = 1 << 13
-_WINDOWS_AT_ONCE = 1 << 10
+_WINDOWS_PER_GROUP = 1 << 16
+_WINDOWS_PER_INDEX = 1 << 12
+_WINDOWS_DEALT_AT_ONCE = 1 << 15
+_WINDOWS_AT_ONCE = 1 << 9
 _PAIRS_AT_ONCE = 1 << 16
 _COUNTER_BITS = 20
 _LOW_HALF = 0xFFFFFFFF
+_SCRAMBLE = 0x2545F4914F6CDD1D
+_USE = ("seed", "doc_id", "start", "asks")
+_BLOCKS = {"asking_blocks": "askers", "holding_blocks": "uses"}
+_PLACED = (*_USE, *_BLOCKS, "leads", "rest", "fresh")
+_DEALT = ("tile", "doc_id", "start", "asks", "leads")
 
 
-def pairs_around_seeds(
-    uses: DataFrame, marks: DataFrame, n_words: int, equal_words: int, edits: int
-) -> Iterator[DataFrame]:
-    """``doc_id, source_id`` wherever a use that ``asks`` may align with an earlier use of its seed that does not.
+def uses_with_marks(uses: DataFrame, marks: DataFrame, n_words: int, reach: int) -> DataFrame:
+    """Cells of uses with the marks ``around`` them, each mark once, and how many ``windows`` their tiles take.
 
-    ``uses`` has ``seed, uses, doc_id, start, asks``. Those of one seed are dealt into blocks, and every block of the
-    asking ones makes a tile with every block of the others. Tiles are spread over groups of a bounded size. Each
-    result covers a share of the seeds.
+    ``uses`` is from ``uses_of_rarest``. A use ``leads`` if it has none like it one word before.
 
     Marks have two bytes here: in a table, where every other word is a bar, one would make many runs look the same.
     """
-    reach, blocks = equal_words + edits, F.ceil(F.col("uses") / _USES_PER_BLOCK)
-    n_windows = uses.agg(F.sum(blocks)).first()[0] or 0
-    # Windows overlap, and so compress to about a byte a word.
-    turns = turns_for(n_windows * 2 * reach, n_words)
+    tasks, uses_per_block = tasks_for(n_words), _USES_PER_BLOCK
+
+    def cut(texts: Marks, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for cells in gathered(batches):
+            found = records_in(cells, (*_USE, *_BLOCKS.values()))
+            for blocks, count in _BLOCKS.items():
+                found[blocks] = (-(-found.pop(count) // uses_per_block)).astype(np.int32)
+            which, lows = texts.locate(found["doc_id"], found["start"])
+            order = np.argsort(lows)
+            found, lows = taken(found, which[order]), lows[order]
+            found["rest"] = texts.words_from(lows).clip(max=reach).astype(np.int32)
+            found["leads"] = np.zeros(len(lows), np.int8)
+            for side in (np.flatnonzero(found["asks"] == asks) for asks in (0, 1)):
+                found["leads"][side[run_bounds(found["seed"][side], lows[side] - np.arange(len(side)))[:-1]]] = 1
+            for part in _parts(np.arange(len(lows)), _WINDOWS_DEALT_AT_ONCE):
+                fresh = fresh_marks(lows[part], 2 * reach)
+                own = taken(found, part) | {"fresh": fresh.astype(np.int32)}
+                around = slices_of(texts.content, lows[part] + 2 * reach - fresh, fresh).tobytes()
+                cell = as_cells(np.zeros(len(part), np.int64), own)
+                yield cell | {"around": [around], "windows": [_copies(own).sum()]}
+
+    met = uses.unionByName(marks.withColumn("task", task_of(F.col("id"), tasks).cast("int")), allowMissingColumns=True)
+    return beside_marks(met, tasks, bytes(reach), cut, f"{cell_schema(*_PLACED, 'around')}, windows long")
+
+
+def pairs_around_seeds(placed: DataFrame, n_words: int, equal_words: int, edits: int) -> Iterator[DataFrame]:
+    """``doc_id, source_id`` wherever a use that ``asks`` may align with an earlier use of its seed that does not.
+
+    ``placed`` is from ``uses_with_marks``. The uses of one seed are dealt into blocks, and every block of the asking
+    ones makes a tile with every block of the others. Tiles are spread over groups of a bounded size. Each result
+    covers a share of the seeds.
+    """
+    reach, n_windows = equal_words + edits, placed.agg(F.sum("windows")).first()[0] or 0
+    turns = turns_for(n_windows * 4 * reach, n_words)
     groups = max(1, math.ceil(n_windows / turns / _WINDOWS_PER_GROUP))
 
     def search(group: pa.Table) -> Columns:
-        docs, asks, leads = (group[name].to_numpy() for name in ("doc_id", "asks", "leads"))
-        around = unpack(group["window"], np.uint16)[0].reshape(len(group), -1)
-        index = _RarerRuns(around, group["tile"].to_numpy(), asks, equal_words)
+        tiles, docs, starts, *flags = records_in(group, _DEALT).values()
+        asks, leads = (flag.view(bool) for flag in flags)
+        around = unpack(group["window"], np.uint16)[0].reshape(len(docs), -1)
+        places = (tiles + docs) * _SCRAMBLE + starts
+        twins = np.logical_and(*(pc.is_in(places, pa.array(places[side])) for side in (asks, ~asks)))
         (ids, ranks), found = np.unique(docs, return_inverse=True), [np.zeros(0, np.int64)]
-        # Where both texts stutter, one match of each diagonal stands for the others.
-        for asking, holding in ((asks & leads, ~asks), (asks & ~leads, ~asks & leads)):
-            for one, other in index.meetings(np.flatnonzero(asking), np.flatnonzero(holding), ranks):
-                alike = may_align(around[one], around[other], equal_words, edits)
-                found.append(distinct(ranks[one[alike]] << 32 | ranks[other[alike]]))
+        for one, other in _in_bulk(_meetings_in_tiles(around, tiles, asks, leads, twins, ranks, equal_words)):
+            alike = may_align(around.take(one, 0), around.take(other, 0), equal_words, edits)
+            found.append(distinct(ranks[one[alike]] << 32 | ranks[other[alike]]))
         pairs = distinct(np.concatenate(found))
         return {"doc_id": ids[pairs >> 32], "source_id": ids[pairs & _LOW_HALF]}
 
     def in_turn(turn: int) -> DataFrame:
-        windows = _with_windows(uses.where(F.pmod(F.xxhash64("seed"), F.lit(turns)) == turn), marks, reach)
-        own, other = F.pmod(F.xxhash64("doc_id", "start"), blocks), F.col("other")
-        tile = F.when(F.col("asks"), F.xxhash64("seed", own, other)).otherwise(F.xxhash64("seed", other, own))
-        tiled = windows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumn("tile", tile)
-        dealt = tiled.select(F.pmod("tile", F.lit(groups)).alias("group"), "tile", "doc_id", "asks", "leads", "window")
-        return map_groups(dealt.groupBy("group"), search, "doc_id long, source_id long")
+        def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+            for cells in gathered(batches, 1):
+                own = records_in(cells, _PLACED)
+                own["low"] = bounds_of(own.pop("fresh"))[1:] - 2 * reach
+                own = taken(own, np.flatnonzero(share_of(own["seed"], turns) == turn))
+                content = unpack(cells["around"], np.uint16)[0]
+                for part in stretches(_copies(own), _WINDOWS_DEALT_AT_ONCE):
+                    yield _dealt(_in_tiles(taken(own, part)), content, reach, groups)
+
+        dealt = map_batches(placed, deal, cell_schema(*_DEALT, "window")).repartitionById(groups, "task")
+        return map_batches(dealt, lambda batches: map(search, gathered(batches)), "doc_id long, source_id long")
 
     return map(in_turn, range(turns))
 
 
-def _with_windows(uses: DataFrame, marks: DataFrame, reach: int) -> DataFrame:
-    """Each use with the marks around it, and whether it ``leads``: has no use like it one word before."""
-    fields = ("seed", "uses", "start", "asks")
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            found = {name: np.asarray(values) for name, values in zip(fields, batch["own"].flatten().flatten())}
-            rows, lengths = batch["own"].value_parent_indices().to_numpy(), pc.binary_length(batch["marks"]).to_numpy()
-            order = np.lexsort((found["start"], found["asks"], rows))
-            # Rows that share an id may be too short for each other's seeds.
-            order = order[found["start"][order] <= lengths[rows[order]]]
-            low, high = ([b"", *batch[name].to_pylist(), b""] for name in ("marks", "high_marks"))
-            # Beyond its text, an asking window is filled differently from a holding one.
-            contents = np.stack([np.frombuffer((filler * reach).join(low), np.uint8) for filler in (b"\0", b"\1")])
-            contents = contents | np.frombuffer(bytes(reach).join(high), np.uint8).astype(np.uint16) << 8
-            windows, offsets = sliding_window_view(contents, 2 * reach, axis=1), bounds_of(lengths + reach)
-            for part in _parts(order, _WINDOWS_PER_GROUP):
-                own, owners = {name: values[part] for name, values in found.items()}, rows[part]
-                leads = np.zeros(len(part) + 1, bool)
-                leads[run_bounds(owners, own["asks"], own["seed"], own["start"] - np.arange(len(part)))] = True
-                around = windows[own["asks"].astype(np.intp), offsets[owners] + own["start"]]
-                window = pack(around, np.arange(len(part) + 1) * 2 * reach)
-                yield own | {"doc_id": batch["id"].take(owners), "leads": leads[:-1], "window": window}
-
-    by_document = uses.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("own"))
-    schema = "seed long, uses long, start int, asks boolean, doc_id long, leads boolean, window binary"
-    return map_batches(by_document.withColumnRenamed("doc_id", "id").join(marks, "id"), cut, schema)
+def _meetings_in_tiles(
+    windows: np.ndarray,
+    tiles: np.ndarray,
+    asks: np.ndarray,
+    leads: np.ndarray,
+    twins: np.ndarray,
+    ranks: np.ndarray,
+    equal_words: int,
+) -> Iterator[np.ndarray]:
+    """The windows that meet, in two rows. Few tiles share an index, so that its counters seldom mix up their runs."""
+    order = np.argsort(tiles, kind="stable")
+    bounds = run_bounds(tiles[order])
+    for some in stretches(np.diff(bounds), _WINDOWS_PER_INDEX):
+        rows = order[bounds[some.start] : bounds[some.stop]]
+        own, is_asking, is_leading = tiles[rows], asks[rows], leads[rows]
+        index = _RarerRuns(windows.take(rows, 0), own, is_asking, equal_words, twins[rows])
+        # Where both texts stutter, one match of each diagonal stands for the others.
+        for asking, holding in ((is_leading, True), (~is_leading, is_leading)):
+            asking = np.flatnonzero(is_asking & asking)
+            holding = np.flatnonzero(~is_asking & holding & np.isin(own, distinct(own[asking])))
+            yield from (rows[np.array(met)] for met in index.meetings(asking, holding, ranks[rows]))
+
+
+def _in_bulk(pairs: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    held = []
+    for some in pairs:
+        held.append(some)
+        if sum(one.shape[1] for one in held) >= _PAIRS_AT_ONCE // 4:
+            yield np.hstack(held)
+            held = []
+    if held:
+        yield np.hstack(held)
+
+
+def _copies(uses: Records) -> np.ndarray:
+    """In how many tiles each use is: one for each block of the other side."""
+    return np.where(uses["asks"], uses["holding_blocks"], uses["asking_blocks"])
+
+
+def _in_tiles(uses: Records) -> Records:
+    copies = _copies(uses)
+    uses, other = taken(uses, np.repeat(np.arange(len(copies)), copies)), ranges(np.zeros_like(copies), copies)
+    lots = (uses["doc_id"] * _SCRAMBLE + uses["start"]) * _SCRAMBLE >> 32
+    own = share_of(lots, np.where(uses["asks"], uses["asking_blocks"], uses["holding_blocks"]))
+    blocks = np.where(uses["asks"], own * _SCRAMBLE + other, other * _SCRAMBLE + own)
+    return uses | {"tile": (uses["seed"] + blocks) * _SCRAMBLE}
+
+
+def _dealt(uses: Records, content: np.ndarray, reach: int, groups: int) -> Columns:
+    """A cell for each group, with the uses of its tiles and their windows."""
+    uses = taken(uses, np.argsort(uses["tile"].view(np.uint64)))
+    windows, targets = sliding_window_view(content, 2 * reach)[uses["low"]], share_of(uses["tile"] >> 32, groups)
+    # Beyond its text, an asking window is filled differently from a holding one.
+    short = np.flatnonzero(uses["asks"] & (np.minimum(uses["start"], uses["rest"]) < reach))
+    offsets = np.arange(-reach, reach, dtype=np.int32)
+    windows[short] |= (offsets < -uses["start"][short, None]) | (offsets >= uses["rest"][short, None])
+    cells = as_cells(targets, {name: uses[name] for name in _DEALT})
+    return cells | {"window": pack(windows, run_bounds(targets) * 2 * reach)}
 
 
 def _parts(rows: np.ndarray, size: int = _WINDOWS_AT_ONCE) -> Iterator[np.ndarray]:
     return (rows[first : first + size] for first in range(0, len(rows), size))
 
 
+def _counters(keys: np.ndarray) -> np.ndarray:
+    return (keys >> 32 - _COUNTER_BITS).astype(np.intp)
+
+
 class _RarerRuns:
     """Joins windows of one tile on their rarer runs. The counts are rough, since any order of runs loses no pair."""
 
-    def __init__(self, windows: np.ndarray, tiles: np.ndarray, asks: np.ndarray, equal_words: int):
+    def __init__(
+        self,
+        windows: np.ndarray,
+        tiles: np.ndarray,
+        asks: np.ndarray,
+        equal_words: int,
+        twins: np.ndarray | bool = False,
+    ):
+        # A window that both asks and holds meets itself once on every run.
+        self._with_itself = np.broadcast_to(twins, len(windows)).astype(np.float32)
         self._windows, self._tiles, self._apart = windows, tiles, max(0, equal_words - RUN_WORDS)
         counts = np.zeros((2, 1 << _COUNTER_BITS), np.uint32)
         for side, rows in zip(counts, (asks, ~asks)):
             for part in _parts(np.flatnonzero(rows)):
-                np.add.at(side, self._keys(part).ravel() >> 32 - _COUNTER_BITS, np.uint32(1))
+                np.add.at(side, _counters(self._keys(part)).ravel(), np.uint32(1))
         self._meetings = np.multiply(*counts, dtype=np.float32)
 
     def meetings(self, asking: np.ndarray, holding: np.ndarray, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -119,8 +213,10 @@ class _RarerRuns:
             return
         index = np.concatenate([self._entries(part) for part in _parts(asking)])
         index.sort()
-        for part in _parts(holding, _WINDOWS_PER_GROUP):
-            entries = np.concatenate([self._entries(rows) for rows in _parts(part)])
+        asked = np.zeros(1 << _COUNTER_BITS, bool)
+        asked[index >> 32 & len(asked) - 1] = True
+        for part in _parts(holding, 2 * _WINDOWS_PER_INDEX):
+            entries = np.concatenate([self._entries(rows, asked) for rows in _parts(part)])
             lows = np.searchsorted(index, entries & ~_LOW_HALF)
             hits = np.flatnonzero(index.take(lows, mode="clip") >> 32 == entries >> 32)
             hits = hits[np.argsort(entries[hits] & _LOW_HALF)]
@@ -135,12 +231,17 @@ class _RarerRuns:
     def _keys(self, rows: np.ndarray) -> np.ndarray:
         return runs_in(self._windows[rows]) ^ self._tiles[rows, None].astype(np.uint32)
 
-    def _entries(self, rows: np.ndarray) -> np.ndarray:
-        """Key and row of the runs that are no more common than the rarer end of a passage can be."""
+    def _entries(self, rows: np.ndarray, asked: np.ndarray | None = None) -> np.ndarray:
+        """Key and row of the runs that are no more common than the rarer end of a passage can be.
+
+        ``asked`` tells by their low bits which keys are worth looking up.
+        """
         keys = self._keys(rows)
-        counts = self._meetings.take(keys >> 32 - _COUNTER_BITS)
+        counts = self._meetings.take(_counters(keys), mode="wrap")
         ends = counts[:, self._apart :]
         beginnings = np.maximum.accumulate(counts[:, : ends.shape[1]], axis=1)
         most = np.minimum(beginnings, ends).max(axis=1, keepdims=True, initial=0)
-        places = np.flatnonzero((counts > 0) & (counts <= most))
+        places = np.flatnonzero((counts > self._with_itself[rows, None]) & (counts <= most))
+        if asked is not None:
+            places = places[asked.take(keys.ravel()[places] & len(asked) - 1)]
         return distinct(keys.ravel()[places].astype(np.int64) << 32 | rows[places // keys.shape[1]])

@@ -1,7 +1,8 @@
 """Comparing the surroundings of many matches at once. Each is a row of marks, whose match begins in its middle."""
 
 from collections import deque
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -13,6 +14,8 @@ RUN_WORDS = 3
 _SCRAMBLE = np.uint32(0x9E3779B1)
 _SORTED_AT_ONCE = 256
 _ALIGNED_AT_ONCE = 2048
+_MASK_BITS = 63
+_BEYOND = 2
 # Gaps of a few edits each add up to more than a small share only if there are several, with equal runs between them.
 _SEVERAL_RUNS = 3
 
@@ -34,13 +37,13 @@ def share_runs(one: np.ndarray, other: np.ndarray, equal_words: int, edits: int)
     The edits part the equal words into stretches, and all but the last two words of each begin a shared run.
     """
     needed, pairs = equal_words - (RUN_WORDS - 1) * (edits + 1), np.zeros(len(one), np.int64)
-    for first in range(0, len(one), _SORTED_AT_ONCE):
-        part = slice(first, first + _SORTED_AT_ONCE)
-        keys = np.hstack([runs_in(one[part]), runs_in(other[part]) | 1])
-        keys.sort(axis=1)
-        line, length = keys.ravel(), keys.shape[1]
+    length = 2 * (one.shape[1] - RUN_WORDS + 1)
+    room = np.empty((min(len(one), _ALIGNED_AT_ONCE), length), np.uint32)
+    for first in range(0, len(one), _ALIGNED_AT_ONCE):
+        part = slice(first, first + _ALIGNED_AT_ONCE)
+        keys = room[: len(one) - first]
         # Where a run's copies from the one window end and those from the other begin, they are paired outwards.
-        lasts = np.flatnonzero(line[1:] ^ line[:-1] == 1)
+        lasts, line = np.concatenate(list(_sort_runs(one[part], other[part], keys))), keys.ravel()
         for step in range(needed):
             lasts = lasts[(lasts % length >= step) & (lasts % length + step + 1 < length)]
             lasts = lasts[line[lasts - step] ^ line[lasts + step + 1] == 1]
@@ -57,7 +60,12 @@ def may_align(one: np.ndarray, other: np.ndarray, equal_words: int, edits: int)
     several such runs. That passes too, if it gathers the equal words or outgrows the window.
     """
     passed, reach = np.zeros(len(one), bool), equal_words + edits
-    alike = np.flatnonzero(share_runs(one, other, equal_words, edits))
+    alike, has_bounds = np.arange(len(one)), FEW_EDITS < edits <= _MASK_BITS // 2 and reach <= np.iinfo(np.int8).max
+    if has_bounds:
+        alike = _passing(partial(_have_runs_apart, edits=edits), one, other, alike, 2 * _SORTED_AT_ONCE)
+    alike = _passing(partial(share_runs, equal_words=equal_words, edits=edits), one, other, alike, _ALIGNED_AT_ONCE)
+    if has_bounds:
+        alike = _passing(partial(_have_enough_in_order, edits=edits), one, other, alike, _ALIGNED_AT_ONCE)
     for first in range(0, len(alike), _ALIGNED_AT_ONCE):
         part = alike[first : first + _ALIGNED_AT_ONCE]
         here, there = one[part].T.copy(), other[part].T.copy()
@@ -74,9 +82,127 @@ def may_align(one: np.ndarray, other: np.ndarray, equal_words: int, edits: int)
     return passed
 
 
+def may_grow(
+    words: np.ndarray, source: np.ndarray, starts: np.ndarray, origins: np.ndarray, lengths: np.ndarray, least: int
+) -> np.ndarray:
+    """For each match, whether extending it alone may give the ``least`` equal words of a passage.
+
+    It cannot if the texts differ before that on both sides, and have no run in common within a few words from there.
+    """
+    passed, steps, ahead = np.zeros(len(starts), bool), np.arange(least), np.arange(FEW_EDITS + RUN_WORDS)[:, None]
+    for first in range(0, len(starts), _ALIGNED_AT_ONCE):
+        part = slice(first, first + _ALIGNED_AT_ONCE)
+        equal_words = lengths[part].astype(np.int64)
+        for edge, way in ((-1, -1), (lengths[part], 1)):
+            sides = (words, starts[part] + edge), (source, origins[part] + edge)
+            differs = np.not_equal(*(text.take(at[:, None] + way * steps, mode="clip") for text, at in sides))
+            exact = np.where(differs.any(axis=1), differs.argmax(axis=1), least)
+            here, there = (text.take(at + way * (exact + ahead), mode="clip") for text, at in sides)
+            equal = here[:, None] == there
+            passed[part] |= (equal[2:, 2:] & equal[1:-1, 1:-1] & equal[:-2, :-2]).any(axis=(0, 1))
+            equal_words += exact
+        passed[part] |= equal_words >= least
+    return passed
+
+
+def _sort_runs(one: np.ndarray, other: np.ndarray, keys: np.ndarray) -> Iterator[np.ndarray]:
+    """Sort the runs of each two windows into a row of ``keys``, and give the places where a run changes sides."""
+    for first in range(0, len(one), _SORTED_AT_ONCE):
+        part, half = slice(first, first + _SORTED_AT_ONCE), keys.shape[1] // 2
+        keys[part, :half] = runs_in(one[part])
+        np.bitwise_or(runs_in(other[part]), 1, out=keys[part, half:])
+        keys[part].sort(axis=1)
+        line = keys[part].ravel()
+        yield np.flatnonzero(line[1:] ^ line[:-1] == 1) + first * keys.shape[1]
+
+
+def _passing(test: Callable, one: np.ndarray, other: np.ndarray, rows: np.ndarray, at_once: int) -> np.ndarray:
+    parts = (rows[first : first + at_once] for first in range(0, len(rows), at_once))
+    return np.concatenate([rows[:0], *(part[test(one.take(part, 0), other.take(part, 0))] for part in parts)])
+
+
+def _have_runs_apart(one: np.ndarray, other: np.ndarray, edits: int) -> np.ndarray:
+    """Whether two windows may share several runs within the band, or two that are as far apart as a passage's ends."""
+    here, there = (_short_runs(marks.T, shift) for marks, shift in ((one, 0), (other, edits)))
+    shared = np.zeros(here.shape, bool)
+    for diagonal in range(2 * edits + 1):
+        shared |= there[diagonal : diagonal + len(here)] == here
+    shared, places = shared.view(np.uint8), np.arange(len(here), dtype=np.uint8)[:, None]
+    span = (shared * places).max(axis=0).astype(np.int16) + (shared * places[::-1]).max(axis=0) - len(here) + 2
+    may_be_several = (shared.sum(axis=0, dtype=np.uint8) >= _SEVERAL_RUNS) & (span >= 2 * _SEVERAL_RUNS - 1)
+    return may_be_several | (span + RUN_WORDS - 1 >= one.shape[1] // 2 - edits)
+
+
+def _short_runs(columns: np.ndarray, shift: int) -> np.ndarray:
+    marks = _padded(columns, shift, np.uint16)
+    return marks[:-2] + marks[1:-1] * np.uint16(0x0101) + marks[2:] * np.uint16(0x9E37)
+
+
+def _padded(columns: np.ndarray, shift: int, dtype: type) -> np.ndarray:
+    padded = np.full((len(columns) + 2 * shift, columns.shape[1]), _BEYOND, dtype)
+    padded[shift : shift + len(columns)] = columns
+    return padded
+
+
+def _have_enough_in_order(one: np.ndarray, other: np.ndarray, edits: int) -> np.ndarray:
+    """A quick bound on ``_equal_by_edits`` to both sides, with a row of its band in the bits of one number.
+
+    No more words are equal than in the longest common subsequence, and every word outside that is an edit. Between
+    two runs, there is an edit in every piece of the one text that no single diagonal matches.
+    """
+    reach = one.shape[1] // 2
+    here, there = _padded(one.T, 0, one.dtype), _padded(other.T, edits, other.dtype)
+    # Both sides lead away from the match. They begin two marks before it, for the runs that lie across its start.
+    here, there = (np.hstack([marks[::-1][reach - 2 :], marks[reach - 2 :]]) for marks in (here, there))
+    masks = _equal_bits(here, there, edits)
+    runs_before, runs_after = np.hsplit(masks[2:] & masks[1:-1] & masks[:-2] != 0, 2)
+    several = _are_several(np.vstack([runs_before[:1:-1], runs_after]))
+    masks[:2] = 1 << edits
+    for row in range(2, edits + 2):
+        other_side = (1 << edits + 2 - row) - 1
+        masks[row] = masks[row] & ~other_side | (here[row] == _BEYOND) * other_side
+    ends = masks[2:] & masks[1:-1] & masks[:-2]
+    has_end, (grows, reached) = ends != 0, np.zeros((2, *ends.shape), bool)
+    (unpaired, diagonals), pieces = np.full((2, ends.shape[1]), -1), np.zeros(ends.shape[1], np.int8)
+    for row, equal in enumerate(masks[2:]):
+        paired = unpaired & equal
+        carried = unpaired + paired
+        grows[row], unpaired = carried >= 0, (carried | unpaired - paired) >> 1
+        diagonals &= equal
+        breaks = diagonals == 0
+        pieces += breaks.view(np.int8)
+        reached[row] = has_end[row] & (pieces <= FEW_EDITS)
+        pieces *= (~reached[row]).view(np.int8)
+        diagonals |= -(breaks | reached[row]).view(np.int8)
+    common = grows.view(np.int8)
+    for row in range(1, reach):
+        common[row] += common[row - 1]
+
+    inner_diagonals = (1 << 2 * edits - FEW_EDITS) - (1 << FEW_EDITS + 1)
+    outgrown = (pieces <= FEW_EDITS) | (reached & (ends & ~inner_diagonals != 0)).any(axis=0)
+    loose = np.where(outgrown, reach, (common * reached.view(np.int8)).max(axis=0)).reshape(2, -1).sum(axis=0)
+    has_end[-1] = True
+    equal, fewest = common * has_end.view(np.int8), np.arange(1, reach + 1, dtype=np.int8)[:, None] - common
+    within = [(equal * (fewest <= allowed).view(np.int8)).max(axis=0) for allowed in range(edits + 1)]
+    before, after = np.hsplit(np.array(within, np.int16), 2)
+    return np.maximum((before + after[::-1]).max(axis=0), loose * several) >= reach - edits
+
+
+def _equal_bits(here: np.ndarray, there: np.ndarray, shift: int) -> np.ndarray:
+    """For each mark, a bit for each diagonal on which it is equal. ``there`` has ``shift`` more marks at both ends."""
+    masks = np.zeros(here.shape, "<i8")
+    for first in range(0, 2 * shift + 1, 8):
+        byte = np.zeros(here.shape, np.uint8)
+        for diagonal in reversed(range(first, min(first + 8, 2 * shift + 1))):
+            byte += byte
+            byte += (there[diagonal : diagonal + len(here)] == here).view(np.uint8)
+        masks.view(np.uint8)[:, first // 8 :: 8] = byte
+    return masks
+
+
 def _diagonals(marks: np.ndarray, shift: int) -> np.ndarray:
     """For windows in columns, a view of the marks up to ``shift`` places before and after each."""
-    padded = np.pad(marks, ((shift, shift), (0, 0)), constant_values=2)
+    padded = np.pad(marks, ((shift, shift), (0, 0)), constant_values=_BEYOND)
     return sliding_window_view(padded, 2 * shift + 1, axis=0).swapaxes(1, 2)
 
 

@@ -1,5 +1,6 @@
 """Running numpy code inside Spark tasks, on a bounded slice of the rows at a time."""
 
+import gc
 import io
 import threading
 import uuid
@@ -7,6 +8,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -162,6 +164,14 @@ def _release_memory() -> None:
     """Hand back what Arrow and numpy have freed. An executor keeps idle workers, each otherwise at its peak size."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
+    _spare_loaded_modules()
+
+
+@cache
+def _spare_loaded_modules() -> None:
+    """A worker collects its garbage after every task. Going through all its modules would outlast a short task."""
+    gc.collect()
+    gc.freeze()
 
 
 def _by_column(rows: list[dict]) -> Columns:

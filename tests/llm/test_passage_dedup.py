@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lateline.llm import cells, dense_seeds, passage_dedup, second_runs, tasks
+from lateline.llm import cells, dense_seeds, passage_dedup, second_runs, surroundings, tasks
 from lateline.llm.chaining import Alignment, Match, align_chain, chain_matches
 from lateline.llm.passage_dedup import remove_repeated_passages, seed_places
 from lateline.llm.surroundings import may_align
@@ -227,3 +227,55 @@ def test_texts_that_align_to_a_passage_pass_around_one_of_their_matches(longest_
             assert may_align(here, there, 50, 21).any()
             aligned += 1
     assert aligned
+
+
+def test_exact_copies_do_not_hide_the_edited_copies_that_follow_them(spark):
+    sources = [made_up_words(79, (number, "followed")) for number in range(10)]
+    copied = made_up_words(900, "copied")
+    texts = [copied, *sources, *(text for words in sources for text in (copied, with_every_changed(words, 5)))]
+    found = by_id(remove_repeated_passages(documents(spark, list(map(" ".join, texts)))), "n_removed_words")
+    assert found == [0] * 11 + [900, 79] * 10
+
+
+def test_texts_that_share_only_scattered_phrases_or_a_stutter_get_no_table_of_edit_distances(monkeypatch):
+    filled, fill = [], surroundings._equal_by_edits
+    monkeypatch.setattr(surroundings, "_equal_by_edits", lambda *sides: filled.append(sides[0].size) or fill(*sides))
+    here, there = np.random.default_rng(0).integers(4, 1 << 16, (2, 200, 142), np.uint16)
+    for start in (10, 71, 120):
+        there[:100, start : start + 8] = here[:100, start : start + 8]
+    here[100:, 20:38] = here[100:, 71:89] = there[100:] = 3
+    assert not may_align(here, there, 50, 21).any()
+    assert sum(filled) == 0
+
+
+@pytest.mark.parametrize("equal_words, edits", [(50, 21), (25, 10)])
+@pytest.mark.parametrize("kinds, dtype", [(6, np.uint8), (20, np.uint8), (256, np.uint8), (1 << 16, np.uint16)])
+def test_the_quick_bounds_dismiss_no_match_that_the_table_of_edit_distances_passes(
+    monkeypatch, kinds, dtype, equal_words, edits
+):
+    chance, shape = np.random.default_rng(kinds), (3000, 2 * (equal_words + edits))
+    here, unrelated = chance.integers(0, kinds, (2, *shape), dtype)
+    drift = np.cumsum(chance.integers(-6, 7, shape) * (chance.random(shape) < 0.03), axis=1)
+    places = (np.arange(shape[1]) + drift - drift[:, [shape[1] // 2]]).clip(0, shape[1] - 1)
+    is_changed = np.cumsum(chance.random(shape) < chance.random((shape[0], 1)) ** 2 / 2, axis=1) % 3 > 0
+    there = np.where(is_changed, unrelated, np.take_along_axis(here, places, axis=1))
+    passed = may_align(here, there, equal_words, edits)
+    monkeypatch.setattr(surroundings, "_MASK_BITS", 0)
+    assert passed.tolist() == may_align(here, there, equal_words, edits).tolist()
+    assert passed.any() and not passed.all()
+
+
+def test_a_lone_match_is_dismissed_only_if_it_extends_to_no_passage():
+    chance, verdicts = random.Random(1), set()
+    for _ in range(300):
+        source, low, high = list(range(200)), chance.randint(55, 95), chance.randint(105, 145)
+        changed = set(chance.sample(range(200), 6)) - set(range(95, 105))
+        words = [word if low <= word < high and word not in changed else ~word for word in source]
+        aligns = any(one.equal_words >= 50 for one in align_chain(words, source, [Match(95, 95, 10)]))
+        verdicts.add((aligns, surroundings.may_grow(*map(np.array, (words, source, [95], [95], [10])), 50).item()))
+    assert verdicts == {(True, True), (False, True), (False, False)}
+
+
+def test_hashes_that_differ_only_in_their_low_bits_are_sorted_stably():
+    hashes = (np.random.default_rng(0).integers(-9, 9, (1000, 2)) << [58, 0]).sum(axis=1)
+    assert cells.hash_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()

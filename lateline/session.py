@@ -1,5 +1,6 @@
 """Spark sessions, their settings, and running several jobs in one."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +22,10 @@ DEFAULT_SETTINGS = {
 # A partitioned write sorts all rows of a task, unless the task may keep a file open for each of its partitions.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
+# By session and key, the open blocks in their order, each with the value that it is to restore.
+_open_blocks: dict[tuple[int, str], dict[object, str | None]] = {}
+_changing_settings = threading.RLock()
+
 
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. The master and all sizes come from the submit options."""
@@ -30,18 +35,35 @@ def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> Sp
 
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, and leave the session as it was found."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings for the length of a block, and leave the session as it was found.
+
+    Blocks of several threads may overlap. One that ends before a later one leaves the restoring to that one.
+    """
+    block = object()
     try:
+        with _changing_settings:
+            for key, value in settings.items():
+                _open_blocks.setdefault((id(spark), key), {})[block] = spark.conf.get(key, None)
+                spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _changing_settings:
+            for key in settings:
+                if block in _open_blocks.get((id(spark), key), ()):
+                    _restore(spark, key, block)
+
+
+def _restore(spark: SparkSession, key: str, block: object) -> None:
+    blocks = _open_blocks[id(spark), key]
+    later, value = list(blocks)[list(blocks).index(block) + 1 :], blocks.pop(block)
+    if not blocks:
+        del _open_blocks[id(spark), key]
+    if later:
+        blocks[later[0]] = value
+    elif value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
 
 
 def session_beside(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
